@@ -4,6 +4,7 @@ import io
 import zipfile
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -68,6 +69,12 @@ def parquet(columns: dict) -> bytes:
     return content.getvalue()
 
 
+def write_files(folder: Path, contents: dict[str, bytes]) -> None:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 AGENTS_CSV = """ID Conseiller,Mail,Département,Date Entrée,Date/Sortie,Sexe,Age
 A1, Ann@Example.COM ,1,2024-01-01,,F,34
 A2,bo@example.com,971,2024-01-17,2024-09-30,M,abc
