@@ -8,9 +8,15 @@ since January of year 0.
 SECONDS_PER_MONTH = 2_629_746
 
 
+def _key(year: str, months_into_year: str) -> str:
+    """Put together by hand, since a date formatter would cost as much as parsing the date did."""
+    endings = ", ".join(f"'-{month:02d}'" for month in range(1, 13))
+    return f"concat(IF({year} < 1000, lpad({year}, 4, '0'), string({year})), get(array({endings}), {months_into_year}))"
+
+
 def month_key(timestamp: str) -> str:
     """The ``yyyy-MM`` of a timestamp."""
-    return f"substring_index(string(date({timestamp})), '-', 2)"
+    return _key(f"year({timestamp})", f"month({timestamp}) - 1")
 
 
 def month_start(key: str) -> str:
@@ -30,7 +36,7 @@ def key_to_index(key: str) -> str:
 
 def index_to_key(index: str) -> str:
     """The key of the month with this index."""
-    return month_key(f"make_date(int(({index}) DIV 12), ({index}) % 12 + 1, 1)")
+    return _key(f"({index}) DIV 12", f"({index}) % 12")
 
 
 def key_year(key: str) -> str:

@@ -1,7 +1,8 @@
 """Lenient reading of dates and numbers from text: what cannot be read becomes null.
 
 Spark's own casts accept too much (``45123`` as a year, ``12d`` and ``nan`` as numbers) and are
-slow to fail, so a pattern decides what reaches them.
+slow to fail, so a pattern decides what reaches them. The plain forms that most values have are
+tried first, since they need no rewriting.
 """
 
 from deedflow.functions.sql import literal
@@ -21,6 +22,7 @@ _SLASH_YEAR = rf"/(?<year>{_YEAR}){_TIME_AND_ZONE}"
 _MONTH_FIRST = rf"\A{_PAD}(?:(?<m1>{_MONTH})/(?<d1>\d\d?)|(?<d2>\d\d?)/(?<m2>{_MONTH})){_SLASH_YEAR}"
 _DAY_FIRST = rf"\A{_PAD}(?:(?<d1>\d\d?)/(?<m1>{_MONTH})|(?<m2>{_MONTH})/(?<d2>\d\d?)){_SLASH_YEAR}"
 
+_PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d++)?\z"
 _NUMBER = rf"\A{_PAD}[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{_PAD}\z"
 _INTEGER = rf"\A{_PAD}[+-]?\d++{_PAD}\z"
 _BOOLEAN = rf"\A{_PAD}(?i:true|false){_PAD}\z"
@@ -31,10 +33,6 @@ def _rewrite(text: str, pattern: str, replacement: str) -> str:
     return f"WHEN {text} RLIKE {regex} THEN regexp_replace({text}, {regex}, {literal(replacement)})"
 
 
-def _cast_if_like(text: str, pattern: str, sql_type: str) -> str:
-    return f"try_cast(CASE WHEN {text} RLIKE {literal(pattern)} THEN {strip(text)} END AS {sql_type})"
-
-
 def parse_timestamp(text: str, dayfirst: bool = False) -> str:
     """The first valid reading among ``yyyy-MM-dd``, ``M/d/yyyy`` and ``d/M/yyyy``, as wall-clock time.
 
@@ -56,14 +54,20 @@ def finite(number: str) -> str:
 
 def parse_number(text: str) -> str:
     """A finite double in ASCII digits, with optional sign, point and exponent. ``1,5`` is null."""
-    return finite(_cast_if_like(text, _NUMBER, "DOUBLE"))
+    any_form = finite(f"try_cast(IF({text} RLIKE {literal(_NUMBER)}, {strip(text)}, NULL) AS DOUBLE)")
+    return f"IF({text} RLIKE {literal(_PLAIN_NUMBER)}, try_cast({text} AS DOUBLE), {any_form})"
+
+
+def is_number(text: str) -> str:
+    """Whether ``parse_number`` can read ``text``."""
+    return f"({text} RLIKE {literal(_NUMBER)} AND abs(try_cast({strip(text)} AS DOUBLE)) < double('Infinity'))"
 
 
-def parse_integer(text: str) -> str:
-    """A whole number in ASCII digits, with optional sign, that fits 64 bits."""
-    return _cast_if_like(text, _INTEGER, "BIGINT")
+def is_integer(text: str) -> str:
+    """Whether ``text`` is a whole number in ASCII digits, with optional sign, that fits 64 bits."""
+    return f"({text} RLIKE {literal(_INTEGER)} AND try_cast({strip(text)} AS BIGINT) IS NOT NULL)"
 
 
-def parse_boolean(text: str) -> str:
-    """``true`` or ``false`` in any case."""
-    return _cast_if_like(text, _BOOLEAN, "BOOLEAN")
+def is_boolean(text: str) -> str:
+    """Whether ``text`` is ``true`` or ``false``, in any case."""
+    return f"({text} RLIKE {literal(_BOOLEAN)})"

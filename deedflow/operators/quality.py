@@ -128,11 +128,12 @@ def agent_conflicts(rows: DataFrame) -> DataFrame:
 
 def funnel_dayfirst(raw: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """The funnel with slash dates read day first, and how many deals that moves into and out of each month."""
-    month_first = month_key(target_values(raw, deal_targets(), aliases)["compromise_signed_at"])
+    month_first = target_values(raw, deal_targets(), aliases)["compromise_signed_at"]
     return (
-        fact_deal(raw, [f"{month_first} AS other_ym"], aliases, dayfirst=True)
-        .groupBy("ym", "other_ym")
-        .agg(*marts.deal_measures(), F.expr("IF(ym <=> other_ym, 0, count(*)) AS moved"))
+        fact_deal(raw, [f"{month_first} AS other_reading"], aliases, dayfirst=True)
+        .groupBy("ym", F.expr(f"{month_key('other_reading')} AS other_ym"))
+        .agg(*marts.deal_measures(), F.expr("count(*) AS rows"))
+        .selectExpr("*", "IF(ym <=> other_ym, 0, rows) AS moved")
         .selectExpr(
             """stack(2, ym, compromises, deeds, fees_ht, moved, 0L, other_ym, 0L, 0L, 0D, 0L, moved)
             AS (ym, compromises, deeds, fees_ht, moved_in, moved_out)"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deedflow.functions.parsing import parse_boolean, parse_integer, parse_number
+from deedflow.functions.parsing import is_boolean, is_integer, is_number
 from deedflow.sources.raw_table import NUMBER, TEXT, TIME
 
 # One bit for each family that a cell can belong to, in order of preference.
@@ -23,15 +23,14 @@ def fitting_families(cell: str, kind: str = "NULL") -> str:
         WHEN {kind} = '{NUMBER}' THEN {_BITS["double"]}
         WHEN {kind} = '{TIME}' THEN {_BITS["timestamp"]}
         WHEN {kind} = '{TEXT}' THEN 0
-        WHEN {parse_integer(cell)} IS NOT NULL THEN {_BITS["long"] | _BITS["double"]}
-        WHEN {parse_number(cell)} IS NOT NULL THEN {_BITS["double"]}
-        WHEN {parse_boolean(cell)} IS NOT NULL THEN {_BITS["boolean"]}
+        WHEN {is_number(cell)} THEN {_BITS["double"]} + IF({is_integer(cell)}, {_BITS["long"]}, 0)
+        WHEN {is_boolean(cell)} THEN {_BITS["boolean"]}
         ELSE 0
     END"""
 
 
 def common_family(fits: str) -> str:
-    """Aggregate SQL for the best family that all cells fit: ``string`` if none, or if all are null."""
+    """Aggregate SQL for the best family in all of the column ``fits``: ``string`` if none, or if all are null."""
     branches = " ".join(f"WHEN (bit_and({fits}) & {bit}) > 0 THEN '{family}'" for family, bit in _BITS.items())
     return f"CASE {branches} ELSE 'string' END"
 

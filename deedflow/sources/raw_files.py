@@ -124,8 +124,9 @@ def infer_csv_types(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     cells = decode(files.where("format = 'csv'"), keys).selectExpr(
         *keys, "row_pos", "posexplode(coalesce(cells, array_repeat(string(NULL), size(head.cols)))) AS (at, value)"
     )
-    return cells.groupBy(*keys, F.expr("at + 1 AS col_pos")).agg(
-        F.expr(f"{common_family(fitting_families('value'))} AS data_type"),
+    judged = cells.selectExpr("*", f"{fitting_families('value')} AS fits")
+    return judged.groupBy(*keys, F.expr("at + 1 AS col_pos")).agg(
+        F.expr(f"{common_family('fits')} AS data_type"),
         F.expr("count(value) AS value_count"),
         F.expr("count(row_pos) - count(value) AS null_count"),
     )

@@ -148,8 +148,9 @@ def pack(warehouse: Warehouse, load: str, files: DataFrame) -> tuple[DataFrame,
     key = ["file_no", "sheet_pos"]
     inferred = (
         cells_of(records.where("format != 'parquet'"), key)
+        .selectExpr("*", f"{fitting_families('value', 'kind')} AS fits")
         .groupBy(*key, "col_pos")
-        .agg(F.expr(f"{common_family(fitting_families('value', 'kind'))} AS family"))
+        .agg(F.expr(f"{common_family('fits')} AS family"))
         .groupBy(*key)
         .agg(F.expr("sort_array(collect_list(struct(col_pos, family))).family AS inferred"))
     )
@@ -211,7 +212,8 @@ def _typed_csv(warehouse: Warehouse, path: str, schema: str | None = None) -> Da
         return text.withColumns({f.name: F.expr(strip(quoted(f.name))).try_cast(f.dataType) for f in typed})
     text = materialize(text)
     names = [name for name in text.columns if name not in (ROW_ORDER, ERROR)]
-    families = text.selectExpr(*[common_family(fitting_families(quoted(name))) for name in names]).first()
+    fits = text.selectExpr(*[fitting_families(quoted(name)) for name in names]).toDF(*names)
+    families = fits.selectExpr(*[common_family(quoted(name)) for name in names]).first()
     return text.withColumns({name: F.expr(cell_value(quoted(name), family)) for name, family in zip(names, families)})
 
 
