@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import salted_join
+from deedflow.operators.joins import balanced_join
 from deedflow.sources.tasks import map_batches
 from deedflow.storage.scratch import materialize
 
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node past its smaller neighbour, to that neighbour's smallest one."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return salted_join(edges, lowest, "root", spread_by="node").selectExpr("node", "coalesce(lowest, root) AS root")
+    return balanced_join(edges, lowest, "root", spread_by="node").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.components import connected_components
-from deedflow.operators.joins import salted_join
+from deedflow.operators.joins import balanced_join
 from deedflow.storage.scratch import materialize
 
 
@@ -21,10 +21,10 @@ def identity_clusters(rows: DataFrame) -> DataFrame:
     )
     addressed = pairs.where("email IS NOT NULL")
     shared = addressed.groupBy("email").agg(F.expr("IF(count(*) > 1, min(node), NULL) AS root")).dropna()
-    roots = connected_components(salted_join(addressed, shared, "email", "inner", spread_by="node").drop("email"))
+    roots = connected_components(balanced_join(addressed, shared, "email", "inner", spread_by="node").drop("email"))
 
     members = pairs.select("node").distinct().join(roots, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
     sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS cluster_size"))
-    return salted_join(members, sizes, "root", spread_by="node", counted=roots).selectExpr(
+    return balanced_join(members, sizes, "root", spread_by="node", counted=roots).selectExpr(
         "string(node) AS agent_id", "string(root) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )

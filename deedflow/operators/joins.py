@@ -4,31 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.session import local_frame
+from deedflow.storage.scratch import materialize
 
-ROWS_PER_TASK = 500_000
+BROADCAST_BYTES = 64 << 20
+ROWS_PER_TASK = 100_000
 # Bounds on the list of hot keys, which is broadcast, and on the copies made of a hot key's
 # partners. A key left off the list holds under a thousandth of the rows and is joined unsplit.
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 16_384
+_MAX_HOT_KEYS = 1_000
+_MAX_SALTS = 16_384
+
+
+def balanced_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "left", *, spread_by: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to ``other``, left or inner.
+
+    ``other`` is computed and measured. If it fits ``BROADCAST_BYTES`` it is broadcast and ``rows``
+    are not shuffled at all; if not, ``salted_join`` takes over with the same arguments.
+    """
+    other = materialize(other)
+    if _fits(other, BROADCAST_BYTES):
+        return rows.join(F.broadcast(other), key, how)
+    return salted_join(rows, other, key, how, spread_by=spread_by, counted=counted)
+
+
+def _fits(df: DataFrame, limit: int) -> bool:
+    """Whether a frame of text and fixed-width columns takes at most ``limit`` bytes, counted generously."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, data_type in df.dtypes if data_type == "string"]
+    row_bytes = " + ".join([f"{16 * (len(df.columns) + 2)}L", *texts])
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0) <= {limit}").first()[0]
 
 
 def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    key: str,
-    how: str = "left",
-    *,
-    spread_by: str,
-    counted: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, other: DataFrame, key: str, how: str = "left", *, spread_by: str, counted: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows`` (left or inner) to ``other``, splitting every key that is too big for one task.
+    """Join two large frames, splitting every key of ``rows`` that is too big for one task.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
-    which a dimension that was just deduplicated by the same key does not. So the key column is
-    counted first; the rows of each hot key are dealt out by a hash of ``spread_by``, an expression
-    that tells them apart, and only their partners are copied. The salt is a function of the row,
-    so a task that is run again sends it to the same place.
+    The key column is counted first. The rows of each hot key are then dealt out by a hash of
+    ``spread_by``, an expression that tells them apart, and only their partners are copied. The
+    salt is a function of the row, so a task that is run again sends it to the same place. Unlike
+    adaptive skew handling, this holds whatever precedes and follows the join.
 
     If ``rows`` is costly to compute, pass as ``counted`` a cheaper frame with about the same keys.
     """
@@ -36,10 +51,10 @@ def salted_join(
         (rows if counted is None else counted)
         .groupBy(key)
         .count()
-        .where(f"count > {rows_per_task}")
+        .where(f"count > {ROWS_PER_TASK}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"int(least(ceil(count / {rows_per_task}), {MAX_SALTS}))")
+        .limit(_MAX_HOT_KEYS)
+        .selectExpr(key, f"int(least(ceil(count / {ROWS_PER_TASK}), {_MAX_SALTS}))")
         .collect()
     )
     if not hot:

@@ -7,7 +7,7 @@ from deedflow.functions.conversion import as_text, as_timestamp
 from deedflow.functions.dates import days_between, month_key
 from deedflow.operators.aliases import MANDATE_ALIASES, Aliases
 from deedflow.operators.conform import Target, conform
-from deedflow.operators.joins import salted_join
+from deedflow.operators.joins import balanced_join
 from deedflow.operators.ordering import first_per_key
 
 
@@ -80,7 +80,7 @@ def match_mandates(deals: DataFrame, mandates: DataFrame, max_days: int = 365) -
         .drop("mandate_id", "_later")
     )
     return (
-        salted_join(signings, offers, "_meeting", "inner", spread_by="row_no")
+        balanced_join(signings, offers, "_meeting", "inner", spread_by="row_no")
         .drop("_meeting")
         .selectExpr("*", f"{days_between('mandate_at', 'compromise_signed_at')} AS days_on_market")
         .where(f"days_on_market BETWEEN 0 AND {max_days}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.dates import month_start, tenure_months
 from deedflow.functions.money import money_sum
-from deedflow.operators.joins import salted_join
+from deedflow.operators.joins import balanced_join
 
 MEASURES = ("compromises", "deeds", "fees_ht")
 _AGENT_ATTRIBUTES = ("joined_at", "department", "age", "sex", "left_at")
@@ -70,4 +70,4 @@ def agent_month(dim: DataFrame, fact: DataFrame) -> DataFrame:
 
 def with_agent(deals: DataFrame, agents: DataFrame, spread_by: str) -> DataFrame:
     """Add the columns of ``agents`` to each single deal, sharing out those of a very busy agent."""
-    return salted_join(deals, agents, "agent_id", spread_by=spread_by)
+    return balanced_join(deals, agents, "agent_id", spread_by=spread_by)

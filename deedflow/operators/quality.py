@@ -15,7 +15,7 @@ from deedflow.functions.text import strip
 from deedflow.operators import marts
 from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases, bind
 from deedflow.operators.conform import AGENT_COLUMNS, deal_targets, fact_deal, target_values
-from deedflow.operators.joins import salted_join
+from deedflow.operators.joins import balanced_join
 from deedflow.session import local_frame
 
 # What can be wrong with a deal. Dates compare by calendar day, and a null raises no issue.
@@ -88,7 +88,7 @@ def flagged_deals(raw: DataFrame, dim: DataFrame, aliases: Aliases = DEFAULT_ALI
     )
     agents = dim.selectExpr("agent_id", "joined_at", "left_at", "true AS known")
     deals = marts.with_agent(fact_deal(raw, keep, aliases), agents, spread_by="row_no")
-    deals = salted_join(deals, repeated, "transaction_id", spread_by="row_no", counted=raw)
+    deals = balanced_join(deals, repeated, "transaction_id", spread_by="row_no", counted=raw)
     found = ", ".join(f"IF({condition}, '{issue}', NULL)" for issue, condition in DEAL_ISSUES.items())
     return deals.where(" OR ".join(DEAL_ISSUES.values())).selectExpr(
         "row_no", "transaction_id", "agent_id", *as_written, f"array_compact(array({found})) AS issues"

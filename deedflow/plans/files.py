@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.ordering import numbered
+from deedflow.plans.marts import new_folder
 from deedflow.sources import raw_files
 from deedflow.sources.exports import read_export
 from deedflow.storage.scratch import materialize
 
+_FILE = ["file_id", "origin", "path", "format"]
+
 
 def _discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.discover(read_export(spark, data_dir, "raw_files"))
 
 
+def _reporting_unreadable(records: DataFrame) -> DataFrame:
+    """Decode once, store a report of the files that could not be read, and return the rest."""
+    records = materialize(records)
+    new_folder(records.sparkSession, "quality").write("unreadable_files", raw_files.unreadable(records, _FILE))
+    return records.where("reason IS NULL").drop("reason")
+
+
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that ingest will look at, numbered by path within each origin."""
     columns = ["file_id", "origin", "path", "format", "stem", "bigint(octet_length(content)) AS size_bytes"]
@@ -21,12 +31,13 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that ingest has to pass over, and why, so that their branches can send them again."""
-    return raw_files.unreadable_files(_discovered(spark, data_dir), ["file_id", "origin", "path", "format"])
+    return raw_files.unreadable(raw_files.decode(_discovered(spark, data_dir), _FILE, max_rows=0), _FILE)
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every readable CSV file. ``unreadable_files`` reports the others."""
-    return raw_files.scan_csv(_discovered(spark, data_dir), ["file_id"])
+    """Every cell of every readable CSV file. The others are reported."""
+    records = raw_files.decode(_discovered(spark, data_dir).where("format = 'csv'"), _FILE)
+    return raw_files.csv_cells(_reporting_unreadable(records), ["file_id"])
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +46,15 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed cells of every sheet of every readable workbook. ``unreadable_files`` reports the others."""
-    return raw_files.scan_workbooks(_discovered(spark, data_dir), ["file_id"])
+    """The typed cells of every sheet of every readable workbook. The others are reported."""
+    records = raw_files.decode(_discovered(spark, data_dir).where("format = 'xlsx'"), [*_FILE, "stem"])
+    return raw_files.workbook_cells(_reporting_unreadable(records), ["file_id"])
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of every readable Parquet file. ``unreadable_files`` reports the others."""
-    return raw_files.scan_parquet(_discovered(spark, data_dir), ["file_id"])
+    """The columns of every readable Parquet file. The others are reported."""
+    columns = raw_files.parquet_columns(_discovered(spark, data_dir), _FILE)
+    return _reporting_unreadable(columns).drop("origin", "path", "format")
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-MAX_CONCURRENT_JOBS = 8
+_MAX_CONCURRENT_JOBS = 256
 
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,7 +32,7 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Results come back in the order given. If a job fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 

@@ -5,7 +5,6 @@ or the ``root`` of the folder to read them from. Other columns, such as an id, a
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from functools import partial
 from itertools import islice
 
@@ -91,9 +90,9 @@ def _content(source: bytes | dict) -> bytes:
         raise UnreadableFileError("removed since it was listed") from error
 
 
-def unreadable_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys, reason`` for each discovered file that gives no table."""
-    return decode(files, keys, max_rows=0).where("reason IS NOT NULL").select(*keys, "reason")
+def unreadable(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys, reason`` for each decoded file that gave no table."""
+    return records.where("reason IS NOT NULL").select(*keys, "reason")
 
 
 def column_names(files: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,9 +111,8 @@ def cells_of(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def scan_csv(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every cell of the readable CSV files, as untrimmed text or null."""
-    records = decode(files.where("format = 'csv'"), keys)
+def csv_cells(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every cell of decoded CSV files, as untrimmed text or null."""
     return cells_of(records, [*keys, "row_pos"]).drop("kind")
 
 
@@ -142,9 +140,8 @@ def preview_csv(files: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
     )
 
 
-def scan_workbooks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every non-null data cell of every sheet, in the one of three value columns that suits it."""
-    records = decode(files.where("format = 'xlsx'"), [*keys, "stem"])
+def workbook_cells(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every non-null data cell of workbooks decoded with their ``stem``, in the value column that suits it."""
     named = records.selectExpr("*", f"{table_name('stem', 'sheet_name')} AS table_name")
     return (
         cells_of(named, [*keys, "sheet_pos", "row_pos", "table_name"])
@@ -162,13 +159,15 @@ def scan_workbooks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def scan_parquet(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What each top-level column of each readable Parquet file holds."""
-    inputs = spread(files.where("format = 'parquet'")).selectExpr(*keys, _source(files))
-    schema = "col_pos INT, header STRING, data_type STRING, row_count BIGINT, null_count BIGINT"
-    return flat_map(inputs, ["_source"], _parquet_columns, schema)
+def parquet_columns(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What each top-level column of each Parquet file holds; for an unreadable file, only the ``reason``."""
+    inputs = spread(files.where("format = 'parquet'")).selectExpr(*keep, _source(files))
+    schema = "col_pos INT, header STRING, data_type STRING, row_count BIGINT, null_count BIGINT, reason STRING"
+    return flat_map(inputs, ["_source"], _profiled, schema)
 
 
-def _parquet_columns(source: bytes | dict) -> Iterator[tuple]:
-    with suppress(UnreadableFileError):
-        yield from profile_parquet(_content(source))
+def _profiled(source: bytes | dict) -> list[tuple]:
+    try:
+        return [(*column, None) for column in profile_parquet(_content(source))]
+    except UnreadableFileError as error:
+        return [(None, None, None, None, None, str(error))]

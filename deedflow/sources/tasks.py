@@ -50,7 +50,8 @@ def flat_map(df: DataFrame, inputs: Sequence[str], decode: Callable[..., Iterabl
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly to decode.
 
-    A scan that has enough partitions already, as any large one does, is not shuffled.
+    A large scan has many partitions per core and is not shuffled. A small one can have as many
+    partitions as cores and yet all its rows in two, since a Parquet row group cannot be split.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan

@@ -11,19 +11,29 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators import conform, history, marts
-from deedflow.operators.joins import salted_join
+from deedflow.operators.joins import balanced_join
 from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable, KeyedTable
-from deedflow.storage.paths import child
+from deedflow.storage.paths import child, write_parquet
+from deedflow.storage.scratch import scratch_folder
 
 
 def yearly_deliveries(*exports: DataFrame) -> Iterator[tuple]:
-    """Cut exports into deliveries by the year of ``received_at``: ``(label, *rows)``, oldest first."""
-    years = reduce(DataFrame.union, [rows.selectExpr("year(received_at)") for rows in exports]).distinct()
-    for (year,) in sorted(years.collect()):
-        first, last = f"{year:04d}-01-01", f"{year:04d}-12-31 23:59:59.999999"
-        received = f"received_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        yield str(year), *[rows.where(received) for rows in exports]
+    """Cut exports into deliveries by the year of ``received_at``, for a backfill: ``(label, *rows)``, oldest first.
+
+    The exports are laid out by year once, so that no delivery has to scan the others.
+    """
+    spark = exports[0].sparkSession
+
+    def by_year(rows: DataFrame) -> DataFrame:
+        dated = rows.selectExpr("*", "year(received_at) AS received_in")
+        return write_parquet(dated, scratch_folder(spark, "deliveries"), partition_by=["received_in"])
+
+    stored = concurrently(spark, *[partial(by_year, rows) for rows in exports])
+    years = reduce(DataFrame.union, [rows.select("received_in") for rows in stored]).distinct()
+    # Exports without rows still make one delivery, so that the tables come to exist.
+    for year in sorted(row.received_in for row in years.collect()) or [0]:
+        yield str(year), *[rows.where(f"received_in = {year}").drop("received_in") for rows in stored]
 
 
 class IncrementalMarts:
@@ -96,5 +106,5 @@ class AgentHistory:
             return
         self.updates.append(label, history.agent_updates(agents))
         named = self.updates.batch(label).select("agent_id").distinct()
-        affected = salted_join(self.updates.read(), named, "agent_id", "inner", spread_by="row_no")
+        affected = balanced_join(self.updates.read(), named, "agent_id", "inner", spread_by="row_no")
         self.versions.upsert(label, history.agent_history(affected))

@@ -26,7 +26,7 @@ from deedflow.sources.cells import common_family, fitting_families
 from deedflow.sources.folders import list_folder
 from deedflow.sources.headers import ROW_ORDER
 from deedflow.sources.large_csv import ERROR, read_large_csv
-from deedflow.sources.raw_files import LOCAL, REMOTE, cells_of, decode, discover
+from deedflow.sources.raw_files import LOCAL, REMOTE, cells_of, decode, discover, unreadable
 from deedflow.storage.paths import child, qualified, write_parquet
 from deedflow.storage.scratch import materialize
 from deedflow.storage.warehouse import CATALOG_SCHEMA, EXTERNAL, PACKED, STANDALONE, Warehouse, scan_in_order
@@ -89,9 +89,8 @@ def ingest_folders(
 
     small = files.where(f"NOT ({is_large})").union(local_frame(spark, second_tries, files.schema.toDDL()))
     if work := small.selectExpr(f"sum(size_bytes + {_OPEN_COST_BYTES})").first()[0]:
-        tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
-        packed, unreadable = pack(warehouse, load, small.repartition(tasks))
-        tables, rejected = tables.unionByName(packed), rejected.unionByName(unreadable)
+        packed, passed_over = pack(warehouse, load, small.repartition(work // _BYTES_PER_TASK + 1))
+        tables, rejected = tables.unionByName(packed), rejected.unionByName(passed_over)
     return _publish(warehouse, load, tables, rejected, origins)
 
 
@@ -157,8 +156,7 @@ def pack(warehouse: Warehouse, load: str, files: DataFrame) -> tuple[DataFrame,
     described = _described(records, "head.families", "head.types", "location", "_metadata.file_name AS part", "file_no")
     families = "coalesce(families, inferred, array_repeat('string', size(cols)))"
     tables = described.join(inferred, key, "left").withColumns({"families": F.expr(families), "layout": F.lit(PACKED)})
-    rejected = records.where("reason IS NOT NULL").select("origin", "path", "reason")
-    return tables.select(*StructType.fromDDL(CATALOG_SCHEMA).names), rejected
+    return tables.select(*StructType.fromDDL(CATALOG_SCHEMA).names), unreadable(records, ["origin", "path"])
 
 
 def _new_load() -> str:

@@ -70,6 +70,11 @@ class AppendTable(_BatchFolders):
     def read(self) -> DataFrame:
         return self._scan(self._folders)
 
+    def before(self, label: str) -> DataFrame | None:
+        """The rows of the batches older than the one with this label; None if that is the first."""
+        older = self._folders[: self._folders.index(self._labelled(label)[0])]
+        return self._scan(older) if older else None
+
 
 class KeyedTable(_BatchFolders):
     """A table with one current row per key; null is a key like any other.

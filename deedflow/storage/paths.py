@@ -1,6 +1,7 @@
 """Paths and datasets, reached through the session's Hadoop configuration."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -27,9 +28,9 @@ def replacing(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def write_parquet(df: DataFrame, path: str, **options) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, **options) -> DataFrame:
     """Replace the dataset at ``path`` and return it as stored, so that later steps do not compute it again."""
-    replacing(df).options(**options).parquet(path)
+    replacing(df).options(**options).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 

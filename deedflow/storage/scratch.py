@@ -12,18 +12,21 @@ from deedflow.storage.paths import child
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="deedflow-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="deedflow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder on shared storage."""
-    return child(_checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return child(_checkpoint_dir(spark), f"deedflow-{spark.sparkContext.applicationId}", f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

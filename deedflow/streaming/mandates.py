@@ -1,48 +1,60 @@
 """Matching agreements with their mandates as either arrives."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deedflow.operators.conform import fact_deal
+from deedflow.operators.joins import matching
 from deedflow.operators.mandates import mandate_rows, match_mandates
+from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable
 from deedflow.storage.paths import child
+from deedflow.storage.scratch import materialize
 from deedflow.streaming.sinks import each_batch
 
 
 class MandateMatches:
-    """A table of ``matches``, and the ``arrivals`` of both streams that later rows may still match.
+    """A table of ``matches``, and the ``deals`` and distinct ``mandates`` that later rows may still match.
 
     Since no row is ever too late, a stream-stream join would have to hold both streams in executor
-    state for good, and all rows of a busy mandate in one partition of it. Arrivals are kept in
-    Parquet instead, and each batch is joined to them with the usual care for hot keys.
+    state for good, and all rows of a busy mandate in one partition of it. They are kept in Parquet
+    instead. A batch of ordinary size is broadcast against them, so they are scanned but not shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 365):
+        self.spark = spark
         self.folder = folder
         self.max_days = max_days
-        self.arrivals = AppendTable(spark, child(folder, "arrivals"))
+        self.deals = AppendTable(spark, child(folder, "deals"))
+        self.mandates = AppendTable(spark, child(folder, "mandates"))
         self.matches = AppendTable(spark, child(folder, "matches"))
 
     def follow(self, mandates: DataFrame, deals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start matching two streams of raw rows."""
-        offers = mandate_rows(mandates).selectExpr("mandate_id", "created_at AS at", "bigint(NULL) AS row_no")
-        signings = fact_deal(deals, ["id_mandat", "row_no"]).select("id_mandat", "compromise_signed_at", "row_no")
-        return each_batch(offers.union(signings), self.folder, self._take_in, interval)
+        offers = mandate_rows(mandates).selectExpr("mandate_id", "created_at AS mandate_at")
+        signings = fact_deal(deals, ["row_no", "id_mandat"]).selectExpr(
+            "row_no", "id_mandat AS mandate_id", "compromise_signed_at"
+        )
+        return each_batch(offers.unionByName(signings, allowMissingColumns=True), self.folder, self._take_in, interval)
 
     def _take_in(self, label: str, rows: DataFrame) -> None:
-        """A pair is added by the batch that brings the later of its two halves."""
-        self.arrivals.append(label, rows.dropna(subset=["mandate_id", "at"]).selectExpr("*", f"'{label}' AS batch"))
-        known = self.arrivals.read().selectExpr("*", f"batch = '{label}' AS is_new")
-        deals = known.where("row_no IS NOT NULL").selectExpr(
-            "row_no", "mandate_id", "at AS compromise_signed_at", "is_new AS new_deal"
-        )
-        mandates = (
-            known.where("row_no IS NULL")
-            .groupBy("mandate_id", "at")
-            .agg({"is_new": "bool_and"})
-            .toDF("mandate_id", "mandate_at", "new_mandate")
-            .join(self.arrivals.batch(label).select("mandate_id").distinct(), "mandate_id", "left_semi")
+        rows = materialize(rows)
+        concurrently(
+            self.spark,
+            partial(self.deals.append, label, rows.select("row_no", "mandate_id", "compromise_signed_at").dropna()),
+            partial(self._add_unseen_mandates, label, rows.select("mandate_id", "mandate_at").dropna().distinct()),
         )
-        pairs = match_mandates(deals, mandates, self.max_days)
-        self.matches.append(label, pairs.where("new_deal OR new_mandate").drop("new_deal", "new_mandate"))
+        # A pair is added by the batch that brings the later of its two halves.
+        new_deals = self.deals.batch(label)
+        sides = [(new_deals, matching(self.mandates.read(), new_deals.select("mandate_id")))]
+        if (earlier_deals := self.deals.before(label)) is not None:
+            sides.append((earlier_deals, self.mandates.batch(label)))
+        pairs = concurrently(self.spark, *[partial(match_mandates, *side, self.max_days) for side in sides])
+        self.matches.append(label, reduce(DataFrame.union, pairs))
+
+    def _add_unseen_mandates(self, label: str, arrived: DataFrame) -> None:
+        if self.mandates.exists:
+            arrived = arrived.join(matching(self.mandates.read(), arrived), arrived.columns, "left_anti")
+        self.mandates.append(label, arrived)

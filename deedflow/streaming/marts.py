@@ -8,6 +8,7 @@ from deedflow.functions.money import money_sum
 from deedflow.models.churn import OBSERVATION_MONTHS, ChurnModel, churn_label, early_tenure
 from deedflow.operators import conform, marts
 from deedflow.storage.batches import KeyedTable
+from deedflow.storage.scratch import materialize
 from deedflow.streaming.sinks import each_batch, upsert_aggregates
 
 
@@ -58,7 +59,7 @@ def keep_churn_scores(
 
     def handle(label: str, arrived: DataFrame) -> None:
         early = early_tenure(marts.agent_month(dim, arrived), months)
-        table.merge(label, as_activity(early, "fees_ht", "compromises", "array(ym)"), rescore)
+        table.merge(label, materialize(as_activity(early, "fees_ht", "compromises", "array(ym)")), rescore)
 
     table.merge("start", as_activity(dim, "0D", "0L", "CAST(array() AS ARRAY<STRING>)"), rescore)
     return each_batch(conform.fact_deal(deals), table.path, handle, interval)

@@ -5,12 +5,12 @@ import re
 
 import pytest
 
-from deedflow.operators import components
-from deedflow.operators.joins import salted_join
+from deedflow.operators import components, joins
 from deedflow.operators.ordering import SLICE, first_rows, numbered, running_sums, sliced, with_previous
-from deedflow.plans import churn, marts, quality, sales, workforce
+from deedflow.plans import churn, history, marts, quality, sales, streams, workforce
+from deedflow.plans.sql import statement
 from deedflow.session import local_frame
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,18 +20,33 @@ def rows(spark):
     return spark.range(0, 3000, 1, 3).selectExpr("id", key, "IF(id % 97 = 1 AND id < 600, id, NULL) AS value")
 
 
+@pytest.fixture
+def at_scale(monkeypatch):
+    """Make small test data count as too large to broadcast, and its busy keys as hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salted_join_equals_a_plain_join(spark, rows, how):
+def test_a_salted_join_equals_a_plain_join(spark, rows, how, at_scale):
     other = local_frame(spark, [("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "key STRING, partner INT")
-    salted = salted_join(rows, other, "key", how, spread_by="id", rows_per_task=100)
+    salted = joins.balanced_join(rows, other, "key", how, spread_by="id")
     assert salted.columns == rows.join(other, "key", how).columns
     assert_rows(salted, rows_of(rows.join(other, "key", how)))
 
 
-def test_salted_join_shares_out_the_hot_key(rows):
-    other = rows.select("key").distinct().hint("merge")
-    joined = salted_join(rows, other, "key", spread_by="id", rows_per_task=50)
-    assert joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().agg({"count": "max"}).first()[0] < 1500
+def test_a_salted_join_shares_out_the_hot_key(rows, at_scale):
+    joined = joins.salted_join(rows, rows.select("key").distinct().hint("merge"), "key", spread_by="id")
+    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert per_task.agg({"count": "max"}).first()[0] < 1200
+
+
+@pytest.mark.parametrize(
+    "query",
+    [quality.deal_validation, workforce.agent_identity_clusters, history.agent_history, streams.stream_mandate_match],
+)
+def test_queries_give_the_same_rows_when_their_joins_are_salted(spark, awkward_dir, at_scale, query):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement(query.__name__))
 
 
 def test_slices_cut_through_a_hot_key(rows):
