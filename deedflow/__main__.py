@@ -14,7 +14,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="deedflow", description="Run the chosen stages, or all if none is chosen.")
     parser.add_argument("settings", help="a YAML file like settings.example.yml")
     for stage in STAGES:
-        parser.add_argument(f"--{stage}", dest="stages", action="append_const", const=stage, help=f"run the {stage} stage")
+        parser.add_argument(f"--{stage}", dest="stages", action="append_const", const=stage, help="run this stage")
     arguments = parser.parse_args(argv)
     settings = Settings.from_yaml(arguments.settings)
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -169,18 +169,35 @@ def scores_by_department(features: DataFrame, models_at_once: int = _MODELS_AT_O
     )
 
 
+def _remaining_with_fees(scored: DataFrame, totals: DataFrame, year: int) -> DataFrame:
+    """The identified agents who have not left, with their ``fees`` of ``year``."""
+    in_year = totals.where(f"{key_year('ym')} = {year}")
+    recent = in_year.groupBy("agent_id").agg(F.expr(f"{money_sum('fees_ht')} AS fees"))
+    remaining = scored.where("churned = 0 AND agent_id IS NOT NULL").join(recent, "agent_id", "left")
+    return remaining.withColumn("fees", F.expr(zero_if_missing("fees")))
+
+
 def fees_at_risk(scored: DataFrame, totals: DataFrame, year: int) -> DataFrame:
     """Per department, the remaining agents' fees of ``year``, and those fees weighted by churn score."""
-    in_year = f"IF({key_year('ym')} = {year}, fees_ht, NULL)"
-    recent = totals.groupBy("agent_id").agg(F.expr(f"{money_sum(in_year)} AS fees"))
     return (
-        scored.where("churned = 0 AND agent_id IS NOT NULL")
-        .join(recent, "agent_id", "left")
+        _remaining_with_fees(scored, totals, year)
         .groupBy("department")
         .agg(
             F.expr("count(*) AS agents"),
             F.expr("sum(churn_proba) AS expected_leavers"),
             F.expr(f"{money_sum('fees')} AS recent_fees"),
-            F.expr(f"{zero_if_missing('sum(churn_proba * fees)')} AS fees_at_risk"),
+            F.expr("sum(churn_proba * fees) AS fees_at_risk"),
         )
     )
+
+
+def retention_watchlist(scored: DataFrame, totals: DataFrame, year: int, places: int = 5) -> DataFrame:
+    """The remaining agents whose leaving would cost each department most, weighted by its likelihood."""
+    priority = "row_number() OVER (PARTITION BY department ORDER BY fees_at_risk DESC, agent_id) AS priority"
+    return (
+        _remaining_with_fees(scored, totals, year)
+        .selectExpr("*", "churn_proba * fees AS fees_at_risk")
+        .where("fees_at_risk > 0")
+        .selectExpr("department", priority, "agent_id", "churn_proba", "fees AS recent_fees", "fees_at_risk")
+        .where(f"priority <= {places}")
+    )

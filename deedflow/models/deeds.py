@@ -45,7 +45,8 @@ def deed_completion(dim: DataFrame, deals: DataFrame, train_before: str, test_be
             "transaction_id", f"{split} AS split", "completed", *[f"{sql} AS {name}" for name, sql in _FEATURES.items()]
         )
     )
-    hashed = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES).transform(examples)
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hashed = hasher.transform(examples)
     log_odds = _learn_log_odds(hashed.where("split = 'train'"))
     return (
         hashed.where("split != 'train'")

@@ -23,14 +23,14 @@ from deedflow.session import concurrently, local_frame
 from deedflow.storage.scratch import materialize
 
 
-def score_quality(scored: DataFrame, keys: Sequence[str], score: str = "churn_proba", label: str = "churned") -> DataFrame:
+def score_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``agents, churners, auc, log_loss, brier`` for each group of ``keys``.
 
     The AUC is exact, with ties counting half. It needs no pairs: each distinct score is weighed by
     the running number of stayers who score lower.
     """
-    levels = scored.groupBy(*keys, F.expr(f"{score} AS p")).agg(
-        F.expr(f"count_if({label} = 1) AS leavers"), F.expr(f"count_if({label} = 0) AS stayers")
+    levels = scored.groupBy(*keys, F.expr("churn_proba AS p")).agg(
+        F.expr("count_if(churned = 1) AS leavers"), F.expr("count_if(churned = 0) AS stayers")
     )
     surprise = "-leavers * ln(greatest(p, 1e-15)) - stayers * ln(greatest(1 - p, 1e-15))"
     return (

@@ -35,7 +35,7 @@ def funnel_forecast(
     return (
         local_frame(funnel.sparkSession, calendar, "kind STRING, known INT, month INT")
         .join(history, "month", "left")
-        .selectExpr("kind", "known", "month", "month DIV 12 AS year", f"stack({len(METRICS)}, {values}) AS (metric, actual)")
+        .selectExpr("*", "month DIV 12 AS year", f"stack({len(METRICS)}, {values}) AS (metric, actual)")
         .repartition("metric", "kind")
         .selectExpr("*", "IF(year <= known, greatest(actual, 0), NULL) AS seen")
         .withColumns(

@@ -35,6 +35,10 @@ MANDATE_ALIASES: Aliases = {
     "mandate_type": ("type_mandat", "mandate_type", "type_de_mandat"),
     "agent_id": DEFAULT_ALIASES["agent_id"],
 }
+# The headers under which an agreement's own id comes.
+TRANSACTION_ALIASES: Aliases = {
+    "transaction_id": ("compromis_id", "id_compromis", "saleagreement_id", "transaction_id", "n_dossier"),
+}
 # The one field that takes a table's first column when none of its aliases is there.
 FALLBACK_FIELD = "agent_id"
 
@@ -56,4 +60,5 @@ def bind(columns: Sequence[str], aliases: Aliases = DEFAULT_ALIASES) -> dict[str
 
 def resolve_aliases(df: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """The bound columns of ``df`` under the names of their fields, with values untouched."""
-    return df.selectExpr(*[f"{quoted(column)} AS {quoted(field)}" for field, column in bind(df.columns, aliases).items()])
+    bound = bind(df.columns, aliases)
+    return df.select(*map(quoted, bound.values())).toDF(*bound)

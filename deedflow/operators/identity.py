@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.sql import literals
 from deedflow.operators.components import connected_components
+from deedflow.operators.conform import dedup_agents
 from deedflow.operators.joins import balanced_join
 from deedflow.storage.scratch import materialize
 
+# The usual names of mailboxes that belong to an office and not to a person.
+OFFICE_MAILBOXES = ("accueil", "agence", "contact", "info")
+
 
 def identity_clusters(rows: DataFrame) -> DataFrame:
     """Cluster numeric ids that share an email address, directly or through a chain of any length.
@@ -23,8 +28,37 @@ def identity_clusters(rows: DataFrame) -> DataFrame:
     shared = addressed.groupBy("email").agg(F.expr("IF(count(*) > 1, min(node), NULL) AS root")).dropna()
     roots = connected_components(balanced_join(addressed, shared, "email", "inner", spread_by="node").drop("email"))
 
-    members = pairs.select("node").distinct().join(roots, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+    ids = pairs.select("node").distinct()
+    members = ids.join(roots, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
     sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS cluster_size"))
     return balanced_join(members, sizes, "root", spread_by="node", counted=roots).selectExpr(
         "string(node) AS agent_id", "string(root) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
+
+
+def person_churn(rows: DataFrame) -> DataFrame:
+    """Churn counted by id and by person, per year of a person's first joining.
+
+    ``rows`` are conformed agent rows with ``row_no``. A person has left only when every one of
+    their ids has. Addresses of an office, which many people share, link nobody.
+    """
+    personal = f"IF(substring_index(email, '@', 1) IN ({literals(OFFICE_MAILBOXES)}), NULL, email)"
+    clusters = identity_clusters(rows.withColumn("email", F.expr(personal)))
+    return (
+        dedup_agents(rows, "row_no")
+        .join(clusters, "agent_id")
+        .groupBy("cluster_id")
+        .agg(
+            F.expr("year(min(joined_at)) AS join_year"),
+            F.expr("count(*) AS held"),
+            F.expr("count(left_at) AS closed"),
+        )
+        .groupBy("join_year")
+        .agg(
+            F.expr("sum(held) AS ids"),
+            F.expr("count(*) AS persons"),
+            F.expr("count_if(closed BETWEEN 1 AND held - 1) AS returners"),
+            F.expr("sum(closed) / sum(held) AS id_churn_rate"),
+            F.expr("count_if(closed = held) / count(*) AS person_churn_rate"),
+        )
+    )

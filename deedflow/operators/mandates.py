@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.conversion import as_text, as_timestamp
-from deedflow.functions.dates import days_between, month_key
+from deedflow.functions.dates import days_between, index_to_key, key_to_index, month_index, month_key
+from deedflow.functions.sql import literal
 from deedflow.operators.aliases import MANDATE_ALIASES, Aliases
 from deedflow.operators.conform import Target, conform
 from deedflow.operators.joins import balanced_join
+from deedflow.operators.months import by_month, fill_months
 from deedflow.operators.ordering import first_per_key
 
 
@@ -40,17 +42,22 @@ def fact_mandate(rows: DataFrame) -> DataFrame:
     return first.selectExpr(*_TARGETS, f"{month_key('created_at')} AS ym")
 
 
+def _with_outcomes(mandates: DataFrame, deals: DataFrame) -> DataFrame:
+    """Add each mandate's first signing and deed dates. Deals are reduced to that before the join."""
+    outcomes = deals.groupBy("mandate_id").agg(
+        F.expr("min(compromise_signed_at) AS first_signed_at"), F.expr("min(deed_at) AS first_deed_at")
+    )
+    return mandates.join(outcomes, "mandate_id", "left")
+
+
 def mandate_funnel(mandates: DataFrame, deals: DataFrame) -> DataFrame:
     """How many mandates of each month and type lead to an agreement and a deed, and how fast.
 
-    ``deals`` is the deal fact with ``mandate_id``. It is reduced to one row per mandate before the join.
+    ``deals`` is the deal fact with ``mandate_id``.
     """
-    outcomes = deals.groupBy("mandate_id").agg(
-        F.expr("min(compromise_signed_at) AS first_signed_at"), F.expr("min(deed_at) AS first_deed_at")
-    )
     days = days_between("created_at", "first_signed_at")
     return (
-        mandates.join(outcomes, "mandate_id", "left")
+        _with_outcomes(mandates, deals)
         .groupBy("ym", "mandate_type")
         .agg(
             F.expr("count(*) AS mandates"),
@@ -62,6 +69,35 @@ def mandate_funnel(mandates: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def mandate_stock(mandates: DataFrame, deals: DataFrame, through: str, valid_months: int = 12) -> DataFrame:
+    """The dated mandates on offer at each month's end, by type, up to the month ``through``.
+
+    A mandate leaves the stock in the month of its first agreement, or lapses ``valid_months``
+    after the month it was taken. ``months_of_supply`` is how long the stock would last at the
+    pace of that month's agreements.
+    """
+    last = key_to_index(literal(through))
+    taken, signed = month_index("created_at"), month_index("first_signed_at")
+    events = f"""stack(2,
+        since, 1, 0, 0,
+        IF(sells, greatest({signed}, since), since + {valid_months}), 0, int(sells), int(NOT sells)
+    ) AS (month, taken, agreed, lapsed)"""
+    series = (
+        _with_outcomes(mandates.where("created_at IS NOT NULL"), deals)
+        .selectExpr("*", f"{taken} AS since", f"coalesce({signed} <= {taken} + {valid_months}, false) AS sells")
+        .selectExpr("mandate_type", events)
+        .where(f"month <= {last}")
+        .groupBy("mandate_type", "month")
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("taken", "agreed", "lapsed")])
+    )
+    stock = f"sum(taken - agreed - lapsed) OVER ({by_month(['mandate_type'])}) AS stock"
+    return (
+        fill_months(series, ["mandate_type"], last=last)
+        .selectExpr("mandate_type", f"{index_to_key('month')} AS ym", "taken", "agreed", "lapsed", stock)
+        .selectExpr("*", "try_divide(stock, agreed) AS months_of_supply")
+    )
+
+
 def match_mandates(deals: DataFrame, mandates: DataFrame, max_days: int = 365) -> DataFrame:
     """Pair deals with the dates of their mandate that lie 0 to ``max_days`` days before the signing.
 

@@ -23,7 +23,7 @@ def network_series(table_rows: DataFrame, name_header: str = "réseau", size_hea
 
     return (
         table_rows.withColumn("headers", F.expr("transform(headers, header -> lower(header))"))
-        .selectExpr("fetched_at", "page_id", "row_pos", f"{under(name_header)} AS name", f"{under(size_header)} AS size")
+        .selectExpr("*", f"{under(name_header)} AS name", f"{under(size_header)} AS size")
         .selectExpr("*", f"{cell_number('size')} AS headcount")
         .where("name IS NOT NULL AND headcount IS NOT NULL")
         .groupBy(F.expr("lower(name) AS network"), F.expr(f"{month_key('fetched_at')} AS ym"))

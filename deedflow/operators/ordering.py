@@ -78,10 +78,11 @@ def running_sums(slices: DataFrame, keys: Sequence[str], order: Order, sums: Map
         )
     )
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = {name: F.expr(f"sum({amount})").over(within) + F.expr(f"_{name}") for name, amount in sums.items()}
     return (
         slices.selectExpr("*", part)
         .join(offsets, "_part")
-        .withColumns({name: F.expr(f"sum({amount})").over(within) + F.expr(f"_{name}") for name, amount in sums.items()})
+        .withColumns(so_far)
         .drop("_part", *[f"_{name}" for name in sums])
     )
 

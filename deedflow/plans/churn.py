@@ -63,11 +63,20 @@ def churn_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.horizon_backtest(features, f"{LAST_YEAR - 3}-01-01", f"{LAST_YEAR - 2}-01-01")
 
 
-def fees_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last year's fees that each department stands to lose through churn."""
+def _scores_and_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     dim, monthly = dim_and_months(spark, data_dir)
     monthly = materialize(monthly.select("agent_id", "ym", "compromises", "fees_ht", "tenure_months"))
-    return churn.fees_at_risk(churn.scored_agents(dim, monthly, keep=["department"]), monthly, LAST_YEAR)
+    return churn.scored_agents(dim, monthly, keep=["department"]), monthly
+
+
+def fees_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last year's fees that each department stands to lose through churn."""
+    return churn.fees_at_risk(*_scores_and_months(spark, data_dir), LAST_YEAR)
+
+
+def retention_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each department's manager should call first: five remaining agents with the most fees at risk."""
+    return churn.retention_watchlist(*_scores_and_months(spark, data_dir), LAST_YEAR)
 
 
 def agent_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,15 @@ from deedflow.plans.marts import agent_month, agent_month_totals, dim_agent, fac
 from deedflow.sources.exports import read_export
 
 
+def _mandates_and_deals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    taken = mandates.fact_mandate(mandates.mandate_rows(read_export(spark, data_dir, "mandate_export")))
+    return taken, conform.fact_deal(read_export(spark, data_dir, "deal_export"), keep=["id_mandat AS mandate_id"])
+
+
+def _current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.latest_deals(history.deal_versions(read_export(spark, data_dir, "deal_export")))
+
+
 def fact_mandate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per selling mandate. Rows without a mandate id are set aside in a stored table."""
     rows = mandates.mandate_rows(read_export(spark, data_dir, "mandate_export"))
@@ -18,9 +27,12 @@ def fact_mandate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mandate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many mandates of each month and type lead to an agreement and a deed, and how fast."""
-    signed = mandates.fact_mandate(mandates.mandate_rows(read_export(spark, data_dir, "mandate_export")))
-    sold = conform.fact_deal(read_export(spark, data_dir, "deal_export"), keep=["id_mandat AS mandate_id"])
-    return mandates.mandate_funnel(signed, sold)
+    return mandates.mandate_funnel(*_mandates_and_deals(spark, data_dir))
+
+
+def mandate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mandates on offer at each month's end, by type, and how many months of sales they would cover."""
+    return mandates.mandate_stock(*_mandates_and_deals(spark, data_dir), through=f"{LAST_YEAR}-12")
 
 
 def department_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +92,10 @@ def funnel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deed_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each agreement of the last two years reaches a deed, learned from older ones."""
-    current = history.latest_deals(history.deal_versions(read_export(spark, data_dir, "deal_export")))
-    return deeds.deed_completion(dim_agent(spark, data_dir), current, f"{LAST_YEAR - 1}-01-01", f"{LAST_YEAR}-01-01")
+    dim, current = dim_agent(spark, data_dir), _current_deals(spark, data_dir)
+    return deeds.deed_completion(dim, current, f"{LAST_YEAR - 1}-01-01", f"{LAST_YEAR}-01-01")
+
+
+def deed_fee_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deeds and fees that the agreements still open should bring in each of the next twelve months."""
+    return deals.deed_fee_outlook(_current_deals(spark, data_dir), through=f"{LAST_YEAR}-12")

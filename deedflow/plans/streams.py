@@ -58,7 +58,8 @@ def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mandate_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving agreements with their mandates, whichever comes first, to follow time on the market."""
-    streams = concurrently(spark, *[partial(_stream, spark, data_dir, name) for name in ("mandate_export", "deal_export")])
+    exports = "mandate_export", "deal_export"
+    streams = concurrently(spark, *[partial(_stream, spark, data_dir, name) for name in exports])
     matcher = MandateMatches(spark, scratch_folder(spark, "matches"))
     matcher.follow(*streams).awaitTermination()
     return matcher.matches.read().select("row_no", "mandate_at", "mandate_id", "compromise_signed_at", "days_on_market")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.functions.sql import literal
-from deedflow.operators import catalog
+from deedflow.operators import catalog, history, quality
 from deedflow.plans import LAST_YEAR
 from deedflow.plans.marts import new_folder
 from deedflow.sources.exports import read_export
@@ -46,7 +46,21 @@ def ingest_both_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _ingested(spark, data_dir)
     remote = warehouse.manifest(REMOTE).selectExpr("table AS table_name", "true AS also_remote")
     overrode = f"origin = '{LOCAL}' AND also_remote IS NOT NULL AS overrode_remote"
-    return warehouse.catalog().join(remote, "table_name", "left").selectExpr("table_name", "origin", *DESCRIPTION, overrode)
+    tables = warehouse.catalog().join(remote, "table_name", "left")
+    return tables.selectExpr("table_name", "origin", *DESCRIPTION, overrode)
+
+
+def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both origins and read back their JSON manifests, which also list overridden remote tables."""
+    warehouse = _ingested(spark, data_dir)
+    listed = "table AS table_name", "source_file", "rows AS row_count", "array_join(cols, ',') AS cols"
+    remote = warehouse.manifest(REMOTE).selectExpr(f"'{REMOTE}' AS origin", *listed)
+    return remote.union(warehouse.manifest(LOCAL).selectExpr(f"'{LOCAL}'", *listed))
+
+
+def shadowed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable tables that ingest drops because another has their name, such as each branch's ``export.csv``."""
+    return ingest.shadowed_tables(read_export(spark, data_dir, "raw_files"))
 
 
 def reingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +108,12 @@ def consolidate_agent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_folder(spark).write(model.DIM_AGENT, consolidate.consolidated_agents(_ingested(spark, data_dir)))
 
 
+def branch_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals in branch files that the central list lacks or records differently."""
+    central = history.latest_deals(history.deal_versions(read_export(spark, data_dir, "deal_export")))
+    return quality.branch_discrepancies(consolidate.identified_deals(_ingested(spark, data_dir)), central)
+
+
 def raw_zone_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, build the marts on the best-scoring pair of tables, and sum up each mart."""
     marts = new_folder(spark)

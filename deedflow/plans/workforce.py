@@ -35,3 +35,8 @@ def agent_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent ids that belong to one person, linked through chains of shared email addresses."""
     return identity.identity_clusters(conform.agent_rows(read_export(spark, data_dir, "agent_export")))
+
+
+def person_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each intake's apparent churn is people coming back under a new id."""
+    return identity.person_churn(conform.agent_rows(read_export(spark, data_dir, "agent_export"), keep=["row_no"]))

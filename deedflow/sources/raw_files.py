@@ -29,7 +29,9 @@ FORMATS = ("csv", "xlsx", "xls", "parquet")
 _DECODERS = {"csv": decode_csv, "xlsx": decode_workbook, "parquet": decode_parquet}
 _RECORD = """
     sheet_pos INT, sheet_name STRING, row_pos BIGINT, cells ARRAY<STRING>, kinds STRING, reason STRING,
-    head STRUCT<row_count BIGINT, headers ARRAY<STRING>, cols ARRAY<STRING>, families ARRAY<STRING>, types ARRAY<STRING>>
+    head STRUCT<
+        row_count BIGINT, headers ARRAY<STRING>, cols ARRAY<STRING>, families ARRAY<STRING>, types ARRAY<STRING>
+    >
 """
 
 

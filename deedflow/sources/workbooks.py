@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -49,8 +50,7 @@ class _Workbook:
             header, *data = list(self._rows(self.parts[link])) or [{}]
             columns = range(max(max(row, default=-1) for row in [header, *data]) + 1)
             headers = [header.get(column, _BLANK)[1] for column in columns]
-            rows = [_dense(row, columns) for row in data]
-            yield RawTable(headers, len(rows), rows, position, sheet.attrib["name"])
+            yield RawTable(headers, len(data), map(partial(_dense, columns), data), position, sheet.attrib["name"])
 
     def _elements(self, part: str | None, name: str) -> Iterator[Element]:
         """Stream the elements called ``name``, in any namespace, from a part that may be absent."""
@@ -136,7 +136,7 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def _dense(row: dict[int, tuple[str, str]], columns: range) -> tuple[list[str | None], str]:
+def _dense(columns: range, row: dict[int, tuple[str, str]]) -> tuple[list[str | None], str]:
     cells = [row.get(column, _BLANK) for column in columns]
     texts = [None if kind == _ERROR or text in MISSING_MARKERS else text for kind, text in cells]
     return texts, "".join(kind for kind, _ in cells)

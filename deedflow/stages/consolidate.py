@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedflow.functions.conversion import convert_cell
+from deedflow.functions.conversion import as_text, convert_cell
 from deedflow.functions.sql import literal, quoted
 from deedflow.functions.text import strip
-from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases, cleaned
+from deedflow.operators.aliases import DEFAULT_ALIASES, TRANSACTION_ALIASES, Aliases, cleaned
 from deedflow.operators.catalog import aliased_column, bound_column, loadable
 from deedflow.operators.conform import (
     AGENT_COLUMNS,
@@ -30,11 +30,19 @@ def consolidated_deals(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES,
     return with_signing_month(_conform_tables(warehouse, "compromise_signed_at", deal_targets(dayfirst), aliases))
 
 
+def identified_deals(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
+    """The rows of ``consolidated_deals`` that name their transaction, with its id as text."""
+    targets = {"transaction_id": Target("transaction_id", as_text), **deal_targets()}
+    deals = _conform_tables(warehouse, "compromise_signed_at", targets, {**TRANSACTION_ALIASES, **aliases})
+    return deals.where("transaction_id IS NOT NULL")
+
+
 def consolidated_agents(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False) -> DataFrame:
     """One dimension from every table with emails: each agent's first row by table name and source order."""
     rows = tidy_agents(_conform_tables(warehouse, "agent_email", agent_targets(dayfirst), aliases))
     first = f"min_by(struct({', '.join(AGENT_COLUMNS)}, table_name), struct(table_name, row_pos)) AS first"
-    return rows.groupBy("agent_id").agg(F.expr(first), F.expr("count(*) AS source_rows")).select("first.*", "source_rows")
+    agents = rows.groupBy("agent_id").agg(F.expr(first), F.expr("count(*) AS source_rows"))
+    return agents.select("first.*", "source_rows")
 
 
 def _conform_tables(warehouse: Warehouse, required: str, targets: Mapping[str, Target], aliases: Aliases) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql.types import StringType, StructType
 
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.conversion import cell_value, family_of
-from deedflow.functions.sql import literal, literals, quoted
+from deedflow.functions.sql import literals, quoted
 from deedflow.functions.text import strip, table_name
 from deedflow.operators.cleaning import trim_strings
+from deedflow.operators.joins import balanced_join
 from deedflow.operators.ordering import first_per_key
 from deedflow.session import concurrently, local_frame
 from deedflow.sources.cells import common_family, fitting_families
@@ -29,7 +30,15 @@ from deedflow.sources.large_csv import ERROR, read_large_csv
 from deedflow.sources.raw_files import LOCAL, REMOTE, cells_of, decode, discover, unreadable
 from deedflow.storage.paths import child, qualified, write_parquet
 from deedflow.storage.scratch import materialize
-from deedflow.storage.warehouse import CATALOG_SCHEMA, EXTERNAL, PACKED, STANDALONE, Warehouse, scan_in_order
+from deedflow.storage.warehouse import (
+    CATALOG_SCHEMA,
+    EXTERNAL,
+    PACKED,
+    SOURCE_FILE,
+    STANDALONE,
+    Warehouse,
+    scan_in_order,
+)
 
 ORIGINS = (REMOTE, LOCAL)
 PRECEDENCE = f"struct(origin = '{LOCAL}' AS is_local, path, sheet_pos)"
@@ -123,8 +132,21 @@ def attach(warehouse: Warehouse, datasets: Mapping[str, str]) -> None:
 
 def planned_catalog(files: DataFrame) -> DataFrame:
     """A dry run: the tables that ingesting ``files`` would store, with their rows and columns."""
-    records = decode(discover(files), ["origin", "path", "stem"], max_rows=0)
-    return winners(_described(records))
+    return winners(_offered(files))
+
+
+def shadowed_tables(files: DataFrame) -> DataFrame:
+    """A dry run: the readable tables that would be lost to another of their name, and the columns lost with them."""
+    tables = materialize(_offered(files).selectExpr("*", SOURCE_FILE))
+    kept = winners(tables).selectExpr(
+        "table_name", "source_file AS kept_file", "sheet_pos AS kept_sheet", "array_join(cols, ',') AS kept_cols"
+    )
+    lost_cols = "array_join(array_except(cols, split(kept_cols, ',')), ',') AS lost_cols"
+    return (
+        balanced_join(tables, kept, "table_name", spread_by="path")
+        .where("source_file != kept_file OR sheet_pos != kept_sheet")
+        .selectExpr("table_name", "source_file", "sheet_pos", "row_count", "kept_file", lost_cols)
+    )
 
 
 def winners(tables: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -163,13 +185,19 @@ def _new_load() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
+def _offered(files: DataFrame) -> DataFrame:
+    return _described(decode(discover(files), ["origin", "path", "stem"], max_rows=0))
+
+
 def _described(records: DataFrame, *more: str) -> DataFrame:
     name = f"{table_name('stem', 'sheet_name')} AS table_name"
     heads = records.where("head IS NOT NULL")
     return heads.selectExpr(name, "origin", "path", "sheet_pos", "head.row_count", "head.cols", *more)
 
 
-def _publish(warehouse: Warehouse, load: str, tables: DataFrame, rejected: DataFrame, origins: Sequence[str]) -> DataFrame:
+def _publish(
+    warehouse: Warehouse, load: str, tables: DataFrame, rejected: DataFrame, origins: Sequence[str]
+) -> DataFrame:
     """Enter a load's tables in the catalog, local over remote and all at once, and write its reports."""
     spark = warehouse.spark
     delivered, _ = concurrently(

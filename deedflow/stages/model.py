@@ -34,7 +34,10 @@ Progress = Callable[[list[str]], None]
 
 
 def build_marts(
-    warehouse: Warehouse, marts: TableFolder, settings: ModelSettings = ModelSettings(), progress: Progress | None = None
+    warehouse: Warehouse,
+    marts: TableFolder,
+    settings: ModelSettings = ModelSettings(),
+    progress: Progress | None = None,
 ) -> tuple[str, str]:
     """Write the marts from one agents table and one deals table, and return the names of the two.
 

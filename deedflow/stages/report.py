@@ -18,7 +18,8 @@ EXPORT_SCHEMAS = {
     "funnel": "ym STRING, compromises BIGINT, deeds BIGINT, fees_ht DOUBLE",
     "churn_pred": """agent_id STRING, churned INT, churn_proba DOUBLE,
         fees_0_6 DOUBLE, compromises_0_6 BIGINT, months_obs BIGINT""",
-    "fact_sample": "agent_id STRING, compromise_signed_at TIMESTAMP_NTZ, deed_at TIMESTAMP_NTZ, fees_ht DOUBLE, ym STRING",
+    "fact_sample": """agent_id STRING, compromise_signed_at TIMESTAMP_NTZ, deed_at TIMESTAMP_NTZ,
+        fees_ht DOUBLE, ym STRING""",
 }
 _CSV_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # A spreadsheet holds 1,048,576 rows, so a longer dataset is written in several files.

@@ -26,7 +26,8 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder on shared storage."""
-    return child(_checkpoint_dir(spark), f"deedflow-{spark.sparkContext.applicationId}", f"{purpose}-{uuid.uuid4().hex}")
+    application = f"deedflow-{spark.sparkContext.applicationId}"
+    return child(_checkpoint_dir(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ class Warehouse:
         or have been replaced, until it is joined to the entries. The others are few, being large,
         and are opened one by one.
         """
-        found = entries.selectExpr("location", f"IF(layout = '{PACKED}', NULL, struct(*)) AS entry").distinct().collect()
+        unless_packed = f"IF(layout = '{PACKED}', NULL, struct(*)) AS entry"
+        found = entries.selectExpr("location", unless_packed).distinct().collect()
         loads = [location for location, entry in found if entry is None]
         return self._packed(loads), [entry for _, entry in found if entry is not None]
 

@@ -144,7 +144,7 @@ def test_horizon_backtest(spark, data_dir):
     assert_rows(queries.churn_horizon_backtest(spark, data_dir), _tuples(agents, "agent_id", "split", "leaves", "p"), 1e-8)
 
 
-def test_fees_at_risk(spark, any_dir, agents):
+def test_fees_at_risk_by_department_and_by_agent(spark, any_dir, agents):
     months = _frame(any_dir, "agent_month")
     recent = months[months.ym_date.dt.year == 2025].groupby("agent_id").fees_ht.sum()
     staying = agents[(agents.churned == 0) & agents.agent_id.notna()].join(recent, on="agent_id")
@@ -152,6 +152,11 @@ def test_fees_at_risk(spark, any_dir, agents):
     sums = staying.groupby("department", dropna=False)[["n", "churn_proba", "fees_ht", "risk"]].sum().reset_index()
     assert_rows(queries.fees_at_risk(spark, any_dir), _tuples(sums, *sums.columns), 1e-8)
 
+    listed = staying[staying.risk > 0].sort_values(["risk", "agent_id"], ascending=[False, True])
+    listed["priority"] = listed.groupby("department", dropna=False).cumcount() + 1
+    expected = _tuples(listed[listed.priority <= 5], "department", "priority", "agent_id", "churn_proba", "fees_ht", "risk")
+    assert_rows(queries.retention_watchlist(spark, any_dir), expected, 1e-8)
+
 
 @pytest.mark.parametrize("size, churners, train_rows", [(199, 40, 0), (200, 0, 0), (200, 200, 0), (200, 1, 0), (200, 40, 150)])
 def test_too_small_or_too_uniform_a_population_falls_back_to_zero(spark, size, churners, train_rows):

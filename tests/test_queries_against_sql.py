@@ -28,6 +28,7 @@ RESTATED = [
     quality.mart_reconciliation,
     sales.fact_mandate,
     sales.mandate_funnel,
+    sales.mandate_stock,
     sales.department_rollup,
     sales.agent_leaderboard,
     sales.tenure_ramp,
@@ -36,11 +37,13 @@ RESTATED = [
     sales.fee_concentration,
     sales.deed_cohorts,
     sales.open_deal_backlog,
+    sales.deed_fee_outlook,
     workforce.headcount_by_month,
     workforce.cohort_retention,
     workforce.churn_by_segment,
     workforce.agent_survival,
     workforce.agent_identity_clusters,
+    workforce.person_churn,
     history.deal_upsert,
     history.agent_history,
     history.department_funnel_asof,

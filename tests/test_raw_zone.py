@@ -152,6 +152,25 @@ def test_ingest_both_origins(spark, zone_dir, tables):
     assert_rows(streams.stream_ingest_files(spark, zone_dir), [row[:-1] for row in expected])
 
 
+def test_ingest_manifest(spark, zone_dir, tables):
+    expected = [
+        (origin, name, *table.description())
+        for origin in ("local", "remote")
+        for name, table in settled(table for table in tables if table.file["origin"] == origin).items()
+    ]
+    assert_rows(warehouse.ingest_manifest(spark, zone_dir), expected)
+
+
+def test_shadowed_tables(spark, zone_dir, tables):
+    stored, expected = settled(tables), []
+    for table in tables:
+        if (kept := stored[table.name]) is not table:
+            lost = ",".join(name for name in table.cols if name not in kept.cols)
+            source, rows, _ = table.description()
+            expected.append((table.name, source, table.sheet_pos, rows, kept.description()[0], lost))
+    assert_rows(warehouse.shadowed_tables(spark, zone_dir), expected)
+
+
 def test_reingest_warehouse(spark, zone_dir, tables):
     local = [table for table in tables if table.file["origin"] == "local"]
     old = settled(table for table in local if table.file["modified_at"].year < 2025)
