@@ -46,8 +46,12 @@ class _BatchFolders:
         encoded = quote(label, safe="")
         return [folder for folder in self._folders if folder.partition("-")[2] == encoded]
 
+    @property
+    def _next_sequence(self) -> int:
+        return int(self._folders[-1].partition("-")[0]) + 1 if self._folders else 0
+
     def _write(self, label: str, rows: DataFrame, suffix: str = "") -> None:
-        folder = f"{len(self._folders):09d}-{quote(label, safe='')}{suffix}"
+        folder = f"{self._next_sequence:09d}-{quote(label, safe='')}{suffix}"
         replacing(rows).parquet(child(self.path, folder))
         self._schema = rows.schema
         self._folders.append(folder)
@@ -118,7 +122,7 @@ class KeyedTable(_BatchFolders):
         return self._folders[max(snapshots, default=0) :]
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SEQUENCE, F.lit(len(self._folders)))
+        return rows.withColumn(_SEQUENCE, F.lit(self._next_sequence))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, f"{_SEQUENCE} DESC").drop(_SEQUENCE)

@@ -126,6 +126,10 @@ class Warehouse:
         loads = [location for location, entry in found if entry is None]
         return self._packed(loads), [entry for _, entry in found if entry is not None]
 
+    def locations_in_use(self) -> DataFrame:
+        """The datasets that stored tables point to. Whatever else lies under ``loads/`` may be expired."""
+        return self.catalog().select("location").distinct()
+
     def write_manifest(self, origin: str, entries: DataFrame) -> None:
         """Replace an origin's manifest, in JSON lines, with its tables among ``entries``."""
         listed = entries.where(f"origin = {literal(origin)}")

@@ -1,6 +1,7 @@
 """Starting a stream that hands each batch to a function."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from deedflow.storage.batches import KeyedTable
 from deedflow.storage.paths import child
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
 
 def each_batch(
@@ -44,9 +46,10 @@ def upsert_aggregates(
             changed.write.format("noop").mode("append").save()
         table.upsert(label, changed)
 
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
-    try:
-        return each_batch(aggregates, table.path, handle, interval)
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return each_batch(aggregates, table.path, handle, interval)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

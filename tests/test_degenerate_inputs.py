@@ -2,7 +2,9 @@
 
 import inspect
 import pkgutil
+import traceback
 from datetime import datetime
+from functools import partial
 from importlib import import_module
 
 import pyarrow.parquet as pq
@@ -12,14 +14,14 @@ from pyspark.sql.types import StructType
 
 from deedflow import plans
 from deedflow.errors import EmptyWarehouseError
-from deedflow.session import local_frame
+from deedflow.session import concurrently, local_frame
 from deedflow.sources.exports import SCHEMAS, export_path
 
 QUERIES = [
     function
-    for found in pkgutil.iter_modules(plans.__path__, "deedflow.plans.")
-    for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
-    if function.__module__ == found.name and not name.startswith("_") and function.__annotations__["return"] is DataFrame
+    for module in pkgutil.iter_modules(plans.__path__, "deedflow.plans.")
+    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+    if function.__module__ == module.name and name[0] != "_" and function.__annotations__["return"] is DataFrame
 ]
 _REQUIRED = {"row_no": 1, "file_id": 1, "page_id": 1, "origin": "local", "path": "a.csv", "content": b"", "url": ""}
 _REQUIRED |= dict.fromkeys(["received_at", "modified_at", "fetched_at"], datetime(2024, 1, 1))
@@ -34,10 +36,18 @@ def bare_dir(request, spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_query_runs(spark, bare_dir, query):
-    if query.__name__ in ("pick_tables", "raw_zone_to_marts"):
-        with pytest.raises(EmptyWarehouseError):
-            query(spark, bare_dir)
-    else:
-        assert all(value == value for row in query(spark, bare_dir).collect() for value in row)
+def test_only_the_queries_that_must_choose_a_table_fail(spark, bare_dir):
+    def failure(query) -> type[Exception] | None:
+        try:
+            assert all(value == value for row in query(spark, bare_dir).collect() for value in row), "NaN"
+        except Exception as error:
+            traceback.print_exc()
+            return type(error)
+        return None
+
+    outcomes = zip(QUERIES, concurrently(spark, *[partial(failure, query) for query in QUERIES]))
+    assert len(QUERIES) > 90
+    assert {query.__name__: error for query, error in outcomes if error} == {
+        "pick_tables": EmptyWarehouseError,
+        "raw_zone_to_marts": EmptyWarehouseError,
+    }

@@ -119,6 +119,7 @@ def test_a_declared_csv_round_trips_and_a_damaged_one_replaces_nothing(warehouse
     with pytest.raises(UnreadableFileError, match="unclosed quote"):
         ingest_csv(warehouse, "deals", tmp_path / "bad.csv")
     assert_rows(warehouse.table("deals"), expected)
+    assert warehouse.locations_in_use().count() == 1
 
 
 def test_parquet_values_survive_packing(spark, warehouse):
