@@ -10,7 +10,22 @@ import pyarrow.parquet as pq
 # Deliberately odd or corrupt values, made up for the tests.
 _ODD_DATES = [None, "", " ", "inconnue", "45123", "9999-12-31", "2023-02-30", "31/04/2024", "13/13/2024", "2024-3-9"]
 _ODD_DATES += ["2024-03-31 02:30", "2024-01-31 24:00", "2024-02-29T23:59:59.9999999-05:00", "1999-12-31", "2031-01-17"]
-_ODD_NUMBERS = [None, "", "\t", "nan", "inf", "1e999", "7 500", "7500,5", "12d", "-250.75", "+.5", "7.50E+03", "0", "3."]
+_ODD_NUMBERS = [
+    None,
+    "",
+    "\t",
+    "nan",
+    "inf",
+    "1e999",
+    "7 500",
+    "7500,5",
+    "12d",
+    "-250.75",
+    "+.5",
+    "7.50E+03",
+    "0",
+    "3.",
+]
 _ODD_NUMBERS += ["0.005", "0.015", "1234.567891", "98765432.1"]
 
 
@@ -30,7 +45,9 @@ def write_awkward_exports(folder: Path, agents: int = 900, deals: int = 4000, ma
         return padded(draw.choices([*forms, draw.choice(_ODD_DATES)], [50, 12, 12, 10, 16])[0])
 
     def number() -> str | None:
-        return padded(draw.choice([str(draw.randrange(1, 9) * 1000), f"{draw.uniform(0, 9000):.2f}", draw.choice(_ODD_NUMBERS)]))
+        return padded(
+            draw.choice([str(draw.randrange(1, 9) * 1000), f"{draw.uniform(0, 9000):.2f}", draw.choice(_ODD_NUMBERS)])
+        )
 
     def received() -> datetime:
         return datetime(draw.choice([2023, 2024, 2025]), draw.choice([1, 6, 12]), draw.choice([1, 30]))

@@ -22,7 +22,9 @@ class Xml(str):
 
 
 def _links(targets: dict[str, tuple[str, str]]) -> str:
-    links = "".join(f'<Relationship Id="{i}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for i, (kind, to) in targets.items())
+    links = "".join(
+        f'<Relationship Id="{i}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for i, (kind, to) in targets.items()
+    )
     return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
 
 
@@ -100,7 +102,12 @@ ZZ,2024-02-11,,900
 def odd_raw_zone() -> dict[tuple[str, str], bytes]:
     """File contents by origin and path."""
     noon = datetime(2024, 3, 31, 2, 30)
-    sales = [[], ["Agent-ID", "Signed At", None, "CA HT", 2024], [7, noon, None, 1200.5], [" A7 ", "9/3/2024", True, " 80 "]]
+    sales = [
+        [],
+        ["Agent-ID", "Signed At", None, "CA HT", 2024],
+        [7, noon, None, 1200.5],
+        [" A7 ", "9/3/2024", True, " 80 "],
+    ]
     sales += [[], [7.25, 45123, None, Xml(' t="e"><v>#DIV/0!</v></c>'), None, "far right"], ["NA"]]
     typed = {
         "user_id": [7.0, 1e21, 0.00001, float("nan")],
@@ -116,9 +123,14 @@ def odd_raw_zone() -> dict[tuple[str, str], bytes]:
         ("local", "agents.csv"): AGENTS_CSV,
         ("local", "deals.csv"): DEALS_CSV,
         ("remote", "deals.csv"): b"id\n1\n",
-        ("local", "sub/Extra.CSV"): b'\xef\xbb\xbf"a b",a-b,,a_b_2,NA\r\r"x\r\n""y""",1"2, 007 ,TRUE\r\n""\n,,+8, false',
+        (
+            "local",
+            "sub/Extra.CSV",
+        ): b'\xef\xbb\xbf"a b",a-b,,a_b_2,NA\r\r"x\r\n""y""",1"2, 007 ,TRUE\r\n""\n,,+8, false',
         ("local", "Book.xlsx"): workbook({"Q1 2024": sales, "(notes)": [], "Q1-2024": sales[:3], "Été & co": sales}),
-        ("remote", "Mac.xlsx"): workbook({"Équipe": [["mail", "dept", "created_at"], [" B@X ", 1, noon]]}, date1904=True),
+        ("remote", "Mac.xlsx"): workbook(
+            {"Équipe": [["mail", "dept", "created_at"], [" B@X ", 1, noon]]}, date1904=True
+        ),
         ("local", "a/dup.csv"): b"x\n1\n",
         ("local", "b [1]/dup.parquet"): parquet(typed),
         ("remote", "typed.parquet"): parquet(typed),

@@ -51,7 +51,12 @@ class Table:
         for at, name in enumerate(self.cols):
             values = [row[at] if row[at] == row[at] else None for row in self.cells]
             if self.format == "csv":
-                read = {"long": int, "double": float, "boolean": lambda v: "t" in v.lower(), "string": str}[self.csv_type(at)]
+                read = {
+                    "long": int,
+                    "double": float,
+                    "boolean": lambda v: "t" in v.lower(),
+                    "string": str,
+                }[self.csv_type(at)]
                 values = [None if v is None else read(v) for v in values]
             elif len({type(v) for v in values if v is not None}) > 1:
                 values = [None if v is None else _printed(v) for v in values]
@@ -104,10 +109,14 @@ def _sheets(content: bytes):
             readers = {"s": lambda: shared[int(stored)], "inlineStr": lambda: runs(body), "e": lambda: "#N/A"}
             readers |= {"b": lambda: ["false", "true"][int(stored)], "str": lambda: html.unescape(stored)}
             return readers[kind]()
-        return epoch + timedelta(seconds=round(float(stored) * 86400)) if re.search(' s="[12]"', attributes) else float(stored)
+        return epoch + timedelta(
+            seconds=round(float(stored) * 86400)
+        ) if re.search(' s="[12]"', attributes) else float(stored)
 
     for name, link in re.findall(r'<sheet name="(.*?)".*?r:id="(\w+)"', part("workbook.xml")):
-        (tag,) = [tag for tag in re.findall("<Relationship .*?>", part("_rels/workbook.xml.rels")) if f'Id="{link}"' in tag]
+        (tag,) = [
+            tag for tag in re.findall("<Relationship .*?>", part("_rels/workbook.xml.rels")) if f'Id="{link}"' in tag
+        ]
         grid = {}
         sheet = part(re.search('Target="(.*?)"', tag)[1])
         for column, row, attributes, body in re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', sheet):
@@ -125,7 +134,9 @@ def _tables_of(file: dict, stem: str, file_format: str) -> list[Table]:
         return [table(stem, csv_records(file["content"]))]
     if file_format == "xlsx":
         sheets = enumerate(_sheets(file["content"]), 1)
-        return [table(f"{stem}__{re.sub(r'\W+', '_', name).strip('_')}".lower(), rows, at) for at, (name, rows) in sheets]
+        return [
+            table(f"{stem}__{re.sub(r'\W+', '_', name).strip('_')}".lower(), rows, at) for at, (name, rows) in sheets
+        ]
     read = pq.ParquetFile(pa.BufferReader(file["content"])).read()
     return [Table(file, file_format, stem, read.column_names, list(zip(*[c.to_pylist() for c in read.columns])))]
 

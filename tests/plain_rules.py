@@ -15,7 +15,9 @@ def strip(text: str) -> str:
 
 def number(value) -> float | None:
     if isinstance(value, str):
-        value = float(strip(value)) if re.fullmatch(r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", strip(value)) else None
+        value = (
+            float(strip(value)) if re.fullmatch(r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", strip(value)) else None
+        )
     return float(value) if type(value) in (int, float, Decimal) and math.isfinite(value) else None
 
 

@@ -20,11 +20,14 @@ BRANCH_CSV = """N° dossier,Agent-ID,Date signature,Date acte,CA HT
 
 def test_only_contradictions_are_listed(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    ingest_files(warehouse, local_frame(spark, [("local", "a.csv", BRANCH_CSV)], "origin STRING, path STRING, content BINARY"))
+    ingest_files(
+        warehouse, local_frame(spark, [("local", "a.csv", BRANCH_CSV)], "origin STRING, path STRING, content BINARY")
+    )
     central = local_frame(
         spark,
         [(1, "7", datetime(2024, 3, 9), None, 100.0), (3, "7", None, None, None)],
-        "transaction_id BIGINT, agent_id STRING, compromise_signed_at TIMESTAMP_NTZ, deed_at TIMESTAMP_NTZ, fees_ht DOUBLE",
+        """transaction_id BIGINT, agent_id STRING,
+        compromise_signed_at TIMESTAMP_NTZ, deed_at TIMESTAMP_NTZ, fees_ht DOUBLE""",
     )
     issues = ["agent_differs", "signing_differs", "deed_missing_centrally", "fees_differ"]
     expected = [("a", 3, issue, "1") for issue in issues] + [("a", 4, "missing_centrally", "2")]

@@ -56,7 +56,9 @@ def test_slash_dates_prefer_the_chosen_reading(evaluate):
 
 def test_numbers_follow_the_plain_rule(evaluate):
     pads = ["", "", "\xa0", "\n"]
-    values = _jumbled(pads, ["", "+", "-"], ["", "0", "75", "7 5"], ["", ".", ".50", ",5"], ["", "E+03", "e999", "d"], pads)
+    values = _jumbled(
+        pads, ["", "+", "-"], ["", "0", "75", "7 5"], ["", ".", ".50", ",5"], ["", "E+03", "e999", "d"], pads
+    )
     values += [None, "nan", "Infinity", "0x10", "٣"]
     assert evaluate(parse_number("v"), values) == {value: plain_rules.number(value) for value in values}
 
@@ -111,7 +113,9 @@ def test_any_text_is_safe_as_a_literal_and_as_a_name(spark):
 
 def test_headers_by_example():
     headers = ["Date Entrée", "E-mail", " Honoraires (HT)\n", "a b", "a-b", "a_b_3", "A / B", "€", "col_8", "N° ﬁche"]
-    assert clean_headers(headers) == "date_entree e_mail honoraires_ht a_b a_b_2 a_b_3 a_b_4 col_8 col_8_2 n_fiche".split()
+    assert (
+        clean_headers(headers) == "date_entree e_mail honoraires_ht a_b a_b_2 a_b_3 a_b_4 col_8 col_8_2 n_fiche".split()
+    )
 
 
 @given(st.lists(st.text() | st.sampled_from(["a", "a_2", "", "col_1"])))

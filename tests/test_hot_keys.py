@@ -60,7 +60,10 @@ def test_running_sums_equal_a_plain_window(rows):
 
 
 def test_numbering_without_keys(rows):
-    assert_rows(numbered(rows, [], ["id"], "place").select("id", "place", "place_total"), [(n, n + 1, 3000) for n in range(3000)])
+    assert_rows(
+        numbered(rows, [], ["id"], "place").select("id", "place", "place_total"),
+        [(n, n + 1, 3000) for n in range(3000)],
+    )
 
 
 def test_a_value_is_carried_across_slices_but_not_across_keys(rows):

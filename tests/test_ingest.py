@@ -40,7 +40,9 @@ def _in_order(warehouse: Warehouse, name: str) -> pa.Table:
 def test_folders_give_the_same_warehouse_in_either_layout(spark, warehouse, tmp_path, standalone_bytes):
     zone = odd_raw_zone()
     write_files(tmp_path, {f"{origin}/{path}": content for (origin, path), content in zone.items()})
-    tables, unreadable = read_raw_zone([{"origin": o, "path": p, "content": content} for (o, p), content in zone.items()])
+    tables, unreadable = read_raw_zone(
+        [{"origin": o, "path": p, "content": content} for (o, p), content in zone.items()]
+    )
 
     ingest_folders(warehouse, tmp_path / "local", f"file://{tmp_path}/remote", standalone_bytes=standalone_bytes)
 
@@ -60,7 +62,9 @@ def test_folders_give_the_same_warehouse_in_either_layout(spark, warehouse, tmp_
 
 
 def test_unreadable_files_come_with_a_reason(spark, warehouse):
-    ingest_files(warehouse, local_frame(spark, [(*key, content) for key, content in odd_raw_zone().items()], FILES_SCHEMA))
+    ingest_files(
+        warehouse, local_frame(spark, [(*key, content) for key, content in odd_raw_zone().items()], FILES_SCHEMA)
+    )
     assert dict(rows_of(warehouse.rejected_files().select("path", "reason"))) == {
         "kept.csv": "unclosed quote",
         "after.csv": "text after a closing quote",
@@ -83,7 +87,9 @@ def test_missing_and_unset_folders_do_nothing(warehouse, tmp_path):
 def test_a_folder_of_parts_is_one_table_in_name_order(warehouse, tmp_path):
     parts = {f"raw/a.parquet/part-{n}.parquet": parquet({"N": [n * 2, n * 2 + 1] + [99] * n * 500}) for n in range(3)}
     parts |= {f"raw/b.csv/part-{n}.csv": f"N\n{n * 2}\n{n * 2 + 1}\n".encode() for n in range(3)}
-    write_files(tmp_path, parts | {"raw/b.csv/_SUCCESS": b"", "raw/c.csv/1.csv": b"x\n1\n", "raw/c.csv/2.csv": b"y\n1\n"})
+    write_files(
+        tmp_path, parts | {"raw/b.csv/_SUCCESS": b"", "raw/c.csv/1.csv": b"x\n1\n", "raw/c.csv/2.csv": b"y\n1\n"}
+    )
     ingest_folders(warehouse, tmp_path / "raw")
     for name in "ab":
         assert [n for n in _in_order(warehouse, name)["n"].to_pylist() if n != 99] == list(range(6))
@@ -99,10 +105,14 @@ def test_a_csv_file_reads_the_same_however_it_is_cut(spark, tmp_path, range_byte
 
     def field() -> str:
         # Deliberately treacherous text, made up for the test.
-        text = "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "\r", "é", "\\", '",\n"', "x" * 30], k=draw.randrange(5)))
+        text = "".join(
+            draw.choices(['"', '""', ",", "\n", "\r\n", "\r", "é", "\\", '",\n"', "x" * 30], k=draw.randrange(5))
+        )
         return draw.choice(['"' + text.replace('"', '""') + '"', '"' + text.replace('"', '""') + '"', '5"', "NA", ""])
 
-    lines = [",".join(field() for _ in range(draw.randint(1, 3))) + draw.choice(["\n", "\r\n", "\r"]) for _ in range(80)]
+    lines = [
+        ",".join(field() for _ in range(draw.randint(1, 3))) + draw.choice(["\n", "\r\n", "\r"]) for _ in range(80)
+    ]
     content = ('"a\n",b,c\n' + "".join(lines) + "last").encode("utf-8-sig")
     write_files(tmp_path, {"big.csv": content})
     found = read_large_csv(spark, tmp_path / "big.csv", range_bytes).toArrow().sort_by(ROW_ORDER)
@@ -133,7 +143,10 @@ def test_parquet_values_survive_packing(spark, warehouse):
         "price": [Decimal("1E-20"), Decimal("123456789012.5")],
         "moment": [moment, datetime(1, 1, 1)],
         "ledger": pa.array([[(7, [[("a", date(2024, 1, 2))], None])], None], ledger),
-        "nested": [{"at": moment, "utc": moment.replace(tzinfo=UTC), "raw": b"\xff", "text": ' "é" ', "x": 1e300}, None],
+        "nested": [
+            {"at": moment, "utc": moment.replace(tzinfo=UTC), "raw": b"\xff", "text": ' "é" ', "x": 1e300},
+            None,
+        ],
     }
     files = [("local", "t.parquet", parquet(columns | {"clock": [time(9, 30), None]}))]
     ingest_files(warehouse, local_frame(spark, files, FILES_SCHEMA))

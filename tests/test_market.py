@@ -22,12 +22,18 @@ HEAD, DATA = True, False
 @pytest.mark.parametrize(
     "page, expected",
     [
-        ("<table><tr><th>Network<th>Agents<tr><td>North<td>1,200</table>", [(HEAD, "Network|Agents"), (DATA, "North|1,200")]),
+        (
+            "<table><tr><th>Network<th>Agents<tr><td>North<td>1,200</table>",
+            [(HEAD, "Network|Agents"), (DATA, "North|1,200")],
+        ),
         ("<table><tr><td>a</table><table><tr><td>b</table>", [(DATA, "a")]),
         ("<p>none</p><!-- <table><tr><td>a --><script>'<table><tr><td>b'</script>", []),
         ("<TABLE><TR><TD COLSPAN=2>a<td rowspan='2'>b<tr><td>c", [(DATA, "a|a|b"), (DATA, "c|-|b")]),
         ("<table><tr><td rowspan=9 colspan=x>a<td colspan=0>b</table>", [(DATA, "a|b")]),
-        ("<table><tfoot><tr><th>f<tbody><tr><th>h<tr><td>b<tr><th>c</table>", [(HEAD, "h"), (DATA, "b"), (DATA, "c"), (DATA, "f")]),
+        (
+            "<table><tfoot><tr><th>f<tbody><tr><th>h<tr><td>b<tr><th>c</table>",
+            [(HEAD, "h"), (DATA, "b"), (DATA, "c"), (DATA, "f")],
+        ),
         ("<table><thead><td>h</thead><tr><th>b</table>", [(HEAD, "h"), (DATA, "b")]),
         ("<table><caption>no</caption><td>a</tr><td>b</table>", [(DATA, "a"), (DATA, "b")]),
         ("<table><tr><td>a<table><tr><td>b<td>c</tr></table>d<td>e</table>", [(DATA, "abcd|e")]),
@@ -57,7 +63,9 @@ def test_links(page, expected):
 
 
 _TAGS = "table tr td th thead tfoot caption a b br li script".split()
-_PIECES = [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")] + ["<td rowspan=2>", "<a href=", "<!--", *"<>\"'x&"]
+_PIECES = (
+    [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")] + ["<td rowspan=2>", "<a href=", "<!--", *"<>\"'x&"]
+)
 
 
 @given(st.lists(st.sampled_from(_PIECES), max_size=30).map("".join))
@@ -67,7 +75,9 @@ def test_no_markup_is_too_broken_to_read(page):
 
 
 def _ranking(*rows: str) -> str:
-    return "<table><tr><th>RÉSEAU<th>Conseillers<th>conseillers" + "".join(f"<tr><td>{row}" for row in rows) + "</table>"
+    return (
+        "<table><tr><th>RÉSEAU<th>Conseillers<th>conseillers" + "".join(f"<tr><td>{row}" for row in rows) + "</table>"
+    )
 
 
 @pytest.fixture(scope="module", params=["given", "odd"])
@@ -77,7 +87,13 @@ def pages_dir(request, data_dir, tmp_path_factory) -> str:
     folder, gap = tmp_path_factory.mktemp("pages"), datetime(2024, 3, 31, 2, 30, 0, 5)
     # Fetches made up for the test: ties in time, failures, and a page that loses its table.
     fetches = [
-        (5, "a", datetime(2024, 1, 1), 200, _ranking("Nord<td>1,200<td>9", "NORD<td>7", "Sud<td>n.c.") + "<a href=1></a>"),
+        (
+            5,
+            "a",
+            datetime(2024, 1, 1),
+            200,
+            _ranking("Nord<td>1,200<td>9", "NORD<td>7", "Sud<td>n.c.") + "<a href=1></a>",
+        ),
         (2, "a", gap, 200, _ranking("Sud<td>3") + "<a href=1></a><a href=2></a><a href=2></a>"),
         (3, "a", gap, 301, _ranking("Sud<td>4", "<td>5") + "".join(f"<a href={n}>{n}</a>" for n in range(2, 305))),
         (1, "a", datetime(2024, 6, 1), 200, "<p>En maintenance</p><table><tr><th>Réseau</table>"),
@@ -106,7 +122,9 @@ def fetches(pages_dir) -> list[dict]:
 
 
 def _by_url(fetches: list[dict]):
-    return [(url, list(pages)) for url, pages in groupby(sorted(fetches, key=lambda p: p["url"]), key=lambda p: p["url"])]
+    return [
+        (url, list(pages)) for url, pages in groupby(sorted(fetches, key=lambda p: p["url"]), key=lambda p: p["url"])
+    ]
 
 
 def _series(fetches: list[dict]) -> list[tuple]:
@@ -153,7 +171,9 @@ def test_market_share(spark, pages_dir, fetches):
     for ym in {row[1] for row in series}:
         rivals = {network: size for network, month, size, *_ in series if month <= ym}.values()
         own = sum(f"{a['joined_at']:%Y-%m}" <= ym < f"{a['left_at'] or datetime.max:%Y-%m}" for a in agents)
-        expected.append((ym, len(rivals), sum(rivals), own, own / (own + sum(rivals)), 1 + sum(n > own for n in rivals)))
+        expected.append(
+            (ym, len(rivals), sum(rivals), own, own / (own + sum(rivals)), 1 + sum(n > own for n in rivals))
+        )
     assert_rows(market.market_share(spark, pages_dir), expected)
 
 
@@ -162,5 +182,7 @@ def test_market_link_changes(spark, pages_dir, fetches):
     for url, pages in _by_url([page for page in fetches if page["good"]]):
         for before, after in pairwise(pages):
             old, new = ({href for _, href in page["links"]} for page in (before, after))
-            expected += [(after["page_id"], h, url, before["page_id"], "added" if h in new else "removed") for h in old ^ new]
+            expected += [
+                (after["page_id"], h, url, before["page_id"], "added" if h in new else "removed") for h in old ^ new
+            ]
     assert_rows(market.market_link_changes(spark, pages_dir), expected)

@@ -89,20 +89,31 @@ def test_top_risks_in_dashboard_and_report(spark, any_dir, agents):
     (kpis,) = restated(any_dir, "kpis")
     label = kpis.pop("ca_ht_text")
     expected = [("kpi", 1, name, label if name == "ca_ht" else None, float(value)) for name, value in kpis.items()]
-    expected += [("funnel", r["position"], r["metric"], r["ym"], r["value"]) for r in restated(any_dir, "funnel_series")]
+    expected += [
+        ("funnel", r["position"], r["metric"], r["ym"], r["value"]) for r in restated(any_dir, "funnel_series")
+    ]
     expected += [("risk", rank, "churn_proba", agent, score) for rank, agent, _, score, *_ in ranked[:50]]
     assert_rows(runs.build_report(spark, any_dir), expected, 1e-8)
 
 
 def test_holdout_metrics(spark, any_dir, agents):
-    expected = [(s, len(g), int(g.churned.sum()), *_quality(g.churn_proba, g.churned)) for s, g in agents.groupby("split")]
+    expected = [
+        (s, len(g), int(g.churned.sum()), *_quality(g.churn_proba, g.churned)) for s, g in agents.groupby("split")
+    ]
     assert_rows(queries.churn_holdout_metrics(spark, any_dir), expected, 1e-8)
 
 
 def test_calibration(spark, any_dir, agents):
     held = agents[agents.split == "test"]
     expected = [
-        (int(decile), len(g), g.churn_proba.mean(), int(g.churned.sum()), g.churned.mean(), g.churned.mean() / held.churned.mean())
+        (
+            int(decile),
+            len(g),
+            g.churn_proba.mean(),
+            int(g.churned.sum()),
+            g.churned.mean(),
+            g.churned.mean() / held.churned.mean(),
+        )
         for decile, g in held.groupby(10 * np.arange(len(held)) // len(held) + 1)
     ]
     assert_rows(queries.churn_calibration(spark, any_dir), expected, 1e-8)
@@ -116,7 +127,9 @@ def test_cross_validation(spark, any_dir, agents):
         seen = agents[["agent_id", "churned"]].join(sums.round(6), on="agent_id").fillna(0)
         for fold in range(5):
             held = seen[folds == fold]
-            expected.append((window, fold, len(held), *_quality(_predict(held, _solve(seen[folds != fold])), held.churned)[:2]))
+            expected.append(
+                (window, fold, len(held), *_quality(_predict(held, _solve(seen[folds != fold])), held.churned)[:2])
+            )
     assert_rows(queries.churn_cross_validation(spark, any_dir), expected, 1e-8)
 
 
@@ -127,7 +140,9 @@ def test_each_department_has_a_model_of_its_own(spark, data_dir):
     expected = []
     for _, group in agents.groupby("department", dropna=False):
         trained = len(group) >= 200
-        scored = group.assign(trained=trained, p=_predict(group, _solve(group[_is_training(group)])) if trained else 0.0)
+        scored = group.assign(
+            trained=trained, p=_predict(group, _solve(group[_is_training(group)])) if trained else 0.0
+        )
         expected += _tuples(scored, "agent_id", "department", "churned", "trained", "p")
     features = local_frame(spark, _tuples(agents, *agents.columns), f"{FEATURE_SCHEMA}, department STRING")
     assert {row[3] for row in expected} == {True, False}
@@ -137,11 +152,15 @@ def test_each_department_has_a_model_of_its_own(spark, data_dir):
 
 def test_horizon_backtest(spark, data_dir):
     agents = _frame(data_dir, "churn_features").merge(_frame(data_dir, "dim_agent"))
-    agents = agents[(agents.joined_at < "2023") & ~(agents.left_at <= agents.joined_at + pd.DateOffset(months=6))].copy()
+    agents = agents[
+        (agents.joined_at < "2023") & ~(agents.left_at <= agents.joined_at + pd.DateOffset(months=6))
+    ].copy()
     agents["leaves"] = (agents.left_at <= agents.joined_at + pd.DateOffset(months=36)).astype(int)
     agents["split"] = np.where(agents.joined_at < "2022", "train", "test")
     agents["p"] = _predict(agents, _solve(agents[agents.split == "train"], "leaves"))
-    assert_rows(queries.churn_horizon_backtest(spark, data_dir), _tuples(agents, "agent_id", "split", "leaves", "p"), 1e-8)
+    assert_rows(
+        queries.churn_horizon_backtest(spark, data_dir), _tuples(agents, "agent_id", "split", "leaves", "p"), 1e-8
+    )
 
 
 def test_fees_at_risk_by_department_and_by_agent(spark, any_dir, agents):
@@ -154,13 +173,19 @@ def test_fees_at_risk_by_department_and_by_agent(spark, any_dir, agents):
 
     listed = staying[staying.risk > 0].sort_values(["risk", "agent_id"], ascending=[False, True])
     listed["priority"] = listed.groupby("department", dropna=False).cumcount() + 1
-    expected = _tuples(listed[listed.priority <= 5], "department", "priority", "agent_id", "churn_proba", "fees_ht", "risk")
+    expected = _tuples(
+        listed[listed.priority <= 5], "department", "priority", "agent_id", "churn_proba", "fees_ht", "risk"
+    )
     assert_rows(queries.retention_watchlist(spark, any_dir), expected, 1e-8)
 
 
-@pytest.mark.parametrize("size, churners, train_rows", [(199, 40, 0), (200, 0, 0), (200, 200, 0), (200, 1, 0), (200, 40, 150)])
+@pytest.mark.parametrize(
+    "size, churners, train_rows", [(199, 40, 0), (200, 0, 0), (200, 200, 0), (200, 1, 0), (200, 40, 150)]
+)
 def test_too_small_or_too_uniform_a_population_falls_back_to_zero(spark, size, churners, train_rows):
-    features = local_frame(spark, [(str(n), int(n < churners), n * 10.0, n % 4, 1) for n in range(size)], FEATURE_SCHEMA)
+    features = local_frame(
+        spark, [(str(n), int(n < churners), n * 10.0, n % 4, 1) for n in range(size)], FEATURE_SCHEMA
+    )
     model = churn.fit_churn(churn.stratified_split(features))
     assert model.train_rows == train_rows
     assert model.score(features).where("churn_proba > 0").count() == (size if train_rows else 0)
@@ -177,10 +202,14 @@ def test_the_solver_agrees_with_mllib(spark, data_dir):
     features = queries.churn_features(spark, data_dir)
     learner = LogisticRegression(regParam=1 / features.count(), standardization=False, tol=1e-12, maxIter=200)
     theirs = learner.fit(churn.feature_vectors(features))
-    assert fit_logistic(features, FEATURES, "churned")[0] == pytest.approx([theirs.intercept, *theirs.coefficients], rel=1e-4)
+    assert fit_logistic(features, FEATURES, "churned")[0] == pytest.approx(
+        [theirs.intercept, *theirs.coefficients], rel=1e-4
+    )
 
 
-@pytest.mark.parametrize("fees", [lambda n: 0.0, lambda n: n * 5000.0, lambda n: 1e15 if n == 299 else n % 7 * 900.0 + n])
+@pytest.mark.parametrize(
+    "fees", [lambda n: 0.0, lambda n: n * 5000.0, lambda n: 1e15 if n == 299 else n % 7 * 900.0 + n]
+)
 def test_the_solver_reaches_the_minimum_on_constant_separating_and_absurd_fees(spark, fees):
     rows = [(str(n), int(n < 100), fees(n), n % 3, n % 3) for n in range(300)]
     weights = np.array(fit_logistic(local_frame(spark, rows, FEATURE_SCHEMA), FEATURES, "churned")[0])
@@ -195,7 +224,9 @@ def test_segments_are_settled_ordered_and_better_than_bands(spark, any_dir, agen
     centres = points.groupby(found.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     bands = points.groupby(5 * np.arange(len(points)) // len(points)).transform("mean")
-    assert len(found) == len(agents) and list(centres.index) == [1, 2, 3, 4, 5] and centres.fees_0_6.is_monotonic_increasing
+    assert len(found) == len(agents) and list(
+        centres.index
+    ) == [1, 2, 3, 4, 5] and centres.fees_0_6.is_monotonic_increasing
     assert found.distance.to_numpy() == pytest.approx(distances[np.arange(len(found)), found.segment - 1], abs=1e-9)
     assert (found.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.99
     assert (found.distance**2).sum() <= ((points - bands) ** 2).to_numpy().sum()
@@ -222,12 +253,20 @@ def test_forecast_beats_repeating_the_year_before(spark, data_dir):
 def test_forecast_follows_trend_and_season_and_the_backtest_cannot_peek(spark):
     def run(last_years_factor: int) -> dict:
         factors = {2023: 1, 2024: 2, 2025: last_years_factor}
-        months = [(f"{year}-{month}", n * factor, -5.0) for year, factor in factors.items() for month, n in [("05", 30), ("08", 10)]]
-        found = forecast.funnel_forecast(local_frame(spark, months, "ym STRING, compromises BIGINT, fees_ht DOUBLE"), 2025, damping=1)
+        months = [
+            (f"{year}-{month}", n * factor, -5.0)
+            for year, factor in factors.items()
+            for month, n in [("05", 30), ("08", 10)]
+        ]
+        found = forecast.funnel_forecast(
+            local_frame(spark, months, "ym STRING, compromises BIGINT, fees_ht DOUBLE"), 2025, damping=1
+        )
         return {row.ym: row.forecast for row in found.collect() if row.forecast}
 
     steady = run(3)
-    assert steady == pytest.approx({f"{y}-{m}": n * (y - 2022) for y in range(2025, 2029) for m, n in [("05", 30), ("08", 10)]})
+    assert steady == pytest.approx(
+        {f"{y}-{m}": n * (y - 2022) for y in range(2025, 2029) for m, n in [("05", 30), ("08", 10)]}
+    )
     assert run(50)["2025-05"] == steady["2025-05"]
 
 

@@ -25,7 +25,13 @@ def zone_dir(request, data_dir, tmp_path_factory) -> str:
         return data_dir
     folder = tmp_path_factory.mktemp("zone")
     rows = [
-        {"file_id": at, "origin": origin, "path": path, "modified_at": datetime(2025 - at % 2, 1, 1), "content": content}
+        {
+            "file_id": at,
+            "origin": origin,
+            "path": path,
+            "modified_at": datetime(2025 - at % 2, 1, 1),
+            "content": content,
+        }
         for at, ((origin, path), content) in enumerate(odd_raw_zone().items())
     ]
     pq.write_table(pa.Table.from_pylist(rows), export_path(folder, "raw_files"))
@@ -104,7 +110,14 @@ def test_infer_csv_types(spark, zone_dir, tables):
 
 def test_scan_workbooks(spark, zone_dir, tables):
     expected = [
-        (t.file["file_id"], t.sheet_pos, row, col, t.name, *[v if type(v) is kind else None for kind in (str, float, datetime)])
+        (
+            t.file["file_id"],
+            t.sheet_pos,
+            row,
+            col,
+            t.name,
+            *[v if type(v) is kind else None for kind in (str, float, datetime)],
+        )
         for t, row, col, v in _cells(tables, "xlsx")
         if v is not None
     ]
@@ -118,7 +131,9 @@ def test_scan_parquet(spark, zone_dir, tables):
         schema = pq.read_schema(pa.BufferReader(table.file["content"]))
         for at, (field, values) in enumerate(zip(schema, table.stored().values()), 1):
             word = str(field.type).translate(str.maketrans("0123456789<[", " " * 12)).split()[0]
-            expected.append((table.file["file_id"], at, field.name, renamed.get(word, word), len(values), values.count(None)))
+            expected.append(
+                (table.file["file_id"], at, field.name, renamed.get(word, word), len(values), values.count(None))
+            )
     assert_rows(files.scan_parquet(spark, zone_dir), expected)
 
 
@@ -192,7 +207,14 @@ def test_every_table_reads_back_by_name_with_its_types_and_order(spark, zone_dir
 
 def test_load_warehouse(spark, zone_dir, loaded):
     expected = [
-        (t.name, at, name, len(values), values.count(None), sum(type(v) is str and v != plain_rules.strip(v) for v in values))
+        (
+            t.name,
+            at,
+            name,
+            len(values),
+            values.count(None),
+            sum(type(v) is str and v != plain_rules.strip(v) for v in values),
+        )
         for t in loaded
         for at, (name, values) in enumerate(t.stored().items(), 1)
     ]
@@ -241,7 +263,9 @@ def test_consolidate_deal_files(spark, zone_dir, loaded):
     months = {}
     for _, _, agent, signed, deed, fees, ym in expected:
         months.setdefault((agent, ym), []).append((signed is not None, deed is not None, fees or 0.0))
-    totals = warehouse.branch_files_to_marts(spark, zone_dir).select("agent_id", "ym", "compromises", "deeds", "fees_ht")
+    totals = warehouse.branch_files_to_marts(spark, zone_dir).select(
+        "agent_id", "ym", "compromises", "deeds", "fees_ht"
+    )
     assert_rows(totals, [(*key, *map(sum, zip(*deals))) for key, deals in months.items()])
 
 
@@ -253,7 +277,9 @@ def test_consolidate_agent_files(spark, zone_dir, loaded):
             agent, email, department, sex = map(plain_rules.text, texts)
             department = None if department is None else department.rjust(2, "0")
             dates = plain_rules.timestamp(joined), plain_rules.timestamp(left)
-            first.setdefault(agent, (email and email.lower(), department, *dates, sex, plain_rules.number(age), table.name))
+            first.setdefault(
+                agent, (email and email.lower(), department, *dates, sex, plain_rules.number(age), table.name)
+            )
             seen[agent] += 1
     assert_rows(warehouse.consolidate_agent_files(spark, zone_dir), [(a, *row, seen[a]) for a, row in first.items()])
 
@@ -270,5 +296,7 @@ def test_raw_zone_to_marts(spark, zone_dir, loaded):
         "mart_funnel": (len({row[4] for row in rows}), None, *totals),
     }
     found = warehouse.raw_zone_to_marts(spark, zone_dir)
-    assert_rows(found.where("mart != 'mart_churn_pred'"), [(m, agents.name, deals.name, *v) for m, v in expected.items()])
+    assert_rows(
+        found.where("mart != 'mart_churn_pred'"), [(m, agents.name, deals.name, *v) for m, v in expected.items()]
+    )
     assert found.where("mart = 'mart_churn_pred'").first().row_count == len(ids)

@@ -47,7 +47,9 @@ def failing(monkeypatch):
 
 @pytest.fixture
 def stream(spark, awkward_dir, tmp_path):
-    return lambda name, folder=awkward_dir: replay(read_export(spark, folder, name), str(tmp_path / name), SCHEMAS[name])
+    return lambda name, folder=awkward_dir: replay(
+        read_export(spark, folder, name), str(tmp_path / name), SCHEMAS[name]
+    )
 
 
 def test_a_keyed_table_holds_the_newest_rows_across_snapshots(spark, tmp_path):
@@ -59,12 +61,16 @@ def test_a_keyed_table_holds_the_newest_rows_across_snapshots(spark, tmp_path):
         table.upsert("day 0/7", local_frame(spark, [("0", -1)], "key STRING, value INT"))
         current |= changes
         assert_rows(table.read(), current.items())
-    assert_rows(table.lookup(local_frame(spark, [(None,), ("0",), ("0",), ("9",)], "key STRING")), [(None, 6), ("0", 4)])
+    assert_rows(
+        table.lookup(local_frame(spark, [(None,), ("0",), ("0",), ("9",)], "key STRING")), [(None, 6), ("0", 4)]
+    )
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
 
 
 def test_an_unfinished_batch_is_invisible_and_replaced(spark, tmp_path):
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/000000000-a")
+    spark.range(5).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{tmp_path}/000000000-a")
     table = AppendTable(spark, tmp_path)
     with pytest.raises(MissingTableError):
         table.read()
@@ -91,9 +97,14 @@ def test_incremental_marts_equal_a_rebuild_after_every_delivery(spark, awkward_d
 
 @pytest.mark.parametrize(
     "job, export, table, query",
-    [(CurrentDeals, "deal_export", "deals", "deal_upsert"), (AgentHistory, "agent_export", "versions", "agent_history")],
+    [
+        (CurrentDeals, "deal_export", "deals", "deal_upsert"),
+        (AgentHistory, "agent_export", "versions", "agent_history"),
+    ],
 )
-def test_deliveries_may_come_backwards_twice_and_interrupted(spark, awkward_dir, tmp_path, failing, job, export, table, query):
+def test_deliveries_may_come_backwards_twice_and_interrupted(
+    spark, awkward_dir, tmp_path, failing, job, export, table, query
+):
     oldest, middle, newest = yearly_deliveries(read_export(spark, awkward_dir, export))
     with failing(1):
         job(spark, tmp_path).apply(*newest)

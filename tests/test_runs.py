@@ -135,7 +135,9 @@ def test_an_unknown_stage_is_refused(spark, settings):
 
 def test_marts_that_disagree_fail_to_reconcile(spark, settings):
     marts = run(spark, settings, ["ingest", "model"]).marts
-    altered = [row for row in rows_of(marts.read(model.FUNNEL)) if row[0] not in (None, "2024-07")] + [("2024-07", 1, 0, 400.01)]
+    altered = [
+        row for row in rows_of(marts.read(model.FUNNEL)) if row[0] not in (None, "2024-07")
+    ] + [("2024-07", 1, 0, 400.01)]
     marts.write(model.FUNNEL, spark.createDataFrame(altered, marts.read(model.FUNNEL).schema))
     with pytest.raises(ReconciliationError, match="months: 2024-07, undated"):
         model.reconcile_marts(marts)
@@ -172,7 +174,9 @@ def test_the_export_reads_back_unchanged(spark, any_dir):
         runs.export_bundle(spark, any_dir),
         [
             described("funnel", funnel, "ym,compromises,deeds,fees_ht", "fees_ht"),
-            described("churn_pred", agents, "agent_id,churned,churn_proba,fees_0_6,compromises_0_6,months_obs", "fees_0_6"),
+            described(
+                "churn_pred", agents, "agent_id,churned,churn_proba,fees_0_6,compromises_0_6,months_obs", "fees_0_6"
+            ),
             described("fact_sample", deals, "agent_id,compromise_signed_at,deed_at,fees_ht,ym", "fees_ht"),
         ],
     )
