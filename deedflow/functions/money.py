@@ -12,7 +12,9 @@ def money_sum(amount: str, over: str = "") -> str:
     window = f" OVER ({over})" if over else ""
     euros = f"sum(rint({amount})){window}"
     millionths = f"sum(rint((({amount}) - rint({amount})) * 1e6)){window}"
-    return zero_if_missing(f"({euros} * 1e6 + {millionths}) / 1e6")
+    # One division gives the nearest double, for as long as the total in millionths is exact.
+    total = f"IF(abs({euros}) < 1e9, ({euros} * 1e6 + {millionths}) / 1e6, {euros} + {millionths} / 1e6)"
+    return zero_if_missing(total)
 
 
 def zero_if_missing(number: str) -> str:

@@ -51,13 +51,15 @@ def agent_month_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("agent_id", "ym").agg(*deal_measures())
 
 
+def with_tenure(monthly: DataFrame) -> DataFrame:
+    """Add the start of the month ``ym`` as ``ym_date``, and the ``tenure_months`` from ``joined_at`` to then."""
+    started = monthly.selectExpr("*", f"{month_start('ym')} AS ym_date")
+    return started.selectExpr("*", f"{tenure_months('ym_date', 'joined_at')} AS tenure_months")
+
+
 def with_agent_attributes(totals: DataFrame, dim: DataFrame) -> DataFrame:
     """Add the agent's attributes and tenure to monthly totals; they are null for unknown agents."""
-    return (
-        totals.join(dim.select("agent_id", *_AGENT_ATTRIBUTES), "agent_id", "left")
-        .selectExpr("*", f"{month_start('ym')} AS ym_date")
-        .selectExpr("*", f"{tenure_months('ym_date', 'joined_at')} AS tenure_months")
-    )
+    return with_tenure(totals.join(dim.select("agent_id", *_AGENT_ATTRIBUTES), "agent_id", "left"))
 
 
 def agent_month(dim: DataFrame, fact: DataFrame) -> DataFrame:

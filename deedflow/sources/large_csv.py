@@ -12,10 +12,15 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.sql import quoted
@@ -24,16 +29,18 @@ from deedflow.session import local_frame
 from deedflow.sources.csv_files import padded, records, take_header
 from deedflow.sources.folders import children, locate, open_file
 from deedflow.sources.headers import ROW_ORDER, clean_headers
-from deedflow.sources.tasks import flat_map
+from deedflow.sources.tasks import flat_map, map_batches
 from deedflow.storage.paths import qualified
 
 ERROR = "@error"
 _MIN_RANGE_BYTES, _MAX_RANGE_BYTES = 1 << 20, 64 << 20
+_ROWS_PER_BATCH = 20_000
 
 # A quote opens a value only at the start of a field; elsewhere it is an ordinary character.
 _QUOTES = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
 _UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTES)
 _FIRST_RECORD = re.compile(rb'(?:[^"\r\n]++|%s)*+[\r\n]' % _QUOTES)
+_WELL_QUOTED = re.compile(rb'(?:[^"]++|%s(?![^,\r\n]))*+' % _QUOTES)
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
 
@@ -54,8 +61,7 @@ def read_large_csv(spark: SparkSession, path: str, range_bytes: int | None = Non
 
     helpers = [quoted(ROW_ORDER), quoted(ERROR)]
     schema = ", ".join([f"{helpers[0]} BIGINT", *[f"{name} STRING" for name in [helpers[1], *names]]])
-    pieces = _pieces(spark, root, parts, range_bytes)
-    rows = flat_map(pieces, pieces.columns, partial(_decode_piece, root, header), schema)
+    rows = map_batches(_pieces(spark, root, parts, range_bytes), partial(_decode_pieces, root, header), schema)
     return rows.selectExpr(*[f"{null_if_missing(name)} AS {name}" for name in names], *helpers)
 
 
@@ -78,14 +84,18 @@ def _pieces(spark: SparkSession, root: str, parts: list[tuple[str, int]], range_
     firsts = list(accumulate((-(-size // range_bytes) for _, size in parts), initial=0))
     numbered = [(*part, first) for part, first in zip(parts, firsts)]
     files = local_frame(spark, numbered, "file STRING, size BIGINT, first BIGINT")
+
+    def one_to_a_task(pieces: DataFrame) -> DataFrame:
+        return pieces.repartitionById(firsts[-1], F.expr("int(piece)"))
+
     if firsts[-1] == len(parts):
-        return files.selectExpr("first AS piece", "file", "0L AS start", "size AS end").repartition(len(parts))
+        return one_to_a_task(files.selectExpr("first AS piece", "file", "0L AS start", "size AS end"))
 
     ranges = files.selectExpr("*", f"posexplode(sequence(0, size - 1, {range_bytes})) AS (at, offset)").selectExpr(
         "first + at AS piece", "file", "size", "file AS name", "offset"
     )
     probes = flat_map(
-        ranges.repartition(firsts[-1]),
+        one_to_a_task(ranges),
         ["name", "offset"],
         partial(_probe, root, range_bytes),
         "start_if_closed BIGINT, open_if_closed BOOLEAN, start_if_open BIGINT, open_if_open BOOLEAN",
@@ -100,7 +110,7 @@ def _pieces(spark: SparkSession, root: str, parts: list[tuple[str, int]], range_
         .selectExpr("*", f"IF(lag(ends_open) OVER ({in_file}), start_if_open, start_if_closed) AS start")
         .where("start IS NOT NULL")
         .selectExpr("piece", "file", "start", f"coalesce(lead(start) OVER ({in_file}), size) AS end")
-        .repartition(firsts[-1])
+        .transform(one_to_a_task)
     )
 
 
@@ -132,13 +142,40 @@ def _probe(root: str, range_bytes: int, name: str, offset: int) -> Iterator[tupl
     )
 
 
-def _decode_piece(root: str, header: list[str], piece: int, name: str, start: int, end: int) -> Iterator[tuple]:
-    with open_file(root, name) as file:
-        found = records(io.BytesIO(file.read_at(end - start, start)), start_of_file=start == 0)
-    try:
-        if start == 0 and take_header(found) != header:
-            raise UnreadableFileError("parts with different headers")
-        for order, record in enumerate(padded(found, len(header)), piece << 32):
-            yield order, None, *record
-    except UnreadableFileError as error:
-        yield None, str(error), *[None] * len(header)
+def _decode_pieces(root: str, header: list[str], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [ROW_ORDER, ERROR, *clean_headers(header)]
+    for piece in (piece for batch in pieces for piece in batch.to_pylist()):
+        with open_file(root, piece["file"]) as file:
+            data = file.read_at(piece["end"] - piece["start"], piece["start"])
+        try:
+            if piece["start"] > 0:
+                columns = _columns(data, len(header))
+            elif take_header(records(io.BytesIO(data))) == header:
+                columns = [column[1:] for column in _columns(data.removeprefix(codecs.BOM_UTF8), len(header))]
+            else:
+                raise UnreadableFileError("parts with different headers")
+            errors = pa.nulls(len(columns[0]), pa.string())
+        except UnreadableFileError as error:
+            errors, columns = pa.array([str(error)]), [pa.nulls(1, pa.string())] * len(header)
+        order = (piece["piece"] << 32) + np.arange(len(errors))
+        yield from pa.table([order, errors, *columns], names).to_batches(_ROWS_PER_BATCH)
+
+
+def _columns(data: bytes, width: int) -> list[pa.ChunkedArray]:
+    """The fields of whole records, by column.
+
+    Arrow's reader is many times faster than Python's, but it forgives bad quoting and cannot pad
+    short records. It gets the pieces on which the two are known to agree.
+    """
+    names = list(map(str, range(width)))
+    if _WELL_QUOTED.fullmatch(data):
+        with suppress(pa.ArrowInvalid):
+            return arrow_csv.read_csv(
+                pa.BufferReader(b"\n" + data),  # Or else a leading U+FEFF would pass for a byte-order mark.
+                arrow_csv.ReadOptions(column_names=names, block_size=len(data) + 1, use_threads=False),
+                arrow_csv.ParseOptions(newlines_in_values=True),
+                arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+            ).columns
+    found = padded(records(io.BytesIO(data), start_of_file=False), width)
+    chunks = [[pa.array(values, pa.string()) for values in zip(*rows)] for rows in batched(found, _ROWS_PER_BATCH)]
+    return [pa.chunked_array([chunk[at] for chunk in chunks], pa.string()) for at in range(width)]

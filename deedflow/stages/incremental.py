@@ -14,8 +14,8 @@ from deedflow.operators import conform, history, marts
 from deedflow.operators.joins import balanced_join
 from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable, KeyedTable
-from deedflow.storage.paths import child, write_parquet
-from deedflow.storage.scratch import scratch_folder
+from deedflow.storage.paths import child
+from deedflow.storage.scratch import write_scratch
 
 
 def yearly_deliveries(*exports: DataFrame) -> Iterator[tuple]:
@@ -27,7 +27,7 @@ def yearly_deliveries(*exports: DataFrame) -> Iterator[tuple]:
 
     def by_year(rows: DataFrame) -> DataFrame:
         dated = rows.selectExpr("*", "year(received_at) AS received_in")
-        return write_parquet(dated, scratch_folder(spark, "deliveries"), partition_by=["received_in"])
+        return write_scratch(dated, "deliveries", partition_by=["received_in"])
 
     stored = concurrently(spark, *[partial(by_year, rows) for rows in exports])
     years = reduce(DataFrame.union, [rows.select("received_in") for rows in stored]).distinct()

@@ -10,8 +10,8 @@ from datetime import UTC, datetime
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -46,6 +46,8 @@ STANDALONE_BYTES = 256 << 20
 _BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this many bytes of it.
 _OPEN_COST_BYTES = 64 << 10
+# Spark's error conditions for a Parquet source that it cannot take. Any other error ends the run.
+_BAD_PARQUET = ("FAILED_READ_FILE", "PARQUET_TYPE_", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, origins: Sequence[str] = ORIGINS) -> DataFrame:
@@ -112,7 +114,7 @@ def ingest_csv(warehouse: Warehouse, name: str, path: str, schema: str | None =
     """
     load = _new_load()
     location = f"loads/{load}/table-0"
-    stored, row_count = _write_standalone(warehouse, location, trim_strings(_typed_csv(warehouse, path, schema)))
+    stored, row_count = _write_standalone(warehouse, location, trim_strings(_typed_csv(warehouse.spark, path, schema)))
     entry = _entry(name, LOCAL, str(path), stored, row_count, STANDALONE, location)
     warehouse.entries.upsert(load, local_frame(warehouse.spark, [entry], CATALOG_SCHEMA))
     return warehouse.table(name)
@@ -215,24 +217,19 @@ def _load_large(warehouse: Warehouse, location: str, file: Row) -> tuple | Unrea
     """Store one large file as a dataset of its own. Return its catalog entry, or why there is none."""
     source = child(file.root, file.path)
     try:
-        rows = _typed_csv(warehouse, source) if file.format == "csv" else _open_parquet(warehouse, source)
+        rows = _typed_csv(warehouse.spark, source) if file.format == "csv" else scan_in_order(warehouse.spark, source)
         stored, row_count = _write_standalone(warehouse, location, trim_strings(rows) if file.origin == LOCAL else rows)
     except UnreadableFileError as error:
         return error
-    return _entry(file.stem, file.origin, file.path, stored, row_count, STANDALONE, location)
-
-
-def _open_parquet(warehouse: Warehouse, path: str) -> DataFrame:
-    try:
-        return scan_in_order(warehouse.spark, path)
-    except (AnalysisException, Py4JJavaError) as error:
-        if isinstance(error, Py4JJavaError) and "CANNOT_READ_FILE_FOOTER" not in str(error):
+    except (PySparkException, Py4JJavaError) as error:
+        if file.format != "parquet" or not any(condition in str(error) for condition in _BAD_PARQUET):
             raise
-        raise UnreadableFileError("not valid Parquet") from error
+        return UnreadableFileError("not valid Parquet")
+    return _entry(file.stem, file.origin, file.path, stored, row_count, STANDALONE, location)
 
 
-def _typed_csv(warehouse: Warehouse, path: str, schema: str | None = None) -> DataFrame:
-    text = read_large_csv(warehouse.spark, path)
+def _typed_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    text = read_large_csv(spark, path)
     if schema is not None:
         typed = [field for field in StructType.fromDDL(schema) if field.dataType != StringType()]
         return text.withColumns({f.name: F.expr(strip(quoted(f.name))).try_cast(f.dataType) for f in typed})

@@ -5,10 +5,11 @@ Nothing is kept on an executor's own disk or in its memory alone, so losing one
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.storage.paths import child
+from deedflow.storage.paths import child, write_parquet
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -34,3 +35,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage, for a result that is read more than once."""
     _checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def write_scratch(df: DataFrame, purpose: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """``materialize`` as Parquet, which tells the optimizer the result's true size and lets it prune."""
+    return write_parquet(df, scratch_folder(df.sparkSession, purpose), partition_by)

@@ -8,7 +8,7 @@ from deedflow.functions.money import money_sum
 from deedflow.models.churn import OBSERVATION_MONTHS, ChurnModel, churn_label, early_tenure
 from deedflow.operators import conform, marts
 from deedflow.storage.batches import KeyedTable
-from deedflow.storage.scratch import materialize
+from deedflow.storage.scratch import write_scratch
 from deedflow.streaming.sinks import each_batch, upsert_aggregates
 
 
@@ -41,25 +41,25 @@ def keep_churn_scores(
 ) -> StreamingQuery:
     """Keep features and scores in ``table``, keyed by ``agent_id``, for a fixed dimension and model.
 
-    Every agent starts from zero features. The table also holds each agent's few ``active_months``,
-    so that a month whose deals span batches counts once.
+    Every agent starts from zero features. The table also holds ``joined_at``, so that a batch
+    needs only the rows of its own agents, and each agent's few ``active_months``, so that a month
+    whose deals span batches counts once.
     """
+    fixed = ["agent_id", "churned", "joined_at"]
 
-    def rescore(activity: DataFrame) -> DataFrame:
-        features = activity.groupBy("agent_id", "churned").agg(
-            F.expr(f"{money_sum('fees_0_6')} AS fees_0_6"),
-            F.expr("sum(compromises_0_6) AS compromises_0_6"),
-            F.expr("array_sort(array_distinct(flatten(collect_list(active_months)))) AS active_months"),
-        )
-        return model.score(features.selectExpr("*", "bigint(size(active_months)) AS months_obs"))
-
-    def as_activity(rows: DataFrame, fees: str, compromises: str, active_months: str) -> DataFrame:
-        labelled = churn_label(rows).selectExpr("agent_id", "churned", fees, compromises, active_months)
-        return labelled.toDF("agent_id", "churned", "fees_0_6", "compromises_0_6", "active_months")
+    def store(label: str, agents: DataFrame) -> None:
+        table.upsert(label, model.score(agents.selectExpr("*", "bigint(size(active_months)) AS months_obs")))
 
     def handle(label: str, arrived: DataFrame) -> None:
-        early = early_tenure(marts.agent_month(dim, arrived), months)
-        table.merge(label, materialize(as_activity(early, "fees_ht", "compromises", "array(ym)")), rescore)
+        totals = write_scratch(marts.agent_month_totals(arrived), "batch")
+        monthly = marts.with_tenure(totals.join(table.lookup(totals.select("agent_id")), "agent_id"))
+        revised = [
+            F.expr(f"round(first(fees_0_6) + {money_sum('fees_ht')}, 6) AS fees_0_6"),
+            F.expr("first(compromises_0_6) + sum(compromises) AS compromises_0_6"),
+            F.expr("array_sort(array_union(first(active_months), collect_list(ym))) AS active_months"),
+        ]
+        store(label, early_tenure(monthly, months).groupBy(*fixed).agg(*revised))
 
-    table.merge("start", as_activity(dim, "0D", "0L", "CAST(array() AS ARRAY<STRING>)"), rescore)
+    zeros = ["0D AS fees_0_6", "0L AS compromises_0_6", "CAST(array() AS ARRAY<STRING>) AS active_months"]
+    store("start", churn_label(dim).selectExpr(*fixed, *zeros))
     return each_batch(conform.fact_deal(deals), table.path, handle, interval)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _STYLES = f"""<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/>
 <numFmt numFmtId="165" formatCode="[Red]0.00\\ &quot;days&quot;"/></numFmts>
@@ -25,7 +26,7 @@ def _links(targets: dict[str, tuple[str, str]]) -> str:
     links = "".join(
         f'<Relationship Id="{i}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for i, (kind, to) in targets.items()
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+    return f"<Relationships {_PACKAGE}>{links}</Relationships>"
 
 
 def workbook(sheets: dict[str, list[list]], date1904: bool = False) -> bytes:
@@ -148,6 +149,7 @@ def odd_raw_zone() -> dict[tuple[str, str], bytes]:
         ("local", "empty.csv"): b"",
         ("local", "~$Book.xlsx"): b"lock",
         ("local", "cut.parquet"): parquet(typed)[:-9],
+        ("local", "torn.parquet"): b"PAR1" + bytes(60) + parquet({"x": list(range(99))})[64:],
         ("local", "old.xls"): b"\xd0\xcf\x11\xe0",
         # Files that ingest does not look at.
         ("local", "notes.txt"): b"x\n1\n",

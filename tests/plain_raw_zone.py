@@ -149,7 +149,7 @@ def read_raw_zone(files: list[dict]) -> tuple[list[Table], list[dict]]:
         if named and (file["origin"] == "local" or file["origin"] == "remote" and "/" not in file["path"]):
             try:
                 tables += _tables_of(file, named[1], named[2].lower())
-            except (ValueError, zipfile.BadZipFile):
+            except (OSError, ValueError, zipfile.BadZipFile):
                 unreadable.append(file)
     return tables, unreadable
 

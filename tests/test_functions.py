@@ -105,6 +105,11 @@ def test_money_sums_are_those_of_decimal_arithmetic(spark, partitions):
     assert amounts.where("v IS NULL").selectExpr(money_sum("v")).first()[0] == 0
 
 
+@pytest.mark.parametrize("amounts, total", [([4e15, 0.3, 0.2], 4e15 + 0.5), ([1e308, 1.0], 1e308)])
+def test_huge_sums_neither_drift_nor_overflow(spark, amounts, total):
+    assert local_frame(spark, [(v,) for v in amounts], "v DOUBLE").selectExpr(money_sum("v")).first()[0] == total
+
+
 def test_any_text_is_safe_as_a_literal_and_as_a_name(spark):
     text = "it's \\n ${spark.master} `a.b` \"%_\n"
     assert spark.range(1).selectExpr(literal(text)).first()[0] == text

@@ -9,20 +9,22 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from deedflow.errors import EmptyWarehouseError, MissingTableError, UnreadableFileError
 from deedflow.operators.aliases import resolve_aliases
 from deedflow.session import local_frame
 from deedflow.sources.csv_files import decode_csv
 from deedflow.sources.headers import ROW_ORDER
-from deedflow.sources.large_csv import ERROR, read_large_csv
+from deedflow.sources.large_csv import ERROR, _columns, read_large_csv
 from deedflow.sources.workbooks import decode_workbook
 from deedflow.stages import consolidate
 from deedflow.stages.ingest import STANDALONE_BYTES, ingest_csv, ingest_files, ingest_folders
 from deedflow.storage.warehouse import Warehouse
 from tests.file_builders import AGENTS_CSV, Xml, odd_raw_zone, parquet, workbook, write_files
 from tests.helpers import assert_rows, rows_of
-from tests.plain_raw_zone import read_raw_zone, settled
+from tests.plain_raw_zone import csv_records, read_raw_zone, settled
 
 FILES_SCHEMA = "origin STRING, path STRING, content BINARY"
 
@@ -73,6 +75,7 @@ def test_unreadable_files_come_with_a_reason(spark, warehouse):
         "empty.csv": "no header",
         "~$Book.xlsx": "not a valid workbook",
         "cut.parquet": "not valid Parquet",
+        "torn.parquet": "not valid Parquet",
         "old.xls": "unsupported format",
     }
 
@@ -119,6 +122,22 @@ def test_a_csv_file_reads_the_same_however_it_is_cut(spark, tmp_path, range_byte
     assert rows_of(found.select(["a", "b", "c", ERROR])) == [(*cells, None) for cells, _ in decode_csv(content)[0].rows]
 
 
+@settings(max_examples=1000, deadline=None)
+@given(
+    st.lists(st.sampled_from(['"', '""', '"a"', ",", ",", "\n", "\r", "a", " ", "\\", "\x00", "\ufeff"])),
+    st.integers(1, 2),
+)
+def test_large_and_small_csv_files_share_one_dialect(parts, width):
+    data = "".join(parts).encode()
+    try:
+        expected = list(map(tuple, csv_records(b",".join([b"h"] * width) + b"\n" + data)[1:]))
+    except ValueError:
+        with pytest.raises(UnreadableFileError):
+            _columns(data, width)
+    else:
+        assert list(zip(*[column.to_pylist() for column in _columns(data, width)])) == expected
+
+
 def test_a_declared_csv_round_trips_and_a_damaged_one_replaces_nothing(warehouse, tmp_path):
     note, written = 'a "b",\\\r\n' + "é" * 300_000, io.StringIO()
     csv.writer(written).writerows([["Row No", "Note"], [2**62 + 1, f" {note}\n"], ["", " NA "], [-3, "NA"]])

@@ -224,9 +224,8 @@ def test_segments_are_settled_ordered_and_better_than_bands(spark, any_dir, agen
     centres = points.groupby(found.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     bands = points.groupby(5 * np.arange(len(points)) // len(points)).transform("mean")
-    assert len(found) == len(agents) and list(
-        centres.index
-    ) == [1, 2, 3, 4, 5] and centres.fees_0_6.is_monotonic_increasing
+    assert len(found) == len(agents)
+    assert list(centres.index) == [1, 2, 3, 4, 5] and centres.fees_0_6.is_monotonic_increasing
     assert found.distance.to_numpy() == pytest.approx(distances[np.arange(len(found)), found.segment - 1], abs=1e-9)
     assert (found.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.99
     assert (found.distance**2).sum() <= ((points - bands) ** 2).to_numpy().sum()
