@@ -1,4 +1,7 @@
-"""Questions about the warehouse that its catalog answers: ``table_name, row_count, cols`` per table."""
+"""Choosing among tables and binding their columns, from one descriptive row per table.
+
+The rows come from the warehouse's catalog, or from ``raw_files.offered_tables`` for a dry run.
+"""
 
 from collections.abc import Sequence
 
@@ -8,6 +11,13 @@ from pyspark.sql import functions as F
 from deedflow.errors import EmptyWarehouseError
 from deedflow.functions.sql import literal, literals
 from deedflow.operators.aliases import DEFAULT_ALIASES, FALLBACK_FIELD, Aliases, cleaned
+from deedflow.operators.joins import balanced_join
+from deedflow.operators.ordering import first_per_key
+from deedflow.sources.raw_files import LOCAL, SOURCE_FILE
+from deedflow.storage.scratch import materialize
+
+# Of tables with one name, local beats remote, then the greater path, then the later sheet.
+PRECEDENCE = f"struct(origin = '{LOCAL}' AS is_local, path, sheet_pos)"
 
 _SIZE_BONUS = "IF(row_count > 100, 1, 0)"
 # How much a table looks like the list of agents, and like the list of deals.
@@ -19,6 +29,25 @@ _DEAL_SCORE = f"""
     + IF(exists(cols, name -> name RLIKE 'honor|fees|ca'), 2, 0) + {_SIZE_BONUS}"""
 
 
+def winners(tables: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Settle name clashes by ``PRECEDENCE``. Tables are never concatenated."""
+    return first_per_key(tables, [*within, "table_name"], f"{PRECEDENCE} DESC")
+
+
+def shadowed_tables(tables: DataFrame) -> DataFrame:
+    """The tables that lose a name clash, to which file, and the columns that only they had."""
+    tables = materialize(tables.selectExpr("*", SOURCE_FILE))
+    kept = winners(tables).selectExpr(
+        "table_name", "source_file AS kept_file", "sheet_pos AS kept_sheet", "array_join(cols, ',') AS kept_cols"
+    )
+    lost_cols = "array_join(array_except(cols, split(kept_cols, ',')), ',') AS lost_cols"
+    return (
+        balanced_join(tables, kept, "table_name", spread_by="path")
+        .where("source_file != kept_file OR sheet_pos != kept_sheet")
+        .selectExpr("table_name", "source_file", "sheet_pos", "row_count", "kept_file", lost_cols)
+    )
+
+
 def loadable(catalog: DataFrame) -> DataFrame:
     """Leave out drafts: the tables whose name starts with ``_``."""
     return catalog.where("NOT startswith(table_name, '_')")

@@ -13,5 +13,5 @@ WITH spells AS (
     GROUP BY early_seller, stayed
 )
 SELECT early_seller, stayed AS months, at_risk, departures, censored,
-    product(1 - departures / at_risk) OVER (PARTITION BY early_seller ORDER BY stayed) AS survival
+    list_product(list(1 - departures / at_risk) OVER (PARTITION BY early_seller ORDER BY stayed)) AS survival
 FROM steps

@@ -11,8 +11,8 @@ WITH deals AS (
     JOIN deals precedent ON precedent.aged >= 12 AND precedent.waited > pending.aged
     WHERE pending.aged BETWEEN 0 AND 11 AND pending.waited > pending.aged
 )
-SELECT strftime(DATE '2025-12-01' + to_months(ahead::INTEGER), '%Y-%m') AS ym, fsum(weight) AS expected_deeds,
-    fsum(weight * coalesce(fees_ht, 0)) AS expected_fees
+SELECT strftime(DATE '2025-12-01' + to_months(ahead::INTEGER), '%Y-%m') AS ym, round(fsum(weight), 2) AS expected_deeds,
+    round(fsum(weight * coalesce(fees_ht, 0)), 2) AS expected_fees
 FROM pairs
 WHERE waited <= 12
 GROUP BY ahead

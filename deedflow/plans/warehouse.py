@@ -7,10 +7,10 @@ from deedflow.operators import catalog, history, quality
 from deedflow.plans import LAST_YEAR
 from deedflow.plans.marts import new_folder
 from deedflow.sources.exports import read_export
-from deedflow.sources.raw_files import LOCAL, REMOTE
+from deedflow.sources.raw_files import LOCAL, REMOTE, SOURCE_FILE, offered_tables
 from deedflow.stages import consolidate, ingest, model
 from deedflow.storage.scratch import materialize, scratch_folder
-from deedflow.storage.warehouse import SOURCE_FILE, Warehouse
+from deedflow.storage.warehouse import Warehouse
 
 # How a stored table is described to a reader.
 DESCRIPTION = (SOURCE_FILE, "row_count", "array_join(cols, ',') AS cols")
@@ -28,7 +28,8 @@ def _ingested(spark: SparkSession, data_dir: str, origins: tuple[str, ...] = ing
 
 
 def _planned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.planned_catalog(read_export(spark, data_dir, "raw_files"))
+    """The catalog that ingest would leave, without storing any rows."""
+    return catalog.winners(offered_tables(read_export(spark, data_dir, "raw_files")))
 
 
 def ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadowed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable tables that ingest drops because another has their name, such as each branch's ``export.csv``."""
-    return ingest.shadowed_tables(read_export(spark, data_dir, "raw_files"))
+    return catalog.shadowed_tables(offered_tables(read_export(spark, data_dir, "raw_files")))
 
 
 def reingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import BinaryIO
 
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.text import MISSING_MARKERS
-from deedflow.sources.raw_table import RawTable
+from deedflow.sources.raw_table import Opener, RawTable
 
 
 def records(stream: BinaryIO, start_of_file: bool = True) -> Iterator[list[str]]:
@@ -46,11 +46,14 @@ def padded(found: Iterable[list[str]], width: int) -> Iterator[list[str]]:
         yield record if len(record) == width else record + [""] * (width - len(record))
 
 
-def decode_csv(content: bytes) -> list[RawTable]:
+def decode_csv(open_file: Opener) -> list[RawTable]:
     """The file's table. It is read once to check it and again, lazily, for its rows."""
-    found = records(io.BytesIO(content))
+    found = records(open_file())
     header = take_header(found)
     row_count = sum(1 for _ in padded(found, len(header)))
-    data = padded(islice(records(io.BytesIO(content)), 1, None), len(header))
-    rows = (([None if cell in MISSING_MARKERS else cell for cell in record], None) for record in data)
-    return [RawTable(header, row_count, rows)]
+
+    def rows() -> Iterator[tuple]:
+        for record in padded(islice(records(open_file()), 1, None), len(header)):
+            yield [None if cell in MISSING_MARKERS else cell for cell in record], None
+
+    return [RawTable(header, row_count, rows())]

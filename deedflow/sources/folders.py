@@ -15,6 +15,7 @@ from pyarrow import NativeFile
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from deedflow.errors import UnreadableFileError
 from deedflow.session import local_frame
 from deedflow.sources.tasks import flat_map
 from deedflow.storage.paths import qualified
@@ -22,7 +23,7 @@ from deedflow.storage.scratch import materialize
 
 _URI = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 # A folder named like a file is one table in several parts, as Spark writes them.
-_IS_DATASET = r"path RLIKE r'(?i)[^/]\.(csv|parquet)\z'"
+_DATASET = re.compile(r"[^/]\.(csv|parquet)\Z", re.IGNORECASE)
 
 
 def locate(uri: str) -> tuple[FileSystem, str]:
@@ -39,16 +40,29 @@ def open_file(root: str, path: str) -> NativeFile:
     return filesystem.open_input_file(posixpath.join(base, path))
 
 
-def children(root: str, path: str) -> list[FileInfo]:
-    """What lies directly inside the folder at ``path`` under ``root``."""
+def _children(root: str, path: str, recursive: bool = False) -> list[FileInfo]:
     filesystem, base = locate(root)
-    return filesystem.get_file_info(FileSelector(posixpath.join(base, path)))
+    return filesystem.get_file_info(FileSelector(posixpath.join(base, path), recursive=recursive))
+
+
+def dataset_parts(root: str, path: str) -> list[FileInfo]:
+    """The non-empty data files of the dataset at ``path`` under ``root``, in name order."""
+    parts = [part for part in _children(root, path) if part.base_name[0] not in "_."]
+    if not all(part.is_file for part in parts):
+        raise UnreadableFileError("dataset with subfolders")
+    return sorted((part for part in parts if part.size), key=lambda part: part.base_name)
 
 
 def _entries(root: str, folder: str) -> Iterator[tuple]:
-    for entry in children(root, folder):
-        if entry.type in (FileType.File, FileType.Directory):
-            yield root, posixpath.join(folder, entry.base_name), entry.size, not entry.is_file
+    """What lies directly in a folder. A subfolder that is still to be walked has no size."""
+    for entry in _children(root, folder):
+        path = posixpath.join(folder, entry.base_name)
+        if entry.is_file:
+            yield root, path, entry.size, False
+        elif entry.type == FileType.Directory and _DATASET.search(path):
+            yield root, path, sum(part.size for part in _children(root, path, recursive=True) if part.is_file), True
+        elif entry.type == FileType.Directory:
+            yield root, path, None, True
 
 
 def list_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame | None:
@@ -64,8 +78,8 @@ def list_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataF
     while True:
         schema = "root STRING, path STRING, size_bytes BIGINT, is_folder BOOLEAN"
         entries = materialize(flat_map(folders, ["root", "path"], _entries, schema))
-        levels.append(entries.where(f"NOT is_folder OR {_IS_DATASET}"))
-        folders = entries.where(f"is_folder AND NOT {_IS_DATASET}").select("root", "path")
+        levels.append(entries.where("size_bytes IS NOT NULL"))
+        folders = entries.where("size_bytes IS NULL").select("root", "path")
         if not recursive or folders.isEmpty():
             return reduce(DataFrame.union, levels)
         folders = folders.repartition(spark.sparkContext.defaultParallelism)

@@ -27,7 +27,7 @@ from deedflow.functions.sql import quoted
 from deedflow.functions.text import null_if_missing
 from deedflow.session import local_frame
 from deedflow.sources.csv_files import padded, records, take_header
-from deedflow.sources.folders import children, locate, open_file
+from deedflow.sources.folders import dataset_parts, locate, open_file
 from deedflow.sources.headers import ROW_ORDER, clean_headers
 from deedflow.sources.tasks import flat_map, map_batches
 from deedflow.storage.paths import qualified
@@ -72,11 +72,8 @@ def _parts(spark: SparkSession, path: str) -> tuple[str, list[tuple[str, int]]]:
         raise FileNotFoundError(path)
     filesystem, location = locate(uri)
     found = filesystem.get_file_info(location)
-    if found.is_file:
-        root, files = posixpath.dirname(uri), [found]
-    else:
-        root, files = uri, [part for part in children(uri, "") if part.base_name[0] not in "_."]
-    return root, sorted((file.base_name, file.size) for file in files if file.is_file and file.size)
+    root, files = (posixpath.dirname(uri), [found]) if found.is_file else (uri, dataset_parts(uri, ""))
+    return root, [(file.base_name, file.size) for file in files if file.size]
 
 
 def _pieces(spark: SparkSession, root: str, parts: list[tuple[str, int]], range_bytes: int) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql.types import DataType, StringType
 
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.conversion import family_of
-from deedflow.sources.raw_table import RawTable
+from deedflow.sources.raw_table import Opener, RawTable
 
 
-def profile_parquet(content: bytes) -> list[tuple[int, str, str, int, int]]:
+def profile_parquet(open_file: Opener) -> list[tuple[int, str, str, int, int]]:
     """Position, header, type family, rows and null or NaN values of each column, reading every page."""
     try:
-        file = pq.ParquetFile(pa.BufferReader(content))
+        file = pq.ParquetFile(open_file())
         nulls = [0] * len(file.schema_arrow)
         for columns in _column_batches(file):
             for at, column in enumerate(columns):
@@ -33,13 +33,17 @@ def profile_parquet(content: bytes) -> list[tuple[int, str, str, int, int]]:
     ]
 
 
-def decode_parquet(content: bytes) -> list[RawTable]:
+def decode_parquet(open_file: Opener) -> list[RawTable]:
     """The file's table. Cells are text that reads back exactly as the declared type; NaN is null."""
-    families = [family for _, _, family, _, _ in profile_parquet(content)]
-    file = pq.ParquetFile(pa.BufferReader(content))
-    types = [_describe(field.type)[1].json() for field in file.schema_arrow]
-    rows = ((cells, None) for columns in _column_batches(file) for cells in zip(*map(_as_texts, columns)))
-    return [RawTable(file.schema_arrow.names, file.metadata.num_rows, rows, families=families, types=types)]
+    families = [family for _, _, family, _, _ in profile_parquet(open_file)]
+    footer = pq.ParquetFile(open_file())
+    types = [_describe(field.type)[1].json() for field in footer.schema_arrow]
+
+    def rows() -> Iterator[tuple]:
+        for columns in _column_batches(pq.ParquetFile(open_file())):
+            yield from ((cells, None) for cells in zip(*map(_as_texts, columns)))
+
+    return [RawTable(footer.schema_arrow.names, footer.metadata.num_rows, rows(), families=families, types=types)]
 
 
 def _widened(arrow_type: pa.DataType) -> pa.DataType:

@@ -6,8 +6,9 @@ or the ``root`` of the folder to read them from. Other columns, such as an id, a
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +17,17 @@ from deedflow.functions.sql import literals
 from deedflow.functions.text import table_name
 from deedflow.sources.cells import common_family, fitting_families
 from deedflow.sources.csv_files import decode_csv
-from deedflow.sources.folders import open_file
+from deedflow.sources.folders import dataset_parts, open_file
 from deedflow.sources.headers import clean_headers
 from deedflow.sources.parquet_files import decode_parquet, profile_parquet
-from deedflow.sources.raw_table import NUMBER, TEXT, TIME
+from deedflow.sources.raw_table import NUMBER, TEXT, TIME, Opener, RawTable
 from deedflow.sources.tasks import flat_map, spread
 from deedflow.sources.workbooks import decode_workbook
 
 LOCAL, REMOTE = "local", "remote"
 FORMATS = ("csv", "xlsx", "xls", "parquet")
+# How manifests and reports name a file.
+SOURCE_FILE = f"concat(IF(origin = '{REMOTE}', 'drive:', ''), path) AS source_file"
 
 _DECODERS = {"csv": decode_csv, "xlsx": decode_workbook, "parquet": decode_parquet}
 _RECORD = """
@@ -63,14 +66,34 @@ def decode(files: DataFrame, keep: Sequence[str], max_rows: int | None = None) -
 
 
 def _source(files: DataFrame) -> str:
-    return f"{'content' if 'content' in files.columns else 'struct(root, path)'} AS _source"
+    return f"{'content' if 'content' in files.columns else 'struct(root, path, is_folder)'} AS _source"
+
+
+def _parts(source: bytes | dict) -> list[Opener]:
+    """An opener for a file, or one for each part of a dataset."""
+    if isinstance(source, bytes):
+        return [partial(pa.BufferReader, source)]
+    root, path = source["root"], source["path"]
+    paths = [f"{path}/{part.base_name}" for part in dataset_parts(root, path)] if source["is_folder"] else [path]
+    return [partial(open_file, root, path) for path in paths]
+
+
+def _tables(file_format: str, source: bytes | dict) -> list[RawTable]:
+    if file_format not in _DECODERS:
+        raise UnreadableFileError("unsupported format")
+    decoded = [_DECODERS[file_format](part) for part in _parts(source)]
+    if len(decoded) == 1:
+        return decoded[0]
+    parts = [table for (table,) in decoded]
+    if not parts or any((part.headers, part.types) != (parts[0].headers, parts[0].types) for part in parts):
+        raise UnreadableFileError("parts with different headers" if parts else "no header")
+    rows = chain.from_iterable(part.rows for part in parts)
+    return [parts[0]._replace(row_count=sum(part.row_count for part in parts), rows=rows)]
 
 
 def _records(max_rows: int | None, file_format: str, source: bytes | dict) -> Iterator[tuple]:
     try:
-        if file_format not in _DECODERS:
-            raise UnreadableFileError("unsupported format")
-        tables = _DECODERS[file_format](_content(source))
+        tables = _tables(file_format, source)
     except UnreadableFileError as error:
         yield None, None, None, None, None, str(error), None
         return
@@ -82,14 +105,16 @@ def _records(max_rows: int | None, file_format: str, source: bytes | dict) -> It
             yield sheet_pos, sheet_name, row_pos, cells, kinds, None, None
 
 
-def _content(source: bytes | dict) -> bytes:
-    if isinstance(source, bytes):
-        return source
-    try:
-        with open_file(source["root"], source["path"]) as file:
-            return file.read()
-    except FileNotFoundError as error:
-        raise UnreadableFileError("removed since it was listed") from error
+def tables_of(records: DataFrame, *more: str) -> DataFrame:
+    """One row per table among records decoded with ``origin, path, stem``, with the SQL expressions ``more``."""
+    name = f"{table_name('stem', 'sheet_name')} AS table_name"
+    heads = records.where("head IS NOT NULL")
+    return heads.selectExpr(name, "origin", "path", "sheet_pos", "head.row_count", "head.cols", *more)
+
+
+def offered_tables(files: DataFrame) -> DataFrame:
+    """A dry run of ingest: every readable table with its rows and columns, before name clashes are settled."""
+    return tables_of(decode(discover(files), ["origin", "path", "stem"], max_rows=0))
 
 
 def unreadable(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -170,6 +195,6 @@ def parquet_columns(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _profiled(source: bytes | dict) -> list[tuple]:
     try:
-        return [(*column, None) for column in profile_parquet(_content(source))]
+        return [(*column, None) for part in _parts(source) for column in profile_parquet(part)]
     except UnreadableFileError as error:
         return [(None, None, None, None, None, str(error))]

@@ -1,7 +1,10 @@
 """The form in which every file decoder hands over a table."""
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from typing import BinaryIO, NamedTuple
+
+# Opens a file anew at its start. Decoders read it twice rather than hold it in memory.
+Opener = Callable[[], BinaryIO]
 
 # What a workbook cell holds. A row's kinds are a string with one of these letters per cell.
 TEXT, NUMBER, TIME = "s", "n", "t"

@@ -1,6 +1,5 @@
 """Decoding the sheets of an ``.xlsx`` workbook (ECMA-376), for which Spark has no source."""
 
-import io
 import posixpath
 import re
 import zipfile
@@ -14,7 +13,7 @@ from xml.etree.ElementTree import Element
 
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.text import MISSING_MARKERS
-from deedflow.sources.raw_table import NUMBER, TEXT, TIME, RawTable
+from deedflow.sources.raw_table import NUMBER, TEXT, TIME, Opener, RawTable
 
 _ERROR = "e"
 _BLANK = (TEXT, "")
@@ -26,10 +25,10 @@ _ESCAPED_CONTROL = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
 
-def decode_workbook(content: bytes) -> list[RawTable]:
+def decode_workbook(open_file: Opener) -> list[RawTable]:
     """One table per sheet, hidden and empty ones too, in tab order."""
     try:
-        return list(_Workbook(zipfile.ZipFile(io.BytesIO(content))).tables())
+        return list(_Workbook(zipfile.ZipFile(open_file())).tables())
     except _DAMAGE as error:
         raise UnreadableFileError("not a valid workbook") from error
 

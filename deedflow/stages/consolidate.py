@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.conversion import as_text, convert_cell
@@ -22,7 +22,9 @@ from deedflow.operators.conform import (
 )
 from deedflow.operators.ordering import SLICE, running_sums
 from deedflow.sources.headers import ROW_ORDER
-from deedflow.storage.warehouse import PACKED, PACKED_KEY, Warehouse, with_entries
+from deedflow.storage.warehouse import PACKED, PACKED_KEY, Entry, Warehouse, with_entries
+
+_ROWS_PER_SLICE = 4_000_000
 
 
 def consolidated_deals(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False) -> DataFrame:
@@ -78,14 +80,21 @@ def _conform_tables(warehouse: Warehouse, required: str, targets: Mapping[str, T
             *[f"{convert_cell(convert, name, f'{name}_family')} AS {name}" for name, (_, convert) in targets.items()],
         )
     )
-    return reduce(DataFrame.union, [_conform_table(warehouse, entry, targets, aliases) for entry in others], rows)
+    return rows.union(_conform_datasets(warehouse, others, targets, aliases)) if others else rows
 
 
-def _conform_table(warehouse: Warehouse, entry: Row, targets: Mapping[str, Target], aliases: Aliases) -> DataFrame:
+def _conform_datasets(
+    warehouse: Warehouse, entries: list[Entry], targets: Mapping[str, Target], aliases: Aliases
+) -> DataFrame:
+    """The same for tables that are datasets of their own, whose row order has gaps to be closed."""
     order = quoted(ROW_ORDER)
-    rows = conform(warehouse.open(entry), targets, aliases, keep=[order, f"shiftright({order}, 22) AS {SLICE}"])
-    numbered = running_sums(rows, [], [order], {"row_pos": "1"})
-    return numbered.selectExpr(f"{literal(entry.table_name)} AS table_name", "row_pos", *targets)
+    keep = [order, f"{order} DIV {_ROWS_PER_SLICE} AS {SLICE}"]
+    tables = [
+        conform(warehouse.open(entry), targets, aliases, [f"{literal(entry.table_name)} AS table_name", *keep])
+        for entry in entries
+    ]
+    numbered = running_sums(reduce(DataFrame.union, tables), ["table_name"], [order], {"row_pos": "1"})
+    return numbered.select("table_name", "row_pos", *targets)
 
 
 def profile_columns(warehouse: Warehouse) -> DataFrame:
@@ -117,7 +126,7 @@ def profile_columns(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, [_profile_table(warehouse, entry) for entry in others], profile)
 
 
-def _profile_table(warehouse: Warehouse, entry: Row) -> DataFrame:
+def _profile_table(warehouse: Warehouse, entry: Entry) -> DataFrame:
     def counts(position: int, name: str, family: str) -> str:
         column = quoted(name)
         missing = f"{column} IS NULL" + (f" OR isnan({column})" if family == "double" else "")

@@ -1,7 +1,9 @@
 """The ingest stage: raw files in; warehouse tables, manifests and a report of unreadable files out.
 
-Headers are cleaned, and text of local origin is trimmed. Tables are never concatenated: of those
-with one name, local beats remote, then the greater path, then the later sheet.
+Headers are cleaned, and text of local origin is trimmed. A delivered table replaces the stored one
+of its name, whole, and other tables stay as they are. The remote folder counts as loaded first
+and the local tree second, so a local table overrides a remote one; both are decoded in one job and
+enter the catalog together.
 """
 
 import uuid
@@ -9,55 +11,36 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from deedflow.errors import UnreadableFileError
-from deedflow.functions.conversion import cell_value, family_of
-from deedflow.functions.sql import literals, quoted
-from deedflow.functions.text import strip, table_name
-from deedflow.operators.cleaning import trim_strings
-from deedflow.operators.joins import balanced_join
-from deedflow.operators.ordering import first_per_key
+from deedflow.functions.sql import literals
+from deedflow.operators.catalog import winners
 from deedflow.session import concurrently, local_frame
-from deedflow.sources.cells import common_family, fitting_families
 from deedflow.sources.folders import list_folder
-from deedflow.sources.headers import ROW_ORDER
-from deedflow.sources.large_csv import ERROR, read_large_csv
-from deedflow.sources.raw_files import LOCAL, REMOTE, cells_of, decode, discover, unreadable
-from deedflow.storage.paths import child, qualified, write_parquet
+from deedflow.sources.raw_files import LOCAL, REMOTE, discover
+from deedflow.stages import standalone
+from deedflow.stages.packing import pack
+from deedflow.storage.paths import qualified
 from deedflow.storage.scratch import materialize
-from deedflow.storage.warehouse import (
-    CATALOG_SCHEMA,
-    EXTERNAL,
-    PACKED,
-    SOURCE_FILE,
-    STANDALONE,
-    Warehouse,
-    scan_in_order,
-)
+from deedflow.storage.warehouse import CATALOG_SCHEMA, EXTERNAL, Entry, Warehouse, scan_in_order
 
 ORIGINS = (REMOTE, LOCAL)
-PRECEDENCE = f"struct(origin = '{LOCAL}' AS is_local, path, sheet_pos)"
 STANDALONE_BYTES = 256 << 20
+# Each standalone table takes jobs of its own. Large files beyond this many are packed with the
+# small ones; there are then enough of them to keep the cluster busy with one to a task.
+MAX_STANDALONE = 500
 _BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this many bytes of it.
 _OPEN_COST_BYTES = 64 << 10
-# Spark's error conditions for a Parquet source that it cannot take. Any other error ends the run.
-_BAD_PARQUET = ("FAILED_READ_FILE", "PARQUET_TYPE_", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, origins: Sequence[str] = ORIGINS) -> DataFrame:
-    """Ingest a table of files with ``origin, path, content``; return the entries that it delivered.
-
-    A delivered table replaces the stored one of its name, whole. Others stay as they are.
-    """
+    """Ingest a table of files with ``origin, path, content``; return the entries that it delivered."""
     load = _new_load()
-    tables, rejected = pack(warehouse, load, discover(files).where(f"origin IN ({literals(origins)})"))
-    return _publish(warehouse, load, tables, rejected, origins)
+    entries, rejected = pack(warehouse, load, discover(files).where(f"origin IN ({literals(origins)})"))
+    return _publish(warehouse, load, entries, rejected, origins)
 
 
 def ingest_folders(
@@ -67,42 +50,34 @@ def ingest_folders(
     only: Sequence[str] = (),
     standalone_bytes: int = STANDALONE_BYTES,
 ) -> DataFrame | None:
-    """Ingest the direct children of ``remote_dir`` and then the tree under ``local_dir``.
+    """Ingest the direct children of ``remote_dir`` and the tree under ``local_dir``, as ``ingest_files`` does.
 
     A folder that is unset or missing is passed over; if both are, nothing happens. ``only``
     restricts the run to some relative paths. Datasets, and CSV and Parquet files of at least
     ``standalone_bytes``, are each read by many tasks; smaller files are shared out whole.
     """
     spark, load = warehouse.spark, _new_load()
-    folders = {origin: folder for origin, folder in zip(ORIGINS, (remote_dir, local_dir)) if folder}
-    listings = {origin: list_folder(spark, folder, recursive=origin == LOCAL) for origin, folder in folders.items()}
-    origins = [origin for origin, listing in listings.items() if listing is not None]
-    if not origins:
+    listings = {
+        origin: listing.withColumn("origin", F.lit(origin))
+        for origin, folder in ((REMOTE, remote_dir), (LOCAL, local_dir))
+        if folder and (listing := list_folder(spark, folder, recursive=origin == LOCAL)) is not None
+    }
+    if not listings:
         return None
-    files = discover(reduce(DataFrame.union, [listings[o].withColumn("origin", F.lit(o)) for o in origins]))
+    files = discover(reduce(DataFrame.union, listings.values()))
     if only:
         files = files.where(f"path IN ({literals(only)})")
 
-    is_large = f"is_folder OR format IN ('csv', 'parquet') AND size_bytes >= {standalone_bytes}"
-    large = files.where(is_large).collect()
-    jobs = [partial(_load_large, warehouse, f"loads/{load}/table-{at}", file) for at, file in enumerate(large)]
-    entries, failures, second_tries = [], [], []
-    for file, outcome in zip(large, concurrently(spark, *jobs)):
-        if not isinstance(outcome, UnreadableFileError):
-            entries.append(outcome)
-        elif file.format == "parquet" and not file.is_folder:
-            # Arrow opens some files that Spark does not: nanosecond timestamps, names with a leading _.
-            second_tries.append(file)
-        else:
-            failures.append((file.origin, file.path, str(outcome)))
-    tables = local_frame(spark, entries, CATALOG_SCHEMA)
-    rejected = local_frame(spark, failures, "origin STRING, path STRING, reason STRING")
+    large = files.where(f"is_folder OR format IN ('csv', 'parquet') AND size_bytes >= {standalone_bytes}")
+    largest = large.orderBy(F.desc("size_bytes"), "origin", "path").take(MAX_STANDALONE)
+    entries, rejected = _store_each(warehouse, load, largest)
 
-    small = files.where(f"NOT ({is_large})").union(local_frame(spark, second_tries, files.schema.toDDL()))
-    if work := small.selectExpr(f"sum(size_bytes + {_OPEN_COST_BYTES})").first()[0]:
-        packed, passed_over = pack(warehouse, load, small.repartition(work // _BYTES_PER_TASK + 1))
-        tables, rejected = tables.unionByName(packed), rejected.unionByName(passed_over)
-    return _publish(warehouse, load, tables, rejected, origins)
+    done = entries.select("origin", "path").union(rejected.select("origin", "path"))
+    others = files.join(F.broadcast(done), done.columns, "left_anti")
+    if work := others.selectExpr(f"sum(size_bytes + {_OPEN_COST_BYTES})").first()[0]:
+        packed, passed_over = pack(warehouse, load, others.repartition(work // _BYTES_PER_TASK + 1))
+        entries, rejected = entries.union(packed), rejected.union(passed_over)
+    return _publish(warehouse, load, entries, rejected, list(listings))
 
 
 def ingest_csv(warehouse: Warehouse, name: str, path: str, schema: str | None = None) -> DataFrame:
@@ -113,9 +88,8 @@ def ingest_csv(warehouse: Warehouse, name: str, path: str, schema: str | None =
     export is damaged.
     """
     load = _new_load()
-    location = f"loads/{load}/table-0"
-    stored, row_count = _write_standalone(warehouse, location, trim_strings(_typed_csv(warehouse.spark, path, schema)))
-    entry = _entry(name, LOCAL, str(path), stored, row_count, STANDALONE, location)
+    rows = standalone.typed_csv(warehouse.spark, path, schema)
+    entry = standalone.store(warehouse, f"loads/{load}/table-0", rows, name, LOCAL, str(path))
     warehouse.entries.upsert(load, local_frame(warehouse.spark, [entry], CATALOG_SCHEMA))
     return warehouse.table(name)
 
@@ -124,86 +98,41 @@ def attach(warehouse: Warehouse, datasets: Mapping[str, str]) -> None:
     """Register Parquet files or datasets, by table name, without copying or trimming them."""
     spark = warehouse.spark
 
-    def describe(name: str, path: str) -> tuple:
+    def describe(name: str, path: str) -> Entry:
         rows = scan_in_order(spark, path)
-        return _entry(name, LOCAL, str(path), rows, rows.count(), EXTERNAL, qualified(spark, path))
+        return Entry.of_dataset(rows, rows.count(), name, LOCAL, str(path), EXTERNAL, qualified(spark, path))
 
     entries = concurrently(spark, *[partial(describe, name, path) for name, path in datasets.items()])
     warehouse.entries.upsert(_new_load(), local_frame(spark, entries, CATALOG_SCHEMA).coalesce(1))
 
 
-def planned_catalog(files: DataFrame) -> DataFrame:
-    """A dry run: the tables that ingesting ``files`` would store, with their rows and columns."""
-    return winners(_offered(files))
-
-
-def shadowed_tables(files: DataFrame) -> DataFrame:
-    """A dry run: the readable tables that would be lost to another of their name, and the columns lost with them."""
-    tables = materialize(_offered(files).selectExpr("*", SOURCE_FILE))
-    kept = winners(tables).selectExpr(
-        "table_name", "source_file AS kept_file", "sheet_pos AS kept_sheet", "array_join(cols, ',') AS kept_cols"
-    )
-    lost_cols = "array_join(array_except(cols, split(kept_cols, ',')), ',') AS lost_cols"
-    return (
-        balanced_join(tables, kept, "table_name", spread_by="path")
-        .where("source_file != kept_file OR sheet_pos != kept_sheet")
-        .selectExpr("table_name", "source_file", "sheet_pos", "row_count", "kept_file", lost_cols)
-    )
-
-
-def winners(tables: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Settle name clashes by ``PRECEDENCE``."""
-    return first_per_key(tables, [*within, "table_name"], f"{PRECEDENCE} DESC")
-
-
-def pack(warehouse: Warehouse, load: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the rows of discovered files; return their catalog entries, and the files passed over.
-
-    The rows go from decoder to Parquet without a shuffle. Only one row per column is shuffled,
-    to infer the types.
-    """
-    location = f"loads/{load}/packed"
-    keep = ["monotonically_increasing_id() AS file_no", "origin", "path", "stem", "format"]
-    trimmed = f"IF(origin = '{LOCAL}', transform(cells, cell -> {strip('cell')}), cells)"
-    decoded = decode(files, keep).withColumns({"cells": F.expr(trimmed), "location": F.lit(location)})
-    records = write_parquet(decoded, warehouse.path(location), maxRecordsPerFile=0)
-
-    key = ["file_no", "sheet_pos"]
-    inferred = (
-        cells_of(records.where("format != 'parquet'"), key)
-        .selectExpr("*", f"{fitting_families('value', 'kind')} AS fits")
-        .groupBy(*key, "col_pos")
-        .agg(F.expr(f"{common_family('fits')} AS family"))
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(col_pos, family))).family AS inferred"))
-    )
-    described = _described(records, "head.families", "head.types", "location", "_metadata.file_name AS part", "file_no")
-    families = "coalesce(families, inferred, array_repeat('string', size(cols)))"
-    tables = described.join(inferred, key, "left").withColumns({"families": F.expr(families), "layout": F.lit(PACKED)})
-    return tables.select(*StructType.fromDDL(CATALOG_SCHEMA).names), unreadable(records, ["origin", "path"])
-
-
 def _new_load() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
-def _offered(files: DataFrame) -> DataFrame:
-    return _described(decode(discover(files), ["origin", "path", "stem"], max_rows=0))
+def _store_each(warehouse: Warehouse, load: str, files: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
+    """Store files as standalone tables; return their entries, and the files found to be damaged."""
+    spark, damaged = warehouse.spark, []
 
+    def attempt(number: int, file: Row) -> Entry | None:
+        try:
+            return standalone.store_file(warehouse, f"loads/{load}/table-{number}", file)
+        except UnreadableFileError as error:
+            damaged.append((file.origin, file.path, str(error)))
+            return None
 
-def _described(records: DataFrame, *more: str) -> DataFrame:
-    name = f"{table_name('stem', 'sheet_name')} AS table_name"
-    heads = records.where("head IS NOT NULL")
-    return heads.selectExpr(name, "origin", "path", "sheet_pos", "head.row_count", "head.cols", *more)
+    stored = concurrently(spark, *[partial(attempt, *numbered) for numbered in enumerate(files)])
+    entries = local_frame(spark, [entry for entry in stored if entry], CATALOG_SCHEMA)
+    return entries, local_frame(spark, damaged, "origin STRING, path STRING, reason STRING")
 
 
 def _publish(
-    warehouse: Warehouse, load: str, tables: DataFrame, rejected: DataFrame, origins: Sequence[str]
+    warehouse: Warehouse, load: str, entries: DataFrame, rejected: DataFrame, origins: Sequence[str]
 ) -> DataFrame:
-    """Enter a load's tables in the catalog, local over remote and all at once, and write its reports."""
+    """Enter a load's tables in the catalog and write its reports; return each origin's winning entries."""
     spark = warehouse.spark
     delivered, _ = concurrently(
-        spark, partial(materialize, winners(tables, ["origin"])), partial(warehouse.write_rejected, load, rejected)
+        spark, partial(materialize, winners(entries, ["origin"])), partial(warehouse.write_rejected, load, rejected)
     )
     concurrently(
         spark,
@@ -211,46 +140,3 @@ def _publish(
         *[partial(warehouse.write_manifest, origin, delivered) for origin in origins],
     )
     return delivered
-
-
-def _load_large(warehouse: Warehouse, location: str, file: Row) -> tuple | UnreadableFileError:
-    """Store one large file as a dataset of its own. Return its catalog entry, or why there is none."""
-    source = child(file.root, file.path)
-    try:
-        rows = _typed_csv(warehouse.spark, source) if file.format == "csv" else scan_in_order(warehouse.spark, source)
-        stored, row_count = _write_standalone(warehouse, location, trim_strings(rows) if file.origin == LOCAL else rows)
-    except UnreadableFileError as error:
-        return error
-    except (PySparkException, Py4JJavaError) as error:
-        if file.format != "parquet" or not any(condition in str(error) for condition in _BAD_PARQUET):
-            raise
-        return UnreadableFileError("not valid Parquet")
-    return _entry(file.stem, file.origin, file.path, stored, row_count, STANDALONE, location)
-
-
-def _typed_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    text = read_large_csv(spark, path)
-    if schema is not None:
-        typed = [field for field in StructType.fromDDL(schema) if field.dataType != StringType()]
-        return text.withColumns({f.name: F.expr(strip(quoted(f.name))).try_cast(f.dataType) for f in typed})
-    text = materialize(text)
-    names = [name for name in text.columns if name not in (ROW_ORDER, ERROR)]
-    fits = text.selectExpr(*[fitting_families(quoted(name)) for name in names]).toDF(*names)
-    families = fits.selectExpr(*[common_family(quoted(name)) for name in names]).first()
-    return text.withColumns({name: F.expr(cell_value(quoted(name), family)) for name, family in zip(names, families)})
-
-
-def _write_standalone(warehouse: Warehouse, location: str, rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write a table and count its rows. Raises if any of them reports an ``ERROR``."""
-    stored = write_parquet(rows, warehouse.path(location))
-    reason = f"min({quoted(ERROR)})" if ERROR in rows.columns else "NULL"
-    row_count, reason = stored.selectExpr("count(*)", reason).first()
-    if reason is not None:
-        raise UnreadableFileError(reason)
-    return stored.drop(ERROR), row_count
-
-
-def _entry(name: str, origin: str, path: str, rows: DataFrame, row_count: int, layout: str, location: str) -> tuple:
-    fields = [field for field in rows.schema if field.name != ROW_ORDER]
-    cols, families = [field.name for field in fields], [family_of(field.dataType) for field in fields]
-    return name, origin, path, 0, row_count, cols, families, None, layout, location, None, None

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from deedflow.errors import MissingTableError
 from deedflow.functions.money import money_sum
@@ -16,7 +16,7 @@ from deedflow.session import concurrently
 from deedflow.settings import ModelSettings
 from deedflow.sources.headers import ROW_ORDER
 from deedflow.storage.tables import TableFolder
-from deedflow.storage.warehouse import Warehouse
+from deedflow.storage.warehouse import Entry, Warehouse
 
 DIM_AGENT, FACT_DEAL = "dim_agent", "fact_deal"
 AGENT_MONTH, FUNNEL, CHURN_PRED = "mart_agent_month", "mart_funnel", "mart_churn_pred"
@@ -43,11 +43,11 @@ def build_marts(
 
     They are the best-scoring tables of the warehouse, unless the settings name others.
     """
-    agents, deals = best_tables(warehouse.catalog())
+    agents, deals = (Entry(*best) for best in best_tables(warehouse.catalog()))
     agents = warehouse.entry(settings.agents_table) if settings.agents_table else agents
     deals = warehouse.entry(settings.deals_table) if settings.deals_table else deals
 
-    def order(entry: Row) -> str:
+    def order(entry: Entry) -> str:
         return settings.order_column if settings.order_column in entry.cols else ROW_ORDER
 
     rules = {"aliases": settings.aliases, "dayfirst": settings.dayfirst}

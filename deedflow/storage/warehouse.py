@@ -15,29 +15,28 @@ Rows are written first and catalog entries last, so readers never see half a tab
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.errors import EmptyWarehouseError, MissingTableError
-from deedflow.functions.conversion import cell_value
+from deedflow.functions.conversion import cell_value, family_of
 from deedflow.functions.sql import literal, quoted
 from deedflow.operators.cleaning import normalize_columns
 from deedflow.sources.cells import declared_value
 from deedflow.sources.headers import ROW_ORDER
+from deedflow.sources.raw_files import SOURCE_FILE
 from deedflow.storage.batches import KeyedTable
 from deedflow.storage.paths import child, escape_glob, finished_children, replacing
 
 PACKED, STANDALONE, EXTERNAL = "packed", "standalone", "external"
-# ``location`` is relative to the root unless the table is external. A packed table is the rows
-# with its ``file_no`` and ``sheet_pos`` there, which all lie in the one Parquet file ``part``.
 CATALOG_SCHEMA = """
     table_name STRING, origin STRING, path STRING, sheet_pos INT, row_count BIGINT,
-    cols ARRAY<STRING>, families ARRAY<STRING>, types ARRAY<STRING>,
-    layout STRING, location STRING, part STRING, file_no BIGINT
+    cols ARRAY<STRING>, families ARRAY<STRING>, layout STRING, location STRING,
+    types ARRAY<STRING>, part STRING, file_no BIGINT
 """
 PACKED_KEY = ["location", "file_no", "sheet_pos"]
-SOURCE_FILE = "concat(IF(origin = 'remote', 'drive:', ''), path) AS source_file"
 
 _PACKED_SCHEMA = "location STRING, file_no BIGINT, sheet_pos INT, row_pos BIGINT, cells ARRAY<STRING>"
 _MANIFEST_SCHEMA = "source_file STRING, table STRING, rows BIGINT, cols ARRAY<STRING>"
@@ -46,6 +45,36 @@ _ROWS_PER_TASK = 250_000
 _MAX_BROADCAST_PARTS = 200_000
 
 
+class Entry(NamedTuple):
+    """A row of the catalog.
+
+    ``location`` is relative to the root unless the table is external. A packed table is the rows
+    with its ``file_no`` and ``sheet_pos`` there, which all lie in the one Parquet file ``part``;
+    ``types`` are the Spark types, as JSON, that its source declared.
+    """
+
+    table_name: str
+    origin: str
+    path: str
+    sheet_pos: int
+    row_count: int
+    cols: list[str]
+    families: list[str]
+    layout: str
+    location: str
+    types: list[str] | None = None
+    part: str | None = None
+    file_no: int | None = None
+
+    @classmethod
+    def of_dataset(
+        cls, rows: DataFrame, row_count: int, name: str, origin: str, path: str, layout: str, location: str
+    ) -> "Entry":
+        fields = [field for field in rows.schema if field.name != ROW_ORDER]
+        cols, families = [field.name for field in fields], [family_of(field.dataType) for field in fields]
+        return cls(name, origin, path, 0, row_count, cols, families, layout, location)
+
+
 def scan_in_order(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or dataset with clean column names and ``ROW_ORDER``; parts count in name order."""
     scan = spark.read.parquet(escape_glob(path))
@@ -80,12 +109,12 @@ class Warehouse:
             raise EmptyWarehouseError(f"The warehouse at {self.root} is empty; run the ingest stage first.")
         return self.entries.read()
 
-    def entry(self, name: str) -> Row:
+    def entry(self, name: str) -> Entry:
         """The catalog entry of a table."""
         found = self.catalog().where(f"table_name = {literal(name)}").first()
         if found is None:
             raise MissingTableError(f"The warehouse at {self.root} has no table {name!r}.")
-        return found
+        return Entry(*found)
 
     def table(self, name: str, ordered: bool = False) -> DataFrame:
         """A table with its own columns and types; if ``ordered``, also ``ROW_ORDER`` to sort it by."""
@@ -96,7 +125,7 @@ class Warehouse:
         """The first ``n`` rows of a table, in source order."""
         return self.table(name, ordered=True).orderBy(quoted(ROW_ORDER)).limit(n).drop(ROW_ORDER)
 
-    def open(self, entry: Row) -> DataFrame:
+    def open(self, entry: Entry) -> DataFrame:
         """The table that a catalog entry describes, with ``ROW_ORDER``."""
         if entry.layout == EXTERNAL:
             return scan_in_order(self.spark, entry.location)
@@ -114,7 +143,7 @@ class Warehouse:
             .toDF(*entry.cols, ROW_ORDER)
         )
 
-    def split_by_layout(self, entries: DataFrame) -> tuple[DataFrame, list[Row]]:
+    def split_by_layout(self, entries: DataFrame) -> tuple[DataFrame, list[Entry]]:
         """For jobs over many tables: one scan that covers the packed ``entries``, and the others.
 
         The scan has ``PACKED_KEY, row_pos, cells``. It also holds tables that were not asked for
@@ -124,7 +153,7 @@ class Warehouse:
         unless_packed = f"IF(layout = '{PACKED}', NULL, struct(*)) AS entry"
         found = entries.selectExpr("location", unless_packed).distinct().collect()
         loads = [location for location, entry in found if entry is None]
-        return self._packed(loads), [entry for _, entry in found if entry is not None]
+        return self._packed(loads), [Entry(*entry) for _, entry in found if entry is not None]
 
     def locations_in_use(self) -> DataFrame:
         """The datasets that stored tables point to. Whatever else lies under ``loads/`` may be expired."""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deedflow.operators.catalog import PRECEDENCE, winners
 from deedflow.session import concurrently
 from deedflow.sources.raw_files import discover
-from deedflow.stages.ingest import ORIGINS, PRECEDENCE, pack, winners
+from deedflow.stages.ingest import ORIGINS
+from deedflow.stages.packing import pack
 from deedflow.storage.scratch import materialize
 from deedflow.storage.warehouse import Warehouse
 from deedflow.streaming.sinks import each_batch

@@ -87,7 +87,9 @@ def test_missing_and_unset_folders_do_nothing(warehouse, tmp_path):
         warehouse.catalog()
 
 
-def test_a_folder_of_parts_is_one_table_in_name_order(warehouse, tmp_path):
+@pytest.mark.parametrize("max_standalone", [0, 1, 9])
+def test_a_folder_of_parts_is_one_table_in_name_order(warehouse, tmp_path, monkeypatch, max_standalone):
+    monkeypatch.setattr("deedflow.stages.ingest.MAX_STANDALONE", max_standalone)
     parts = {f"raw/a.parquet/part-{n}.parquet": parquet({"N": [n * 2, n * 2 + 1] + [99] * n * 500}) for n in range(3)}
     parts |= {f"raw/b.csv/part-{n}.csv": f"N\n{n * 2}\n{n * 2 + 1}\n".encode() for n in range(3)}
     write_files(
@@ -119,7 +121,9 @@ def test_a_csv_file_reads_the_same_however_it_is_cut(spark, tmp_path, range_byte
     content = ('"a\n",b,c\n' + "".join(lines) + "last").encode("utf-8-sig")
     write_files(tmp_path, {"big.csv": content})
     found = read_large_csv(spark, tmp_path / "big.csv", range_bytes).toArrow().sort_by(ROW_ORDER)
-    assert rows_of(found.select(["a", "b", "c", ERROR])) == [(*cells, None) for cells, _ in decode_csv(content)[0].rows]
+    assert rows_of(found.select(["a", "b", "c", ERROR])) == [
+        (*cells, None) for cells, _ in decode_csv(lambda: io.BytesIO(content))[0].rows
+    ]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -186,7 +190,8 @@ def test_workbook_cells_of_every_sort():
         ' s="1"/>': (None, "s"),
         ' s="3"><f>1+1</f><v>7.5E+3</v></c>': ("7500", "n"),
     }
-    (table,) = decode_workbook(workbook({"s": [[Xml(' s="1"/>')], ["NA", 2024.0], list(map(Xml, cells))]}))
+    content = workbook({"s": [[Xml(' s="1"/>')], ["NA", 2024.0], list(map(Xml, cells))]})
+    (table,) = decode_workbook(lambda: io.BytesIO(content))
     assert table.headers == ["NA", "2024"] + [""] * 8
     assert [list(zip(*row)) for row in table.rows] == [list(cells.values())]
 
