@@ -5,17 +5,18 @@ import re
 from collections.abc import Iterator
 from html.entities import html5
 from itertools import groupby
+from typing import NamedTuple
 
 from deedflow.functions.text import WHITE_SPACE
 
 _SPACE = r"\t\n\f\r "
 _IN_TAG = rf"""(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))*+)                           # text, up to one of:
+    rf"""((?:[^<]++|<(?![a-z/!?]))*+)                               # text, up to one of:
     (?: <(script|style)(?=[{_SPACE}/>]).*?(?:</\2[{_SPACE}]*>|\Z)   # an element that holds no markup
-      | <(/?[a-z][^{_SPACE}/>]*+)({_IN_TAG})>?                  # a tag
-      | <!--(?:-?>|.*?(?:--!?>|\Z))                             # a comment
-      | <[^>]*+>?                                               # a declaration
+      | <(/?[a-z][^{_SPACE}/>]*+)({_IN_TAG})>?                      # a tag
+      | <!--(?:-?>|.*?(?:--!?>|\Z))                                 # a comment
+      | <[^>]*+>?                                                   # a declaration
       | \Z )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
@@ -28,17 +29,38 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 # How deep each part of a table lies. Opening one closes whatever is open at its depth or below.
 _DEPTH = {"table": 0, "caption": 1, "colgroup": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 _INSIDE_CELL = 4
+# The parts of a table whose start tag may be left out before these.
+_IMPLIED_PARENT = {"tr": "tbody", "td": "tr", "th": "tr"}
 # The elements whose end also ends a link left open inside them.
 _CONTAINERS = {"body", "div", "footer", "li", "nav", "ol", "p", "table", "td", "th", "tr", "ul"}
+# As in browsers, formatting nested deeper than this is flattened. Its text is kept.
+_MAX_NESTING = 512
 # The largest spans that the HTML standard allows.
 _MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
 
 
+class _Element(NamedTuple):
+    """An element inside a table. ``fragments`` gathers the text of the cell it is or lies in, if any."""
+
+    tag: str
+    attributes: str = ""
+    depth: int = 0
+    hidden: bool = False
+    fragments: list[str] | None = None
+
+
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """Each stretch of text, with the tag after it (``td``, ``/td`` or none) and that tag's attributes."""
     for match in _TOKEN.finditer(page):
         text, _, tag, attributes = match.groups("")
-        yield html.unescape(text), tag.lower(), attributes
+        yield _unescape(text) if "&" in text else text, tag.lower(), attributes
+
+
+def _unescape(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:  # A character number of thousands of digits.
+        return text
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:
@@ -50,7 +72,7 @@ def _attribute(attributes: str, wanted: str) -> str | None:
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entity names count here, which leaves ``?a=1&region=2`` alone."""
-    return html.unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
+    return _unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
 
 
 def links(page: str) -> Iterator[tuple[str, str]]:
@@ -72,73 +94,78 @@ def links(page: str) -> Iterator[tuple[str, str]]:
 def table_rows(page: str) -> Iterator[tuple[bool, list[str | None]]]:
     """The rows of the first table as ``(is_header, texts)``, footer last, with spans repeated."""
     footer, leading = [], True
-    for (section, _), written in groupby(_written_rows(page), key=lambda row: row[0]):
+    for (_, section), rows in groupby(_written_rows(page), key=lambda row: row[0]):
         spans: dict[int, tuple[str | None, int]] = {}
-        for _, cells in written:
-            leading = leading and (section == "tfoot" or section == "tbody" and all(c[0] == "th" for c in cells))
+        for _, cells in rows:
             texts, spans = _lay_out(cells, spans)
             if section == "tfoot":
                 footer.append((False, texts))
             else:
+                leading = leading and section != "thead" and all(cell.tag == "th" for cell in cells)
                 yield section == "thead" or leading, texts
     yield from footer
 
 
-def _written_rows(page: str) -> Iterator[tuple[tuple[str, int], list]]:
-    """The visible rows of the first table: their section, and ``(tag, attributes, fragments)`` per cell."""
+def _written_rows(page: str) -> Iterator[tuple[tuple[int, str], list[_Element]]]:
+    """Each row once it is complete: the place and tag of its section, and its cells."""
+    section, cells = None, None
+    for at, part in enumerate(_table_parts(page)):
+        if part.tag in ("td", "th"):
+            cells.append(part)
+            continue
+        if cells is not None:
+            yield section, cells
+        section, cells = (section, []) if part.tag == "tr" else ((at, part.tag), None)
+    if cells is not None:
+        yield section, cells
+
+
+def _table_parts(page: str) -> Iterator[_Element]:
+    """The visible sections, rows and cells of the first table, each as it opens."""
     tokens = _tokens(page)
     if not any(tag == "table" for _, tag, _ in tokens):
         return
-    # For each open element: its tag, whether it is hidden, and the fragments of the cell it is in.
-    stack: list[tuple[str, bool, list | None]] = [("table", False, None)]
-    section, row = ("tbody", 0), None
-    for at, (text, tag, attributes) in enumerate(tokens):
-        _, hidden, fragments = stack[-1]
-        if text and fragments is not None and not hidden:
-            fragments.append(text)
+    stack = [_Element("table")]
+    for text, tag, attributes in tokens:
+        if text and stack[-1].fragments is not None and not stack[-1].hidden:
+            stack[-1].fragments.append(text)
         if tag.startswith("/"):
             _close(stack, tag[1:])
             if not stack:
-                break
+                return
         elif tag:
-            _close_implied(stack, tag)
-            parent, hidden, fragments = stack[-1]
-            hidden = hidden or bool(attributes) and _is_hidden(attributes)
-            if fragments is not None or hidden:
-                if tag == "br" and not hidden:
-                    fragments.append(" ")
-            elif tag in ("thead", "tbody", "tfoot"):
-                section = (tag, at)
-            elif tag in ("tr", "td", "th"):
-                if tag == "tr" or _DEPTH.get(parent, _INSIDE_CELL) < _DEPTH["tr"] or row is None:
-                    yield from [row] if row else []
-                    row = (("tbody", 0) if parent == "table" else section, [])
-                    stack += [] if tag == "tr" else [("tr", False, None)]
-                if tag != "tr":
-                    fragments = []
-                    row[1].append((tag, attributes, fragments))
-            if tag not in _VOID:
-                stack.append((tag, hidden, fragments))
-    yield from [row] if row else []
-
-
-def _close_implied(stack: list, tag: str) -> None:
-    """Close the elements whose end tag may be left out before ``tag`` starts."""
-    if depth := _DEPTH.get(tag):
-        while _DEPTH.get(stack[-1][0], _INSIDE_CELL) >= depth:
-            stack.pop()
-    elif tag in ("li", "p", "option") and stack[-1][0] == tag:
+            yield from _open(stack, tag, attributes)
+
+
+def _open(stack: list[_Element], tag: str, attributes: str = "") -> list[_Element]:
+    """Open an element, supplying the tags that HTML lets a page leave out. Return the new table parts."""
+    depth = _DEPTH.get(tag, _INSIDE_CELL)
+    while 0 < depth < _INSIDE_CELL and stack[-1].depth >= depth:
+        stack.pop()
+    if tag == stack[-1].tag and tag in ("li", "p", "option"):
         stack.pop()
+    parts = _open(stack, _IMPLIED_PARENT[tag]) if tag in _IMPLIED_PARENT and stack[-1].depth < depth - 1 else []
+
+    parent = stack[-1]
+    astray = tag == "table" and parent.fragments is None
+    hidden = parent.hidden or astray or bool(attributes) and _is_hidden(attributes)
+    is_part = 0 < depth < _INSIDE_CELL and parent.fragments is None and not hidden
+    element = _Element(tag, attributes, depth, hidden, [] if is_part and tag in ("td", "th") else parent.fragments)
+    if tag not in _VOID and (len(stack) < _MAX_NESTING or depth < _INSIDE_CELL or hidden != parent.hidden):
+        stack.append(element)
+    elif tag == "br" and element.fragments is not None and not hidden:
+        element.fragments.append(" ")
+    return [*parts, element] if is_part else parts
 
 
-def _close(stack: list, tag: str) -> None:
+def _close(stack: list[_Element], tag: str) -> None:
     """Close the innermost open ``tag``. A stray end tag reaches neither out of its cell nor its table."""
     depth = _DEPTH.get(tag, _INSIDE_CELL)
     for at in range(len(stack) - 1, -1, -1):
-        if stack[at][0] == tag:
+        if stack[at].tag == tag:
             del stack[at:]
             return
-        if _DEPTH.get(stack[at][0], _INSIDE_CELL) < depth:
+        if stack[at].depth < depth:
             return
 
 
@@ -151,10 +178,10 @@ def _span(attributes: str, name: str) -> int:
     return min(max(int(digits[1]), 1), _MAX_SPANS[name]) if digits else 1
 
 
-def _lay_out(cells: list, spans: dict) -> tuple[list[str | None], dict]:
+def _lay_out(cells: list[_Element], spans: dict) -> tuple[list[str | None], dict]:
     """Place a row's cells around ``spans``, the ``{column: (text, rows left)}`` reaching down into it."""
     placed, column = dict(spans), 0
-    for _, attributes, fragments in cells:
+    for _, attributes, _, _, fragments in cells:
         cell = _WHITE_RUN.sub(" ", "".join(fragments)).strip(" ") or None, _span(attributes, "rowspan")
         for _ in range(_span(attributes, "colspan")):
             while column in placed:

@@ -3,6 +3,7 @@
 import base64
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,32 +19,43 @@ from deedflow.sources.raw_table import Opener, RawTable
 
 def profile_parquet(open_file: Opener) -> list[tuple[int, str, str, int, int]]:
     """Position, header, type family, rows and null or NaN values of each column, reading every page."""
-    try:
+    with _unreadable_on_error("not valid Parquet"):
         file = pq.ParquetFile(open_file())
         nulls = [0] * len(file.schema_arrow)
         for columns in _column_batches(file):
             for at, column in enumerate(columns):
                 column.validate(full=True)
                 nulls[at] += column.null_count
-    except (pa.ArrowException, OSError, ValueError) as error:
-        raise UnreadableFileError("not valid Parquet") from error
-    return [
-        (at + 1, field.name, _describe(field.type)[0], file.metadata.num_rows, nulls[at])
-        for at, field in enumerate(file.schema_arrow)
-    ]
+        return [
+            (at + 1, field.name, _describe(field.type)[0], file.metadata.num_rows, nulls[at])
+            for at, field in enumerate(file.schema_arrow)
+        ]
 
 
 def decode_parquet(open_file: Opener) -> list[RawTable]:
     """The file's table. Cells are text that reads back exactly as the declared type; NaN is null."""
     families = [family for _, _, family, _, _ in profile_parquet(open_file)]
-    footer = pq.ParquetFile(open_file())
-    types = [_describe(field.type)[1].json() for field in footer.schema_arrow]
+    file = pq.ParquetFile(open_file())
+    types = [_describe(field.type)[1].json() for field in file.schema_arrow]
+    # Nested values pass through Python objects, which cannot hold every one, such as a year past 9999.
+    if nested := [at for at, field in enumerate(file.schema_arrow) if pa.types.is_nested(field.type)]:
+        with _unreadable_on_error("nested value out of range"):
+            for column in (columns[at] for columns in _column_batches(file) for at in nested):
+                column.to_pylist()
 
     def rows() -> Iterator[tuple]:
         for columns in _column_batches(pq.ParquetFile(open_file())):
             yield from ((cells, None) for cells in zip(*map(_as_texts, columns)))
 
-    return [RawTable(footer.schema_arrow.names, footer.metadata.num_rows, rows(), families=families, types=types)]
+    return [RawTable(file.schema_arrow.names, file.metadata.num_rows, rows(), families=families, types=types)]
+
+
+@contextmanager
+def _unreadable_on_error(reason: str) -> Iterator[None]:
+    try:
+        yield
+    except (pa.ArrowException, OSError, OverflowError, ValueError) as error:
+        raise UnreadableFileError(reason) from error
 
 
 def _widened(arrow_type: pa.DataType) -> pa.DataType:

@@ -22,14 +22,15 @@ _MAX_COLUMNS = 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*\]|[\\_*].')
 _ESCAPED_CONTROL = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_BAD_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 
 
 def decode_workbook(open_file: Opener) -> list[RawTable]:
     """One table per sheet, hidden and empty ones too, in tab order."""
     try:
         return list(_Workbook(zipfile.ZipFile(open_file())).tables())
-    except _DAMAGE as error:
+    except _BAD_ARCHIVE + _BAD_CONTENT as error:
         raise UnreadableFileError("not a valid workbook") from error
 
 

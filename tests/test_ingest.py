@@ -80,6 +80,18 @@ def test_unreadable_files_come_with_a_reason(spark, warehouse):
     }
 
 
+def test_no_damage_to_a_file_stops_the_run(spark, warehouse):
+    draw, zone, files = random.Random(1), odd_raw_zone(), []
+    for origin, path in [("local", "Book.xlsx"), ("remote", "typed.parquet"), ("local", "sub/Extra.CSV")] * 400:
+        # Deliberately corrupted copies, made up for the test.
+        content = bytearray(zone[origin, path])
+        content[draw.randrange(len(content))] = draw.randrange(256)
+        files.append(("local", f"{len(files)}{Path(path).suffix}", bytes(content)))
+    ingest_files(warehouse, local_frame(spark, files, FILES_SCHEMA))
+    accounted = warehouse.catalog().select("path").distinct().union(warehouse.rejected_files().select("path"))
+    assert_rows(accounted, [(path,) for _, path, _ in files])
+
+
 def test_missing_and_unset_folders_do_nothing(warehouse, tmp_path):
     assert ingest_folders(warehouse, local_dir=tmp_path / "absent") is None
     assert not Path(warehouse.root).exists()

@@ -35,6 +35,8 @@ HEAD, DATA = True, False
             [(HEAD, "h"), (DATA, "b"), (DATA, "c"), (DATA, "f")],
         ),
         ("<table><thead><td>h</thead><tr><th>b</table>", [(HEAD, "h"), (DATA, "b")]),
+        ("<table><tr><table><tbody><tr><td>x</table><td>a</table>", [(DATA, "a")]),
+        pytest.param("<table><td>" + "<b>x" * 2000 + "</i><td>y", [(DATA, "x" * 2000 + "|y")], id="deep nesting"),
         ("<table><caption>no</caption><td>a</tr><td>b</table>", [(DATA, "a"), (DATA, "b")]),
         ("<table><tr><td>a<table><tr><td>b<td>c</tr></table>d<td>e</table>", [(DATA, "abcd|e")]),
         ("<table><tr style='DISPLAY : none'><td>x<tr><td>a<b style=display:none>x<td>b</table>", [(DATA, "a|b")]),
@@ -55,6 +57,7 @@ def test_table_rows(page, expected):
         ('<a href="?a=1&amp;b=2&region=3&copy=4">&nbsp;q</a>', [("q", "?a=1&b=2&region=3&copy=4")]),
         ('<!-- <a href="/x">x</a> --><style><a href="/y"></style><script><a href="/z">', []),
         ("<a title='href=no >' data-href=no href=../x/ href=no><img src=i></a>", [("", "../x/")]),
+        pytest.param(f"<a href=x>&#{'9' * 5000};</a>", [(f"&#{'9' * 5000};", "x")], id="absurd entity"),
         ("<ul><li><a href=' 1 '>one<li><a href=2><p>two</p>!</ul>after", [("one", " 1 "), ("two!", "2")]),
     ],
 )
@@ -64,7 +67,13 @@ def test_links(page, expected):
 
 _TAGS = "table tr td th thead tfoot caption a b br li script".split()
 _PIECES = (
-    [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")] + ["<td rowspan=2>", "<a href=", "<!--", *"<>\"'x&"]
+    [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")] + [
+        "<td rowspan=2>",
+        "<tr style=display:none>",
+        "<a href=",
+        "<!--",
+        *"<>\"'x&",
+    ]
 )
 
 
