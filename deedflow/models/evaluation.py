@@ -48,7 +48,7 @@ def score_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """Predicted against observed churn in equal bands of agents, the riskiest first."""
-    overall = "sum(churners) OVER () / sum(agents) OVER ()"
+    overall = "sum(churners) OVER () / sum(agents) OVER ()"  # Over the bands, not the agents.
     return (
         numbered(scored.select("agent_id", "churned", "churn_proba"), [], risk_order(), "place")
         .groupBy(F.expr(f"int({bands} * (place - 1) DIV place_total + 1) AS decile"))

@@ -18,7 +18,10 @@ def kpis(fact: DataFrame) -> DataFrame:
 
 
 def funnel_series(funnel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Those of ``measures`` that the funnel has, in long form, with months numbered in order, null last."""
+    """Those of ``measures`` that the funnel has, in long form, with months numbered in order, null last.
+
+    The funnel has one row per month, so one task can number them however many deals there are.
+    """
     pairs = [f"'{name}', double({name})" for name in measures if name in funnel.columns]
     return (
         funnel.selectExpr("*", "row_number() OVER (ORDER BY ym NULLS LAST) AS position")

@@ -31,7 +31,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def top(df: DataFrame, order: Order, n: int, name: str) -> DataFrame:
-    """The first ``n`` rows by ``order``, numbered from 1 in the column ``name``. For report-sized ``n``."""
+    """The first ``n`` rows by ``order``, numbered from 1 in the column ``name``.
+
+    The window sees only those rows, so ``n`` should be the size of a report.
+    """
     return df.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 

@@ -125,6 +125,6 @@ def raw_zone_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, build the marts on the tables of all branches, and return the agent-month mart."""
-    warehouse, marts = _ingested(spark, data_dir), new_folder(spark)
-    model.write_marts(marts, consolidate.consolidated_agents(warehouse), consolidate.consolidated_deals(warehouse))
+    marts = new_folder(spark)
+    model.build_marts_from_all(_ingested(spark, data_dir), marts)
     return model.read_mart(marts, model.AGENT_MONTH)

@@ -49,7 +49,10 @@ def run(
     if "market" in stages and market.enabled and market.pages:
         _log.info("Refreshing the market cache from %s", market.pages)
         refresh_market(spark.read.parquet(escape_glob(market.pages)), outputs.market)
-    if "model" in stages:
+    if "model" in stages and settings.model.all_tables:
+        _log.info("Building the marts from all tables of agents and deals")
+        build_marts_from_all(outputs.warehouse, outputs.marts, settings.model, progress)
+    elif "model" in stages:
         chosen = build_marts(outputs.warehouse, outputs.marts, settings.model, progress)
         _log.info("Built the marts from the agents in %r and the deals in %r", *chosen)
     if "report" in stages:

@@ -34,12 +34,14 @@ class MarketSettings:
 class ModelSettings:
     """How warehouse tables become marts.
 
+    ``all_tables`` builds on every table of agents or deals instead of on one of each.
     ``order_column`` names an integer column that gives source order in the tables that have it;
     in the others, file order counts. ``dayfirst`` reads ``09/03/2024`` as the 9th of March.
     """
 
     agents_table: str | None = None
     deals_table: str | None = None
+    all_tables: bool = False
     aliases: Aliases = field(default_factory=lambda: DEFAULT_ALIASES)
     order_column: str | None = None
     dayfirst: bool = False

@@ -20,7 +20,8 @@ from deedflow.operators.conform import (
     tidy_agents,
     with_signing_month,
 )
-from deedflow.operators.ordering import SLICE, running_sums
+from deedflow.operators.joins import balanced_join
+from deedflow.operators.ordering import SLICE, running_sums, sliced
 from deedflow.sources.headers import ROW_ORDER
 from deedflow.storage.warehouse import PACKED, PACKED_KEY, Entry, Warehouse, with_entries
 
@@ -32,6 +33,15 @@ def consolidated_deals(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES,
     return with_signing_month(_conform_tables(warehouse, "compromise_signed_at", deal_targets(dayfirst), aliases))
 
 
+def with_row_no(deals: DataFrame) -> DataFrame:
+    """Number the rows of ``consolidated_deals`` across tables, by table name and then source order."""
+    sizes = deals.groupBy("table_name").count()
+    ends = running_sums(sliced(sizes, [], ["table_name"]), [], ["table_name"], {"last_row_no": "count"})
+    starts = ends.selectExpr("table_name", "last_row_no - count AS rows_before")
+    joined = balanced_join(deals, starts, "table_name", spread_by="row_pos")
+    return joined.selectExpr("rows_before + row_pos AS row_no", *deals.columns)
+
+
 def identified_deals(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """The rows of ``consolidated_deals`` that name their transaction, with its id as text."""
     targets = {"transaction_id": Target("transaction_id", as_text), **deal_targets()}

@@ -15,6 +15,7 @@ from deedflow.operators.marts import agent_month, funnel
 from deedflow.session import concurrently
 from deedflow.settings import ModelSettings
 from deedflow.sources.headers import ROW_ORDER
+from deedflow.stages.consolidate import consolidated_agents, consolidated_deals
 from deedflow.storage.tables import TableFolder
 from deedflow.storage.warehouse import Entry, Warehouse
 
@@ -57,6 +58,18 @@ def build_marts(
     return agents.table_name, deals.table_name
 
 
+def build_marts_from_all(
+    warehouse: Warehouse,
+    marts: TableFolder,
+    settings: ModelSettings = ModelSettings(),
+    progress: Progress | None = None,
+) -> None:
+    """Write the marts from every table of agents or deals. Each row keeps the name of its table."""
+    dim = consolidated_agents(warehouse, settings.aliases, settings.dayfirst)
+    fact = consolidated_deals(warehouse, settings.aliases, settings.dayfirst)
+    write_marts(marts, dim, fact, settings.observation_months, progress)
+
+
 def write_marts(
     marts: TableFolder,
     dim: DataFrame,

@@ -9,6 +9,7 @@ from deedflow.errors import MissingTableError
 from deedflow.operators import dashboard
 from deedflow.operators.conform import DEAL_COLUMNS
 from deedflow.session import concurrently
+from deedflow.stages.consolidate import with_row_no
 from deedflow.stages.model import CHURN_PRED, FACT_DEAL, FUNNEL, read_mart
 from deedflow.storage.paths import child, escape_glob, finished_at, replacing
 from deedflow.storage.tables import TableFolder
@@ -42,6 +43,8 @@ def build_report(marts: TableFolder, reports: TableFolder, risks: int = 50) -> D
 def export_bundle(marts: TableFolder, export_dir: str, deals: int = 200_000) -> None:
     """Replace three CSV datasets: the funnel by month, all churn scores, and the first ``deals`` deals."""
     fact, funnel, predictions = (read_mart(marts, name) for name in (FACT_DEAL, FUNNEL, CHURN_PRED))
+    if "row_no" not in fact.columns:
+        fact = with_row_no(fact)
 
     def write(name: str, rows: DataFrame) -> None:
         replacing(rows).options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE).csv(child(export_dir, name))

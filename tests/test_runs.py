@@ -11,7 +11,7 @@ from deedflow.errors import EmptyWarehouseError, MissingTableError, Reconciliati
 from deedflow.operators import conform, dashboard
 from deedflow.plans import market, runs
 from deedflow.runner import Outputs, run
-from deedflow.settings import IngestSettings, MarketSettings, Settings
+from deedflow.settings import IngestSettings, MarketSettings, ModelSettings, Settings
 from deedflow.sources.exports import read_export
 from deedflow.stages import model
 from tests.file_builders import AGENTS_CSV, DEALS_CSV, write_files
@@ -82,6 +82,15 @@ def test_worked_example(spark, settings):
     assert [dashboard.filter_departments(months, codes).count() for codes in ([], ["971", "971"], ["2a"])] == [9, 2, 0]
 
 
+def test_a_run_can_build_on_the_tables_of_all_branches(spark, settings, tmp_path):
+    write_files(tmp_path, {"raw/branch.csv": b"user_id,mail,signed_at\nB2,x@y,2024-01-01\nA1,first@y,\n"})
+    outputs = run(spark, replace(settings, model=ModelSettings(all_tables=True)))
+    assert outputs.marts.read("dim_agent").where("agent_id = 'A1'").first().email == "first@y"
+    assert outputs.marts.read("mart_churn_pred").count() == 6
+    sample = [line[:2] for line in _exported(outputs, "fact_sample")[1:]]
+    assert sample == "B2 A1 A1 A1 A1 A1 A2 A2 A3 A4 A1 ZZ".split()
+
+
 def test_the_command_line_follows_the_settings_file(spark, settings, tmp_path):
     write_files(tmp_path, {"raw/mine.csv": "Vendeur,Signé le\nA1,09/03/2024\n".encode(), "shared/x.csv": AGENTS_CSV})
     (tmp_path / "settings.yml").write_text(f"""
