@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from deedflow.settings import Settings
 from deedflow.stages.ingest import ingest_folders
 from deedflow.stages.market import refresh_market
-from deedflow.stages.model import Progress, build_marts
+from deedflow.stages.model import Progress, build_marts, build_marts_from_all
 from deedflow.stages.report import build_report, export_bundle
 from deedflow.storage.paths import child, escape_glob
 from deedflow.storage.tables import TableFolder
