@@ -95,7 +95,7 @@ def _as_texts(column: pa.Array) -> list[str | None]:
     if pa.types.is_timestamp(column.type) and column.type.tz:
         in_utc = column.cast(pa.timestamp(column.type.unit)).cast(pa.string())
         return pc.binary_join_element_wise(in_utc, "Z", "").to_pylist()
-    return column.cast(pa.string()).to_pylist()
+    return column.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
 
 
 def _for_json(value):

@@ -82,7 +82,7 @@ class _Workbook:
         for element in self._elements(part, "row"):
             namespace, row, column = element.tag.removesuffix("row"), {}, -1
             for cell in element.findall(namespace + "c"):
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+                column = _column_index(address) if (address := cell.get("r")) else column + 1
                 if value := self._value(cell, namespace):
                     row[column] = value
             element.clear()
@@ -108,7 +108,7 @@ class _Workbook:
                 return TIME, datetime.fromisoformat(stored).replace(tzinfo=None).isoformat(" ", "seconds")
         if cell.get("s", "0") in self.date_styles:
             return self._time(float(stored))
-        return NUMBER, format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")
+        return NUMBER, _plain_digits(float(stored))
 
     def _time(self, serial: float) -> tuple[str, str]:
         # The 1900 system counts a 29 February 1900 that never was.
@@ -123,13 +123,19 @@ def _rich_text(item: Element) -> str:
     """The text of a string item, its runs joined and its phonetic hints left out."""
     namespace = item.tag[: item.tag.index("}") + 1]
     text = "".join(holder.findtext(namespace + "t", "") for holder in [item, *item.findall(namespace + "r")])
-    return _ESCAPED_CONTROL.sub(lambda match: chr(int(match[1], 16)), text)
+    return _ESCAPED_CONTROL.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+
+
+def _plain_digits(number: float) -> str:
+    """The shortest decimal form, with neither an exponent nor a needless fraction."""
+    shortest = repr(number + 0.0)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")
 
 
 def _column_index(address: str) -> int:
     """0 for ``A7``, 26 for ``AA7``."""
     index = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
     if not 1 <= index <= _MAX_COLUMNS:
         raise ValueError(f"no such cell: {address}")

@@ -83,9 +83,9 @@ def test_worked_example(spark, settings):
 
 
 def test_a_run_can_build_on_the_tables_of_all_branches(spark, settings, tmp_path):
-    write_files(tmp_path, {"raw/branch.csv": b"user_id,mail,signed_at\nB2,x@y,2024-01-01\nA1,first@y,\n"})
+    write_files(tmp_path, {"raw/branch.csv": b"user_id,mail,signed_at\nB2,x@y,2024-01-01\nA1,later@y,\n"})
     outputs = run(spark, replace(settings, model=ModelSettings(all_tables=True)))
-    assert outputs.marts.read("dim_agent").where("agent_id = 'A1'").first().email == "first@y"
+    assert outputs.marts.read("dim_agent").where("agent_id = 'A1'").first().email == "ann@example.com"
     assert outputs.marts.read("mart_churn_pred").count() == 6
     sample = [line[:2] for line in _exported(outputs, "fact_sample")[1:]]
     assert sample == "B2 A1 A1 A1 A1 A1 A2 A2 A3 A4 A1 ZZ".split()
