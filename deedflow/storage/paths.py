@@ -47,6 +47,6 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str | None:
-    """``path`` with the scheme of the file system that Spark would look in; None if nothing is there."""
+    """The full URI at which Spark finds ``path``, through any mount table; None if nothing is there."""
     filesystem, hadoop_path = _resolve(spark, str(path))
-    return filesystem.makeQualified(hadoop_path).toString() if filesystem.exists(hadoop_path) else None
+    return filesystem.resolvePath(hadoop_path).toString() if filesystem.exists(hadoop_path) else None

@@ -14,12 +14,12 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_ba
 
 
 def replay(table: DataFrame, landing_dir: str, schema: str, batches: int = 3) -> DataFrame:
-    """Land a stored table in a new folder and stream it from there in about ``batches`` batches.
+    """Add a stored table's rows to a landing folder, and stream that folder in about ``batches`` batches.
 
     This backfills a streaming job with history through the very code that will handle new rows.
     """
     spark = table.sparkSession
     parts = table if table.rdd.getNumPartitions() >= 2 * batches else table.repartition(2 * batches)
-    parts.write.parquet(landing_dir)
+    parts.write.mode("append").parquet(landing_dir)
     files = len(spark.read.schema(schema).parquet(escape_glob(landing_dir)).inputFiles())
     return file_stream(spark, landing_dir, schema, math.ceil(files / batches))

@@ -9,12 +9,15 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from deedflow.models import churn, evaluation, forecast, segments
+from deedflow.models.deeds import deed_completion
 from deedflow.models.logistic import fit_logistic
+from deedflow.operators.history import deal_versions, latest_deals
 from deedflow.plans import churn as queries
 from deedflow.plans import runs, sales, streams
 from deedflow.plans.marts import dim_and_months
 from deedflow.session import local_frame
-from tests.helpers import assert_rows, restated
+from deedflow.sources.exports import read_export
+from tests.helpers import assert_rows, restated, rows_of
 
 FEATURES = list(churn.FEATURES)
 FEATURE_SCHEMA = "agent_id STRING, churned INT, fees_0_6 DOUBLE, compromises_0_6 BIGINT, months_obs BIGINT"
@@ -231,6 +234,17 @@ def test_segments_are_settled_ordered_and_better_than_bands(spark, any_dir, agen
     assert (found.distance**2).sum() <= ((points - bands) ** 2).to_numpy().sum()
 
 
+def test_segments_and_deed_scores_do_not_depend_on_partitioning(spark, data_dir):
+    features = queries.churn_features(spark, data_dir)
+    assert_rows(segments.agent_segments(features.repartition(7)), rows_of(segments.agent_segments(features)))
+
+    dim, deals = dim_and_months(spark, data_dir)[0], latest_deals(
+        deal_versions(read_export(spark, data_dir, "deal_export"))
+    )
+    first, second = (deed_completion(dim, deals.repartition(n), "2024-01-01", "2025-01-01") for n in (2, 7))
+    assert_rows(first, rows_of(second), 1e-6)
+
+
 @pytest.mark.parametrize("distinct", [0, 1, 3, 5])
 def test_few_distinct_points_each_get_a_segment(spark, distinct):
     levels = [0] * 40 * bool(distinct) + list(range(distinct))

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from deedflow.sources.exports import SCHEMAS, read_export
 from deedflow.stages.incremental import AgentHistory, CurrentDeals, IncrementalMarts, yearly_deliveries
 from deedflow.storage import batches
 from deedflow.storage.batches import AppendTable, KeyedTable
+from deedflow.storage.scratch import scratch_folder
 from deedflow.storage.warehouse import Warehouse
 from deedflow.streaming.ingest import keep_warehouse
 from deedflow.streaming.mandates import MandateMatches
@@ -52,6 +54,14 @@ def stream(spark, awkward_dir, tmp_path):
     )
 
 
+def test_scratch_data_goes_to_the_configured_folder_and_a_cluster_needs_one(spark):
+    assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "x")
+
+
 def test_a_keyed_table_holds_the_newest_rows_across_snapshots(spark, tmp_path):
     current = {}
     for batch in range(7):
