@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from deedflow.session import concurrently
 from deedflow.settings import Settings
 from deedflow.stages.ingest import ingest_folders
 from deedflow.stages.market import refresh_market
@@ -57,6 +59,9 @@ def run(
         _log.info("Built the marts from the agents in %r and the deals in %r", *chosen)
     if "report" in stages:
         _log.info("Writing the report and the export")
-        build_report(outputs.marts, outputs.reports)
-        export_bundle(outputs.marts, outputs.export_dir)
+        concurrently(
+            spark,
+            partial(build_report, outputs.marts, outputs.reports),
+            partial(export_bundle, outputs.marts, outputs.export_dir),
+        )
     return outputs

@@ -7,6 +7,7 @@ import pytest
 
 from deedflow.operators import components, joins
 from deedflow.operators.ordering import SLICE, first_rows, numbered, running_sums, sliced, with_previous
+from deedflow.operators.sales import agent_leaderboard
 from deedflow.plans import churn, history, marts, quality, sales, streams, workforce
 from deedflow.plans.sql import statement
 from deedflow.session import local_frame
@@ -49,6 +50,13 @@ def test_queries_give_the_same_rows_when_their_joins_are_salted(spark, awkward_d
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement(query.__name__))
 
 
+def test_a_leaderboard_keeps_a_tie_of_any_size(spark, at_scale):
+    fees = "CASE WHEN id < 2 THEN 10.004D - id / 1000 WHEN id < 999 THEN -0.001D * (id % 2) ELSE -1D END AS fees_ht"
+    constants = "'75' AS department", "'2024-01' AS ym", "1L AS compromises", "0L AS deeds"
+    months = spark.range(1000).selectExpr("string(id) AS agent_id", *constants, fees)
+    assert_rows(agent_leaderboard(months).groupBy("fee_rank").count(), [(1, 2), (3, 997)])
+
+
 def test_slices_cut_through_a_hot_key(rows):
     assert sliced(rows, ["key"], ["id"]).groupBy("key", SLICE).count().agg({"count": "max"}).first()[0] < 1000
 

@@ -136,21 +136,27 @@ def test_cross_validation(spark, any_dir, agents):
     assert_rows(queries.churn_cross_validation(spark, any_dir), expected, 1e-8)
 
 
-def test_each_department_has_a_model_of_its_own(spark, data_dir):
-    agents = _frame(data_dir, "churn_features")
-    agents["department"] = np.resize(["75", "75", None, None, "2A", "2A", "2a"], len(agents))
-    agents.loc[:100, "department"] = "75"
-    expected = []
+def _scored_by_department(agents: pd.DataFrame) -> list[tuple]:
+    rows = []
     for _, group in agents.groupby("department", dropna=False):
         trained = len(group) >= 200
-        scored = group.assign(
-            trained=trained, p=_predict(group, _solve(group[_is_training(group)])) if trained else 0.0
-        )
-        expected += _tuples(scored, "agent_id", "department", "churned", "trained", "p")
+        scores = _predict(group, _solve(group[_is_training(group)])) if trained else 0.0
+        rows += _tuples(group.assign(trained=trained, p=scores), "agent_id", "department", "churned", "trained", "p")
+    assert {row[3] for row in rows} == {True, False}
+    return rows
+
+
+def test_each_department_has_a_model_of_its_own(spark, data_dir):
+    agents = _frame(data_dir, "churn_features").merge(_frame(data_dir, "dim_agent"))
+    assert_rows(queries.churn_models_by_department(spark, data_dir), _scored_by_department(agents), 1e-8)
+
+
+def test_departments_beyond_one_pass_and_the_null_one_are_trained_too(spark, data_dir):
+    agents = _frame(data_dir, "churn_features")
+    agents["department"] = np.resize(["75", None, "2A"], len(agents))
+    agents.loc[:100, "department"] = "2a"
     features = local_frame(spark, _tuples(agents, *agents.columns), f"{FEATURE_SCHEMA}, department STRING")
-    assert {row[3] for row in expected} == {True, False}
-    assert_rows(churn.scores_by_department(features, models_at_once=2), expected, 1e-8)
-    assert queries.churn_models_by_department(spark, data_dir).count() == len(agents)
+    assert_rows(churn.scores_by_department(features, models_at_once=2), _scored_by_department(agents), 1e-8)
 
 
 def test_horizon_backtest(spark, data_dir):

@@ -144,6 +144,17 @@ def test_streaming_aggregates_resume(spark, awkward_dir, tmp_path, stream, faili
     assert_matches_sql(table.read(), awkward_dir, statement(query))
 
 
+def test_a_job_with_an_interval_keeps_running(spark, awkward_dir, tmp_path, stream):
+    table = KeyedTable(spark, tmp_path / "table", ["ym"])
+    query = keep_funnel(stream("deal_export"), table, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(), awkward_dir, statement("funnel"))
+
+
 def test_streaming_scores_resume(spark, awkward_dir, tmp_path, stream, failing):
     inputs = stream("deal_export"), dim_agent(spark, awkward_dir), ChurnModel((0.0, 0.0, 0.0, 1.0))
     with failing(3):
