@@ -1,4 +1,4 @@
--- Every open deal is paired with every old deal that was still open at its age.
+-- Every open deal is paired with the waits of the old deals that were still open at its age.
 -- uses: deal_upsert
 WITH deals AS (
     SELECT transaction_id, fees_ht, date_diff('month', compromise_signed_at, DATE '2025-12-01') AS aged,
@@ -6,9 +6,10 @@ WITH deals AS (
     FROM deal_upsert
 ), pairs AS (
     SELECT pending.fees_ht, precedent.waited, precedent.waited - pending.aged AS ahead,
-        1 / count(*) OVER (PARTITION BY pending.transaction_id) AS weight
+        cases / sum(cases) OVER (PARTITION BY pending.transaction_id) AS weight
     FROM deals pending
-    JOIN deals precedent ON precedent.aged >= 12 AND precedent.waited > pending.aged
+    JOIN (SELECT waited, count(*) AS cases FROM deals WHERE aged >= 12 GROUP BY waited) precedent
+        ON precedent.waited > pending.aged
     WHERE pending.aged BETWEEN 0 AND 11 AND pending.waited > pending.aged
 )
 SELECT strftime(DATE '2025-12-01' + to_months(ahead::INTEGER), '%Y-%m') AS ym, round(fsum(weight), 2) AS expected_deeds,
