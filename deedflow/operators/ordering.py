@@ -90,9 +90,12 @@ def running_sums(slices: DataFrame, keys: Sequence[str], order: Order, sums: Map
     )
 
 
-def numbered(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add each row's place within ``keys``, from 1, as ``name``, and the group's size as ``<name>_total``."""
-    return running_sums(sliced(df, keys, order), keys, order, {name: "1"}).drop(SLICE)
+def numbered(df: DataFrame, keys: Sequence[str], order: Order, name: str, places: str = "1") -> DataFrame:
+    """Add each row's place within ``keys``, from 1, as ``name``, and the group's size as ``<name>_total``.
+
+    A row that takes up several ``places`` gets the last of them.
+    """
+    return running_sums(sliced(df, keys, order), keys, order, {name: places}).drop(SLICE)
 
 
 def with_previous(slices: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
