@@ -59,6 +59,11 @@ def keyed_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def with_findings(keyed: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join one short row per document to keyed documents. Hashing the short side spares sorting the texts."""
+    return keyed.join(findings.hint("shuffle_hash"), list(DOCUMENT), "left")
+
+
 def original_columns(names: Sequence[str], text_col: str) -> list[Column]:
     """The columns that went into ``keyed_documents``, with whatever ``text`` holds now."""
     return [(F.col("text") if name == text_col else F.col("rest")[name]).alias(name) for name in names]

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import bpe, packing, quality, simhash, token_files
+from deedflow.llm.embedding_dedup import near_duplicate_vectors
+from deedflow.llm.line_dedup import remove_similar_lines
+from deedflow.llm.neighbours import nearest_neighbours
+from deedflow.llm.substring_dedup import remove_repeats
 from deedflow.llm.tokenizing import token_count
 from deedflow.sources.exports import read_export
 from deedflow.storage.scratch import scratch_folder
@@ -66,3 +70,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_export(spark, data_dir, "documents")).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the others."""
+    cut = remove_repeats(read_export(spark, data_dir, "documents").select("doc_id", "text"))
+    # Lone spaces are left unmatched, as they are most of the white space and need no change.
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the lines that resemble an earlier line, and how many each lost."""
+    return remove_similar_lines(read_export(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies, the smallest id that they connect it to, and whether it is kept."""
+    return near_duplicate_vectors(read_export(spark, data_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors, for every vector whose id is divisible by 100."""
+    vectors = read_export(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
