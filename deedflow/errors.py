@@ -13,5 +13,9 @@ class UnreadableFileError(ValueError):
     """A raw file cannot be decoded; the message says why."""
 
 
+class OversizedTableError(ValueError):
+    """The spans of a page's table would cover more cells than a task can hold."""
+
+
 class ReconciliationError(ValueError):
     """Stored marts disagree about a month's totals."""

@@ -30,11 +30,12 @@ SQL_TYPES = {
     "string": "STRING",
     "long": "BIGINT",
     "double": "DOUBLE",
-    "decimal": "DECIMAL(38, 18)",
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp": "TIMESTAMP_NTZ",
 }
+# No one SQL type holds every decimal, so a decimal cell is converted from its text.
+_DECIMAL_TEXT = "decimal text"
 
 
 def family_of(data_type: T.DataType) -> str:
@@ -55,12 +56,21 @@ def as_text(value: str, family: str) -> str:
         return f"string({value})"
     if family == "decimal":
         return _plain_digits(value)
+    if family == _DECIMAL_TEXT:
+        # Only a value below a millionth is printed with an exponent.
+        tiny = _plain_digits(f"try_cast({value} AS DECIMAL(38, 38))")
+        return rf"IF(contains({value}, 'E'), {tiny}, regexp_replace({value}, r'\.0*\z|(\.\d*[1-9])0+\z', '$1'))"
     if family == "double":
         whole = f"{value} = rint({value}) AND abs({value}) < 1e18"
         return f"IF({whole}, string(bigint({value})), {_plain_digits(finite(f'double({value})'))})"
     return "CAST(NULL AS STRING)"
 
 
+def as_integer(value: str, family: str) -> str:
+    """A whole number of any type, or its digits as text, as a 64-bit integer."""
+    return f"try_cast({value if family == 'long' else as_text(value, family)} AS BIGINT)"
+
+
 def as_timestamp(value: str, family: str, dayfirst: bool = False) -> str:
     """A stored date or timestamp as it is, or text read leniently. Numbers are not dates."""
     if family == "string":
@@ -72,8 +82,8 @@ def as_number(value: str, family: str) -> str:
     """A stored finite number as a double, or text read leniently."""
     if family == "string":
         return parse_number(value)
-    if family in ("long", "double", "decimal"):
-        return finite(f"double({value})")
+    if family in ("long", "double", "decimal", _DECIMAL_TEXT):
+        return finite(f"try_cast({value} AS DOUBLE)")
     return "CAST(NULL AS DOUBLE)"
 
 
@@ -84,7 +94,10 @@ def cell_value(cell: str, family: str) -> str:
 
 def convert_cell(convert: Conversion, cell: str, family: str) -> str:
     """Apply a conversion to a stripped cell whose ``family`` is an expression that varies by row."""
+    # An unsigned 64-bit integer is of the family ``long``, and may be too large for that type.
+    as_decimal = f"WHEN {family} = 'decimal' OR {family} = 'long' AND try_cast({cell} AS BIGINT) IS NULL"
     branches = " ".join(
-        f"WHEN '{name}' THEN {convert(f'try_cast({cell} AS {sql_type})', name)}" for name, sql_type in SQL_TYPES.items()
+        f"WHEN {family} = '{name}' THEN {convert(f'try_cast({cell} AS {sql_type})', name)}"
+        for name, sql_type in SQL_TYPES.items()
     )
-    return f"CASE {family} {branches} END"
+    return f"CASE {as_decimal} THEN {convert(cell, _DECIMAL_TEXT)} {branches} END"

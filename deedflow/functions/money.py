@@ -1,22 +1,41 @@
 """Adding up and printing amounts in euros."""
 
 
+def _limb_sums(amount: str, over: str = "") -> list[str]:
+    """The sums of the millions, of the remaining whole euros and of the millionths, all whole numbers.
+
+    The last two are below a million in every row, so 64 bits hold them for nine trillion rows. The
+    millions are added as doubles: exactly up to 9e21 euros, and without overflow on an absurd fee.
+    """
+    window = f" OVER ({over})" if over else ""
+    limbs = [
+        f"rint((rint({amount}) - rint({amount}) % 1e6) / 1e6)",
+        f"try_cast(rint({amount}) % 1e6 AS BIGINT)",
+        f"try_cast(rint((({amount}) - rint({amount})) * 1e6) AS BIGINT)",
+    ]
+    return [f"sum({limb}){window}" for limb in limbs]
+
+
 def money_sum(amount: str, over: str = "") -> str:
     """The sum of a double ``amount``, 0 if there is none, whatever the order of the rows.
 
     A plain sum of doubles changes with the partitioning, and a decimal sum is slow and overflows
-    on one absurd fee. Here whole euros and millionths are added separately. Both are whole
-    numbers, which doubles add exactly up to 2**53, so the result is that of decimal arithmetic
-    with six places. Pass a window specification as ``over`` for a running sum.
+    on one absurd fee. This gives the result of decimal arithmetic with six places, as a double.
+    Pass a window specification as ``over`` for a running sum.
     """
-    window = f" OVER ({over})" if over else ""
-    euros = f"sum(rint({amount})){window}"
-    millionths = f"sum(rint((({amount}) - rint({amount})) * 1e6)){window}"
+    millions, rest, millionths = _limb_sums(amount, over)
+    euros = f"({millions} * 1e6 + {rest})"
     # One division gives the nearest double, for as long as the total in millionths is exact.
-    total = f"IF(abs({euros}) < 1e9, ({euros} * 1e6 + {millionths}) / 1e6, {euros} + {millionths} / 1e6)"
+    total = f"IF(abs({millions}) < 1e3, ({euros} * 1e6 + {millionths}) / 1e6, {euros} + {millionths} / 1e6)"
     return zero_if_missing(total)
 
 
+def exact_money_sum(amount: str) -> str:
+    """The same sum as a decimal, which a double cannot hold from 2**53 on; null if it is absurdly large or empty."""
+    millions, rest, millionths = _limb_sums(amount)
+    return f"try_cast({millions} AS DECIMAL(17, 0)) * 1000000 + {rest} + {millionths} * 0.000001"
+
+
 def zero_if_missing(number: str) -> str:
     """A number, or 0 where it is null."""
     return f"coalesce({number}, 0)"
@@ -24,5 +43,5 @@ def zero_if_missing(number: str) -> str:
 
 def format_euros(amount: str) -> str:
     """Whole euros, halves to even, with spaces between thousands: ``6650.5`` gives ``6 650 €``."""
-    whole = f"rint({amount}) + 0D"  # Adding zero turns -0 into 0.
+    whole = f"bround({amount}) + 0"  # Adding zero turns -0 into 0.
     return f"concat(replace(format_number({whole}, 0), ',', ' '), ' €')"

@@ -33,10 +33,8 @@ def deed_completion(dim: DataFrame, deals: DataFrame, train_before: str, test_be
     ``deals`` has one row per transaction. Those signed before ``test_before`` have had time to
     complete and form the ``test`` split; the rest are ``recent``.
     """
-    signed = materialize(
-        deals.where("compromise_signed_at IS NOT NULL").selectExpr(
-            "transaction_id", "agent_id", "compromise_signed_at", "fees_ht", "int(deed_at IS NOT NULL) AS completed"
-        )
+    signed = deals.where("compromise_signed_at IS NOT NULL").selectExpr(
+        "transaction_id", "agent_id", "compromise_signed_at", "fees_ht", "int(deed_at IS NOT NULL) AS completed"
     )
     split = f"""CASE WHEN compromise_signed_at < TIMESTAMP_NTZ {literal(train_before)} THEN 'train'
         WHEN compromise_signed_at < TIMESTAMP_NTZ {literal(test_before)} THEN 'test' ELSE 'recent' END"""

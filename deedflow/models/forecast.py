@@ -1,8 +1,9 @@
 """Forecasting the funnel from its trend and its seasons.
 
-A future year's total is the last year's plus the recent yearly growth, damped as it is carried
-forward. That total is shared among the months as recent years shared theirs. Working on yearly
-totals keeps the summer dip out of the trend, and one weak month out of the level.
+A future year's total is the last year's plus the yearly growth, damped as it is carried forward.
+That total is shared among the months as past years shared theirs. Growth and shares are learned
+from all history, each year weighing less than the next. Working on yearly totals keeps the summer
+dip out of the trend, and one weak month out of the level.
 """
 
 from pyspark.sql import DataFrame
@@ -11,42 +12,54 @@ from pyspark.sql import functions as F
 from deedflow.functions.dates import index_to_key, key_to_index
 from deedflow.operators.marts import dated
 from deedflow.session import local_frame
+from deedflow.storage.scratch import materialize
 
 METRICS = ("compromises", "fees_ht")
 
 
 def funnel_forecast(
-    funnel: DataFrame, last_year: int, horizon_months: int = 36, memory_years: int = 5, damping: float = 0.9
+    funnel: DataFrame, last_year: int, horizon_months: int = 36, decay: float = 0.7, damping: float = 0.9
 ) -> DataFrame:
     """``metric, ym, kind, actual, forecast`` for the months after ``last_year``, and for that year itself.
 
     The latter is the ``backtest``: a forecast from the years before only, next to what happened.
+    A year weighs ``decay`` times as much as the one after it.
     """
+    history = materialize(dated(funnel).selectExpr(f"{key_to_index('ym')} AS month", *METRICS))
+    first_year = history.selectExpr(f"least(min(month) DIV 12, {last_year - 1})").first()[0]
     # Every month that either forecast learns from or predicts, with the last year it may know of.
     calendar = [
         (kind, known, month)
         for kind, known, ahead in (("backtest", last_year - 1, 12), ("forecast", last_year, horizon_months))
-        for month in range((known + 1 - memory_years) * 12, (known + 1) * 12 + ahead)
+        for month in range(first_year * 12, (known + 1) * 12 + ahead)
     ]
-    history = dated(funnel).selectExpr(f"{key_to_index('ym')} AS month", *METRICS)
     values = ", ".join(f"'{name}', double(coalesce({name}, 0))" for name in METRICS)
     series = "PARTITION BY metric, kind"
+    weighed = "sum(weight * seen)"
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum(active * {value}) OVER ({series}), sum(active) OVER ({series}))"
+
+    covariance = f"{mean('lag * year_total')} - {mean('lag')} * {mean('year_total')}"
+    slope = f"try_divide({covariance}, {mean('lag * lag')} - pow({mean('lag')}, 2))"
     carried_growth = f"aggregate(sequence(1, year - known), 0D, (sum, ahead) -> sum + pow({damping}, ahead))"
     return (
         local_frame(funnel.sparkSession, calendar, "kind STRING, known INT, month INT")
         .join(history, "month", "left")
         .selectExpr("*", "month DIV 12 AS year", f"stack({len(METRICS)}, {values}) AS (metric, actual)")
         .repartition("metric", "kind")
-        .selectExpr("*", "IF(year <= known, greatest(actual, 0), NULL) AS seen")
+        .selectExpr("*", "IF(year <= known, greatest(actual, 0), NULL) AS seen", "year - known AS lag")
+        .selectExpr("*", f"pow({decay}, -lag) AS weight")
         .withColumns(
             {
                 "year_total": F.expr(f"sum(seen) OVER ({series}, year)"),
                 "first_active": F.expr(f"min(IF(seen > 0, year, NULL)) OVER ({series})"),
-                "share": F.expr(f"try_divide(sum(seen) OVER ({series}, month % 12), sum(seen) OVER ({series}))"),
+                "share": F.expr(f"try_divide({weighed} OVER ({series}, month % 12), {weighed} OVER ({series}))"),
                 "level": F.expr(f"sum(IF(year = known, seen, 0)) OVER ({series})"),
             }
         )
-        .withColumn("growth", F.expr(f"regr_slope(IF(year >= first_active, year_total, NULL), year) OVER ({series})"))
+        .selectExpr("*", "IF(year BETWEEN first_active AND known, weight, NULL) AS active")
+        .selectExpr("*", f"{slope} AS growth")
         .where("year > known")
         .selectExpr(
             "metric",

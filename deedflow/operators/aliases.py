@@ -43,6 +43,11 @@ TRANSACTION_ALIASES: Aliases = {
 FALLBACK_FIELD = "agent_id"
 
 
+def completed(aliases: Aliases) -> Aliases:
+    """``aliases``, with the usual ones for the transaction and mandate fields that it leaves out."""
+    return {**TRANSACTION_ALIASES, **MANDATE_ALIASES, **aliases}
+
+
 def cleaned(aliases: Aliases) -> dict[str, list[str]]:
     """Aliases cleaned as headers are, so that users may write them as they see them in a file."""
     return {field: [clean_name(alias) for alias in names] for field, names in aliases.items()}
@@ -58,6 +63,12 @@ def bind(columns: Sequence[str], aliases: Aliases = DEFAULT_ALIASES) -> dict[str
     return bound
 
 
+def used_columns(raw: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
+    """An export without the columns that no job reads, such as free text, for when it has to be copied."""
+    used = {*bind(raw.columns, completed(aliases)).values(), "row_no", "received_at"}
+    return raw.select(*[quoted(name) for name in raw.columns if name in used])
+
+
 def resolve_aliases(df: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """The bound columns of ``df`` under the names of their fields, with values untouched."""
     bound = bind(df.columns, aliases)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from deedflow.functions.conversion import Conversion, as_number, as_text, as_timestamp, family_of
+from deedflow.functions.conversion import Conversion, as_integer, as_number, as_text, as_timestamp, family_of
 from deedflow.functions.dates import month_key, utc_wall_clock
 from deedflow.functions.sql import quoted
 from deedflow.functions.text import normalize_email, pad_department
-from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases, bind
+from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases, bind, completed
 from deedflow.operators.ordering import first_per_key
 from deedflow.sources.headers import ROW_ORDER
 
@@ -65,6 +65,11 @@ def target_values(raw: DataFrame, targets: Mapping[str, Target], aliases: Aliase
     return {name: value(target) for name, target in targets.items()}
 
 
+def bound_id(raw: DataFrame, field: str, aliases: Aliases = DEFAULT_ALIASES) -> str:
+    """The SQL that reads ``transaction_id`` or ``mandate_id`` from a deal export."""
+    return target_values(raw, {field: Target(field, as_integer)}, completed(aliases))[field]
+
+
 def conform(raw: DataFrame, targets: Mapping[str, Target], aliases: Aliases, keep: Sequence[str] = ()) -> DataFrame:
     """The SQL expressions ``keep``, followed by the ``targets``. No row is dropped."""
     values = target_values(raw, targets, aliases)

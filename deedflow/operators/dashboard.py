@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.money import format_euros
+from deedflow.functions.money import exact_money_sum, format_euros
 from deedflow.operators.marts import MEASURES, deal_measures
 from deedflow.operators.ordering import first_rows, top
 
 
 def kpis(fact: DataFrame) -> DataFrame:
     """One row: total fees as ``ca_ht``, the same as printed, and the numbers of agreements and deeds."""
-    return fact.agg(*deal_measures()).selectExpr(
-        "fees_ht AS ca_ht", f"{format_euros('fees_ht')} AS ca_ht_text", "compromises", "deeds"
-    )
+    text = f"coalesce({format_euros('exact')}, {format_euros('fees_ht')}) AS ca_ht_text"
+    totals = fact.agg(*deal_measures(), F.expr(f"{exact_money_sum('fees_ht')} AS exact"))
+    return totals.selectExpr("fees_ht AS ca_ht", text, "compromises", "deeds")
 
 
 def funnel_series(funnel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.conform import DEAL_COLUMNS, agent_rows, fact_deal, with_signing_month
+from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases
+from deedflow.operators.conform import DEAL_COLUMNS, agent_rows, bound_id, fact_deal, with_signing_month
 from deedflow.operators.marts import deal_measures
 from deedflow.operators.ordering import SLICE, running_sums, sliced, with_previous
 from deedflow.storage.scratch import materialize
@@ -12,9 +13,10 @@ TRACKED = ("email", "department", "left_at")
 _ARRIVAL = ["received_at", "row_no"]
 
 
-def deal_versions(raw: DataFrame) -> DataFrame:
+def deal_versions(raw: DataFrame, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False) -> DataFrame:
     """Each row of a deal export as one version of its transaction."""
-    deals = fact_deal(raw, keep=["transaction_id", "row_no", "received_at"])
+    keep = [f"{bound_id(raw, 'transaction_id', aliases)} AS transaction_id", *_ARRIVAL]
+    deals = fact_deal(raw, keep, aliases, dayfirst)
     return deals.selectExpr("transaction_id", *DEAL_COLUMNS, "row_no", "received_at", "1L AS versions")
 
 
@@ -35,9 +37,10 @@ def latest_deals(versions: DataFrame) -> DataFrame:
     )
 
 
-def agent_updates(raw: DataFrame) -> DataFrame:
+def agent_updates(raw: DataFrame, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False) -> DataFrame:
     """What each row of an agent export says of an identified agent's ``TRACKED`` attributes."""
-    return agent_rows(raw, keep=_ARRIVAL).where("agent_id IS NOT NULL").select("agent_id", *_ARRIVAL, *TRACKED)
+    rows = agent_rows(raw, _ARRIVAL, aliases, dayfirst)
+    return rows.where("agent_id IS NOT NULL").select("agent_id", *_ARRIVAL, *TRACKED)
 
 
 def agent_history(updates: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Finding the agent ids that belong to one person, since re-registrations look like churn."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.sql import literals
 from deedflow.operators.components import connected_components
 from deedflow.operators.conform import dedup_agents
 from deedflow.operators.joins import balanced_join
@@ -36,28 +37,39 @@ def identity_clusters(rows: DataFrame) -> DataFrame:
     )
 
 
-def person_churn(rows: DataFrame) -> DataFrame:
+def person_churn(rows: DataFrame, office_mailboxes: Sequence[str] = OFFICE_MAILBOXES) -> DataFrame:
     """Churn counted by id and by person, per year of a person's first joining.
 
     ``rows`` are conformed agent rows with ``row_no``. A person has left only when every one of
-    their ids has. Addresses of an office, which many people share, link nobody.
+    their ids has. A returner once joined under a new id after leaving all earlier ones, whether or
+    not they stayed. Addresses of an office, which many people share, link nobody.
     """
-    personal = f"IF(substring_index(email, '@', 1) IN ({literals(OFFICE_MAILBOXES)}), NULL, email)"
-    clusters = identity_clusters(rows.withColumn("email", F.expr(personal)))
+    shared = F.substring_index("email", "@", 1).isin(list(office_mailboxes))
+    clusters = identity_clusters(rows.withColumn("email", F.when(~shared, F.col("email"))))
+    # One row per person and day of joining, so the calendar bounds this window.
+    earlier = "PARTITION BY cluster_id ORDER BY joined_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         dedup_agents(rows, "row_no")
         .join(clusters, "agent_id")
-        .groupBy("cluster_id")
+        .groupBy("cluster_id", F.expr("date(joined_at) AS joined_on"))
         .agg(
-            F.expr("year(min(joined_at)) AS join_year"),
             F.expr("count(*) AS held"),
             F.expr("count(left_at) AS closed"),
+            F.expr("max(coalesce(date(left_at), DATE '9999-12-31')) AS until"),
+        )
+        .selectExpr("*", f"joined_on >= max(until) OVER ({earlier}) AS returned")
+        .groupBy("cluster_id")
+        .agg(
+            F.expr("year(min(joined_on)) AS join_year"),
+            F.expr("sum(held) AS held"),
+            F.expr("sum(closed) AS closed"),
+            F.expr("bool_or(returned) AS returned"),
         )
         .groupBy("join_year")
         .agg(
             F.expr("sum(held) AS ids"),
             F.expr("count(*) AS persons"),
-            F.expr("count_if(closed BETWEEN 1 AND held - 1) AS returners"),
+            F.expr("count_if(returned) AS returners"),
             F.expr("sum(closed) / sum(held) AS id_churn_rate"),
             F.expr("count_if(closed = held) / count(*) AS person_churn_rate"),
         )

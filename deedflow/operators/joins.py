@@ -23,16 +23,16 @@ def balanced_join(
     are not shuffled at all; if not, ``salted_join`` takes over with the same arguments.
     """
     other = materialize(other)
-    if _fits(other, BROADCAST_BYTES):
+    if other.selectExpr(measured_bytes(other)).first()[0] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(other), key, how)
     return salted_join(rows, other, key, how, spread_by=spread_by, counted=counted)
 
 
-def _fits(df: DataFrame, limit: int) -> bool:
-    """Whether a frame of text and fixed-width columns takes at most ``limit`` bytes, counted generously."""
+def measured_bytes(df: DataFrame) -> str:
+    """Aggregate SQL for the size of a frame of text and fixed-width columns, counted generously."""
     texts = [f"coalesce(octet_length({name}), 0)" for name, data_type in df.dtypes if data_type == "string"]
     row_bytes = " + ".join([f"{16 * (len(df.columns) + 2)}L", *texts])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0) <= {limit}").first()[0]
+    return f"coalesce(sum({row_bytes}), 0)"
 
 
 def salted_join(
@@ -71,8 +71,11 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with some row of ``wanted`` in all of its columns, null matching null."""
+def matching(rows: DataFrame, wanted: DataFrame, broadcast: bool = False) -> DataFrame:
+    """The ``rows`` that agree with some row of ``wanted`` in all of its columns, null matching null.
+
+    Set ``broadcast`` only after measuring ``wanted``.
+    """
     renamed = wanted.distinct().toDF(*[f"_wanted_{name}" for name in wanted.columns])
     condition = " AND ".join(f"{name} <=> _wanted_{name}" for name in wanted.columns)
-    return rows.join(renamed, F.expr(condition), "left_semi")
+    return rows.join(F.broadcast(renamed) if broadcast else renamed, F.expr(condition), "left_semi")

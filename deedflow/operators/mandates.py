@@ -1,37 +1,36 @@
 """Selling mandates, the step of the funnel that comes before an agreement."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.conversion import as_text, as_timestamp
+from deedflow.functions.conversion import as_integer, as_text, as_timestamp
 from deedflow.functions.dates import days_between, index_to_key, key_to_index, month_index, month_key
 from deedflow.functions.sql import literal
-from deedflow.operators.aliases import MANDATE_ALIASES, Aliases
+from deedflow.operators.aliases import MANDATE_ALIASES, Aliases, completed
 from deedflow.operators.conform import Target, conform
 from deedflow.operators.joins import balanced_join
 from deedflow.operators.months import by_month, fill_months
 from deedflow.operators.ordering import first_per_key
 
 
-def _as_integer(value: str, family: str) -> str:
-    return f"try_cast({value if family == 'long' else as_text(value, family)} AS BIGINT)"
-
-
 def _as_label(value: str, family: str) -> str:
     return f"nullif(lower({as_text(value, family)}), '')"
 
 
-_TARGETS = {
-    "mandate_id": Target("mandate_id", _as_integer),
-    "agent_id": Target("agent_id", as_text),
-    "created_at": Target("mandate_created_at", as_timestamp),
-    "mandate_type": Target("mandate_type", _as_label),
-}
+def _targets(dayfirst: bool = False) -> dict[str, Target]:
+    return {
+        "mandate_id": Target("mandate_id", as_integer),
+        "agent_id": Target("agent_id", as_text),
+        "created_at": Target("mandate_created_at", partial(as_timestamp, dayfirst=dayfirst)),
+        "mandate_type": Target("mandate_type", _as_label),
+    }
 
 
-def mandate_rows(raw: DataFrame, aliases: Aliases = MANDATE_ALIASES) -> DataFrame:
+def mandate_rows(raw: DataFrame, aliases: Aliases = MANDATE_ALIASES, dayfirst: bool = False) -> DataFrame:
     """Every row of a mandate export, conformed, with its ``received_at``."""
-    return conform(raw, _TARGETS, aliases, keep=["received_at"])
+    return conform(raw, _targets(dayfirst), completed(aliases), keep=["received_at"])
 
 
 def fact_mandate(rows: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def fact_mandate(rows: DataFrame) -> DataFrame:
     order = ["created_at", "received_at", "try_cast(agent_id AS BIGINT)", "agent_id", "mandate_type"]
     identified = rows.where("mandate_id IS NOT NULL")
     first = first_per_key(identified, ["mandate_id"], ", ".join(f"{key} NULLS LAST" for key in order))
-    return first.selectExpr(*_TARGETS, f"{month_key('created_at')} AS ym")
+    return first.selectExpr(*_targets(), f"{month_key('created_at')} AS ym")
 
 
 def _with_outcomes(mandates: DataFrame, deals: DataFrame) -> DataFrame:
@@ -69,35 +68,60 @@ def mandate_funnel(mandates: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def mandate_stock(mandates: DataFrame, deals: DataFrame, through: str, valid_months: int = 12) -> DataFrame:
-    """The dated mandates on offer at each month's end, by type, up to the month ``through``.
+def mandate_stock(rows: DataFrame, deals: DataFrame, through: str, valid_months: int = 12) -> DataFrame:
+    """The mandates on offer at each month's end, by type, up to the month ``through``.
 
-    A mandate leaves the stock in the month of its first agreement, or lapses ``valid_months``
-    after the month it was taken. ``months_of_supply`` is how long the stock would last at the
-    pace of that month's agreements.
+    ``rows`` are ``mandate_rows``, renewals included. Each month in which a mandate is signed or
+    renewed begins a term, which counts as ``taken``. A term ends as ``agreed`` in the month of its
+    first agreement; else as ``renewed`` when the next begins within ``valid_months``; else as
+    ``lapsed`` after that long. So a renewal extends a mandate, or brings it back. ``months_of_supply``
+    is how long the stock would last at the pace of that month's agreements.
     """
     last = key_to_index(literal(through))
-    taken, signed = month_index("created_at"), month_index("first_signed_at")
-    events = f"""stack(2,
-        since, 1, 0, 0,
-        IF(sells, greatest({signed}, since), since + {valid_months}), 0, int(sells), int(NOT sells)
-    ) AS (month, taken, agreed, lapsed)"""
+    offers = rows.selectExpr(
+        "mandate_id", f"{month_index('created_at')} AS month", "struct(created_at, mandate_type) AS offer"
+    )
+    signings = deals.selectExpr("mandate_id", f"{month_index('compromise_signed_at')} AS month")
+    # One row per mandate and month, so the calendar bounds these windows.
+    timeline = "PARTITION BY mandate_id ORDER BY month"
+    others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    terms = (
+        offers.unionByName(signings, allowMissingColumns=True)
+        .where("mandate_id IS NOT NULL AND month IS NOT NULL")
+        .groupBy("mandate_id", "month")
+        .agg(F.expr("max(offer) AS offer"), F.expr("bool_or(offer IS NULL) AS signed"))
+        .selectExpr(
+            "month",
+            "offer",
+            f"min(IF(offer IS NULL, NULL, month)) OVER ({timeline} DESC {others}) AS renewal",
+            f"min(IF(signed, month, NULL)) OVER ({timeline} DESC) AS signing",
+            f"bool_and(offer IS NULL) OVER ({timeline} {others}) AS sold_beforehand",
+        )
+        .where("offer IS NOT NULL")
+        .selectExpr("*", "IF(sold_beforehand, month, IF(signing >= renewal, NULL, signing)) AS sale")
+        .selectExpr("*", f"least(sale, renewal, month + {valid_months}) AS ends")
+        .selectExpr("*", "CASE ends WHEN sale THEN 'agreed' WHEN renewal THEN 'renewed' ELSE 'lapsed' END AS ending")
+    )
+    moves = ["taken", "agreed", "renewed", "lapsed"]
     series = (
-        _with_outcomes(mandates.where("created_at IS NOT NULL"), deals)
-        .selectExpr("*", f"{taken} AS since", f"coalesce({signed} <= {taken} + {valid_months}, false) AS sells")
-        .selectExpr("mandate_type", events)
+        terms.selectExpr("offer.mandate_type", "stack(2, month, 'taken', ends, ending) AS (month, move)")
         .where(f"month <= {last}")
         .groupBy("mandate_type", "month")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("taken", "agreed", "lapsed")])
+        .agg(*[F.expr(f"count_if(move = '{name}') AS {name}") for name in moves])
     )
-    stock = f"sum(taken - agreed - lapsed) OVER ({by_month(['mandate_type'])}) AS stock"
+    stock = f"sum({' - '.join(moves)}) OVER ({by_month(['mandate_type'])}) AS stock"
     return (
         fill_months(series, ["mandate_type"], last=last)
-        .selectExpr("mandate_type", f"{index_to_key('month')} AS ym", "taken", "agreed", "lapsed", stock)
+        .selectExpr("mandate_type", f"{index_to_key('month')} AS ym", *moves, stock)
         .selectExpr("*", "try_divide(stock, agreed) AS months_of_supply")
     )
 
 
+def period_of(timestamp: str, max_days: int) -> str:
+    """SQL that numbers periods so long that two days up to ``max_days`` apart fall in the same or in adjacent ones."""
+    return f"floor(unix_date(date({timestamp})) / {max_days + 1})"
+
+
 def match_mandates(deals: DataFrame, mandates: DataFrame, max_days: int = 365) -> DataFrame:
     """Pair deals with the dates of their mandate that lie 0 to ``max_days`` days before the signing.
 
@@ -105,10 +129,7 @@ def match_mandates(deals: DataFrame, mandates: DataFrame, max_days: int = 365) -
     ``mandate_id, mandate_at``. Rows meet only if they fall in the same or in adjacent periods of
     that length, so a mandate renewed for years is not compared with all of its deals.
     """
-
-    def period(timestamp: str) -> str:
-        return f"floor(unix_date(date({timestamp})) / {max_days + 1})"
-
+    period = partial(period_of, max_days=max_days)
     signings = deals.selectExpr("*", f"struct(mandate_id, {period('compromise_signed_at')} AS period) AS _meeting")
     offers = (
         mandates.selectExpr("*", "explode(array(0, 1)) AS _later")

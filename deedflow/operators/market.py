@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.dates import key_to_index, month_key
+from deedflow.functions.dates import key_to_index, key_year, month_key
+from deedflow.functions.money import money_sum
 from deedflow.functions.sql import literal
+from deedflow.operators.marts import dated
 from deedflow.operators.months import by_month
-from deedflow.operators.ordering import sliced, with_previous
+from deedflow.operators.ordering import numbered, sliced, with_previous
 from deedflow.operators.workforce import monthly_moves
 from deedflow.sources.pages import cell_number
 from deedflow.storage.scratch import materialize
@@ -61,6 +63,49 @@ def market_share(series: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def price_growth(cells: DataFrame, year_header: str = "année", index_header: str = "indice") -> DataFrame:
+    """Per ``year``, the ``sources`` that publish an index for it and the year before, and their median ``price_ratio``.
+
+    ``cells`` are the cached tables in long form. A ratio does not depend on a source's base year.
+    """
+
+    def under(header: str) -> str:
+        return f"min_by(number, col_pos) FILTER (WHERE lower(header) = {literal(header.lower())})"
+
+    series = "OVER (PARTITION BY url ORDER BY year)"
+    ratios = (
+        cells.where(F.lower("header").isin(year_header.lower(), index_header.lower()))
+        .repartition("url")
+        .groupBy("url", "row_pos")
+        .agg(F.expr(f"{under(year_header)} AS year"), F.expr(f"{under(index_header)} AS level"))
+        .where("year = try_cast(year AS INT) AND level > 0")
+        .groupBy("url", "year")
+        .agg(F.expr("min_by(level, row_pos) AS level"))
+        .selectExpr("year", f"IF(lag(year) {series} = year - 1, level / lag(level) {series}, NULL) AS ratio")
+        .where("ratio IS NOT NULL")
+        .groupBy(F.expr("int(year) AS year"), "ratio")
+        .count()
+    )
+    middles = [f"max(IF(({middle}) DIV 2 > place - count, ratio, NULL))" for middle in ("total + 1", "total + 2")]
+    placed = numbered(ratios, ["year"], ["ratio"], "place", "count").withColumnRenamed("place_total", "total")
+    return placed.groupBy("year").agg(
+        F.expr("sum(count) AS sources"), F.expr(f"({' + '.join(middles)}) / 2 AS price_ratio")
+    )
+
+
+def fees_vs_prices(funnel: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each signing year's growth in fees against ``price_growth``, which tells real growth from dearer houses."""
+    years = dated(funnel).groupBy(F.expr(f"{key_year('ym')} AS year"))
+    totals = years.agg(F.expr("sum(compromises) AS compromises"), F.expr(f"{money_sum('fees_ht')} AS fees_ht"))
+    before = "max(fees_ht) OVER (ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    return (
+        totals.join(prices, "year", "left")
+        .fillna(0, "sources")
+        .selectExpr("*", f"IF({before} > 0, fees_ht / {before}, NULL) AS fees_ratio")
+        .selectExpr("*", "try_divide(fees_ratio, price_ratio) AS real_ratio")
+    )
+
+
 def link_changes(link_sets: DataFrame) -> DataFrame:
     """The links that each fetch of a page gained or lost against the fetch before.
 

@@ -39,7 +39,7 @@ def top(df: DataFrame, order: Order, n: int, name: str) -> DataFrame:
 
 
 def first_rows(df: DataFrame, order: str, n: int) -> DataFrame:
-    """Exactly the ``n`` rows with the lowest values of the unique integer column ``order``.
+    """Exactly the ``n`` rows with the lowest values of the unique column ``order``, an integer or a struct.
 
     A plain top-n sends n rows from every partition to one task, too many when n is large. A thin
     probe of the column finds a cut-off that about 2n rows pass, and that filter reaches the scan.
@@ -48,7 +48,8 @@ def first_rows(df: DataFrame, order: str, n: int) -> DataFrame:
     probes = df.select(order).sample(min(1.0, _PROBES / max(n, 1)), seed=0).orderBy(order).limit(2 * _PROBES)
     found, cutoff = probes.selectExpr("count(*)", f"max({order})").first()
     if found == 2 * _PROBES:
-        candidates = df.where(f"{order} <= {cutoff}")
+        bound = F.struct(*map(F.lit, cutoff)) if isinstance(cutoff, tuple) else F.lit(cutoff)
+        candidates = df.where(F.col(order) <= bound.cast(df.schema[order].dataType))
         if candidates.count() >= n:
             df = candidates
     return df.orderBy(order).limit(n)

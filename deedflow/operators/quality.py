@@ -31,17 +31,9 @@ DEAL_ISSUES = {
     "after_leaving": "date(compromise_signed_at) > date(left_at)",
     "repeated_transaction": "row_no > first_row_no",
 }
-# How a branch's record of a deal can contradict the central one. A branch that is silent contradicts nothing.
-BRANCH_DISCREPANCIES = {
-    "missing_centrally": "central IS NULL",
-    "agent_differs": "agent_id != central.agent_id",
-    "signing_differs": "date(compromise_signed_at) != date(central.compromise_signed_at)",
-    "deed_missing_centrally": "central IS NOT NULL AND central.deed_at IS NULL AND deed_at IS NOT NULL",
-    "fees_differ": "abs(fees_ht - central.fees_ht) >= 0.005",
-}
 
 
-def _issues(rules: Mapping[str, str]) -> str:
+def broken_rules(rules: Mapping[str, str]) -> str:
     """SQL for the names of the rules that a row breaks."""
     named = ", ".join(f"IF({broken}, {literal(name)}, NULL)" for name, broken in rules.items())
     return f"array_compact(array({named}))"
@@ -104,20 +96,7 @@ def flagged_deals(raw: DataFrame, dim: DataFrame, aliases: Aliases = DEFAULT_ALI
     deals = marts.with_agent(fact_deal(raw, keep, aliases), agents, spread_by="row_no")
     deals = balanced_join(deals, repeated, "transaction_id", spread_by="row_no", counted=raw)
     return deals.where(" OR ".join(DEAL_ISSUES.values())).selectExpr(
-        "row_no", "transaction_id", "agent_id", *as_written, f"{_issues(DEAL_ISSUES)} AS issues"
-    )
-
-
-def branch_discrepancies(branch_deals: DataFrame, central_deals: DataFrame) -> DataFrame:
-    """Each way in which a row of a branch's file contradicts the current central row of its transaction."""
-    fields = list(deal_targets())
-    central = central_deals.selectExpr(
-        "string(transaction_id) AS transaction_id", "true AS known", *[f"{name} AS _{name}" for name in fields]
-    )
-    return (
-        balanced_join(branch_deals, central, "transaction_id", spread_by="table_name, row_pos")
-        .selectExpr("*", f"IF(known, struct({', '.join(f'_{name} AS {name}' for name in fields)}), NULL) AS central")
-        .selectExpr("table_name", "row_pos", f"explode({_issues(BRANCH_DISCREPANCIES)}) AS issue", "transaction_id")
+        "row_no", "transaction_id", "agent_id", *as_written, f"{broken_rules(DEAL_ISSUES)} AS issues"
     )
 
 

@@ -1,5 +1,6 @@
 """The churn model: its features, its scores, and how good they are."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.models import churn, evaluation, segments
@@ -15,6 +16,13 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_features(*dim_and_months(spark, data_dir))
 
 
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each agent's label and feature vector as MLlib's estimators take them, and show the vector's entries."""
+    stored = new_folder(spark, "churn").write("training", churn.feature_vectors(churn_features(spark, data_dir)))
+    entries = [vector_to_array("features")[at].alias(name) for at, name in enumerate(churn.FEATURES)]
+    return stored.select("agent_id", "label", *entries)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 75/25 split of the agents that keeps the share of churners."""
     return churn.stratified_split(churn.churn_label(dim_agent(spark, data_dir)).select("agent_id", "churned"))

@@ -1,38 +1,43 @@
 """Tables that are kept current from deliveries, and figures as of the time of signing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deedflow.operators import history
+from deedflow.backfill import Backfill
+from deedflow.operators import history, marts
 from deedflow.plans import LAST_YEAR
 from deedflow.sources.exports import read_export
-from deedflow.stages.incremental import AgentHistory, CurrentDeals, IncrementalMarts, yearly_deliveries
 from deedflow.storage.scratch import scratch_folder
 
 
+def new_backfill(spark: SparkSession, data_dir: str) -> Backfill:
+    """A backfill from the stored exports into shared scratch storage."""
+    return Backfill(spark, partial(read_export, spark, data_dir), scratch_folder(spark, "backfill"), LAST_YEAR)
+
+
 def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each year's agents and deals into stored marts, and return the agent-month mart."""
-    marts = IncrementalMarts(spark, scratch_folder(spark, "marts"))
-    exports = read_export(spark, data_dir, "agent_export"), read_export(spark, data_dir, "deal_export")
-    for delivery in yearly_deliveries(*exports):
-        marts.apply(*delivery)
-    return marts.agent_month.read()
+    return new_backfill(spark, data_dir).marts()
+
+
+def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the fact that yearly deliveries have scattered, and say what each month's files hold."""
+    stored = new_backfill(spark, data_dir).compacted_fact().select("*", "_metadata.file_path", "_metadata.file_size")
+    files = stored.groupBy("ym", "file_path", "file_size").agg(F.expr("count(*) AS rows"), *marts.deal_measures())
+    sizes = F.expr("count(*) AS files"), F.expr("sum(file_size) AS size_bytes")
+    return files.groupBy("ym").agg(F.expr("sum(rows) AS row_count"), *marts.summed_measures(), *sizes)
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each year's deals into a stored table with one current row per transaction."""
-    current = CurrentDeals(spark, scratch_folder(spark, "deals"))
-    for delivery in yearly_deliveries(read_export(spark, data_dir, "deal_export")):
-        current.apply(*delivery)
-    return current.deals.read()
+    return new_backfill(spark, data_dir).current_deals()
 
 
 def agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the agent rows received before the last year, merge in the rest, and return all versions."""
-    stored, agents = AgentHistory(spark, scratch_folder(spark, "history")), read_export(spark, data_dir, "agent_export")
-    is_recent = f"received_at >= TIMESTAMP_NTZ '{LAST_YEAR}-01-01'"
-    stored.apply("backlog", agents.where(f"NOT {is_recent}"))
-    stored.apply("recent", agents.where(is_recent))
-    return stored.versions.read()
+    return new_backfill(spark, data_dir).agent_history()
 
 
 def department_funnel_asof(spark: SparkSession, data_dir: str) -> DataFrame:

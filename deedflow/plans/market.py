@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators import market
-from deedflow.plans.marts import dim_agent, new_folder
+from deedflow.plans.marts import dim_agent, funnel, new_folder
 from deedflow.sources import pages
 from deedflow.sources.exports import read_export
-from deedflow.stages.market import cache_summary, refresh_market
+from deedflow.stages import market_tables
+from deedflow.stages.market import MARKET_TABLE, cache_summary, refresh_market
+from deedflow.storage.tables import TableFolder
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +26,28 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.select("page_id", "link_pos", "text", "href", "fetched_at")
 
 
-def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the market stage and say what the cache then holds for each address."""
+def _refreshed(spark: SparkSession, data_dir: str) -> TableFolder:
     cache = new_folder(spark, "market")
     refresh_market(read_export(spark, data_dir, "market_pages"), cache)
-    return cache_summary(cache)
+    return cache
+
+
+def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the market stage and say what the cache then holds for each address."""
+    return cache_summary(_refreshed(spark, data_dir))
+
+
+def market_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each page's cached table in its own named and typed columns, and list the rows as they read back."""
+    cache = _refreshed(spark, data_dir)
+    market_tables.write_wide_tables(cache)
+    return market_tables.wide_table_rows(cache)
+
+
+def fees_vs_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly growth of the network's fees, against that of the published house price indices."""
+    prices = market.price_growth(_refreshed(spark, data_dir).read(MARKET_TABLE))
+    return market.fees_vs_prices(funnel(spark, data_dir), prices)
 
 
 def market_network_series(spark: SparkSession, data_dir: str) -> DataFrame:

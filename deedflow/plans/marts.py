@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedflow.operators import conform, dashboard, marts
 from deedflow.sources.exports import read_export
 from deedflow.stages.model import AGENT_MONTH, read_mart
-from deedflow.storage.scratch import scratch_folder
+from deedflow.storage.scratch import scratch_folder, write_scratch
 from deedflow.storage.tables import TableFolder
 
 DEPARTMENTS_OF_INTEREST = ("01", "2A", "75", "971")
@@ -27,8 +27,8 @@ def fact_deal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_and_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The dimension and the agent-month mart, for the many queries that need both."""
-    dim = dim_agent(spark, data_dir)
+    """The dimension, computed once, and the agent-month mart, for the many queries that need both."""
+    dim = write_scratch(dim_agent(spark, data_dir), "dim_agent")
     return dim, marts.agent_month(dim, fact_deal(spark, data_dir))
 
 
@@ -39,7 +39,7 @@ def agent_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with each agent's attributes and tenure."""
-    return dim_and_months(spark, data_dir)[1]
+    return marts.agent_month(dim_agent(spark, data_dir), fact_deal(spark, data_dir))
 
 
 def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def funnel_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department codes that the drill-down offers."""
-    return dashboard.department_options(agent_month(spark, data_dir))
+    sellers = fact_deal(spark, data_dir).select("agent_id").distinct()
+    return dashboard.department_options(dim_agent(spark, data_dir).join(sellers, "agent_id", "left_semi"))
 
 
 def filter_departments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,13 @@ from deedflow.plans.marts import agent_month, agent_month_totals, dim_agent, fac
 from deedflow.sources.exports import read_export
 
 
-def _mandates_and_deals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    taken = mandates.fact_mandate(mandates.mandate_rows(read_export(spark, data_dir, "mandate_export")))
-    return taken, conform.fact_deal(read_export(spark, data_dir, "deal_export"), keep=["id_mandat AS mandate_id"])
+def _mandate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mandates.mandate_rows(read_export(spark, data_dir, "mandate_export"))
+
+
+def _deals_with_mandate(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_export(spark, data_dir, "deal_export")
+    return conform.fact_deal(raw, keep=[f"{conform.bound_id(raw, 'mandate_id')} AS mandate_id"])
 
 
 def _current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,19 +24,21 @@ def _current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_mandate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per selling mandate. Rows without a mandate id are set aside in a stored table."""
-    rows = mandates.mandate_rows(read_export(spark, data_dir, "mandate_export"))
+    rows = _mandate_rows(spark, data_dir)
     new_folder(spark, "quality").write("unidentified_mandates", rows.where("mandate_id IS NULL"))
     return mandates.fact_mandate(rows)
 
 
 def mandate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many mandates of each month and type lead to an agreement and a deed, and how fast."""
-    return mandates.mandate_funnel(*_mandates_and_deals(spark, data_dir))
+    taken = mandates.fact_mandate(_mandate_rows(spark, data_dir))
+    return mandates.mandate_funnel(taken, _deals_with_mandate(spark, data_dir))
 
 
 def mandate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mandates on offer at each month's end, by type, and how many months of sales they would cover."""
-    return mandates.mandate_stock(*_mandates_and_deals(spark, data_dir), through=f"{LAST_YEAR}-12")
+    rows, signed = _mandate_rows(spark, data_dir), _deals_with_mandate(spark, data_dir)
+    return mandates.mandate_stock(rows, signed, through=f"{LAST_YEAR}-12")
 
 
 def department_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

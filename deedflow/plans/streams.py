@@ -1,77 +1,31 @@
 """The streaming jobs, backfilled from the stored exports. Each query returns the table that its job keeps."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from deedflow.models import churn
-from deedflow.operators import marts
-from deedflow.plans import LAST_YEAR
-from deedflow.plans.marts import dim_agent, fact_deal, new_folder
-from deedflow.plans.warehouse import DESCRIPTION, new_warehouse
-from deedflow.session import concurrently
-from deedflow.sources.exports import SCHEMAS, read_export
-from deedflow.storage.batches import KeyedTable
-from deedflow.storage.paths import child
-from deedflow.storage.scratch import scratch_folder
-from deedflow.streaming.ingest import keep_warehouse
-from deedflow.streaming.mandates import MandateMatches
-from deedflow.streaming.marts import keep_churn_scores, keep_dim_agent, keep_funnel
-from deedflow.streaming.sources import replay
-
 
-def _backfill(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *exports: str) -> None:
-    """Run a job twice, as a schedule would: it catches up on the backlog and stops, then resumes with the last year."""
-    landing = scratch_folder(spark, "landing")
-
-    def land(export: str, years: str, batches: int) -> DataFrame:
-        arrival = "modified_at" if export == "raw_files" else "received_at"
-        rows = read_export(spark, data_dir, export).where(f"year({arrival}) {years}")
-        return replay(rows, child(landing, export), SCHEMAS[export], batches)
-
-    for years, batches in ((f"< {LAST_YEAR}", 2), (f">= {LAST_YEAR}", 1)):
-        streams = concurrently(spark, *[partial(land, export, years, batches) for export in exports])
-        start(*streams).awaitTermination()
+from deedflow.plans.history import new_backfill
+from deedflow.plans.warehouse import DESCRIPTION
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw files as they land, and list the tables of the final warehouse."""
-    warehouse = new_warehouse(spark)
-    _backfill(spark, data_dir, partial(keep_warehouse, warehouse=warehouse), "raw_files")
-    return warehouse.catalog().selectExpr("table_name", "origin", *DESCRIPTION)
+    return new_backfill(spark, data_dir).streamed_warehouse().selectExpr("table_name", "origin", *DESCRIPTION)
 
 
 def stream_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly funnel current as deals arrive, however late."""
-    funnel = KeyedTable(spark, scratch_folder(spark, "funnel"), ["ym"])
-    _backfill(spark, data_dir, partial(keep_funnel, table=funnel), "deal_export")
-    return funnel.read()
+    return new_backfill(spark, data_dir).streamed_funnel()
 
 
 def stream_dim_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the agent dimension free of duplicates as rows arrive out of order."""
-    dimension = KeyedTable(spark, scratch_folder(spark, "dim_agent"), ["agent_id"])
-    _backfill(spark, data_dir, partial(keep_dim_agent, table=dimension), "agent_export")
-    return dimension.read()
+    return new_backfill(spark, data_dir).streamed_agents()
 
 
 def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the churn model, then load it to update scores as deals arrive."""
-    saved = new_folder(spark, "churn")
-    dim = saved.write("dim_agent", dim_agent(spark, data_dir))
-    trained = churn.fit_churn(churn.split_features(dim, marts.agent_month(dim, fact_deal(spark, data_dir))))
-    saved.write("model", trained.terms(spark))
-
-    model = churn.ChurnModel.from_terms(saved.read("model"))
-    scores = KeyedTable(spark, scratch_folder(spark, "scores"), ["agent_id"])
-    _backfill(spark, data_dir, partial(keep_churn_scores, dim=dim, model=model, table=scores), "deal_export")
-    return scores.read().select(*churn.PREDICTION_COLUMNS)
+    return new_backfill(spark, data_dir).streamed_scores()
 
 
 def stream_mandate_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving agreements with their mandates, whichever comes first, to follow time on the market."""
-    matcher = MandateMatches(spark, scratch_folder(spark, "matches"))
-    _backfill(spark, data_dir, matcher.follow, "mandate_export", "deal_export")
-    return matcher.matches.read().select("row_no", "mandate_at", "mandate_id", "compromise_signed_at", "days_on_market")
+    return new_backfill(spark, data_dir).streamed_matches()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.functions.sql import literal
-from deedflow.operators import catalog, history, quality
+from deedflow.operators import branches, catalog
+from deedflow.operators.joins import balanced_join
 from deedflow.plans import LAST_YEAR
 from deedflow.plans.marts import new_folder
 from deedflow.sources.exports import read_export
 from deedflow.sources.raw_files import LOCAL, REMOTE, SOURCE_FILE, offered_tables
-from deedflow.stages import consolidate, ingest, model
+from deedflow.stages import consolidate, ingest, model, publish
 from deedflow.storage.scratch import materialize, scratch_folder
 from deedflow.storage.warehouse import Warehouse
 
@@ -109,10 +110,34 @@ def consolidate_agent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_folder(spark).write(model.DIM_AGENT, consolidate.consolidated_agents(_ingested(spark, data_dir)))
 
 
+def export_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every warehouse table as typed Parquet under its own name, and describe the columns as exported."""
+    folder = scratch_folder(spark, "typed-tables")
+    publish.export_tables(_ingested(spark, data_dir), folder)
+    return publish.exported_columns(spark, folder)
+
+
+def _branch_and_central_deals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    warehouse = new_warehouse(spark)
+    tables = ingest.stage_files(warehouse, read_export(spark, data_dir, "raw_files"))
+    central = branches.central_deals(read_export(spark, data_dir, "deal_export"))
+    return consolidate.audited_deals(warehouse, tables), central
+
+
 def branch_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deals in branch files that the central list lacks or records differently."""
-    central = history.latest_deals(history.deal_versions(read_export(spark, data_dir, "deal_export")))
-    return quality.branch_discrepancies(consolidate.identified_deals(_ingested(spark, data_dir)), central)
+    """The deals in any readable branch file that the central list lacks or records differently."""
+    return branches.discrepancies(*_branch_and_central_deals(spark, data_dir))
+
+
+def deal_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored ledger with each transaction once, where branch files fill the gaps of the central list."""
+    branch_deals, central = _branch_and_central_deals(spark, data_dir)
+    branch_deals, folder = materialize(branch_deals), new_folder(spark, "ledger")
+    folder.write("unidentified_deals", branch_deals.where("transaction_id IS NULL"))
+    file = "concat(origin, ':', path) AS file"
+    files = read_export(spark, data_dir, "raw_files").selectExpr(file, "modified_at", "file_id")
+    dated = balanced_join(branch_deals.selectExpr("*", file), files, "file", "inner", spread_by="row_pos")
+    return folder.write("deal_ledger", branches.ledger(dated, central))
 
 
 def raw_zone_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:

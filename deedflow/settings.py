@@ -47,6 +47,11 @@ class ModelSettings:
     dayfirst: bool = False
     observation_months: int = OBSERVATION_MONTHS
 
+    @property
+    def rules(self) -> dict:
+        """How to read an export, as the keyword arguments that batch, incremental and streaming jobs all take."""
+        return {"aliases": self.aliases, "dayfirst": self.dayfirst}
+
 
 @dataclass(frozen=True)
 class Settings:

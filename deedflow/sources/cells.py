@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedflow.functions.parsing import is_boolean, is_integer, is_number
-from deedflow.sources.raw_table import NUMBER, TEXT, TIME
+from deedflow.sources.raw_table import BOOLEAN, NUMBER, TEXT, TIME
 
 # One bit for each family that a cell can belong to, in order of preference.
 _BITS = {"long": 1, "double": 2, "boolean": 4, "timestamp": 8}
@@ -22,7 +22,7 @@ def fitting_families(cell: str, kind: str = "NULL") -> str:
         WHEN {cell} IS NULL THEN NULL
         WHEN {kind} = '{NUMBER}' THEN {_BITS["double"]}
         WHEN {kind} = '{TIME}' THEN {_BITS["timestamp"]}
-        WHEN {kind} = '{TEXT}' THEN 0
+        WHEN {kind} IN ('{TEXT}', '{BOOLEAN}') THEN 0
         WHEN {is_number(cell)} THEN {_BITS["double"]} + IF({is_integer(cell)}, {_BITS["long"]}, 0)
         WHEN {is_boolean(cell)} THEN {_BITS["boolean"]}
         ELSE 0
@@ -35,10 +35,15 @@ def common_family(fits: str) -> str:
     return f"CASE {branches} ELSE 'string' END"
 
 
+def declared_type(type_json: str) -> T.DataType:
+    """The Spark type with this JSON form."""
+    field = {"name": "cell", "type": json.loads(type_json), "nullable": True, "metadata": {}}
+    return T.StructField.fromJson(field).dataType
+
+
 def declared_value(cell: Column, type_json: str) -> Column:
     """The value that a cell of a Parquet file stands for, in the type that the file declared."""
-    field = {"name": "cell", "type": json.loads(type_json), "nullable": True, "metadata": {}}
-    data_type = T.StructField.fromJson(field).dataType
+    data_type = declared_type(type_json)
     if isinstance(data_type, (T.StructType, T.ArrayType, T.MapType)):
         return _with_maps(F.from_json(cell, _json_layout(data_type)), data_type)
     return F.unbase64(cell) if isinstance(data_type, T.BinaryType) else cell.try_cast(data_type)

@@ -6,15 +6,27 @@ skipped and short records padded. Anything else makes the whole file unreadable,
 of a cut-off export are worse than none.
 """
 
+import codecs
 import csv
 import io
+import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from contextlib import suppress
+from itertools import batched
 from typing import BinaryIO
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
+
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.text import MISSING_MARKERS
-from deedflow.sources.raw_table import Opener, RawTable
+from deedflow.sources.raw_table import ROWS_PER_CHUNK, Chunk, Opener, RawTable
+
+# A quote opens a value only at the start of a field; elsewhere it is an ordinary character.
+QUOTES = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
+_WELL_QUOTED = re.compile(rb'(?:[^"]++|%s(?![^,\r\n]))*+' % QUOTES)
+_MISSING = pa.array(sorted(MISSING_MARKERS))
 
 
 def records(stream: BinaryIO, start_of_file: bool = True) -> Iterator[list[str]]:
@@ -46,14 +58,34 @@ def padded(found: Iterable[list[str]], width: int) -> Iterator[list[str]]:
         yield record if len(record) == width else record + [""] * (width - len(record))
 
 
+def fields_of(data: bytes, width: int) -> pa.Table:
+    """The fields of whole records, as text columns.
+
+    Arrow's reader is many times faster than Python's, but it forgives bad quoting and cannot pad
+    short records. It gets the input on which the two are known to agree.
+    """
+    schema = pa.schema({str(at): pa.string() for at in range(width)})
+    if _WELL_QUOTED.fullmatch(data):
+        with suppress(pa.ArrowInvalid):
+            return arrow_csv.read_csv(
+                pa.BufferReader(b"\n" + data),  # Or else a leading U+FEFF would pass for a byte-order mark.
+                arrow_csv.ReadOptions(column_names=schema.names, block_size=len(data) + 1, use_threads=False),
+                arrow_csv.ParseOptions(newlines_in_values=True),
+                arrow_csv.ConvertOptions(column_types=schema),
+            )
+    found = batched(padded(records(io.BytesIO(data), start_of_file=False), width), ROWS_PER_CHUNK)
+    return pa.Table.from_batches([pa.record_batch(list(zip(*rows)), schema) for rows in found], schema)
+
+
 def decode_csv(open_file: Opener) -> list[RawTable]:
-    """The file's table. It is read once to check it and again, lazily, for its rows."""
-    found = records(open_file())
-    header = take_header(found)
-    row_count = sum(1 for _ in padded(found, len(header)))
+    """The file's table, with missing-value markers as null."""
+    data = open_file().read()
+    header = take_header(records(io.BytesIO(data)))
+    rows = fields_of(data.removeprefix(codecs.BOM_UTF8), len(header))[1:]
 
-    def rows() -> Iterator[tuple]:
-        for record in padded(islice(records(open_file()), 1, None), len(header)):
-            yield [None if cell in MISSING_MARKERS else cell for cell in record], None
+    def chunk(batch: pa.RecordBatch) -> Chunk:
+        cells, kinds = Chunk.of_columns(batch.columns)
+        present = pc.if_else(pc.is_in(cells.values, _MISSING), None, cells.values)
+        return Chunk(pa.ListArray.from_arrays(cells.offsets, present), kinds)
 
-    return [RawTable(header, row_count, rows())]
+    return [RawTable(header, len(rows), map(chunk, rows.to_batches(ROWS_PER_CHUNK)))]

@@ -5,10 +5,11 @@ without a word, and lists a whole tree in one process. Branch offices do use suc
 folders can hold more files than one process should.
 """
 
+import os
 import posixpath
 import re
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Collection, Iterator
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -16,14 +17,17 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSy
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.errors import UnreadableFileError
+from deedflow.functions.sql import literal
 from deedflow.session import local_frame
 from deedflow.sources.tasks import flat_map
 from deedflow.storage.paths import qualified
 from deedflow.storage.scratch import materialize
 
 _URI = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
-# A folder named like a file is one table in several parts, as Spark writes them.
-_DATASET = re.compile(r"[^/]\.(csv|parquet)\Z", re.IGNORECASE)
+_NAMED_LIKE_A_FILE = re.compile(r"[^/]\.(csv|parquet)\Z", re.IGNORECASE)
+# The names that Spark and similar writers give to the parts of a dataset, and to the markers beside them.
+_PART = re.compile(r"part[-_.]?(r-|m-)?\d")
+_MARKER = re.compile(r"_SUCCESS|_(common_|spark_)?metadata|_(started|committed)_.*|_temporary|\..*\.crc")
 
 
 def locate(uri: str) -> tuple[FileSystem, str]:
@@ -40,35 +44,58 @@ def open_file(root: str, path: str) -> NativeFile:
     return filesystem.open_input_file(posixpath.join(base, path))
 
 
-def _children(root: str, path: str, recursive: bool = False) -> list[FileInfo]:
+def _children(root: str, path: str) -> Iterator[FileInfo]:
+    """What lies directly in a folder. A mounted one is streamed; other stores answer with one list."""
     filesystem, base = locate(root)
-    return filesystem.get_file_info(FileSelector(posixpath.join(base, path), recursive=recursive))
+    folder = posixpath.join(base, path)
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from (filesystem.get_file_info(entry.path) for entry in found)
+    else:
+        yield from filesystem.get_file_info(FileSelector(folder))
 
 
 def dataset_parts(root: str, path: str) -> list[FileInfo]:
-    """The non-empty data files of the dataset at ``path`` under ``root``, in name order."""
-    parts = [part for part in _children(root, path) if part.base_name[0] not in "_."]
+    """The non-empty data files of the flat dataset at ``path`` under ``root``, in name order."""
+    parts = [part for part in _children(root, path) if not _MARKER.fullmatch(part.base_name)]
     if not all(part.is_file for part in parts):
         raise UnreadableFileError("dataset with subfolders")
     return sorted((part for part in parts if part.size), key=lambda part: part.base_name)
 
 
-def _entries(root: str, folder: str) -> Iterator[tuple]:
+def is_marker(path: str) -> str:
+    """SQL for whether a relative path is that of a writer's marker, or lies in a folder that is one."""
+    return f"{path} RLIKE {literal(f'(^|/)({_MARKER.pattern})(/|$)')}"
+
+
+def _holds_only_parts(root: str, path: str) -> bool:
+    partitioned, found = path.lower().endswith(".parquet"), False
+    for entry in _children(root, path):
+        if not _MARKER.fullmatch(entry.base_name):
+            if not (_PART.match(entry.base_name) if entry.is_file else partitioned and "=" in entry.base_name):
+                return False
+            found = True
+    return found
+
+
+def _entries(datasets: Collection[str], root: str, folder: str) -> Iterator[tuple]:
     """What lies directly in a folder. A subfolder that is still to be walked has no size."""
     for entry in _children(root, folder):
         path = posixpath.join(folder, entry.base_name)
         if entry.is_file:
             yield root, path, entry.size, False
-        elif entry.type == FileType.Directory and _DATASET.search(path):
-            yield root, path, sum(part.size for part in _children(root, path, recursive=True) if part.is_file), True
         elif entry.type == FileType.Directory:
-            yield root, path, None, True
+            is_dataset = _NAMED_LIKE_A_FILE.search(path) and (path in datasets or _holds_only_parts(root, path))
+            yield root, path, 0 if is_dataset else None, True
 
 
-def list_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame | None:
+def list_folder(
+    spark: SparkSession, root: str, recursive: bool = True, datasets: Collection[str] = ()
+) -> DataFrame | None:
     """The files under ``root`` as ``root, path, size_bytes, is_folder``; None if it is missing.
 
-    ``path`` is relative. The only folders listed are datasets, such as ``deals.parquet/``. The
+    ``path`` is relative. The only folders listed, with size 0, are datasets such as ``deals.parquet/``:
+    those named like a file that are among ``datasets`` or hold nothing but parts and markers. The
     tree is walked one level per job, with the folders of a level shared among the executors.
     """
     uri = qualified(spark, root)
@@ -77,7 +104,7 @@ def list_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataF
     folders, levels = local_frame(spark, [(uri, "")], "root STRING, path STRING"), []
     while True:
         schema = "root STRING, path STRING, size_bytes BIGINT, is_folder BOOLEAN"
-        entries = materialize(flat_map(folders, ["root", "path"], _entries, schema))
+        entries = materialize(flat_map(folders, ["root", "path"], partial(_entries, set(datasets)), schema))
         levels.append(entries.where("size_bytes IS NOT NULL"))
         folders = entries.where("size_bytes IS NULL").select("root", "path")
         if not recursive or folders.isEmpty():

@@ -8,6 +8,8 @@ from deedflow.functions.text import WHITE_SPACE
 
 # The helper column that holds a stored table's source order. No clean name can clash with it.
 ROW_ORDER = "@row"
+# The one in which a reader reports damage that it meets on the way.
+ERROR = "@error"
 
 _SEPARATORS = re.compile(f"[{WHITE_SPACE}/-]+")
 _OTHER_CHARACTERS = re.compile("[^a-z0-9_]")

@@ -12,13 +12,11 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator
-from contextlib import suppress
 from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +24,17 @@ from deedflow.errors import UnreadableFileError
 from deedflow.functions.sql import quoted
 from deedflow.functions.text import null_if_missing
 from deedflow.session import local_frame
-from deedflow.sources.csv_files import padded, records, take_header
+from deedflow.sources.csv_files import QUOTES, fields_of, records, take_header
 from deedflow.sources.folders import dataset_parts, locate, open_file
-from deedflow.sources.headers import ROW_ORDER, clean_headers
+from deedflow.sources.headers import ERROR, ROW_ORDER, clean_headers
+from deedflow.sources.raw_table import ROWS_PER_CHUNK
 from deedflow.sources.tasks import flat_map, map_batches
 from deedflow.storage.paths import qualified
 
-ERROR = "@error"
 _MIN_RANGE_BYTES, _MAX_RANGE_BYTES = 1 << 20, 64 << 20
-_ROWS_PER_BATCH = 20_000
 
-# A quote opens a value only at the start of a field; elsewhere it is an ordinary character.
-_QUOTES = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
-_UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTES)
-_FIRST_RECORD = re.compile(rb'(?:[^"\r\n]++|%s)*+[\r\n]' % _QUOTES)
-_WELL_QUOTED = re.compile(rb'(?:[^"]++|%s(?![^,\r\n]))*+' % _QUOTES)
+_UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % QUOTES)
+_FIRST_RECORD = re.compile(rb'(?:[^"\r\n]++|%s)*+[\r\n]' % QUOTES)
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
 
@@ -146,33 +140,13 @@ def _decode_pieces(root: str, header: list[str], pieces: Iterator[pa.RecordBatch
             data = file.read_at(piece["end"] - piece["start"], piece["start"])
         try:
             if piece["start"] > 0:
-                columns = _columns(data, len(header))
+                columns = fields_of(data, len(header)).columns
             elif take_header(records(io.BytesIO(data))) == header:
-                columns = [column[1:] for column in _columns(data.removeprefix(codecs.BOM_UTF8), len(header))]
+                columns = fields_of(data.removeprefix(codecs.BOM_UTF8), len(header))[1:].columns
             else:
                 raise UnreadableFileError("parts with different headers")
             errors = pa.nulls(len(columns[0]), pa.string())
         except UnreadableFileError as error:
             errors, columns = pa.array([str(error)]), [pa.nulls(1, pa.string())] * len(header)
         order = (piece["piece"] << 32) + np.arange(len(errors))
-        yield from pa.table([order, errors, *columns], names).to_batches(_ROWS_PER_BATCH)
-
-
-def _columns(data: bytes, width: int) -> list[pa.ChunkedArray]:
-    """The fields of whole records, by column.
-
-    Arrow's reader is many times faster than Python's, but it forgives bad quoting and cannot pad
-    short records. It gets the pieces on which the two are known to agree.
-    """
-    names = list(map(str, range(width)))
-    if _WELL_QUOTED.fullmatch(data):
-        with suppress(pa.ArrowInvalid):
-            return arrow_csv.read_csv(
-                pa.BufferReader(b"\n" + data),  # Or else a leading U+FEFF would pass for a byte-order mark.
-                arrow_csv.ReadOptions(column_names=names, block_size=len(data) + 1, use_threads=False),
-                arrow_csv.ParseOptions(newlines_in_values=True),
-                arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
-            ).columns
-    found = padded(records(io.BytesIO(data), start_of_file=False), width)
-    chunks = [[pa.array(values, pa.string()) for values in zip(*rows)] for rows in batched(found, _ROWS_PER_BATCH)]
-    return [pa.chunked_array([chunk[at] for chunk in chunks], pa.string()) for at in range(width)]
+        yield from pa.table([order, errors, *columns], names).to_batches(ROWS_PER_CHUNK)

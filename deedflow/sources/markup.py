@@ -2,11 +2,13 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.entities import html5
 from itertools import groupby
 from typing import NamedTuple
 
+from deedflow.errors import OversizedTableError
 from deedflow.functions.text import WHITE_SPACE
 
 _SPACE = r"\t\n\f\r "
@@ -33,10 +35,12 @@ _INSIDE_CELL = 4
 _IMPLIED_PARENT = {"tr": "tbody", "td": "tr", "th": "tr"}
 # The elements whose end also ends a link left open inside them.
 _CONTAINERS = {"body", "div", "footer", "li", "nav", "ol", "p", "table", "td", "th", "tr", "ul"}
-# As in browsers, formatting nested deeper than this is flattened. Its text is kept.
-_MAX_NESTING = 512
-# The largest spans that the HTML standard allows.
-_MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
+# For each depth, the parts of a table that a stray end tag does not reach out of.
+_OUTSIDE = [[tag for tag in _DEPTH if _DEPTH[tag] < depth] for depth in range(_INSIDE_CELL + 1)]
+# The elements that end at the next of their kind, unless one of these was opened in between.
+_ENDED_BY_NEXT = {"li": ["ul", "ol", "menu"], "p": ["button"], "option": ["select"]}
+# Spans are honoured in full. A table that they would blow up beyond this is reported instead of read.
+_MAX_CELLS = 20_000_000
 
 
 class _Element(NamedTuple):
@@ -49,6 +53,28 @@ class _Element(NamedTuple):
     fragments: list[str] | None = None
 
 
+class _OpenElements(list):
+    """The stack of open elements. It knows where each tag is, so that no depth of nesting slows a search."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._places: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, element: _Element) -> None:
+        self._places[element.tag].append(len(self))
+        self.append(element)
+
+    def close_last(self) -> None:
+        self._places[self.pop().tag].pop()
+
+    def close(self, tag: str, barriers: Iterable[str]) -> None:
+        """Close the innermost ``tag`` with all that it holds, unless that includes one of ``barriers``."""
+        places = self._places
+        if places[tag] and all(places[other][-1:] < places[tag][-1:] for other in barriers):
+            for _ in range(len(self) - places[tag][-1]):
+                self.close_last()
+
+
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """Each stretch of text, with the tag after it (``td``, ``/td`` or none) and that tag's attributes."""
     for match in _TOKEN.finditer(page):
@@ -91,19 +117,27 @@ def links(page: str) -> Iterator[tuple[str, str]]:
         yield "".join(fragments), href
 
 
-def table_rows(page: str) -> Iterator[tuple[bool, list[str | None]]]:
-    """The rows of the first table as ``(is_header, texts)``, footer last, with spans repeated."""
-    footer, leading = [], True
+def table_rows(page: str) -> list[tuple[bool, list[str | None]]]:
+    """The rows of the first table as ``(is_header, texts)``, footer last, with spans repeated.
+
+    Header rows are those in ``thead``, wherever that stands; only without any are they the leading rows of ``th``.
+    """
+    sections, width, height = {"thead": [], "tbody": [], "tfoot": []}, 0, 0
     for (_, section), rows in groupby(_written_rows(page), key=lambda row: row[0]):
-        spans: dict[int, tuple[str | None, int]] = {}
+        spans: dict[int, tuple[str | None, float]] = {}
         for _, cells in rows:
             texts, spans = _lay_out(cells, spans)
-            if section == "tfoot":
-                footer.append((False, texts))
-            else:
-                leading = leading and section != "thead" and all(cell.tag == "th" for cell in cells)
-                yield section == "thead" or leading, texts
-    yield from footer
+            width, height = max(width, len(texts)), height + 1
+            _check_size(width * height)
+            sections.get(section, sections["tbody"]).append((all(cell.tag == "th" for cell in cells), texts))
+    head, body, foot = sections.values()
+    headers = len(head) or next((at for at, (only_th, _) in enumerate(body) if not only_th), len(body))
+    return [(at < headers, texts) for at, (_, texts) in enumerate([*head, *body, *foot])]
+
+
+def _check_size(cells: float) -> None:
+    if cells > _MAX_CELLS:
+        raise OversizedTableError(f"table of more than {_MAX_CELLS} cells")
 
 
 def _written_rows(page: str) -> Iterator[tuple[tuple[int, str], list[_Element]]]:
@@ -125,25 +159,26 @@ def _table_parts(page: str) -> Iterator[_Element]:
     tokens = _tokens(page)
     if not any(tag == "table" for _, tag, _ in tokens):
         return
-    stack = [_Element("table")]
+    stack = _OpenElements()
+    stack.push(_Element("table"))
     for text, tag, attributes in tokens:
         if text and stack[-1].fragments is not None and not stack[-1].hidden:
             stack[-1].fragments.append(text)
         if tag.startswith("/"):
-            _close(stack, tag[1:])
+            stack.close(tag[1:], _OUTSIDE[_DEPTH.get(tag[1:], _INSIDE_CELL)])
             if not stack:
                 return
         elif tag:
             yield from _open(stack, tag, attributes)
 
 
-def _open(stack: list[_Element], tag: str, attributes: str = "") -> list[_Element]:
+def _open(stack: _OpenElements, tag: str, attributes: str = "") -> list[_Element]:
     """Open an element, supplying the tags that HTML lets a page leave out. Return the new table parts."""
     depth = _DEPTH.get(tag, _INSIDE_CELL)
     while 0 < depth < _INSIDE_CELL and stack[-1].depth >= depth:
-        stack.pop()
-    if tag == stack[-1].tag and tag in ("li", "p", "option"):
-        stack.pop()
+        stack.close_last()
+    if tag in _ENDED_BY_NEXT:
+        stack.close(tag, [*_ENDED_BY_NEXT[tag], *_OUTSIDE[_INSIDE_CELL]])
     parts = _open(stack, _IMPLIED_PARENT[tag]) if tag in _IMPLIED_PARENT and stack[-1].depth < depth - 1 else []
 
     parent = stack[-1]
@@ -151,31 +186,21 @@ def _open(stack: list[_Element], tag: str, attributes: str = "") -> list[_Elemen
     hidden = parent.hidden or astray or bool(attributes) and _is_hidden(attributes)
     is_part = 0 < depth < _INSIDE_CELL and parent.fragments is None and not hidden
     element = _Element(tag, attributes, depth, hidden, [] if is_part and tag in ("td", "th") else parent.fragments)
-    if tag not in _VOID and (len(stack) < _MAX_NESTING or depth < _INSIDE_CELL or hidden != parent.hidden):
-        stack.append(element)
+    if tag not in _VOID:
+        stack.push(element)
     elif tag == "br" and element.fragments is not None and not hidden:
         element.fragments.append(" ")
     return [*parts, element] if is_part else parts
 
 
-def _close(stack: list[_Element], tag: str) -> None:
-    """Close the innermost open ``tag``. A stray end tag reaches neither out of its cell nor its table."""
-    depth = _DEPTH.get(tag, _INSIDE_CELL)
-    for at in range(len(stack) - 1, -1, -1):
-        if stack[at].tag == tag:
-            del stack[at:]
-            return
-        if stack[at].depth < depth:
-            return
-
-
 def _is_hidden(attributes: str) -> bool:
     return "display:none" in _WHITE_RUN.sub("", _attribute(attributes, "style") or "").lower()
 
 
-def _span(attributes: str, name: str) -> int:
-    digits = attributes and re.match(r"\s*([0-9]{1,9})", _attribute(attributes, name) or "")
-    return min(max(int(digits[1]), 1), _MAX_SPANS[name]) if digits else 1
+def _span(attributes: str, name: str) -> float:
+    """As a float, which any number of digits fits."""
+    digits = attributes and re.match(r"\s*([0-9]+)", _attribute(attributes, name) or "")
+    return max(float(digits[1]), 1) if digits else 1
 
 
 def _lay_out(cells: list[_Element], spans: dict) -> tuple[list[str | None], dict]:
@@ -183,7 +208,9 @@ def _lay_out(cells: list[_Element], spans: dict) -> tuple[list[str | None], dict
     placed, column = dict(spans), 0
     for _, attributes, _, _, fragments in cells:
         cell = _WHITE_RUN.sub(" ", "".join(fragments)).strip(" ") or None, _span(attributes, "rowspan")
-        for _ in range(_span(attributes, "colspan")):
+        columns = _span(attributes, "colspan")
+        _check_size(len(placed) + columns)
+        for _ in range(int(columns)):
             while column in placed:
                 column += 1
             placed[column] = cell

@@ -11,6 +11,7 @@ from itertools import islice, zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.errors import OversizedTableError
 from deedflow.functions.dates import iso_seconds
 from deedflow.functions.parsing import parse_number
 from deedflow.sources.markup import links, table_rows
@@ -18,6 +19,8 @@ from deedflow.sources.tasks import flat_map, spread
 
 IS_GOOD = "(http_status IS NOT NULL AND http_status < 400 AND html IS NOT NULL)"
 LINKS_PER_PAGE = 300
+_TABLE_ROW = "row_pos INT, headers ARRAY<STRING>, cells ARRAY<STRING>"
+_LINK = "link_pos INT, text STRING, href STRING"
 
 
 def good_fetches(pages: DataFrame) -> DataFrame:
@@ -36,31 +39,43 @@ def cell_number(value: str) -> str:
 
 
 def extract_table_rows(fetches: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
-    """The data rows of each page's first table: ``keep, row_pos``, and the arrays ``headers`` and ``cells``."""
-    schema = "row_pos INT, headers ARRAY<STRING>, cells ARRAY<STRING>"
-    return flat_map(fetches.select(*keep, "html"), ["html"], _data_rows, schema)
+    """The data rows of each page's first table: ``keep, row_pos``, and the arrays ``headers`` and ``cells``.
+
+    A table whose spans would cover tens of millions of cells is reported in their place, by a row 0
+    with the reason as its only cell.
+    """
+    return flat_map(fetches.select(*keep, "html"), ["html"], _data_rows_or_report, _TABLE_ROW)
 
 
 def extract_html_table(fetches: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """The same in long form: ``keep, row_pos, col_pos, header, value, number``."""
-    return (
-        extract_table_rows(fetches, keep)
-        .selectExpr(*keep, "row_pos", "headers", "posexplode(cells) AS (at, value)")
-        .selectExpr(
-            *keep, "row_pos", "at + 1 AS col_pos", "headers[at] AS header", "value", f"{cell_number('value')} AS number"
-        )
+    return table_cells(extract_table_rows(fetches, keep), keep)
+
+
+def table_cells(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The long form of extracted table rows."""
+    return rows.selectExpr(*keep, "row_pos", "headers", "posexplode(cells) AS (at, value)").selectExpr(
+        *keep, "row_pos", "at + 1 AS col_pos", "headers[at] AS header", "value", f"{cell_number('value')} AS number"
     )
 
 
-def with_table_flag(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``has_table``: whether it yields a data row. Parsing stops at the first."""
-    return flat_map(pages, ["html"], _has_data_row, "has_table BOOLEAN")
+def parse_pages(fetches: DataFrame, limit: int = LINKS_PER_PAGE) -> DataFrame:
+    """Replace ``html`` by the arrays ``table_rows`` and ``links`` (the first ``limit``), and any ``problem``."""
+
+    def parse(page: str) -> list[tuple]:
+        found = list(_first_links(limit, page))
+        try:
+            return [(list(_data_rows(page)), found, None)]
+        except OversizedTableError as error:
+            return [([], found, str(error))]
+
+    schema = f"table_rows ARRAY<STRUCT<{_TABLE_ROW}>>, links ARRAY<STRUCT<{_LINK}>>, problem STRING"
+    return flat_map(fetches, ["html"], parse, schema)
 
 
 def extract_links(fetches: DataFrame, keep: Sequence[str] = ("page_id",), limit: int = LINKS_PER_PAGE) -> DataFrame:
     """The first ``limit`` links of each page: ``keep, link_pos, text, href``. Addresses are not resolved."""
-    schema = "link_pos INT, text STRING, href STRING"
-    return flat_map(fetches.select(*keep, "html"), ["html"], partial(_first_links, limit), schema)
+    return flat_map(fetches.select(*keep, "html"), ["html"], partial(_first_links, limit), _LINK)
 
 
 def extract_link_sets(fetches: DataFrame, keep: Sequence[str] = ("page_id",), limit: int = LINKS_PER_PAGE) -> DataFrame:
@@ -69,7 +84,7 @@ def extract_link_sets(fetches: DataFrame, keep: Sequence[str] = ("page_id",), li
 
 
 def _data_rows(page: str) -> Iterator[tuple]:
-    rows = list(table_rows(page))
+    rows = table_rows(page)
     width = max((len(texts) for _, texts in rows), default=0)
     stacked = zip_longest([None] * width, *[texts for is_header, texts in rows if is_header])
     headers = [" ".join(dict.fromkeys(filter(None, texts))) or None for texts in stacked]
@@ -78,13 +93,11 @@ def _data_rows(page: str) -> Iterator[tuple]:
         yield row_pos, headers, texts + [None] * (width - len(texts))
 
 
-def _has_data_row(page: str | None) -> list[tuple[bool]]:
-    has_data = has_column = False
-    for is_header, texts in table_rows(page or ""):
-        has_data, has_column = has_data or not is_header, has_column or bool(texts)
-        if has_data and has_column:
-            return [(True,)]
-    return [(False,)]
+def _data_rows_or_report(page: str) -> Iterator[tuple]:
+    try:
+        yield from _data_rows(page)
+    except OversizedTableError as error:
+        yield 0, [None], [str(error)]
 
 
 def _first_links(limit: int, page: str) -> Iterator[tuple]:

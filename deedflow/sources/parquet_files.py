@@ -1,4 +1,7 @@
-"""Decoding many Parquet files whose schemas all differ, which one Spark scan cannot do."""
+"""Decoding Parquet files whose schemas all differ, or that hold types which Spark's own reader refuses.
+
+``typed_column`` is the one rule for what a stored column becomes, whatever the size of its file.
+"""
 
 import base64
 import json
@@ -9,65 +12,74 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkTypeError
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.types import DataType, StringType, StructType
 
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.conversion import family_of
-from deedflow.sources.raw_table import Opener, RawTable
+from deedflow.sources.raw_table import ROWS_PER_CHUNK, Chunk, Opener, RawTable
+
+NOT_PARQUET = "not valid Parquet"
 
 
 def profile_parquet(open_file: Opener) -> list[tuple[int, str, str, int, int]]:
     """Position, header, type family, rows and null or NaN values of each column, reading every page."""
-    with _unreadable_on_error("not valid Parquet"):
+    with unreadable_on_error(NOT_PARQUET):
         file = pq.ParquetFile(open_file())
         nulls = [0] * len(file.schema_arrow)
-        for columns in _column_batches(file):
-            for at, column in enumerate(columns):
-                column.validate(full=True)
-                nulls[at] += column.null_count
+        for batch in valid_batches(file):
+            for at, column in enumerate(batch.columns):
+                nulls[at] += column.cast(_widened(column.type)).is_null(nan_is_null=True).true_count
         return [
-            (at + 1, field.name, _describe(field.type)[0], file.metadata.num_rows, nulls[at])
+            (at + 1, field.name, describe(field.type)[0], file.metadata.num_rows, nulls[at])
             for at, field in enumerate(file.schema_arrow)
         ]
 
 
 def decode_parquet(open_file: Opener) -> list[RawTable]:
-    """The file's table. Cells are text that reads back exactly as the declared type; NaN is null."""
-    families = [family for _, _, family, _, _ in profile_parquet(open_file)]
-    file = pq.ParquetFile(open_file())
-    types = [_describe(field.type)[1].json() for field in file.schema_arrow]
-    # Nested values pass through Python objects, which cannot hold every one, such as a year past 9999.
-    if nested := [at for at, field in enumerate(file.schema_arrow) if pa.types.is_nested(field.type)]:
-        with _unreadable_on_error("nested value out of range"):
-            for column in (columns[at] for columns in _column_batches(file) for at in nested):
-                column.to_pylist()
+    """The file's table. Cells are text that reads back exactly as the declared type.
+
+    The file is read once, so damage to a page is raised only when the chunks reach it.
+    """
+    with unreadable_on_error(NOT_PARQUET):
+        file = pq.ParquetFile(open_file())
+        headers, described = file.schema_arrow.names, [describe(field.type) for field in file.schema_arrow]
 
-    def rows() -> Iterator[tuple]:
-        for columns in _column_batches(pq.ParquetFile(open_file())):
-            yield from ((cells, None) for cells in zip(*map(_as_texts, columns)))
+    def chunks() -> Iterator[Chunk]:
+        with unreadable_on_error(NOT_PARQUET):
+            for batch in valid_batches(file) if headers else ():
+                yield Chunk.of_columns([_as_texts(typed_column(column)) for column in batch.columns])
 
-    return [RawTable(file.schema_arrow.names, file.metadata.num_rows, rows(), families=families, types=types)]
+    families, types = [family for family, _ in described], [data_type.json() for _, data_type in described]
+    return [RawTable(headers, file.metadata.num_rows, chunks(), families=families, types=types)]
 
 
 @contextmanager
-def _unreadable_on_error(reason: str) -> Iterator[None]:
+def unreadable_on_error(reason: str) -> Iterator[None]:
     try:
         yield
+    except UnreadableFileError:
+        raise
     except (pa.ArrowException, OSError, OverflowError, ValueError) as error:
         raise UnreadableFileError(reason) from error
 
 
+def valid_batches(file: pq.ParquetFile, row_groups: list[int] | None = None) -> Iterator[pa.RecordBatch]:
+    for batch in file.iter_batches(ROWS_PER_CHUNK, row_groups, use_threads=False):
+        batch.validate(full=True)
+        yield batch
+
+
 def _widened(arrow_type: pa.DataType) -> pa.DataType:
     """The nearest type that Spark has and that holds every value."""
     if pa.types.is_dictionary(arrow_type):
         return _widened(arrow_type.value_type)
     if pa.types.is_unsigned_integer(arrow_type):
         return pa.decimal128(20, 0) if arrow_type == pa.uint64() else pa.int64()
-    return pa.float64() if pa.types.is_floating(arrow_type) else arrow_type
+    return pa.float32() if pa.types.is_float16(arrow_type) else arrow_type
 
 
-def _describe(arrow_type: pa.DataType) -> tuple[str, DataType]:
+def describe(arrow_type: pa.DataType) -> tuple[str, DataType]:
     """A column's family and Spark type. What Spark has no type for is kept as text."""
     if pa.types.is_null(arrow_type) or pa.types.is_time(arrow_type) or pa.types.is_duration(arrow_type):
         return "other", StringType()
@@ -77,25 +89,35 @@ def _describe(arrow_type: pa.DataType) -> tuple[str, DataType]:
         spark_type = from_arrow_type(_widened(arrow_type), prefer_timestamp_ntz=True)
     except PySparkTypeError:
         return "other", StringType()
-    return "long" if pa.types.is_integer(arrow_type) else family_of(spark_type), spark_type
+    nullable = StructType().add("value", spark_type).toNullable()[0].dataType
+    return "long" if pa.types.is_integer(arrow_type) else family_of(spark_type), nullable
 
 
-def _column_batches(file: pq.ParquetFile) -> Iterator[list[pa.Array]]:
-    for batch in file.iter_batches(use_threads=False):
-        columns = [column.cast(_widened(column.type)) for column in batch.columns]
-        yield [pc.if_else(pc.is_nan(c), None, c) if pa.types.is_floating(c.type) else c for c in columns]
+def typed_column(column: pa.Array) -> pa.Array:
+    """A column in the type that ``describe`` gives it. Values are kept, but for time below a microsecond."""
+    data_type = describe(column.type)[1]
+    column = column.cast(_widened(column.type))
+    if data_type == StringType():
+        return _as_texts(column)
+    if pa.types.is_timestamp(column.type) and column.type.unit == "ns":
+        column = pc.floor_temporal(column.cast(pa.timestamp("ns")), unit="microsecond")
+    return pc.cast(column, options=pc.CastOptions(to_arrow_type(data_type), allow_time_truncate=True))
 
 
-def _as_texts(column: pa.Array) -> list[str | None]:
+def _as_texts(column: pa.Array) -> pa.Array:
     if pa.types.is_nested(column.type):
-        values = column.to_pylist()
-        return [None if value is None else json.dumps(_for_json(value), default=_scalar_text) for value in values]
+        # Nested values pass through Python objects, which cannot hold every one, such as a year past 9999.
+        with unreadable_on_error("nested value out of range"):
+            values = column.to_pylist()
+        texts = [None if value is None else json.dumps(_for_json(value), default=_scalar_text) for value in values]
+        return pa.array(texts, pa.string())
     if "binary" in str(column.type) or isinstance(column.type, pa.BaseExtensionType):
-        return [None if value is None else _scalar_text(value) for value in column.to_pylist()]
+        return pa.array([None if value is None else _scalar_text(value) for value in column.to_pylist()], pa.string())
     if pa.types.is_timestamp(column.type) and column.type.tz:
         in_utc = column.cast(pa.timestamp(column.type.unit)).cast(pa.string())
-        return pc.binary_join_element_wise(in_utc, "Z", "").to_pylist()
-    return column.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        return pc.binary_join_element_wise(in_utc, "Z", "")
+    # Printed as a double, a float reads back as the same number in either width.
+    return (column.cast(pa.float64()) if pa.types.is_floating(column.type) else column).cast(pa.string())
 
 
 def _for_json(value):
@@ -109,3 +131,24 @@ def _for_json(value):
 
 def _scalar_text(value) -> str:
     return base64.b64encode(value).decode() if isinstance(value, bytes) else str(value)
+
+
+def from_texts(texts: pa.Array, arrow_type: pa.DataType) -> pa.Array:
+    """The column that decoded cells stand for."""
+    if pa.types.is_nested(arrow_type):
+        return pa.array([text and _revived(json.loads(text), arrow_type) for text in texts.to_pylist()], arrow_type)
+    if pa.types.is_binary(arrow_type):
+        return pa.array([_revived(text, arrow_type) for text in texts.to_pylist()], arrow_type)
+    return texts.cast(arrow_type)
+
+
+def _revived(value, arrow_type: pa.DataType):
+    if value is None:
+        return None
+    if pa.types.is_map(arrow_type):
+        return [(_revived(e["key"], arrow_type.key_type), _revived(e["value"], arrow_type.item_type)) for e in value]
+    if pa.types.is_list(arrow_type):
+        return [_revived(item, arrow_type.value_type) for item in value]
+    if pa.types.is_struct(arrow_type):
+        return {field.name: _revived(value[field.name], field.type) for field in arrow_type}
+    return base64.b64decode(value) if pa.types.is_binary(arrow_type) else pa.scalar(value).cast(arrow_type).as_py()

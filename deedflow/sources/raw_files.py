@@ -6,22 +6,25 @@ or the ``root`` of the folder to read them from. Other columns, such as an id, a
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.sql import literals
 from deedflow.functions.text import table_name
 from deedflow.sources.cells import common_family, fitting_families
 from deedflow.sources.csv_files import decode_csv
-from deedflow.sources.folders import dataset_parts, open_file
+from deedflow.sources.folders import open_file
 from deedflow.sources.headers import clean_headers
 from deedflow.sources.parquet_files import decode_parquet, profile_parquet
-from deedflow.sources.raw_table import NUMBER, TEXT, TIME, Opener, RawTable
-from deedflow.sources.tasks import flat_map, spread
+from deedflow.sources.raw_table import BOOLEAN, NUMBER, ROWS_PER_CHUNK, TEXT, TIME, Chunk, Opener
+from deedflow.sources.tasks import flat_map, map_batches, spread
 from deedflow.sources.workbooks import decode_workbook
 
 LOCAL, REMOTE = "local", "remote"
@@ -30,12 +33,22 @@ FORMATS = ("csv", "xlsx", "xls", "parquet")
 SOURCE_FILE = f"concat(IF(origin = '{REMOTE}', 'drive:', ''), path) AS source_file"
 
 _DECODERS = {"csv": decode_csv, "xlsx": decode_workbook, "parquet": decode_parquet}
-_RECORD = """
-    sheet_pos INT, sheet_name STRING, row_pos BIGINT, cells ARRAY<STRING>, kinds STRING, reason STRING,
+_ABOUT = """
+    sheet_pos INT, sheet_name STRING, signature STRING, reason STRING,
     head STRUCT<
         row_count BIGINT, headers ARRAY<STRING>, cols ARRAY<STRING>, families ARRAY<STRING>, types ARRAY<STRING>
     >
 """
+_ROW = "row_pos BIGINT, cells ARRAY<STRING>, kinds STRING"
+_NO_ROW = Chunk(pa.nulls(1, pa.list_(pa.string())), pa.nulls(1, pa.string()))
+
+
+class _Piece(NamedTuple):
+    """Records that share their ``_ABOUT`` fields: rows from ``first_row`` on, or one record that is no row."""
+
+    about: dict
+    first_row: int = 0
+    chunk: Chunk = _NO_ROW
 
 
 def discover(files: DataFrame) -> DataFrame:
@@ -57,52 +70,66 @@ def decode(files: DataFrame, keep: Sequence[str], max_rows: int | None = None) -
     """Decode discovered files into records, each with the SQL expressions ``keep``.
 
     There are three sorts. A table has one record with ``head`` set, which describes it, and one
-    with ``row_pos`` and ``cells`` for each data row. A file that cannot be read has only one,
-    with the ``reason``. ``max_rows`` is for previews and header scans; files are checked to their
-    end all the same.
+    with ``row_pos``, ``cells`` and the ``signature`` of its clean column names for each data row.
+    A file that cannot be read has no head, and one record with the ``reason``. ``max_rows`` is for
+    previews and header scans; files are checked to their end all the same.
     """
     inputs = spread(files).selectExpr(*keep, "format AS _format", _source(files))
-    return flat_map(inputs, ["_format", "_source"], partial(_records, max_rows), _RECORD)
+    about = StructType.fromDDL(_ABOUT)
+    about_fields = to_arrow_schema(about)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried, held, rows = batch.drop_columns(["_format", "_source"]), [], 0
+            for at, file_format in enumerate(batch["_format"].to_pylist()):
+                for piece in _pieces(file_format, _opener(batch["_source"][at].as_py()), max_rows):
+                    held.append((at, piece))
+                    rows += len(piece.chunk.cells)
+                    if rows >= ROWS_PER_CHUNK:
+                        yield _records(carried, held, about_fields)
+                        held, rows = [], 0
+            if held:
+                yield _records(carried, held, about_fields)
 
-def _source(files: DataFrame) -> str:
-    return f"{'content' if 'content' in files.columns else 'struct(root, path, is_folder)'} AS _source"
+    return map_batches(inputs, run, StructType([*inputs.schema[:-2], *about, *StructType.fromDDL(_ROW)]))
 
 
-def _parts(source: bytes | dict) -> list[Opener]:
-    """An opener for a file, or one for each part of a dataset."""
-    if isinstance(source, bytes):
-        return [partial(pa.BufferReader, source)]
-    root, path = source["root"], source["path"]
-    paths = [f"{path}/{part.base_name}" for part in dataset_parts(root, path)] if source["is_folder"] else [path]
-    return [partial(open_file, root, path) for path in paths]
+def _source(files: DataFrame) -> str:
+    return f"{'content' if 'content' in files.columns else 'struct(root, path)'} AS _source"
 
 
-def _tables(file_format: str, source: bytes | dict) -> list[RawTable]:
-    if file_format not in _DECODERS:
-        raise UnreadableFileError("unsupported format")
-    decoded = [_DECODERS[file_format](part) for part in _parts(source)]
-    if len(decoded) == 1:
-        return decoded[0]
-    parts = [table for (table,) in decoded]
-    if not parts or any((part.headers, part.types) != (parts[0].headers, parts[0].types) for part in parts):
-        raise UnreadableFileError("parts with different headers" if parts else "no header")
-    rows = chain.from_iterable(part.rows for part in parts)
-    return [parts[0]._replace(row_count=sum(part.row_count for part in parts), rows=rows)]
+def _opener(source: bytes | dict) -> Opener:
+    return partial(pa.BufferReader, source) if isinstance(source, bytes) else partial(open_file, **source)
 
 
-def _records(max_rows: int | None, file_format: str, source: bytes | dict) -> Iterator[tuple]:
+def _pieces(file_format: str, opener: Opener, max_rows: int | None) -> Iterator[_Piece]:
     try:
-        tables = _tables(file_format, source)
+        if file_format not in _DECODERS:
+            raise UnreadableFileError("unsupported format")
+        for table in _DECODERS[file_format](opener):
+            sheet = {"sheet_pos": table.sheet_pos, "sheet_name": table.sheet_name}
+            cols, done = clean_headers(table.headers), 0
+            for cells, kinds in table.chunks:
+                wanted = len(cells) if max_rows is None else min(len(cells), max_rows - done)
+                if wanted > 0:
+                    yield _Piece({**sheet, "signature": ",".join(cols)}, done + 1, Chunk(cells[:wanted], kinds[:wanted]))
+                done += len(cells)
+            yield _Piece({**sheet, "head": (table.row_count, table.headers, cols, table.families, table.types)})
     except UnreadableFileError as error:
-        yield None, None, None, None, None, str(error), None
-        return
-    for table in tables:
-        sheet_pos, sheet_name = table.sheet_pos, table.sheet_name
-        head = table.row_count, table.headers, clean_headers(table.headers), table.families, table.types
-        yield sheet_pos, sheet_name, None, None, None, None, head
-        for row_pos, (cells, kinds) in enumerate(islice(table.rows, max_rows), 1):
-            yield sheet_pos, sheet_name, row_pos, cells, kinds, None, None
+        yield _Piece({"reason": str(error)})
+
+
+def _records(files: pa.RecordBatch, held: list[tuple[int, _Piece]], about_fields: pa.Schema) -> pa.RecordBatch:
+    """Spell out pieces, each given with the position of its file, without a Python object per row."""
+    sources, pieces = zip(*held)
+    counts = np.array([len(piece.chunk.cells) for piece in pieces])
+    owner = np.repeat(np.arange(len(pieces)), counts)
+    row_pos = (np.array([piece.first_row for piece in pieces]) - counts.cumsum() + counts)[owner] + np.arange(len(owner))
+    carried = files.take(np.array(sources)[owner])
+    about = pa.RecordBatch.from_pylist([piece.about for piece in pieces], about_fields).take(owner)
+    rows = [pa.array(row_pos, mask=row_pos == 0), *map(pa.concat_arrays, zip(*[piece.chunk for piece in pieces]))]
+    names = [*carried.schema.names, *about_fields.names, "row_pos", *Chunk._fields]
+    return pa.record_batch([*carried.columns, *about.columns, *rows], names)
 
 
 def tables_of(records: DataFrame, *more: str) -> DataFrame:
@@ -179,7 +206,7 @@ def workbook_cells(records: DataFrame, keys: Sequence[str]) -> DataFrame:
             "row_pos",
             "col_pos",
             "table_name",
-            f"IF(kind = '{TEXT}', value, NULL) AS text_value",
+            f"IF(kind IN ('{TEXT}', '{BOOLEAN}'), value, NULL) AS text_value",
             f"IF(kind = '{NUMBER}', try_cast(value AS DOUBLE), NULL) AS number_value",
             f"IF(kind = '{TIME}', try_cast(value AS TIMESTAMP_NTZ), NULL) AS time_value",
         )
@@ -195,6 +222,6 @@ def parquet_columns(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _profiled(source: bytes | dict) -> list[tuple]:
     try:
-        return [(*column, None) for part in _parts(source) for column in profile_parquet(part)]
+        return [(*column, None) for column in profile_parquet(_opener(source))]
     except UnreadableFileError as error:
         return [(None, None, None, None, None, str(error))]

@@ -3,24 +3,37 @@
 from collections.abc import Callable, Iterable, Sequence
 from typing import BinaryIO, NamedTuple
 
-# Opens a file anew at its start. Decoders read it twice rather than hold it in memory.
+import numpy as np
+import pyarrow as pa
+
+# Opens a file anew at its start.
 Opener = Callable[[], BinaryIO]
 
 # What a workbook cell holds. A row's kinds are a string with one of these letters per cell.
-TEXT, NUMBER, TIME = "s", "n", "t"
+TEXT, NUMBER, TIME, BOOLEAN = "s", "n", "t", "b"
+ROWS_PER_CHUNK = 20_000
 
 
-class RawTable(NamedTuple):
-    """A table that is known to be readable to its end.
+class Chunk(NamedTuple):
+    """Some rows: each one's cells, as text or null and as many as there are headers, and their kinds if known."""
+
+    cells: pa.ListArray
+    kinds: pa.Array
 
-    ``rows`` yields each row's cells, as text or None and as many as there are headers, together
-    with their kinds if it comes from a workbook. ``families`` and ``types`` (Spark types, as JSON)
-    are set when the file declares them.
-    """
+    @classmethod
+    def of_columns(cls, columns: Sequence[pa.Array]) -> "Chunk":
+        rows, width = len(columns[0]), len(columns)
+        by_row = pa.concat_arrays(columns).take(np.arange(rows * width).reshape(width, rows).T.ravel())
+        offsets = np.arange(rows + 1, dtype=np.int32) * width
+        return cls(pa.ListArray.from_arrays(offsets, by_row), pa.nulls(rows, pa.string()))
+
+
+class RawTable(NamedTuple):
+    """A table of a file. ``families`` and ``types`` (Spark types, as JSON) are set when the file declares them."""
 
     headers: list[str]
     row_count: int
-    rows: Iterable[tuple[Sequence[str | None], str | None]]
+    chunks: Iterable[Chunk]
     sheet_pos: int = 0
     sheet_name: str | None = None
     families: list[str] | None = None

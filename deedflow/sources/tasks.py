@@ -47,11 +47,12 @@ def flat_map(df: DataFrame, inputs: Sequence[str], decode: Callable[..., Iterabl
     return map_batches(df, run, StructType([*carried, *added]))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly to decode.
 
     A large scan has many partitions per core and is not shuffled. A small one can have as many
     partitions as cores and yet all its rows in two, since a Parquet row group cannot be split.
+    For rows picked out of a scan by a join, pass that scan as ``like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    return scan.repartition(cores) if (like or scan).rdd.getNumPartitions() < 2 * cores else scan

@@ -8,12 +8,15 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import batched
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+import pyarrow as pa
+
 from deedflow.errors import UnreadableFileError
 from deedflow.functions.text import MISSING_MARKERS
-from deedflow.sources.raw_table import NUMBER, TEXT, TIME, Opener, RawTable
+from deedflow.sources.raw_table import BOOLEAN, NUMBER, ROWS_PER_CHUNK, TEXT, TIME, Chunk, Opener, RawTable
 
 _ERROR = "e"
 _BLANK = (TEXT, "")
@@ -50,7 +53,8 @@ class _Workbook:
             header, *data = list(self._rows(self.parts[link])) or [{}]
             columns = range(max(max(row, default=-1) for row in [header, *data]) + 1)
             headers = [header.get(column, _BLANK)[1] for column in columns]
-            yield RawTable(headers, len(data), map(partial(_dense, columns), data), position, sheet.attrib["name"])
+            chunks = map(partial(_dense, columns), batched(data, ROWS_PER_CHUNK))
+            yield RawTable(headers, len(data), chunks, position, sheet.attrib["name"])
 
     def _elements(self, part: str | None, name: str) -> Iterator[Element]:
         """Stream the elements called ``name``, in any namespace, from a part that may be absent."""
@@ -101,7 +105,7 @@ class _Workbook:
             case "str":
                 return TEXT, stored
             case "b":
-                return TEXT, "true" if stored in ("1", "true") else "false"
+                return BOOLEAN, "true" if stored in ("1", "true") else "false"
             case "e":
                 return _ERROR, stored
             case "d":
@@ -142,7 +146,8 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def _dense(columns: range, row: dict[int, tuple[str, str]]) -> tuple[list[str | None], str]:
-    cells = [row.get(column, _BLANK) for column in columns]
-    texts = [None if kind == _ERROR or text in MISSING_MARKERS else text for kind, text in cells]
-    return texts, "".join(kind for kind, _ in cells)
+def _dense(columns: range, rows: tuple[dict[int, tuple[str, str]], ...]) -> Chunk:
+    grid = [[row.get(column, _BLANK) for column in columns] for row in rows]
+    texts = [[None if kind == _ERROR or text in MISSING_MARKERS else text for kind, text in cells] for cells in grid]
+    kinds = ["".join(kind for kind, _ in cells) for cells in grid]
+    return Chunk(pa.array(texts, pa.list_(pa.string())), pa.array(kinds, pa.string()))

@@ -1,15 +1,17 @@
 """Jobs over all warehouse tables at once: profiling them, and conforming every branch's lists."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deedflow.functions.conversion import as_text, convert_cell
+from deedflow.functions.conversion import convert_cell
 from deedflow.functions.sql import literal, quoted
 from deedflow.functions.text import strip
-from deedflow.operators.aliases import DEFAULT_ALIASES, TRANSACTION_ALIASES, Aliases, cleaned
+from deedflow.operators.aliases import DEFAULT_ALIASES, FALLBACK_FIELD, Aliases, cleaned, completed
+from deedflow.operators.branches import AUDITED
 from deedflow.operators.catalog import aliased_column, bound_column, loadable
 from deedflow.operators.conform import (
     AGENT_COLUMNS,
@@ -26,11 +28,15 @@ from deedflow.sources.headers import ROW_ORDER
 from deedflow.storage.warehouse import PACKED, PACKED_KEY, Entry, Warehouse, with_entries
 
 _ROWS_PER_SLICE = 4_000_000
+# What tells a table from all others, even from those of the same name.
+_SOURCE = ["table_name", "origin", "path", "sheet_pos"]
 
 
 def consolidated_deals(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False) -> DataFrame:
     """One fact from every table with a signing date, with ``table_name, row_pos``. Repeats stay."""
-    return with_signing_month(_conform_tables(warehouse, "compromise_signed_at", deal_targets(dayfirst), aliases))
+    targets = deal_targets(dayfirst)
+    deals = _conform_tables(warehouse, loadable(warehouse.catalog()), "compromise_signed_at", targets, aliases)
+    return with_signing_month(deals.select("table_name", "row_pos", *targets))
 
 
 def with_row_no(deals: DataFrame) -> DataFrame:
@@ -42,85 +48,91 @@ def with_row_no(deals: DataFrame) -> DataFrame:
     return joined.selectExpr("rows_before + row_pos AS row_no", *deals.columns)
 
 
-def identified_deals(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
-    """The rows of ``consolidated_deals`` that name their transaction, with its id as text."""
-    targets = {"transaction_id": Target("transaction_id", as_text), **deal_targets()}
-    deals = _conform_tables(warehouse, "compromise_signed_at", targets, {**TRANSACTION_ALIASES, **aliases})
-    return deals.where("transaction_id IS NOT NULL")
+def audited_deals(warehouse: Warehouse, entries: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
+    """The ``AUDITED`` values of every row of those ``entries`` that have a signing date, with the row's source."""
+    return _conform_tables(warehouse, entries, "compromise_signed_at", AUDITED, completed(aliases))
 
 
 def consolidated_agents(warehouse: Warehouse, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False) -> DataFrame:
     """One dimension from every table with emails: each agent's first row by table name and source order."""
-    rows = tidy_agents(_conform_tables(warehouse, "agent_email", agent_targets(dayfirst), aliases))
+    entries = loadable(warehouse.catalog())
+    rows = tidy_agents(_conform_tables(warehouse, entries, "agent_email", agent_targets(dayfirst), aliases))
     first = f"min_by(struct({', '.join(AGENT_COLUMNS)}, table_name), struct(table_name, row_pos)) AS first"
     agents = rows.groupBy("agent_id").agg(F.expr(first), F.expr("count(*) AS source_rows"))
     return agents.select("first.*", "source_rows")
 
 
-def _conform_tables(warehouse: Warehouse, required: str, targets: Mapping[str, Target], aliases: Aliases) -> DataFrame:
-    """Conform every table that binds the field ``required``.
+def _conform_tables(
+    warehouse: Warehouse, entries: DataFrame, required: str, targets: Mapping[str, Target], aliases: Aliases
+) -> DataFrame:
+    """``_SOURCE, row_pos`` and the ``targets``, for the rows of every table that binds the field ``required``."""
+    names = cleaned(aliases)
+    entries = entries.where(f"{aliased_column(names.get(required, []))} IS NOT NULL")
+    of_packed = partial(_conform_packed, entries, required, targets, names)
+    return warehouse.over_tables(entries, of_packed, partial(_conform_dataset, warehouse, targets, aliases))
+
+
+def _conform_packed(
+    entries: DataFrame, required: str, targets: Mapping[str, Target], names: Aliases, packed: DataFrame
+) -> DataFrame:
+    """All packed tables in one scan, however their headers differ.
 
-    The catalog says which cell holds each field and what type it has, so all packed tables are
-    read in one scan, however their headers differ.
+    Each row's signature says whether its table is wanted and which cells hold the fields, so only
+    those cells are shuffled. The catalog then says what types they have.
     """
-    names = cleaned(aliases)
-    entries = loadable(warehouse.catalog()).where(f"{aliased_column(names.get(required, []))} IS NOT NULL")
-    packed, others = warehouse.split_by_layout(entries)
-    places = entries.selectExpr(
-        *PACKED_KEY,
-        "table_name",
-        "row_count",
-        "families",
-        *[
-            f"int(array_position(cols, {bound_column(field, names.get(field, []))})) - 1 AS {name}_at"
-            for name, (field, _) in targets.items()
-        ],
+    fields = list(dict.fromkeys(field for field, _ in targets.values()))
+
+    def position(field: str) -> str:
+        found = [f"nullif(find_in_set({literal(name)}, signature), 0)" for name in names.get(field, [])]
+        return f"coalesce({', '.join([*found, '1' if field == FALLBACK_FIELD else '0'])})"
+
+    cells = packed.where(f"{position(required)} > 0").selectExpr(
+        *PACKED_KEY, "row_pos", *[f"get(cells, {position(field)} - 1) AS {field}_cell" for field in fields]
     )
-    rows = (
-        with_entries(packed, places)
-        .selectExpr(
-            "table_name",
-            "row_pos",
-            *[f"{strip(f'get(cells, {name}_at)')} AS {name}" for name in targets],
-            *[f"get(families, {name}_at) AS {name}_family" for name in targets],
-        )
-        .selectExpr(
-            "table_name",
-            "row_pos",
-            *[f"{convert_cell(convert, name, f'{name}_family')} AS {name}" for name, (_, convert) in targets.items()],
-        )
+    columns = {field: f"int(array_position(cols, {bound_column(field, names.get(field, []))}))" for field in fields}
+    families = [f"get(families, {column} - 1) AS {field}_family" for field, column in columns.items()]
+    described = entries.selectExpr(*dict.fromkeys([*PACKED_KEY, *_SOURCE]), "row_count", *families)
+    values = [
+        f"{convert_cell(convert, f'{field}_cell', f'{field}_family')} AS {name}"
+        for name, (field, convert) in targets.items()
+    ]
+    return (
+        with_entries(cells, described)
+        .withColumns({f"{field}_cell": F.expr(strip(f"{field}_cell")) for field in fields})
+        .selectExpr(*_SOURCE, "row_pos", *values)
     )
-    return rows.union(_conform_datasets(warehouse, others, targets, aliases)) if others else rows
 
 
-def _conform_datasets(
-    warehouse: Warehouse, entries: list[Entry], targets: Mapping[str, Target], aliases: Aliases
-) -> DataFrame:
-    """The same for tables that are datasets of their own, whose row order has gaps to be closed."""
-    order = quoted(ROW_ORDER)
-    keep = [order, f"{order} DIV {_ROWS_PER_SLICE} AS {SLICE}"]
-    tables = [
-        conform(warehouse.open(entry), targets, aliases, [f"{literal(entry.table_name)} AS table_name", *keep])
-        for entry in entries
-    ]
-    numbered = running_sums(reduce(DataFrame.union, tables), ["table_name"], [order], {"row_pos": "1"})
-    return numbered.select("table_name", "row_pos", *targets)
+def _conform_dataset(warehouse: Warehouse, targets: Mapping[str, Target], aliases: Aliases, entry: Entry) -> DataFrame:
+    """The same for a table that is a dataset of its own, whose row order may have gaps to be closed."""
+    table, order = warehouse.open(entry), quoted(ROW_ORDER)
+    if isinstance(table.schema[ROW_ORDER].dataType, StructType):
+        stretch = f"struct({order}.file_path, {order}.row_index DIV {_ROWS_PER_SLICE})"
+    else:
+        stretch = f"{order} DIV {_ROWS_PER_SLICE}"
+    rows = conform(table, targets, aliases, [order, f"{stretch} AS {SLICE}"])
+    source = [F.lit(getattr(entry, name)) for name in _SOURCE]
+    return running_sums(rows, [], [order], {"row_pos": "1"}).select(*source, "row_pos", *targets)
 
 
 def profile_columns(warehouse: Warehouse) -> DataFrame:
-    """Rows, missing values and texts with outer white space, per stored table and column."""
+    """Rows, null or NaN values and texts with outer white space, per stored table and column."""
     entries = loadable(warehouse.catalog()).where("size(cols) > 0")
-    packed, others = warehouse.split_by_layout(entries)
+    return warehouse.over_tables(entries, partial(_profile_packed, entries), partial(_profile_table, warehouse))
+
+
+def _profile_packed(entries: DataFrame, packed: DataFrame) -> DataFrame:
     counts = (
         packed.selectExpr(*PACKED_KEY, "posexplode(cells) AS (at, value)")
         .groupBy(*PACKED_KEY, "at")
         .agg(
             F.expr("count(*) AS rows"),
             F.expr("count(*) - count(value) AS nulls"),
+            F.expr("count_if(value = 'nan') AS nans"),
             F.expr(f"count_if(value != {strip('value')}) AS padded"),
         )
     )
-    profile = (
+    return (
         entries.where(f"layout = '{PACKED}'")
         .selectExpr(*PACKED_KEY, "table_name", "families", "posexplode(cols) AS (at, column_name)")
         .join(counts, [*PACKED_KEY, "at"], "left")
@@ -129,11 +141,10 @@ def profile_columns(warehouse: Warehouse) -> DataFrame:
             "at + 1 AS col_pos",
             "column_name",
             "coalesce(rows, 0) AS row_count",
-            "coalesce(nulls, 0) AS null_count",
+            "coalesce(nulls + IF(families[at] = 'double', nans, 0), 0) AS null_count",
             "IF(families[at] = 'string', coalesce(padded, 0), 0) AS padded_count",
         )
     )
-    return reduce(DataFrame.union, [_profile_table(warehouse, entry) for entry in others], profile)
 
 
 def _profile_table(warehouse: Warehouse, entry: Entry) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every delivery has a label. Each table records the labels it has taken in, so applying a delivery
 again changes nothing, and applying it again after a stop completes just the tables it had not
-reached.
+reached. ``aliases`` and ``dayfirst`` are those of the batch run; see ``ModelSettings.rules``.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators import conform, history, marts
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases
 from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable, KeyedTable
 from deedflow.storage.paths import child
@@ -39,7 +39,8 @@ def yearly_deliveries(*exports: DataFrame) -> Iterator[tuple]:
 class IncrementalMarts:
     """The dimension, the fact and both monthly marts, equal after each delivery to a full rebuild."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False):
+        self.rules = {"aliases": aliases, "dayfirst": dayfirst}
         self.spark = spark
         self.dim_agent = KeyedTable(spark, child(folder, "dim_agent"), ["agent_id"])
         self.fact_deal = AppendTable(spark, child(folder, "fact_deal"))
@@ -51,8 +52,8 @@ class IncrementalMarts:
         first_rows = partial(conform.dedup_agents, order="row_no")
         concurrently(
             self.spark,
-            lambda: self.dim_agent.merge(label, conform.agent_rows(agents, ["row_no"]), first_rows),
-            lambda: self.fact_deal.append(label, conform.fact_deal(deals, ["row_no"])),
+            lambda: self.dim_agent.merge(label, conform.agent_rows(agents, ["row_no"], **self.rules), first_rows),
+            lambda: self.fact_deal.append(label, conform.fact_deal(deals, ["row_no"], **self.rules)),
         )
         concurrently(self.spark, partial(self._revise_funnel, label), partial(self._revise_agent_months, label))
 
@@ -75,25 +76,28 @@ class IncrementalMarts:
 class CurrentDeals:
     """One row per transaction: the version that arrived last, whatever the order of deliveries."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False):
+        self.rules = {"aliases": aliases, "dayfirst": dayfirst}
         self.spark = spark
         self.deals = KeyedTable(spark, child(folder, "current_deals"), ["transaction_id"])
         self.unidentified = AppendTable(spark, child(folder, "unidentified_deals"))
 
     def apply(self, label: str, deals: DataFrame) -> None:
         """Take in raw deal rows. Those without a transaction id go to a side table as they came."""
+        transaction = conform.bound_id(deals, "transaction_id", self.rules["aliases"])
         concurrently(
             self.spark,
-            lambda: self.deals.merge(label, history.deal_versions(deals), history.latest_deals),
-            lambda: self.unidentified.append(label, deals.where("transaction_id IS NULL")),
+            lambda: self.deals.merge(label, history.deal_versions(deals, **self.rules), history.latest_deals),
+            lambda: self.unidentified.append(label, deals.where(f"{transaction} IS NULL")),
         )
 
 
 class AgentHistory:
     """Each agent's versions with their periods of validity, whatever the order of deliveries."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.updates = AppendTable(spark, child(folder, "agent_updates"))
+    def __init__(self, spark: SparkSession, folder: str, aliases: Aliases = DEFAULT_ALIASES, dayfirst: bool = False):
+        self.rules = {"aliases": aliases, "dayfirst": dayfirst}
+        self.updates = AppendTable(spark, child(folder, "agent_updates"), ["agent_id"])
         self.versions = KeyedTable(spark, child(folder, "agent_history"), ["agent_id", "version"])
 
     def apply(self, label: str, agents: DataFrame) -> None:
@@ -104,7 +108,6 @@ class AgentHistory:
         """
         if label in self.versions:
             return
-        self.updates.append(label, history.agent_updates(agents))
-        named = self.updates.batch(label).select("agent_id").distinct()
-        affected = balanced_join(self.updates.read(), named, "agent_id", "inner", spread_by="row_no")
+        self.updates.append(label, history.agent_updates(agents, **self.rules))
+        affected = self.updates.lookup(self.updates.batch(label).select("agent_id"))
         self.versions.upsert(label, history.agent_history(affected))

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,18 +20,17 @@ from deedflow.functions.sql import literals
 from deedflow.operators.catalog import winners
 from deedflow.session import concurrently, local_frame
 from deedflow.sources.folders import list_folder
-from deedflow.sources.raw_files import LOCAL, REMOTE, discover
+from deedflow.sources.raw_files import LOCAL, REMOTE, discover, unreadable
 from deedflow.stages import standalone
 from deedflow.stages.packing import pack
+from deedflow.storage.batches import AppendTable
 from deedflow.storage.paths import qualified
-from deedflow.storage.scratch import materialize
-from deedflow.storage.warehouse import CATALOG_SCHEMA, EXTERNAL, Entry, Warehouse, scan_in_order
+from deedflow.storage.scratch import materialize, scratch_folder
+from deedflow.storage.warehouse import CATALOG_SCHEMA, DATASETS_AT_ONCE, EXTERNAL, Entry, Warehouse, scan_in_order
 
 ORIGINS = (REMOTE, LOCAL)
-STANDALONE_BYTES = 256 << 20
-# Each standalone table takes jobs of its own. Large files beyond this many are packed with the
-# small ones; there are then enough of them to keep the cluster busy with one to a task.
-MAX_STANDALONE = 500
+# From this size on, a file is worth Spark jobs of its own. Its table reads back the same either way.
+STANDALONE_BYTES = 32 << 20
 _BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this many bytes of it.
 _OPEN_COST_BYTES = 64 << 10
@@ -43,6 +43,17 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, origins: Sequence[str]
     return _publish(warehouse, load, entries, rejected, origins)
 
 
+def stage_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Store a table of files for an audit, and return the entries of all its tables, name clashes included.
+
+    Unreadable files are reported as by ``ingest_files``. The catalog and the manifests stay as they are.
+    """
+    load = _new_load()
+    entries, rejected = pack(warehouse, load, discover(files))
+    jobs = partial(materialize, entries), partial(warehouse.write_rejected, load, rejected)
+    return concurrently(warehouse.spark, *jobs)[0]
+
+
 def ingest_folders(
     warehouse: Warehouse,
     local_dir: str | None = None,
@@ -53,14 +64,15 @@ def ingest_folders(
     """Ingest the direct children of ``remote_dir`` and the tree under ``local_dir``, as ``ingest_files`` does.
 
     A folder that is unset or missing is passed over; if both are, nothing happens. ``only``
-    restricts the run to some relative paths. Datasets, and CSV and Parquet files of at least
-    ``standalone_bytes``, are each read by many tasks; smaller files are shared out whole.
+    restricts the run to some relative paths. Datasets, and CSV and Parquet files that are so named or
+    have at least ``standalone_bytes``, are each read by many tasks; other files are shared out whole.
     """
     spark, load = warehouse.spark, _new_load()
+    deep = not only or any("/" in path for path in only)
     listings = {
         origin: listing.withColumn("origin", F.lit(origin))
         for origin, folder in ((REMOTE, remote_dir), (LOCAL, local_dir))
-        if folder and (listing := list_folder(spark, folder, recursive=origin == LOCAL)) is not None
+        if folder and (listing := list_folder(spark, folder, deep and origin == LOCAL, only)) is not None
     }
     if not listings:
         return None
@@ -68,12 +80,9 @@ def ingest_folders(
     if only:
         files = files.where(f"path IN ({literals(only)})")
 
-    large = files.where(f"is_folder OR format IN ('csv', 'parquet') AND size_bytes >= {standalone_bytes}")
-    largest = large.orderBy(F.desc("size_bytes"), "origin", "path").take(MAX_STANDALONE)
-    entries, rejected = _store_each(warehouse, load, largest)
-
-    done = entries.select("origin", "path").union(rejected.select("origin", "path"))
-    others = files.join(F.broadcast(done), done.columns, "left_anti")
+    large = f"is_folder OR format IN ('csv', 'parquet') AND size_bytes >= {0 if only else standalone_bytes}"
+    entries, rejected = _store_each(warehouse, load, files.where(large))
+    others = files.where(f"NOT ({large})")
     if work := others.selectExpr(f"sum(size_bytes + {_OPEN_COST_BYTES})").first()[0]:
         packed, passed_over = pack(warehouse, load, others.repartition(work // _BYTES_PER_TASK + 1))
         entries, rejected = entries.union(packed), rejected.union(passed_over)
@@ -110,20 +119,24 @@ def _new_load() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
-def _store_each(warehouse: Warehouse, load: str, files: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
-    """Store files as standalone tables; return their entries, and the files found to be damaged."""
-    spark, damaged = warehouse.spark, []
+def _store_each(warehouse: Warehouse, load: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store any number of files as standalone tables; return their entries, and the files found to be damaged."""
+    spark, schema = warehouse.spark, f"{CATALOG_SCHEMA}, reason STRING"
 
-    def attempt(number: int, file: Row) -> Entry | None:
+    def attempt(number: int, file: Row) -> tuple:
         try:
-            return standalone.store_file(warehouse, f"loads/{load}/table-{number}", file)
+            return *standalone.store_file(warehouse, f"loads/{load}/table-{number}", file), None
         except UnreadableFileError as error:
-            damaged.append((file.origin, file.path, str(error)))
-            return None
-
-    stored = concurrently(spark, *[partial(attempt, *numbered) for numbered in enumerate(files)])
-    entries = local_frame(spark, [entry for entry in stored if entry], CATALOG_SCHEMA)
-    return entries, local_frame(spark, damaged, "origin STRING, path STRING, reason STRING")
+            return None, file.origin, file.path, *[None] * (len(Entry._fields) - 3), str(error)
+
+    # The driver holds one bounded group of files at a time, and stores the outcomes of those before it.
+    earlier, outcomes = AppendTable(spark, scratch_folder(spark, "outcomes")), local_frame(spark, [], schema)
+    for number, group in enumerate(batched(enumerate(files.toLocalIterator()), DATASETS_AT_ONCE)):
+        if number:
+            earlier.append(str(number), outcomes)
+        outcomes = local_frame(spark, concurrently(spark, *[partial(attempt, *file) for file in group]), schema)
+    outcomes = outcomes.union(earlier.read()) if earlier.exists else outcomes
+    return outcomes.where("reason IS NULL").drop("reason"), unreadable(outcomes, ["origin", "path"])
 
 
 def _publish(

@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.dates import iso_seconds
+from deedflow.operators.joins import balanced_join
+from deedflow.operators.ordering import first_per_key
 from deedflow.session import concurrently
-from deedflow.sources.pages import (
-    IS_GOOD,
-    extract_html_table,
-    extract_links,
-    good_fetches,
-    stamp_fetched_at,
-    with_table_flag,
-)
+from deedflow.sources.pages import IS_GOOD, parse_pages, stamp_fetched_at, table_cells
 from deedflow.sources.tasks import spread
 from deedflow.storage.scratch import materialize
 from deedflow.storage.tables import TableFolder
 
 MARKET_TABLE, MARKET_LINKS = "market_table", "market_links"
 PAGE_STATUS, FAILED_FETCHES = "page_status", "failed_fetches"
+_FETCH = ["url", "page_id", "fetched_at"]
 
 
 def refresh_market(pages: DataFrame, cache: TableFolder) -> None:
@@ -30,30 +26,38 @@ def refresh_market(pages: DataFrame, cache: TableFolder) -> None:
     fetch that has one. So a failed fetch changes nothing, and a maintenance notice leaves the
     older table in place. Failed fetches are set aside in a table of their own.
 
-    The choice is an aggregation over narrow rows. HTML is never grouped by address, and only the
-    chosen fetches are parsed to the end.
+    The latest good fetches are chosen from narrow rows, and their HTML is fetched once for both
+    outputs. Older ones are parsed only for an address that still lacks a table, and only if they
+    hold a table tag at all.
     """
-    fetches = materialize(with_table_flag(spread(pages).withColumn("is_good", F.expr(IS_GOOD))))
-    latest = "max(struct(fetched_at, page_id)) FILTER (WHERE {})".format
-    status = cache.write(
-        PAGE_STATUS,
-        fetches.groupBy("url").agg(
-            F.expr(f"{latest('is_good AND has_table')} AS table_fetch"),
-            F.expr(f"{latest('is_good')} AS links_fetch"),
-            F.expr("count_if(NOT is_good) AS failed_fetches"),
-        ),
+    spark, good = pages.sparkSession, pages.where(IS_GOOD).select(*_FETCH, "html")
+    status = materialize(
+        pages.groupBy("url").agg(
+            F.expr(f"max(struct(fetched_at, page_id)) FILTER (WHERE {IS_GOOD}) AS links_fetch"),
+            F.expr(f"count_if(NOT {IS_GOOD}) AS failed_fetches"),
+        )
     )
-    good = good_fetches(pages)
+    chosen = balanced_join(good, status.select("links_fetch.page_id"), "page_id", "inner", spread_by="page_id")
+    latest = materialize(parse_pages(spread(chosen, like=pages)))
+
+    lacking = latest.where("size(table_rows) = 0").selectExpr("url", "page_id AS latest_id")
+    older = balanced_join(good.where("html RLIKE '(?i)<table'"), lacking, "url", "inner", spread_by="page_id")
+    older = parse_pages(spread(older.where("page_id != latest_id").drop("latest_id"), like=pages), limit=0)
+    fallback = first_per_key(older.where("size(table_rows) > 0"), ["url"], "fetched_at DESC, page_id DESC")
+    tables = latest.where("size(table_rows) > 0").unionByName(materialize(fallback))
 
-    def write_latest(name: str, fetch: str, extract) -> None:
-        chosen = good.join(status.selectExpr(f"{fetch}.page_id"), "page_id", "left_semi")
-        cache.write(name, extract(stamp_fetched_at(chosen), ["url", "page_id", "fetched_at"]))
+    def contents(parsed: DataFrame, name: str) -> DataFrame:
+        return stamp_fetched_at(parsed).selectExpr(*_FETCH, f"inline({name})")
 
+    table_fetches = tables.selectExpr("url", "struct(fetched_at, page_id) AS table_fetch")
+    unread = latest.where("problem IS NOT NULL").select(*_FETCH, "problem")
+    failed = pages.where(f"NOT {IS_GOOD}").drop("html").unionByName(unread, allowMissingColumns=True)
     concurrently(
-        pages.sparkSession,
-        partial(write_latest, MARKET_TABLE, "table_fetch", extract_html_table),
-        partial(write_latest, MARKET_LINKS, "links_fetch", extract_links),
-        partial(cache.write, FAILED_FETCHES, fetches.where("NOT is_good").drop("is_good", "has_table")),
+        spark,
+        partial(cache.write, PAGE_STATUS, status.join(table_fetches, "url", "left")),
+        partial(cache.write, MARKET_TABLE, table_cells(contents(tables, "table_rows"), _FETCH)),
+        partial(cache.write, MARKET_LINKS, contents(latest, "links")),
+        partial(cache.write, FAILED_FETCHES, failed),
     )
 
 

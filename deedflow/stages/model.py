@@ -51,9 +51,9 @@ def build_marts(
     def order(entry: Entry) -> str:
         return settings.order_column if settings.order_column in entry.cols else ROW_ORDER
 
-    rules = {"aliases": settings.aliases, "dayfirst": settings.dayfirst}
-    dim = conform.dim_agent(warehouse.open(agents), order(agents), **rules)
-    fact = conform.fact_deal(warehouse.open(deals), [f"bigint({quoted(order(deals))}) AS row_no"], **rules)
+    dim = conform.dim_agent(warehouse.open(agents), order(agents), **settings.rules)
+    row_no = quoted(ROW_ORDER) if order(deals) == ROW_ORDER else f"bigint({quoted(order(deals))})"
+    fact = conform.fact_deal(warehouse.open(deals), [f"{row_no} AS row_no"], **settings.rules)
     write_marts(marts, dim, fact, settings.observation_months, progress)
     return agents.table_name, deals.table_name
 

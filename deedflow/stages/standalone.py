@@ -1,7 +1,5 @@
 """Storing one large CSV or Parquet export as a typed dataset of its own, read by many tasks."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -12,31 +10,22 @@ from deedflow.functions.sql import quoted
 from deedflow.functions.text import strip
 from deedflow.operators.cleaning import trim_strings
 from deedflow.sources.cells import common_family, fitting_families
-from deedflow.sources.headers import ROW_ORDER
-from deedflow.sources.large_csv import ERROR, read_large_csv
+from deedflow.sources.headers import ERROR, ROW_ORDER
+from deedflow.sources.large_csv import read_large_csv
+from deedflow.sources.large_parquet import read_large_parquet
 from deedflow.sources.raw_files import LOCAL
 from deedflow.storage.paths import child, write_parquet
 from deedflow.storage.scratch import materialize
-from deedflow.storage.warehouse import STANDALONE, Entry, Warehouse, scan_in_order
-
-# Spark's error conditions for a Parquet source that it cannot take. Any other error ends the run.
-_BAD_PARQUET = ("FAILED_READ_FILE", "PARQUET_TYPE_", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
-
-
-def store_file(warehouse: Warehouse, location: str, file: Row) -> Entry | None:
-    """Store a file or dataset of a folder listing at ``location`` and return its catalog entry.
-
-    Damaged CSV raises ``UnreadableFileError``. Parquet that Spark cannot take gives None, since
-    Arrow may still read it: it has no quarrel with nanosecond timestamps or names that start with ``_``.
-    """
-    spark, source = warehouse.spark, child(file.root, file.path)
-    try:
-        rows = typed_csv(spark, source) if file.format == "csv" else scan_in_order(spark, source)
-        return store(warehouse, location, rows, file.stem, file.origin, file.path)
-    except (PySparkException, Py4JJavaError) as error:
-        if file.format == "parquet" and any(condition in str(error) for condition in _BAD_PARQUET):
-            return None
-        raise
+from deedflow.storage.warehouse import STANDALONE, Entry, Warehouse
+
+
+def store_file(warehouse: Warehouse, location: str, file: Row) -> Entry:
+    """Store a file or dataset of a folder listing at ``location`` and return its entry, or raise if it is damaged."""
+    naming = file.stem, file.origin, file.path
+    if file.format == "csv":
+        return store(warehouse, location, typed_csv(warehouse.spark, child(file.root, file.path)), *naming)
+    rows, families = read_large_parquet(warehouse.spark, file.root, file.path, file.is_folder)
+    return store(warehouse, location, rows, *naming)._replace(families=families)
 
 
 def store(warehouse: Warehouse, location: str, rows: DataFrame, name: str, origin: str, path: str) -> Entry:

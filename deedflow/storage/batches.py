@@ -3,32 +3,72 @@
 Each batch is written to a folder of its own and counts only once Spark has marked that write as
 finished. A job that stops half-way therefore leaves the table as it was, and a batch whose label
 is already stored is skipped. Nothing is rewritten in place. A table has one writer at a time.
+
+When the newest folders are many, or large, they are merged into a new one that replaces them, with
+a subfolder for each hash bucket of the first key. A lookup opens only the buckets of its keys, and
+pushes their range down to the sorted files, so it costs what it asks for and not what the table holds.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, partial, reduce
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.errors import MissingTableError
-from deedflow.operators.joins import matching
+from deedflow.functions.sql import literal
+from deedflow.operators.joins import BROADCAST_BYTES, balanced_join, matching, measured_bytes
 from deedflow.operators.ordering import first_per_key
+from deedflow.storage import paths
 from deedflow.storage.paths import child, escape_glob, finished_children, replacing
 
-_SEQUENCE = "_sequence"
-# Labels are percent-encoded in folder names, so none can end like a snapshot.
-_SNAPSHOT = "+snapshot"
+BUCKET_BYTES = 64 << 20
+# Bucket counts are powers of two up to this, so one hash finds a key's bucket in every folder.
+_MAX_BUCKETS = 1 << 16
+_SEQUENCE, _PART = "_sequence", "_part"
 
 
-class _BatchFolders:
-    """The finished batches of a table, in folders named ``<sequence>-<label>``, as of opening it."""
+class _Folder(NamedTuple):
+    """A batch, ``<sequence>-<label>``; or ``<sequence>-+<first>+<buckets>``, which replaces all from ``first`` on.
+
+    Labels are percent-encoded, so none holds a plus. A folder laid out by value has 0 buckets.
+    """
+
+    name: str
+    sequence: int
+    label: str
+    first: int
+    buckets: int
 
-    def __init__(self, spark: SparkSession, path: str):
+    @classmethod
+    def named(cls, name: str) -> "_Folder":
+        sequence, _, label = name.partition("-")
+        first, buckets = label.split("+")[1:] or (sequence, 1)
+        return cls(name, int(sequence), label, int(first), int(buckets))
+
+
+class _BatchFolders:
+    """The finished folders of a table, as of opening it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        merge_after: int = 20,
+        bucket_bytes: int | None = None,
+    ):
         self.spark = spark
         self.path = str(path)
-        self._folders = finished_children(spark, self.path)
+        self.keys = list(keys)
+        self.merge_after = merge_after
+        self.bucket_bytes = bucket_bytes or BUCKET_BYTES
+        self._folders = list(map(_Folder.named, finished_children(spark, self.path)))
+        self._found_at_opening = len(self._folders)
+        self._bytes = cache(lambda folder: paths.summary(spark, child(self.path, folder.name))[0])
         self._schema = None
 
     @property
@@ -42,87 +82,145 @@ class _BatchFolders:
         """The rows that the batch with this label wrote."""
         return self._scan(self._labelled(label)).drop(_SEQUENCE)
 
-    def _labelled(self, label: str) -> list[str]:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._live()).drop(_SEQUENCE)
+
+    def _current(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._scan(folders)
+
+    def _labelled(self, label: str) -> list[_Folder]:
         encoded = quote(label, safe="")
-        return [folder for folder in self._folders if folder.partition("-")[2] == encoded]
+        return [folder for folder in self._folders if folder.label == encoded]
+
+    def _live(self) -> list[_Folder]:
+        live: list[_Folder] = []
+        for folder in self._folders:
+            live = [*[older for older in live if older.sequence < folder.first], folder]
+        return live
 
     @property
     def _next_sequence(self) -> int:
-        return int(self._folders[-1].partition("-")[0]) + 1 if self._folders else 0
+        return self._folders[-1].sequence + 1 if self._folders else 0
 
-    def _write(self, label: str, rows: DataFrame, suffix: str = "") -> None:
-        folder = f"{self._next_sequence:09d}-{quote(label, safe='')}{suffix}"
-        replacing(rows).parquet(child(self.path, folder))
-        self._schema = rows.schema
-        self._folders.append(folder)
+    def _add(self, label: str, rows: DataFrame) -> None:
+        if label not in self:
+            self._write(quote(label, safe=""), rows.withColumn(_SEQUENCE, F.lit(self._next_sequence)))
+            self._merge_newest()
+
+    def _write(self, ending: str, rows: DataFrame) -> None:
+        name = f"{self._next_sequence:09d}-{ending}"
+        replacing(rows).parquet(child(self.path, name), partitionBy=_PART if _PART in rows.columns else None)
+        self._schema = rows.drop(_PART).schema
+        self._folders.append(_Folder.named(name))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _merge_newest(self) -> None:
+        """An older folder joins only once the newer ones add up to half of it, so a row is rewritten a few times."""
+        live = self._live()
+        start, size = len(live) - 1, self._bytes(live[-1])
+        if len(live) <= self.merge_after and not (self.keys and size > self.bucket_bytes):
+            return
+        while start and (start >= self.merge_after or self._bytes(live[start - 1]) <= max(2 * size, self.bucket_bytes)):
+            start -= 1
+            size += self._bytes(live[start])
+        buckets = min(_MAX_BUCKETS, 1 << math.ceil(math.log2(max(1, size / self.bucket_bytes)))) if self.keys else 1
+        rows = self._current(live[start:])
+        if buckets > 1:
+            rows = rows.selectExpr("*", f"{self._bucket(buckets)} AS {_PART}").hint("rebalance", _PART)
+            rows = rows.sortWithinPartitions(_PART, *reversed(self.keys))
+        self._write(f"+{live[start].first}+{buckets}", rows)
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64(string({self.keys[0]})), {buckets})"
+
+    def _scan(self, folders: Sequence[_Folder], buckets: Sequence[int] | None = None) -> DataFrame:
         if not folders:
             raise MissingTableError(f"No such batch has been written to {self.path}.")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*[escape_glob(child(self.path, folder)) for folder in folders])
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        self._schema = self._schema or reader.parquet(escape_glob(child(self.path, self._folders[-1].name))).schema
+        locations = []
+        for folder in folders:
+            location = child(self.path, folder.name)
+            if buckets is None or folder.buckets < 2:
+                locations.append(location)
+            else:
+                wanted = {f"{_PART}={bucket % folder.buckets}" for bucket in buckets}
+                locations += map(partial(child, location), wanted.intersection(paths.children(self.spark, location)))
+        return reader.schema(self._schema).parquet(*map(escape_glob, locations))
+
+    def _matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``wanted``, which holds the first key and maybe others."""
+        live = self._live()
+        if all(folder.buckets < 2 for folder in live):
+            return matching(self._scan(live), wanted)
+        wanted = wanted.distinct()
+        extents = [f"struct(string(min({name})), string(max({name})), bool_or({name} IS NULL))" for name in wanted.columns]
+        buckets = f"collect_set({self._bucket(_MAX_BUCKETS)})"
+        buckets, size, *extents = wanted.selectExpr(buckets, measured_bytes(wanted), *extents).first()
+        rows = self._scan(live, buckets)
+        for (name, data_type), (low, high, has_null) in zip(wanted.dtypes, extents):
+            bounds = [f"CAST({'NULL' if bound is None else literal(bound)} AS {data_type})" for bound in (low, high)]
+            rows = rows.where(f"{name} BETWEEN {' AND '.join(bounds)} OR {name} IS NULL AND {bool(has_null)}")
+        return matching(rows, wanted, broadcast=size <= BROADCAST_BYTES)
 
 
 class AppendTable(_BatchFolders):
-    """A table whose batches only add rows."""
+    """A table whose batches only add rows. ``keys`` are needed only for lookups."""
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows``, unless a batch with this label is stored already."""
-        if label not in self:
-            self._write(label, rows)
+        self._add(label, rows)
 
-    def read(self) -> DataFrame:
-        return self._scan(self._folders)
+    def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that agree with a row of the key columns ``wanted``; if given a label, only those of older batches."""
+        rows = self._matching(wanted)
+        if before is not None:
+            rows = rows.where(f"{_SEQUENCE} < {self._labelled(before)[0].sequence}")
+        return rows.drop(_SEQUENCE)
 
-    def before(self, label: str) -> DataFrame | None:
-        """The rows of the batches older than the one with this label; None if that is the first."""
-        older = self._folders[: self._folders.index(self._labelled(label)[0])]
-        return self._scan(older) if older else None
+    def compact(self, by: str, rows_per_file: int = 16_000_000) -> None:
+        """Rewrite the table in few files that each hold one value of the column ``by``.
+
+        The files that this replaces are dropped if this object wrote them. Their emptied folders
+        stay, so that the labels are still known.
+        """
+        live = self._live()
+        if [folder.buckets for folder in live] in ([], [0]):
+            return
+        rows = self._scan(live).selectExpr("*", f"coalesce(string({by}), '') AS {_PART}")
+        crowded = rows.groupBy(_PART).agg(F.expr(f"count(*) DIV {rows_per_file} + 1 AS _files")).where("_files > 1")
+        content = ", ".join(rows.columns)
+        dealt = balanced_join(rows, crowded, _PART, spread_by=content)
+        dealt = dealt.repartition(_PART, F.expr(f"pmod(hash({content}), coalesce(_files, 1))")).drop("_files")
+        self._write(f"+{live[0].first}+0", dealt)
+        for folder in self._folders[self._found_at_opening : -1]:
+            paths.drop_data_files(self.spark, child(self.path, folder.name))
 
 
 class KeyedTable(_BatchFolders):
     """A table with one current row per key; null is a key like any other.
 
-    A batch stores only the rows it changes, and readers take the newest row of each key, so a
-    write costs what the batch costs and not what the table does. After ``snapshot_every`` batches
-    the current rows are written out together, which bounds what a reader has to merge.
+    A batch stores only the rows it changes, and readers take the newest row of each key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live()
-        return self._scan(live).drop(_SEQUENCE) if len(live) == 1 else self._newest(self._scan(live))
-
     def lookup(self, *wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of any of ``wanted``, which hold key columns only."""
-        versions = self._scan(self._live())
-        return self._newest(reduce(DataFrame.union, [matching(versions, keys) for keys in wanted]))
+        return self._newest(reduce(DataFrame.union, map(self._matching, wanted))).drop(_SEQUENCE)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless a batch with this label is stored already."""
-        if label in self:
-            return
-        self._write(label, self._stamped(rows))
-        if len(self._live()) > self.snapshot_every:
-            self._write(label, self._stamped(self.read()), _SNAPSHOT)
+        self._add(label, rows)
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows`` into the table: ``combine`` reduces them and their stored rows to one per key."""
+        if label in self:
+            return
         if self.exists:
             rows = rows.union(self.lookup(rows.select(*self.keys)).select(*rows.columns))
         self.upsert(label, combine(rows))
 
-    def _live(self) -> list[str]:
-        snapshots = [at for at, folder in enumerate(self._folders) if folder.endswith(_SNAPSHOT)]
-        return self._folders[max(snapshots, default=0) :]
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SEQUENCE, F.lit(self._next_sequence))
+    def _current(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._scan(folders) if len(folders) == 1 else self._newest(self._scan(folders))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, f"{_SEQUENCE} DESC").drop(_SEQUENCE)
+        return first_per_key(versions, self.keys, f"{_SEQUENCE} DESC")

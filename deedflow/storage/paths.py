@@ -46,6 +46,37 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly inside ``folder``."""
+    filesystem, path = _resolve(spark, folder)
+    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+
+
+def summary(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes and the number of files under ``folder``."""
+    filesystem, path = _resolve(spark, folder)
+    content = filesystem.getContentSummary(path)
+    return content.getLength(), content.getFileCount()
+
+
+def drop_data_files(spark: SparkSession, dataset: str) -> None:
+    """Empty a dataset that the caller has itself just written and replaced, leaving its mark of being finished."""
+    for name in children(spark, dataset):
+        if name != _SUCCESS:
+            filesystem, path = _resolve(spark, child(dataset, name))
+            filesystem.delete(path, True)
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """``qualified`` for a path that need not exist yet."""
+    filesystem, hadoop_path = _resolve(spark, str(path))
+    hadoop_path, names = filesystem.makeQualified(hadoop_path), []
+    while not filesystem.exists(hadoop_path):
+        names.insert(0, hadoop_path.getName())
+        hadoop_path = hadoop_path.getParent()
+    return child(filesystem.resolvePath(hadoop_path).toString(), *names)
+
+
 def qualified(spark: SparkSession, path: str) -> str | None:
     """The full URI at which Spark finds ``path``, through any mount table; None if nothing is there."""
     filesystem, hadoop_path = _resolve(spark, str(path))

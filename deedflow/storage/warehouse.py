@@ -14,7 +14,9 @@ dataset. An *external* one is a dataset registered where it lies. ``table`` hide
 Rows are written first and catalog entries last, so readers never see half a table.
 """
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +26,13 @@ from deedflow.errors import EmptyWarehouseError, MissingTableError
 from deedflow.functions.conversion import cell_value, family_of
 from deedflow.functions.sql import literal, quoted
 from deedflow.operators.cleaning import normalize_columns
+from deedflow.session import concurrently
 from deedflow.sources.cells import declared_value
 from deedflow.sources.headers import ROW_ORDER
 from deedflow.sources.raw_files import SOURCE_FILE
 from deedflow.storage.batches import KeyedTable
 from deedflow.storage.paths import child, escape_glob, finished_children, replacing
+from deedflow.storage.scratch import scratch_folder
 
 PACKED, STANDALONE, EXTERNAL = "packed", "standalone", "external"
 CATALOG_SCHEMA = """
@@ -37,12 +41,15 @@ CATALOG_SCHEMA = """
     types ARRAY<STRING>, part STRING, file_no BIGINT
 """
 PACKED_KEY = ["location", "file_no", "sheet_pos"]
+# Large tables each take jobs of their own. The driver holds the entries of this many at a time.
+DATASETS_AT_ONCE = 1_000
 
-_PACKED_SCHEMA = "location STRING, file_no BIGINT, sheet_pos INT, row_pos BIGINT, cells ARRAY<STRING>"
+_PACKED_SCHEMA = """
+    location STRING, file_no BIGINT, sheet_pos INT, signature STRING, row_pos BIGINT, cells ARRAY<STRING>, kinds STRING
+"""
 _MANIFEST_SCHEMA = "source_file STRING, table STRING, rows BIGINT, cols ARRAY<STRING>"
 _REJECTED_SCHEMA = "load STRING, origin STRING, path STRING, reason STRING"
 _ROWS_PER_TASK = 250_000
-_MAX_BROADCAST_PARTS = 200_000
 
 
 class Entry(NamedTuple):
@@ -76,17 +83,13 @@ class Entry(NamedTuple):
 
 
 def scan_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or dataset with clean column names and ``ROW_ORDER``; parts count in name order."""
-    scan = spark.read.parquet(escape_glob(path))
-    names = normalize_columns(scan).columns
-    rows = scan.select("*", "_metadata.file_path", "_metadata.row_index").toDF(*names, "@file", ROW_ORDER)
-    part_count = len(scan.inputFiles())
-    if part_count > 1:
-        first_row = "shiftleft(bigint(row_number() OVER (ORDER BY `@file`)), 36) AS `@first`"
-        parts = rows.select("`@file`").distinct().selectExpr("*", first_row)
-        rows = rows.join(F.broadcast(parts) if part_count <= _MAX_BROADCAST_PARTS else parts, "@file")
-        rows = rows.withColumn(ROW_ORDER, F.expr(f"`@first` + {quoted(ROW_ORDER)}"))
-    return rows.select(*map(quoted, [*names, ROW_ORDER]))
+    """A Parquet file or dataset with the clean names of all its parts' columns, and ``ROW_ORDER``.
+
+    That is a struct of the part's path and the row's index in it, which takes no shuffle.
+    """
+    scan = spark.read.option("mergeSchema", True).parquet(escape_glob(path))
+    order = F.struct("_metadata.file_path", "_metadata.row_index")
+    return scan.select("*", order).toDF(*normalize_columns(scan).columns, ROW_ORDER)
 
 
 class Warehouse:
@@ -143,17 +146,35 @@ class Warehouse:
             .toDF(*entry.cols, ROW_ORDER)
         )
 
-    def split_by_layout(self, entries: DataFrame) -> tuple[DataFrame, list[Entry]]:
-        """For jobs over many tables: one scan that covers the packed ``entries``, and the others.
+    def packed_rows(self, entries: DataFrame) -> DataFrame:
+        """One scan of the loads that hold these packed ``entries``.
+
+        It has ``PACKED_KEY``, the ``signature`` of column names, ``row_pos``, ``cells`` and ``kinds``. It
+        also holds tables that were not asked for or have been replaced, until it is joined to the entries.
+        """
+        return self._packed([location for (location,) in entries.select("location").distinct().collect()])
+
+    def over_tables(
+        self, entries: DataFrame, of_packed: Callable[[DataFrame], DataFrame], of_dataset: Callable[[Entry], DataFrame]
+    ) -> DataFrame:
+        """One result over any number of tables, with a plan of two branches at most.
 
-        The scan has ``PACKED_KEY, row_pos, cells``. It also holds tables that were not asked for
-        or have been replaced, until it is joined to the entries. The others are few, being large,
-        and are opened one by one.
+        ``of_packed`` gets the ``packed_rows`` of those ``entries`` that are packed. The other tables
+        are large, and the result of ``of_dataset`` for each is stored by a job of its own.
         """
-        unless_packed = f"IF(layout = '{PACKED}', NULL, struct(*)) AS entry"
-        found = entries.selectExpr("location", unless_packed).distinct().collect()
-        loads = [location for location, entry in found if entry is None]
-        return self._packed(loads), [Entry(*entry) for _, entry in found if entry is not None]
+        loads = entries.selectExpr(f"IF(layout = '{PACKED}', location, NULL)").distinct().collect()
+        result = of_packed(self._packed([location for (location,) in loads if location]))
+        if all(location for (location,) in loads):
+            return result
+        folder, schema = scratch_folder(self.spark, "tables"), result.schema.toNullable()
+
+        def store(number: int, entry: Entry) -> None:
+            of_dataset(entry).toDF(*schema.names).to(schema).write.parquet(child(folder, str(number)))
+
+        others = enumerate(map(Entry._make, entries.where(f"layout != '{PACKED}'").toLocalIterator()))
+        for group in batched(others, DATASETS_AT_ONCE):
+            concurrently(self.spark, *[partial(store, *numbered) for numbered in group])
+        return result.union(self.spark.read.schema(schema).parquet(escape_glob(folder), recursiveFileLookup=True))
 
     def locations_in_use(self) -> DataFrame:
         """The datasets that stored tables point to. Whatever else lies under ``loads/`` may be expired."""

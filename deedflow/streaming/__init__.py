@@ -2,5 +2,6 @@
 
 None uses a watermark: rows come weeks or months late, and every one must count. Each job keeps
 its checkpoint beside its tables and labels their batches with the stream's batch id, so a batch
-that is replayed after a stop is not stored twice.
+that is replayed after a stop is not stored twice. All that a job remembers is in those tables, and
+none of it on the executors. ``aliases`` and ``dayfirst`` are those of the batch run.
 """

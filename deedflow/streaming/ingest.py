@@ -25,23 +25,27 @@ def keep_warehouse(files: DataFrame, warehouse: Warehouse, interval: str | None
     """
     spark = warehouse.spark
 
-    def store(label: str, arrived: DataFrame) -> None:
+    def store(label: str, arrived: DataFrame) -> list[str]:
+        """Returns the origins that gained or lost a table."""
         tables, rejected = pack(warehouse, label, discover(arrived))
         candidates, _ = concurrently(
             spark, partial(materialize, winners(tables)), partial(warehouse.write_rejected, label, rejected)
         )
-        if warehouse.entries.exists:
-            rivals = warehouse.entries.lookup(candidates.select("table_name"))
-            candidates = (
-                candidates.join(rivals.select("table_name", F.expr(f"{PRECEDENCE} AS rival")), "table_name", "left")
-                .where(f"rival IS NULL OR {PRECEDENCE} >= rival")
-                .drop("rival")
-            )
-        warehouse.entries.upsert(label, candidates)
+        if not warehouse.entries.exists:
+            warehouse.entries.upsert(label, candidates)
+            return list(ORIGINS)
+        rivals = warehouse.entries.lookup(candidates.select("table_name"))
+        rivals = rivals.selectExpr("table_name", f"{PRECEDENCE} AS rival", "origin AS ousted")
+        accepted = candidates.join(rivals, "table_name", "left").where(f"rival IS NULL OR {PRECEDENCE} >= rival")
+        accepted = materialize(accepted)
+        origins = accepted.selectExpr("array_union(collect_set(origin), collect_set(ousted))")
+        upsert = partial(warehouse.entries.upsert, label, accepted.drop("rival", "ousted"))
+        return concurrently(spark, origins.first, upsert)[0][0]
 
     def handle(label: str, arrived: DataFrame) -> None:
-        if label not in warehouse.entries:
-            store(label, arrived)
-        concurrently(spark, *[partial(warehouse.write_manifest, origin, warehouse.catalog()) for origin in ORIGINS])
+        # A replayed batch may have stopped before either manifest.
+        changed = ORIGINS if label in warehouse.entries else store(label, arrived)
+        catalog = materialize(warehouse.catalog()) if len(changed) > 1 else warehouse.catalog()
+        concurrently(spark, *[partial(warehouse.write_manifest, origin, catalog) for origin in changed])
 
     return each_batch(files, warehouse.root, handle, interval)

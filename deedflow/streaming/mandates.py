@@ -5,9 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deedflow.operators.conform import fact_deal
-from deedflow.operators.joins import matching
-from deedflow.operators.mandates import mandate_rows, match_mandates
+from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases
+from deedflow.operators.conform import bound_id, fact_deal
+from deedflow.operators.mandates import mandate_rows, match_mandates, period_of
 from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable
 from deedflow.storage.paths import child
@@ -20,41 +20,54 @@ class MandateMatches:
 
     Since no row is ever too late, a stream-stream join would have to hold both streams in executor
     state for good, and all rows of a busy mandate in one partition of it. They are kept in Parquet
-    instead. A batch of ordinary size is broadcast against them, so they are scanned but not shuffled.
+    instead, by mandate and ``period``, and a batch looks up only those of its own mandates and periods.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_days: int = 365):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_days: int = 365,
+        aliases: Aliases = DEFAULT_ALIASES,
+        dayfirst: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.max_days = max_days
-        self.deals = AppendTable(spark, child(folder, "deals"))
-        self.mandates = AppendTable(spark, child(folder, "mandates"))
+        self.rules = {"aliases": aliases, "dayfirst": dayfirst}
+        self.deals = AppendTable(spark, child(folder, "deals"), ["mandate_id", "period"])
+        self.mandates = AppendTable(spark, child(folder, "mandates"), ["mandate_id", "period"])
         self.matches = AppendTable(spark, child(folder, "matches"))
 
     def follow(self, mandates: DataFrame, deals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start matching two streams of raw rows."""
-        offers = mandate_rows(mandates).selectExpr("mandate_id", "created_at AS mandate_at")
-        signings = fact_deal(deals, ["row_no", "id_mandat"]).selectExpr(
-            "row_no", "id_mandat AS mandate_id", "compromise_signed_at"
-        )
+        offers = mandate_rows(mandates, **self.rules).selectExpr("mandate_id", "created_at AS mandate_at")
+        keep = ["row_no", f"{bound_id(deals, 'mandate_id', self.rules['aliases'])} AS mandate_id"]
+        signings = fact_deal(deals, keep, **self.rules).select("row_no", "mandate_id", "compromise_signed_at")
         return each_batch(offers.unionByName(signings, allowMissingColumns=True), self.folder, self._take_in, interval)
 
     def _take_in(self, label: str, rows: DataFrame) -> None:
-        rows = materialize(rows)
+        period = period_of("coalesce(mandate_at, compromise_signed_at)", self.max_days)
+        rows = materialize(rows.selectExpr("*", f"{period} AS period"))
+        offers = rows.select("mandate_id", "period", "mandate_at").dropna().distinct()
         concurrently(
             self.spark,
-            partial(self.deals.append, label, rows.select("row_no", "mandate_id", "compromise_signed_at").dropna()),
-            partial(self._add_unseen_mandates, label, rows.select("mandate_id", "mandate_at").dropna().distinct()),
+            partial(self.deals.append, label, rows.drop("mandate_at").dropna()),
+            partial(self._add_unseen_mandates, label, offers),
         )
+
+        def reach(new: DataFrame, step: int) -> DataFrame:
+            return new.selectExpr("mandate_id", f"explode(array(period, period + {step})) AS period")
+
         # A pair is added by the batch that brings the later of its two halves.
-        new_deals = self.deals.batch(label)
-        sides = [(new_deals, matching(self.mandates.read(), new_deals.select("mandate_id")))]
-        if (earlier_deals := self.deals.before(label)) is not None:
-            sides.append((earlier_deals, self.mandates.batch(label)))
-        pairs = concurrently(self.spark, *[partial(match_mandates, *side, self.max_days) for side in sides])
-        self.matches.append(label, reduce(DataFrame.union, pairs))
+        new_deals, new_mandates = self.deals.batch(label), self.mandates.batch(label)
+        sides = [(new_deals, self.mandates.lookup(reach(new_deals, -1)))]
+        if self.matches.exists:
+            sides.append((self.deals.lookup(reach(new_mandates, 1), before=label), new_mandates))
+        jobs = [partial(match_mandates, *[half.drop("period") for half in side], self.max_days) for side in sides]
+        self.matches.append(label, reduce(DataFrame.union, concurrently(self.spark, *jobs)))
 
     def _add_unseen_mandates(self, label: str, arrived: DataFrame) -> None:
         if self.mandates.exists:
-            arrived = arrived.join(matching(self.mandates.read(), arrived), arrived.columns, "left_anti")
+            arrived = arrived.join(self.mandates.lookup(arrived), arrived.columns, "left_anti")
         self.mandates.append(label, arrived)

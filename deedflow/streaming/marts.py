@@ -7,28 +7,43 @@ from pyspark.sql.streaming import StreamingQuery
 from deedflow.functions.money import money_sum
 from deedflow.models.churn import OBSERVATION_MONTHS, ChurnModel, churn_label, early_tenure
 from deedflow.operators import conform, marts
+from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases
 from deedflow.storage.batches import KeyedTable
-from deedflow.storage.scratch import write_scratch
-from deedflow.streaming.sinks import each_batch, upsert_aggregates
+from deedflow.storage.scratch import materialize, write_scratch
+from deedflow.streaming.sinks import each_batch
 
 
-def keep_funnel(deals: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
-    """Keep the funnel in ``table``, keyed by ``ym``, from raw deals. The state is one row per month."""
-    return upsert_aggregates(marts.funnel(conform.fact_deal(deals)), table, interval, state_partitions=1)
+def keep_funnel(
+    deals: DataFrame,
+    table: KeyedTable,
+    interval: str | None = None,
+    aliases: Aliases = DEFAULT_ALIASES,
+    dayfirst: bool = False,
+) -> StreamingQuery:
+    """Keep the funnel in ``table``, keyed by ``ym``, from raw deals."""
+
+    def handle(label: str, arrived: DataFrame) -> None:
+        added = materialize(marts.funnel(arrived))
+        table.merge(label, added, lambda rows: rows.groupBy("ym").agg(*marts.summed_measures()))
+
+    return each_batch(conform.fact_deal(deals, (), aliases, dayfirst), table.path, handle, interval)
 
 
 def keep_dim_agent(
-    agents: DataFrame, table: KeyedTable, interval: str | None = None, state_partitions: int | None = None
+    agents: DataFrame,
+    table: KeyedTable,
+    interval: str | None = None,
+    aliases: Aliases = DEFAULT_ALIASES,
+    dayfirst: bool = False,
 ) -> StreamingQuery:
     """Keep the dimension in ``table``, keyed by ``agent_id``. The lowest ``row_no`` wins, whenever it comes."""
-    first = f"min_by(struct({', '.join(conform.AGENT_COLUMNS)}, row_no), row_no) AS first"
-    dimension = (
-        conform.agent_rows(agents, ["row_no"])
-        .groupBy("agent_id")
-        .agg(F.expr(first), F.expr("count(*) AS rows_seen"))
-        .select("first.*", "rows_seen")
-    )
-    return upsert_aggregates(dimension, table, interval, state_partitions)
+    first = F.expr(f"min_by(struct({', '.join(conform.AGENT_COLUMNS)}, row_no), row_no) AS first")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("agent_id").agg(first, F.expr("sum(rows_seen) AS rows_seen")).select("first.*", "rows_seen")
+
+    rows = conform.agent_rows(agents, ["row_no", "1L AS rows_seen"], aliases, dayfirst)
+    return each_batch(rows, table.path, lambda label, arrived: table.merge(label, arrived, combine), interval)
 
 
 def keep_churn_scores(
@@ -38,6 +53,8 @@ def keep_churn_scores(
     table: KeyedTable,
     interval: str | None = None,
     months: int = OBSERVATION_MONTHS,
+    aliases: Aliases = DEFAULT_ALIASES,
+    dayfirst: bool = False,
 ) -> StreamingQuery:
     """Keep features and scores in ``table``, keyed by ``agent_id``, for a fixed dimension and model.
 
@@ -62,4 +79,4 @@ def keep_churn_scores(
 
     zeros = ["0D AS fees_0_6", "0L AS compromises_0_6", "CAST(array() AS ARRAY<STRING>) AS active_months"]
     store("start", churn_label(dim).selectExpr(*fixed, *zeros))
-    return each_batch(conform.fact_deal(deals), table.path, handle, interval)
+    return each_batch(conform.fact_deal(deals, (), aliases, dayfirst), table.path, handle, interval)

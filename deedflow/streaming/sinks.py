@@ -1,17 +1,12 @@
 """Starting a stream that hands each batch to a function."""
 
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deedflow.storage.batches import KeyedTable
 from deedflow.storage.paths import child
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
-
 
 def each_batch(
     stream: DataFrame, folder: str, handle: Callable[[str, DataFrame], None], interval: str | None = None
@@ -22,34 +17,8 @@ def each_batch(
     once it has caught up, which suits a scheduled job.
     """
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", child(folder, "_checkpoint"))
+        stream.writeStream.option("checkpointLocation", child(folder, "_checkpoint"))
         .foreachBatch(lambda rows, batch_id: handle(f"batch_{batch_id}", rows))
         .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
         .start()
     )
-
-
-def upsert_aggregates(
-    aggregates: DataFrame, table: KeyedTable, interval: str | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Write the changed rows of a streaming aggregation to ``table`` after every batch.
-
-    Spark splits the state as it splits shuffles when a query first starts, and never adapts that.
-    So it is set here: to ``state_partitions``, or else to the number of cores.
-    """
-    spark = aggregates.sparkSession
-
-    def handle(label: str, changed: DataFrame) -> None:
-        if label in table:
-            # The state of a replayed batch is saved only if its rows are computed again.
-            changed.write.format("noop").mode("append").save()
-        table.upsert(label, changed)
-
-    with _starting:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
-        try:
-            return each_batch(aggregates, table.path, handle, interval)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

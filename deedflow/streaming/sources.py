@@ -3,17 +3,20 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from deedflow.storage.paths import escape_glob
+from deedflow.storage.paths import escape_glob, summary
 
 
-def file_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, landing_dir: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(**options).parquet(escape_glob(landing_dir))
 
 
-def replay(table: DataFrame, landing_dir: str, schema: str, batches: int = 3) -> DataFrame:
+def replay(table: DataFrame, landing_dir: str, schema: StructType | str, batches: int = 3) -> DataFrame:
     """Add a stored table's rows to a landing folder, and stream that folder in about ``batches`` batches.
 
     This backfills a streaming job with history through the very code that will handle new rows.
@@ -21,5 +24,5 @@ def replay(table: DataFrame, landing_dir: str, schema: str, batches: int = 3) ->
     spark = table.sparkSession
     parts = table if table.rdd.getNumPartitions() >= 2 * batches else table.repartition(2 * batches)
     parts.write.mode("append").parquet(landing_dir)
-    files = len(spark.read.schema(schema).parquet(escape_glob(landing_dir)).inputFiles())
-    return file_stream(spark, landing_dir, schema, math.ceil(files / batches))
+    data_files = summary(spark, landing_dir)[1] - 1
+    return file_stream(spark, landing_dir, schema, math.ceil(data_files / batches))

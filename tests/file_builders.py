@@ -66,9 +66,9 @@ def workbook(sheets: dict[str, list[list]], date1904: bool = False) -> bytes:
     return content.getvalue()
 
 
-def parquet(columns: dict) -> bytes:
+def parquet(columns: dict, **options) -> bytes:
     content = io.BytesIO()
-    pq.write_table(pa.table(columns), content)
+    pq.write_table(pa.table(columns), content, **options)
     return content.getvalue()
 
 

@@ -31,6 +31,15 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def columns_of(table: pa.Table) -> dict[str, list]:
+    """Each column's values, with ``math.nan`` itself for any NaN, so that lists of them compare equal."""
+    return {name: [value if value == value else math.nan for value in values] for name, values in table.to_pydict().items()}
+
+
+def executed_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-12) -> None:
     """Both have the same rows in any order, floats within ``tolerance``, relative or absolute."""
 

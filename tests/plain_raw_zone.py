@@ -5,6 +5,7 @@ It shares no code with the library, and knows only as much of each format as the
 
 import html
 import io
+import math
 import re
 import unicodedata
 import zipfile
@@ -49,7 +50,7 @@ class Table:
         """Each column as the warehouse should hand it back."""
         columns = {}
         for at, name in enumerate(self.cols):
-            values = [row[at] if row[at] == row[at] else None for row in self.cells]
+            values = [row[at] if row[at] == row[at] else math.nan for row in self.cells]
             if self.format == "csv":
                 read = {
                     "long": int,

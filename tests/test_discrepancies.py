@@ -1,34 +1,64 @@
-"""Branch files against the central list of deals."""
+"""Branch files against the central list of deals, on rows written by hand."""
 
 from datetime import datetime
 
-from deedflow.operators.quality import branch_discrepancies
+import pytest
+
+from deedflow.plans.warehouse import branch_discrepancies, deal_ledger
 from deedflow.session import local_frame
-from deedflow.stages.consolidate import identified_deals
-from deedflow.stages.ingest import ingest_files
-from deedflow.storage.warehouse import Warehouse
+from deedflow.sources.exports import SCHEMAS, export_path
 from tests.helpers import assert_rows
 
-BRANCH_CSV = """N° dossier,Agent-ID,Date signature,Date acte,CA HT
-1,007,2024-03-09 10:00,,100.001
+HEADER = "N° dossier,Agent-ID,Date signature,Date acte,CA HT\n"
+AGREEING = """1,A7,2024-03-09 10:00,,100.001
+1,0000007,09/03/2024,,
+1,7.0,3/9/2024,,
 1,,,,
-1,8,2024-03-10,2024-06-01,90
+3,A8,2024-05-04,01/07/2024,60
+"""
+CONTRADICTING = """1,17,2024-03-10,2024-06-01,90
 2.0,7,2024-03-09,2024-06-01,100
 ,7,2024-03-09,,100
-""".encode()
+3,9,13/04/2024,2024-07-02,
+"""
 
 
-def test_only_contradictions_are_listed(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
-    ingest_files(
-        warehouse, local_frame(spark, [("local", "a.csv", BRANCH_CSV)], "origin STRING, path STRING, content BINARY")
-    )
-    central = local_frame(
-        spark,
-        [(1, "7", datetime(2024, 3, 9), None, 100.0), (3, "7", None, None, None)],
-        """transaction_id BIGINT, agent_id STRING,
-        compromise_signed_at TIMESTAMP_NTZ, deed_at TIMESTAMP_NTZ, fees_ht DOUBLE""",
-    )
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    folder, day = tmp_path_factory.mktemp("branches"), datetime(2024, 8, 1)
+    # The two files share a name, so ingest would keep only the one that agrees.
+    tables = {
+        "raw_files": [
+            (1, "local", "nice/ventes.csv", datetime(2024, 9, 1), (HEADER + AGREEING).encode()),
+            (2, "local", "lyon/ventes.csv", day, (HEADER + CONTRADICTING).encode()),
+        ],
+        "deal_export": [
+            (1, 1, 6, None, "2020-01-01", "2020-02-02", "5", None, day),
+            (2, 1, 7, None, "2024-03-09", None, "100", None, day),
+            (3, 3, None, None, "04/05/2024", "2024-07-01", None, None, day),
+            (4, 4, 7, None, None, None, "1", None, day),
+        ],
+    }
+    for name, rows in tables.items():
+        local_frame(spark, rows, SCHEMAS[name]).write.parquet(export_path(folder, name))
+    return str(folder)
+
+
+def test_only_contradictions_are_listed(spark, folder):
     issues = ["agent_differs", "signing_differs", "deed_missing_centrally", "fees_differ"]
-    expected = [("a", 3, issue, "1") for issue in issues] + [("a", 4, "missing_centrally", "2")]
-    assert_rows(branch_discrepancies(identified_deals(warehouse), central), expected)
+    expected = [(1, issue, 1) for issue in issues] + [(2, "missing_centrally", 2)]
+    expected += [(4, "signing_differs", 3), (4, "deed_differs", 3)]
+    assert_rows(branch_discrepancies(spark, folder), [("lyon/ventes.csv", 0, "ventes", *row) for row in expected])
+
+
+def test_the_ledger_fills_gaps_from_the_newest_file_and_replaces_nothing(spark, folder):
+    march, june = datetime(2024, 3, 9), datetime(2024, 6, 1)
+    assert_rows(
+        deal_ledger(spark, folder),
+        [
+            (1, "7", march, june, 100.0, "2024-03", True, 5, 1),
+            (2, "7", march, june, 100.0, "2024-03", False, 1, 4),
+            (3, "8", datetime(2024, 4, 5), datetime(2024, 7, 1), 60.0, "2024-04", True, 2, 2),
+            (4, "7", None, None, 1.0, None, True, 0, 0),
+        ],
+    )

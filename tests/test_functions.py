@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import permutations
 from decimal import Decimal
 
 import pytest
@@ -14,6 +15,7 @@ from deedflow.functions.money import format_euros, money_sum
 from deedflow.functions.parsing import parse_number, parse_timestamp
 from deedflow.functions.sql import literal, quoted
 from deedflow.functions.text import pad_department, strip, table_name
+from deedflow.operators.dashboard import kpis
 from deedflow.session import local_frame
 from deedflow.sources.headers import clean_headers
 from tests import plain_rules
@@ -110,6 +112,19 @@ def test_huge_sums_neither_drift_nor_overflow(spark, amounts, total):
     assert local_frame(spark, [(v,) for v in amounts], "v DOUBLE").selectExpr(money_sum("v")).first()[0] == total
 
 
+@pytest.mark.parametrize("amounts", list(permutations([1e17, 7.0, -1e17])))
+def test_a_small_fee_survives_among_huge_ones_in_any_order(spark, amounts):
+    assert local_frame(spark, [(v,) for v in amounts], "v DOUBLE").coalesce(1).selectExpr(money_sum("v")).first()[0] == 7
+
+
+@pytest.mark.parametrize(
+    "fees, text", [([1e17, 7.5], "100 000 000 000 000 008 €"), ([-0.25], "0 €"), ([], "0 €"), ([1e24], f"1{' 000' * 8} €")]
+)
+def test_the_printed_total_is_the_exact_one(spark, fees, text):
+    fact = local_frame(spark, [(None, None, fee) for fee in fees], "compromise_signed_at DATE, deed_at DATE, fees_ht DOUBLE")
+    assert kpis(fact).first().ca_ht_text == text
+
+
 def test_any_text_is_safe_as_a_literal_and_as_a_name(spark):
     text = "it's \\n ${spark.master} `a.b` \"%_\n"
     assert spark.range(1).selectExpr(literal(text)).first()[0] == text

@@ -2,28 +2,32 @@
 
 import csv
 import io
+import math
 import random
 from datetime import UTC, date, datetime, time
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedflow.errors import EmptyWarehouseError, MissingTableError, UnreadableFileError
 from deedflow.operators.aliases import resolve_aliases
+from deedflow.operators.ordering import first_rows
 from deedflow.session import local_frame
-from deedflow.sources.csv_files import decode_csv
-from deedflow.sources.headers import ROW_ORDER
-from deedflow.sources.large_csv import ERROR, _columns, read_large_csv
+from deedflow.sources.csv_files import decode_csv, fields_of
+from deedflow.sources.headers import ERROR, ROW_ORDER
+from deedflow.sources.large_csv import read_large_csv
 from deedflow.sources.workbooks import decode_workbook
 from deedflow.stages import consolidate
-from deedflow.stages.ingest import STANDALONE_BYTES, ingest_csv, ingest_files, ingest_folders
-from deedflow.storage.warehouse import Warehouse
-from tests.file_builders import AGENTS_CSV, Xml, odd_raw_zone, parquet, workbook, write_files
-from tests.helpers import assert_rows, rows_of
+from deedflow.stages.ingest import STANDALONE_BYTES, attach, ingest_csv, ingest_files, ingest_folders
+from deedflow.stages.publish import export_tables, exported_columns
+from deedflow.storage.warehouse import Warehouse, scan_in_order
+from tests.file_builders import AGENTS_CSV, DEALS_CSV, Xml, odd_raw_zone, parquet, workbook, write_files
+from tests.helpers import assert_rows, columns_of, executed_plan, rows_of
 from tests.plain_raw_zone import csv_records, read_raw_zone, settled
 
 FILES_SCHEMA = "origin STRING, path STRING, content BINARY"
@@ -51,7 +55,7 @@ def test_folders_give_the_same_warehouse_in_either_layout(spark, warehouse, tmp_
     reopened = Warehouse(spark, warehouse.root)
     assert reopened.catalog().count() == len(settled(tables))
     for name, table in settled(tables).items():
-        assert _in_order(reopened, name).to_pydict() == table.stored(), name
+        assert columns_of(_in_order(reopened, name)) == table.stored(), name
     assert_rows(reopened.rejected_files().select("origin", "path"), [(f["origin"], f["path"]) for f in unreadable])
     for origin in ("local", "remote"):
         listed = settled(table for table in tables if table.file["origin"] == origin).values()
@@ -99,14 +103,13 @@ def test_missing_and_unset_folders_do_nothing(warehouse, tmp_path):
         warehouse.catalog()
 
 
-@pytest.mark.parametrize("max_standalone", [0, 1, 9])
-def test_a_folder_of_parts_is_one_table_in_name_order(warehouse, tmp_path, monkeypatch, max_standalone):
-    monkeypatch.setattr("deedflow.stages.ingest.MAX_STANDALONE", max_standalone)
+@pytest.mark.parametrize("at_once", [1, 9])
+def test_a_folder_of_parts_is_one_table_in_name_order(warehouse, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr("deedflow.stages.ingest.DATASETS_AT_ONCE", at_once)
     parts = {f"raw/a.parquet/part-{n}.parquet": parquet({"N": [n * 2, n * 2 + 1] + [99] * n * 500}) for n in range(3)}
     parts |= {f"raw/b.csv/part-{n}.csv": f"N\n{n * 2}\n{n * 2 + 1}\n".encode() for n in range(3)}
-    write_files(
-        tmp_path, parts | {"raw/b.csv/_SUCCESS": b"", "raw/c.csv/1.csv": b"x\n1\n", "raw/c.csv/2.csv": b"y\n1\n"}
-    )
+    parts |= {"raw/b.csv/_SUCCESS": b"", "raw/c.csv/part-1.csv": b"x\n1\n", "raw/c.csv/part-2.csv": b"y\n1\n"}
+    write_files(tmp_path, parts)
     ingest_folders(warehouse, tmp_path / "raw")
     for name in "ab":
         assert [n for n in _in_order(warehouse, name)["n"].to_pylist() if n != 99] == list(range(6))
@@ -133,9 +136,8 @@ def test_a_csv_file_reads_the_same_however_it_is_cut(spark, tmp_path, range_byte
     content = ('"a\n",b,c\n' + "".join(lines) + "last").encode("utf-8-sig")
     write_files(tmp_path, {"big.csv": content})
     found = read_large_csv(spark, tmp_path / "big.csv", range_bytes).toArrow().sort_by(ROW_ORDER)
-    assert rows_of(found.select(["a", "b", "c", ERROR])) == [
-        (*cells, None) for cells, _ in decode_csv(lambda: io.BytesIO(content))[0].rows
-    ]
+    whole = [cells for chunk in decode_csv(lambda: io.BytesIO(content))[0].chunks for cells in chunk.cells.to_pylist()]
+    assert rows_of(found.select(["a", "b", "c", ERROR])) == [(*cells, None) for cells in whole]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -149,9 +151,9 @@ def test_large_and_small_csv_files_share_one_dialect(parts, width):
         expected = list(map(tuple, csv_records(b",".join([b"h"] * width) + b"\n" + data)[1:]))
     except ValueError:
         with pytest.raises(UnreadableFileError):
-            _columns(data, width)
+            fields_of(data, width)
     else:
-        assert list(zip(*[column.to_pylist() for column in _columns(data, width)])) == expected
+        assert rows_of(fields_of(data, width)) == expected
 
 
 def test_a_declared_csv_round_trips_and_a_damaged_one_replaces_nothing(warehouse, tmp_path):
@@ -167,7 +169,7 @@ def test_a_declared_csv_round_trips_and_a_damaged_one_replaces_nothing(warehouse
     assert warehouse.locations_in_use().count() == 1
 
 
-def test_parquet_values_survive_packing(spark, warehouse):
+def test_parquet_values_survive_packing_and_export(spark, warehouse, tmp_path):
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
     ledger = pa.map_(pa.int32(), pa.list_(pa.map_(pa.string(), pa.date32())))
     columns = {
@@ -187,6 +189,86 @@ def test_parquet_values_survive_packing(spark, warehouse):
     ingest_files(warehouse, local_frame(spark, files, FILES_SCHEMA))
     assert _in_order(warehouse, "t").to_pydict() == pa.table(columns).to_pydict() | {"clock": ["09:30:00.000000", None]}
     assert dict(warehouse.table("t").dtypes)["tiny"] == "tinyint"
+    export_tables(warehouse, tmp_path / "out")
+    assert pq.read_table(tmp_path / "out/t.parquet").equals(_in_order(warehouse, "t"))
+
+
+def test_types_values_and_tables_do_not_depend_on_file_size(spark, tmp_path):
+    moments = pa.array([1_710_000_000_123_456_789, -1, None], pa.timestamp("ns"))
+    deals = {
+        "agent_id": [Decimal("12345678901234567890123"), Decimal("7"), None],
+        "signed_at": moments,
+        "fees_ht": pa.array([0.1, math.nan, None], pa.float32()),
+        "seen": pa.ListArray.from_arrays([0, 1, 1, 1], moments),
+    }
+    odd_ids = {"agent_id": [Decimal("1E-9"), Decimal("70.50"), Decimal(0)], "signed_at": [None] * 3}
+    files = {
+        "deals.parquet": parquet(deals, row_group_size=2),
+        "fractions.parquet": parquet(odd_ids),
+        "unsigned.parquet": parquet(odd_ids | {"agent_id": pa.array([2**64 - 1, 0, None], pa.uint64())}),
+        "split.parquet/year=2024/part-0.parquet": parquet({"at": moments[:1]}),
+        "split.parquet/year=__HIVE_DEFAULT_PARTITION__/part-0.parquet": parquet({"at": moments[2:]}),
+        "grown.parquet/part-0.parquet": parquet({"n": [1]}),
+        "grown.parquet/part-1.parquet": parquet({"n": [2], "fees_ht": [5.0]}),
+        "grown.parquet/_SUCCESS": b"",
+        "clash.parquet/part-0.parquet": parquet({"n": [1]}),
+        "clash.parquet/part-1.parquet": parquet({"n": ["one"]}),
+        **{f"exports.csv/{name}.csv": b"x\n1\n" for name in ("a", "b", "_c")},
+    }
+    write_files(tmp_path / "raw", files)
+    small, large = Warehouse(spark, tmp_path / "small"), Warehouse(spark, tmp_path / "large")
+    ingest_folders(small, tmp_path / "raw")
+    ingest_folders(large, tmp_path / "raw", standalone_bytes=0)
+
+    described = [each.catalog().select("table_name", "path", "row_count", "cols", "families") for each in (small, large)]
+    assert_rows(described[0], catalog := rows_of(described[1]))
+    tables = {name: _in_order(small, name) for name, *_ in catalog}
+    assert sorted(tables) == ["_c", "a", "b", "deals", "fractions", "grown", "split", "unsigned"]
+    for name, table in tables.items():
+        other = _in_order(large, name)
+        assert (table.schema, columns_of(table)) == (other.schema, columns_of(other)), name
+    assert tables["deals"].schema.field("fees_ht").type == pa.float32()
+    assert columns_of(tables["deals"])["fees_ht"][1:] == [math.nan, None]
+    assert rows_of(tables["split"]) == [(datetime(2024, 3, 9, 16, 0, 0, 123456), "2024"), (None, None)]
+    assert rows_of(tables["grown"]) == [(1, None), (2, 5.0)]
+    assert_rows(small.rejected_files().select("path", "reason"), [("clash.parquet", "parts with different types for n")])
+
+    fact = rows_of(consolidate.consolidated_deals(small))
+    assert_rows(consolidate.consolidated_deals(large), fact, tolerance=0)
+    assert {row[2] for row in fact} == {"12345678901234567890123", "7", "0.000000001", "70.5", "0", str(2**64 - 1), None}
+
+
+def test_an_export_replaces_the_one_before_whatever_its_layout(spark, warehouse, tmp_path):
+    for rows, standalone_bytes in [(2, STANDALONE_BYTES), (3, STANDALONE_BYTES), (50, 0), (1, STANDALONE_BYTES)]:
+        sheet = [["n", "share", "sold"], [7, 0.5, True]]
+        write_files(tmp_path, {"raw/t.csv": b"n\n" + b" +1\n" * rows, "raw/b.xlsx": workbook({"s": sheet})})
+        ingest_folders(warehouse, tmp_path / "raw", standalone_bytes=standalone_bytes)
+        export_tables(warehouse, tmp_path / "out")
+        assert_rows(
+            exported_columns(spark, tmp_path / "out").select("table_name", "data_type", "number_sum"),
+            [("t", "long", float(rows)), ("b__s", "long", 7.0), ("b__s", "double", 0.5), ("b__s", "boolean", None)],
+        )
+
+
+def test_a_dataset_of_many_parts_is_ordered_by_one_scan_and_no_shuffle(spark, warehouse, tmp_path):
+    parts = {f"part-{n}.parquet": {"agent_id": range(n * 300, n * 300 + 300), "signed_at": [""] * 300} for n in range(4)}
+    parts["part-3.parquet"]["fees_ht"] = [1.0] * 300
+    write_files(tmp_path / "deals", {name: parquet(columns) for name, columns in parts.items()})
+    scan = scan_in_order(spark, tmp_path / "deals")
+    assert executed_plan(scan).count("FileScan") == 1 and "Exchange" not in executed_plan(scan)
+    assert [row[0] for row in rows_of(first_rows(scan.withColumnRenamed(ROW_ORDER, "at"), "at", 350))] == list(range(350))
+    attach(warehouse, {"deals": tmp_path / "deals"})
+    found = consolidate.consolidated_deals(warehouse).select("row_pos", "agent_id", "fees_ht")
+    assert_rows(found, [(n + 1, str(n), 1.0 if n >= 900 else None) for n in range(1200)])
+
+
+def test_deal_rows_are_left_at_the_scan_when_agents_are_consolidated(spark, warehouse, monkeypatch):
+    joined, with_entries = [], consolidate.with_entries
+    monkeypatch.setattr(consolidate, "with_entries", lambda *sides: joined.append(sides[0]) or with_entries(*sides))
+    files = [("local", "agents.csv", AGENTS_CSV), ("local", "deals.csv", DEALS_CSV)]
+    ingest_files(warehouse, local_frame(spark, files, FILES_SCHEMA))
+    assert consolidate.consolidated_agents(warehouse).count() == 5
+    assert joined[0].count() == 6 and "cells" not in joined[0].columns
 
 
 def test_workbook_cells_of_every_sort():
@@ -194,7 +276,7 @@ def test_workbook_cells_of_every_sort():
         ' t="inlineStr"><is><r><t> a</t></r><r><t>b_x000D_</t></r><rPh><t>hint</t></rPh></is></c>': (" ab\r", "s"),
         ' t="str"><f>A1</f><v>cached</v></c>': ("cached", "s"),
         ' t="e"><v>#REF!</v></c>': (None, "e"),
-        ' t="b"><v>0</v></c>': ("false", "s"),
+        ' t="b"><v>0</v></c>': ("false", "b"),
         ' t="d"><v>2024-03-09T10:00:00Z</v></c>': ("2024-03-09 10:00:00", "t"),
         ' s="1"><v>45360.999999</v></c>': ("2024-03-10 00:00:00", "t"),
         ' s="1"><v>59</v></c>': ("1900-02-28 00:00:00", "t"),
@@ -205,7 +287,8 @@ def test_workbook_cells_of_every_sort():
     content = workbook({"s": [[Xml(' s="1"/>')], ["NA", 2024.0], list(map(Xml, cells))]})
     (table,) = decode_workbook(lambda: io.BytesIO(content))
     assert table.headers == ["NA", "2024"] + [""] * 8
-    assert [list(zip(*row)) for row in table.rows] == [list(cells.values())]
+    ((texts, kinds),) = table.chunks
+    assert list(zip(texts[0].as_py(), kinds[0].as_py())) == list(cells.values()) and len(texts) == 1
 
 
 def test_aliases_bind_raw_headers_by_priority(spark, warehouse):

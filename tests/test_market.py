@@ -9,12 +9,19 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from deedflow.errors import MissingTableError
+from deedflow.operators.market import fees_vs_prices, price_growth
 from deedflow.plans import market
-from deedflow.sources.exports import export_path
+from deedflow.session import local_frame
+from deedflow.sources.exports import SCHEMAS, export_path
 from deedflow.sources.markup import links, table_rows
+from deedflow.sources.pages import extract_html_table
+from deedflow.stages import market as market_stage
+from deedflow.stages import market_tables
+from deedflow.storage.tables import TableFolder
 from tests import plain_pages
 from tests.awkward_exports import write_awkward_exports
-from tests.helpers import assert_rows, restated
+from tests.helpers import assert_rows, restated, rows_of
 
 HEAD, DATA = True, False
 
@@ -37,6 +44,16 @@ HEAD, DATA = True, False
         ("<table><thead><td>h</thead><tr><th>b</table>", [(HEAD, "h"), (DATA, "b")]),
         ("<table><tr><table><tbody><tr><td>x</table><td>a</table>", [(DATA, "a")]),
         pytest.param("<table><td>" + "<b>x" * 2000 + "</i><td>y", [(DATA, "x" * 2000 + "|y")], id="deep nesting"),
+        pytest.param(
+            "<table><td>" + "<b><i>" * 600 + "<span style=display:none><span></span>9</span>1",
+            [(DATA, "1")],
+            id="hidden deep down",
+        ),
+        ('<table><td><li style="display:none"><b>x<li>shown', [(DATA, "shown")]),
+        ('<table><td><li style="display:none"><ul><li>x</ul><li>shown', [(DATA, "shown")]),
+        pytest.param("<table><td colspan=1200>a<td>b", [(DATA, "a|" * 1200 + "b")], id="wide span"),
+        ("<table><td rowspan=99999999999 colspan=00000000002>a<tr><td>b", [(DATA, "a|a"), (DATA, "a|a|b")]),
+        ("<table><tr><th>a<thead><tr><th>h</table>", [(HEAD, "h"), (DATA, "a")]),
         ("<table><caption>no</caption><td>a</tr><td>b</table>", [(DATA, "a"), (DATA, "b")]),
         ("<table><tr><td>a<table><tr><td>b<td>c</tr></table>d<td>e</table>", [(DATA, "abcd|e")]),
         ("<table><tr style='DISPLAY : none'><td>x<tr><td>a<b style=display:none>x<td>b</table>", [(DATA, "a|b")]),
@@ -170,6 +187,64 @@ def test_market_refresh(spark, pages_dir, fetches):
     assert_rows(market.market_refresh(spark, pages_dir), expected)
 
 
+def _pages(spark, *pages: tuple[str, str]):
+    """Good fetches made up for a test, oldest first."""
+    rows = [(at, url, datetime(2024, 1, at), 200, html) for at, (url, html) in enumerate(pages, 1)]
+    return local_frame(spark, rows, SCHEMAS["market_pages"])
+
+
+def test_older_fetches_are_parsed_only_where_the_latest_has_no_table(spark, tmp_path, monkeypatch):
+    parsed, parse_pages = [], market_stage.parse_pages
+
+    def recording(fetches, **options):
+        parsed.extend(rows_of(fetches.select("page_id")))
+        return parse_pages(fetches, **options)
+
+    monkeypatch.setattr(market_stage, "parse_pages", recording)
+    table, bomb, cache = _ranking("Nord<td>1"), "<table><td colspan=999999999999>x", TableFolder(spark, tmp_path)
+    pages = _pages(spark, ("a", table), ("a", table), ("b", table), ("b", "<p>no table"), ("b", bomb))
+    market_stage.refresh_market(pages, cache)
+    assert sorted(parsed) == [(2,), (3,), (5,)]
+    assert_rows(market_stage.cached_table_rows(cache).select("url", "page_id"), [("a", 2), ("b", 3)])
+    reported = [(5, "table of more than 20000000 cells")]
+    assert_rows(cache.read(market_stage.FAILED_FETCHES).select("page_id", "problem"), reported)
+    assert_rows(extract_html_table(pages).where("row_pos = 0").select("page_id", "value"), reported)
+
+
+def test_a_cached_table_in_its_own_columns(spark, tmp_path):
+    html = "<table><tr><th>Réseau<th>N<th>n<th><th>Fetched_at<tr><td>Nord<td>1,200<td>7<td>NA<td>-0<tr><td>3<td>n/a<td>x"
+    cache, stamp = TableFolder(spark, tmp_path), "2024-01-01T00:00:00"
+    market_stage.refresh_market(_pages(spark, ("https://a/?x", html), ("b", "<p>")), cache)
+    market_tables.write_wide_tables(cache)
+    wide = market_tables.wide_table(cache, "https://a/?x")
+    assert wide.columns == ["Réseau", "N", "n.1", "3", "Fetched_at.1", "fetched_at"]
+    assert rows_of(wide) == [("Nord", 1200.0, "7", None, 0.0, stamp), ("3", None, "x", None, None, stamp)]
+    types = "string\tdouble\tstring\tstring\tdouble"
+    listed = market_tables.wide_table_rows(cache).select("row_pos", "types", "cells")
+    assert_rows(listed, [(1, types, "Nord\t1200\t7\t\t0"), (2, types, "3\t\tx\t\t")])
+    with pytest.raises(MissingTableError):
+        market_tables.wide_table(cache, "b")
+
+
+def test_fees_against_the_median_growth_of_the_price_indices(spark):
+    def index(*rows: str) -> str:
+        return "<table><tr><th>ANNÉE<th>Indice<th>indice" + "".join(f"<tr><td>{row}<td>1" for row in rows)
+
+    pages = _pages(
+        spark,
+        ("a", index("2022<td>100", "2023<td>0", "2023<td>110", "2023<td>500", "2024<td>110")),
+        ("b", index("2022<td>50", "2023<td>65", "2025<td>70")),
+        ("c", index("2022<td>10", "2023<td>11")),
+        ("d", index("2022<td>1", "2023<td>9")),
+    )
+    months = [("2022-01", 1, 100.0), ("2023-01", 2, 100.0), ("2023-02", 1, 140.0), ("2025-01", 1, 9.0), (None, 0, 5.0)]
+    funnel = local_frame(spark, months, "ym STRING, compromises LONG, fees_ht DOUBLE")
+    assert_rows(
+        fees_vs_prices(funnel, price_growth(extract_html_table(pages, ["url"]))),
+        [(2022, 1, 100.0, 0, None, None, None), (2023, 3, 240.0, 4, 1.2, 2.4, 2.0), (2025, 1, 9.0, 0, None, None, None)],
+    )
+
+
 def test_market_network_series(spark, pages_dir, fetches):
     assert_rows(market.market_network_series(spark, pages_dir), _series(fetches))
 

@@ -289,6 +289,16 @@ def test_forecast_follows_trend_and_season_and_the_backtest_cannot_peek(spark):
     assert run(50)["2025-05"] == steady["2025-05"]
 
 
+def test_the_forecast_learns_from_the_oldest_year_too(spark):
+    def run(first: int) -> list[float]:
+        months = [(f"{year}-05", first if year == 2018 else 100, 0.0) for year in range(2018, 2026)]
+        history = local_frame(spark, months, "ym STRING, compromises BIGINT, fees_ht DOUBLE")
+        return [row.forecast for row in forecast.funnel_forecast(history, 2025).collect() if row.forecast]
+
+    assert run(100) == pytest.approx([100] * 4)
+    assert all(value > 101 for value in run(10))
+
+
 def test_deed_model_beats_the_base_rate_and_fees_alone(spark, data_dir):
     deals = _frame(data_dir, "deal_upsert").dropna(subset="compromise_signed_at")
     earlier = deals[deals.compromise_signed_at < datetime(2024, 1, 1)]

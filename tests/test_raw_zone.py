@@ -1,7 +1,9 @@
 """The queries over raw files, against a plain in-memory reading of the same files."""
 
+import math
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from functools import cache
 
 import pyarrow as pa
@@ -13,9 +15,10 @@ from deedflow.plans import files, streams, warehouse
 from deedflow.sources.exports import export_path, read_export
 from deedflow.sources.headers import ROW_ORDER
 from deedflow.stages.ingest import ingest_files
+from deedflow.stages.publish import export_tables, exported_columns
 from tests import plain_rules
 from tests.file_builders import odd_raw_zone
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, columns_of, rows_of
 from tests.plain_raw_zone import Table, read_raw_zone, settled
 
 
@@ -202,7 +205,24 @@ def test_every_table_reads_back_by_name_with_its_types_and_order(spark, zone_dir
     ingest_files(stored, read_export(spark, zone_dir, "raw_files"))
     for name, table in settled(tables).items():
         found = stored.table(name, ordered=True).toArrow().sort_by(ROW_ORDER).drop_columns(ROW_ORDER)
-        assert found.to_pydict() == table.stored(), name
+        assert columns_of(found) == table.stored(), name
+
+
+def test_every_table_is_exported_for_any_parquet_reader(spark, zone_dir, tables, tmp_path):
+    stored, expected = warehouse.new_warehouse(spark), []
+    ingest_files(stored, read_export(spark, zone_dir, "raw_files"))
+    export_tables(stored, str(tmp_path))
+    for name, table in ((name, table) for name, table in settled(tables).items() if table.cols):
+        found = columns_of(pq.ParquetFile(tmp_path / f"{name}.parquet").read())
+        assert list(found) == table.cols
+        for at, (column, values) in enumerate(table.stored().items(), 1):
+            if table.format == "xlsx" and set(values) <= {"true", "false", None}:
+                values = [value and value == "true" for value in values]
+            assert found[column] == values, (name, column)
+            numbers = [float(v) for v in values if type(v) in (int, float, Decimal) and math.isfinite(v)]
+            latest = max((plain_rules.timestamp(v) for v in values if isinstance(v, date)), default=None)
+            expected.append((name, at, column, len(values), values.count(None), sum(numbers) if numbers else None, latest))
+    assert_rows(exported_columns(spark, str(tmp_path)).drop("data_type"), expected)
 
 
 def test_load_warehouse(spark, zone_dir, loaded):
@@ -212,7 +232,7 @@ def test_load_warehouse(spark, zone_dir, loaded):
             at,
             name,
             len(values),
-            values.count(None),
+            values.count(None) + values.count(math.nan),
             sum(type(v) is str and v != plain_rules.strip(v) for v in values),
         )
         for t in loaded
@@ -263,10 +283,16 @@ def test_consolidate_deal_files(spark, zone_dir, loaded):
     months = {}
     for _, _, agent, signed, deed, fees, ym in expected:
         months.setdefault((agent, ym), []).append((signed is not None, deed is not None, fees or 0.0))
-    totals = warehouse.branch_files_to_marts(spark, zone_dir).select(
-        "agent_id", "ym", "compromises", "deeds", "fees_ht"
-    )
-    assert_rows(totals, [(*key, *map(sum, zip(*deals))) for key, deals in months.items()])
+    agents = {row[0]: row[2:7] for row in rows_of(warehouse.consolidate_agent_files(spark, zone_dir)) if row[0] is not None}
+
+    def attributes(agent: str | None, ym: str | None) -> tuple:
+        department, joined, left, sex, age = agents.get(agent, [None] * 5)
+        start = ym and datetime.strptime(ym, "%Y-%m")
+        tenure = round((start - joined).total_seconds() / 2_629_746) if start and joined else None
+        return joined, department, age, sex, left, start, tenure
+
+    expected = [(*key, *map(sum, zip(*deals)), *attributes(*key)) for key, deals in months.items()]
+    assert_rows(warehouse.branch_files_to_marts(spark, zone_dir), expected)
 
 
 def test_consolidate_agent_files(spark, zone_dir, loaded):

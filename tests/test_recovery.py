@@ -1,15 +1,18 @@
 """Incremental and streaming jobs under repeats, disorder and stops."""
 
+import re
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedflow.errors import MissingTableError
 from deedflow.models.churn import FEATURES, ChurnModel
 from deedflow.operators import conform, marts
+from deedflow.plans import history as history_queries
 from deedflow.plans import warehouse as warehouse_queries
 from deedflow.plans.marts import dim_agent
 from deedflow.plans.sql import statement
@@ -24,7 +27,7 @@ from deedflow.streaming.ingest import keep_warehouse
 from deedflow.streaming.mandates import MandateMatches
 from deedflow.streaming.marts import keep_churn_scores, keep_dim_agent, keep_funnel
 from deedflow.streaming.sources import replay
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -62,10 +65,10 @@ def test_scratch_data_goes_to_the_configured_folder_and_a_cluster_needs_one(spar
         scratch_folder(cluster, "x")
 
 
-def test_a_keyed_table_holds_the_newest_rows_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_holds_the_newest_rows_across_merges(spark, tmp_path):
     current = {}
     for batch in range(7):
-        table = KeyedTable(spark, tmp_path, ["key"], snapshot_every=3)
+        table = KeyedTable(spark, tmp_path, ["key"], merge_after=3)
         changes = {None: batch, str(batch % 4): batch}
         table.upsert(f"day {batch}/7", local_frame(spark, list(changes.items()), "key STRING, value INT"))
         table.upsert("day 0/7", local_frame(spark, [("0", -1)], "key STRING, value INT"))
@@ -77,6 +80,63 @@ def test_a_keyed_table_holds_the_newest_rows_across_snapshots(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
 
 
+def test_a_one_row_delivery_reads_a_small_share_of_the_stored_files(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BUCKET_BYTES", 30_000)
+    deals = read_export(spark, data_dir, "deal_export")
+    last = deals.where("transaction_id IS NOT NULL").selectExpr("max(row_no)").first()[0]
+    CurrentDeals(spark, tmp_path).apply("backlog", deals.where(f"row_no != {last}"))
+
+    job, read, write = CurrentDeals(spark, tmp_path), set(), batches._BatchFolders._write
+    stored = set(job.deals.read().inputFiles())
+    monkeypatch.setattr(batches._BatchFolders, "_write", lambda *given: read.update(given[2].inputFiles()) or write(*given))
+    job.apply("one row", deals.where(f"row_no = {last}"))
+    assert len(stored) >= 16 and len(read & stored) == 1
+    assert_matches_sql(job.deals.read(), data_dir, statement("deal_upsert"))
+
+
+def test_a_lookup_pushes_its_periods_down_and_tells_merged_batches_apart(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, ["key", "period"], bucket_bytes=3_000)
+    for label in "ab":
+        table.append(label, spark.range(900).selectExpr("nullif(id % 90, 0) AS key", "id DIV 90 AS period", f"'{label}'"))
+    found = table.lookup(local_frame(spark, [(7, 3), (None, 4), (1000, 4)], "key LONG, period LONG"), before="b")
+    assert_rows(found, [(7, 3, "a"), (None, 4, "a")])
+    assert re.search(r"period#\d+L >= 3\) AND \(period#\d+L <= 4", executed_plan(found))
+    assert table.lookup(local_frame(spark, [], "key LONG")).count() == 0
+
+
+@pytest.mark.parametrize("job, query", [("marts", "agent_month"), ("streamed_matches", "stream_mandate_match")])
+def test_jobs_give_the_same_on_tables_split_into_buckets(spark, awkward_dir, monkeypatch, job, query):
+    monkeypatch.setattr(batches, "BUCKET_BYTES", 5_000)
+    result = getattr(history_queries.new_backfill(spark, awkward_dir), job)()
+    assert_matches_sql(result, awkward_dir, statement(query))
+
+
+def test_compaction_changes_no_row_even_when_stopped_or_repeated(spark, tmp_path, failing):
+    rows = spark.range(90, numPartitions=5).selectExpr("id DIV 2 AS n", "nullif(least(id % 5, 2), 0) AS month")
+    table, expected = AppendTable(spark, tmp_path), rows_of(rows) * 2
+    table.append("a", rows)
+    table.compact("month")
+    assert not list(tmp_path.glob("*-a/*.parquet"))
+    table.append("b", rows)
+    with failing(1):
+        table.compact("month", rows_per_file=50)
+
+    reopened = AppendTable(spark, tmp_path)
+    assert_rows(reopened.read(), expected)
+    reopened.append("a", rows)
+    reopened.compact("month")
+    assert_rows(reopened.read(), expected)
+    files = [pq.ParquetFile(path.removeprefix("file://")).read() for path in reopened.read().inputFiles()]
+    assert 3 <= len(files) <= 5 and all(len(file["month"].unique()) == 1 for file in files)
+
+
+def test_the_compacted_fact_has_a_file_per_month(spark, awkward_dir):
+    months = history_queries.compact_fact(spark, awkward_dir)
+    assert_matches_sql(months.select("ym", *marts.MEASURES), awkward_dir, statement("funnel"))
+    totals = months.selectExpr("max(files)", "sum(row_count)").first()
+    assert totals == (1, read_export(spark, awkward_dir, "deal_export").count())
+
+
 def test_an_unfinished_batch_is_invisible_and_replaced(spark, tmp_path):
     spark.range(5).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
