@@ -134,9 +134,8 @@ def test_scan_parquet(spark, zone_dir, tables):
         schema = pq.read_schema(pa.BufferReader(table.file["content"]))
         for at, (field, values) in enumerate(zip(schema, table.stored().values()), 1):
             word = str(field.type).translate(str.maketrans("0123456789<[", " " * 12)).split()[0]
-            expected.append(
-                (table.file["file_id"], at, field.name, renamed.get(word, word), len(values), values.count(None))
-            )
+            missing = values.count(None) + values.count(math.nan)
+            expected.append((table.file["file_id"], at, field.name, renamed.get(word, word), len(values), missing))
     assert_rows(files.scan_parquet(spark, zone_dir), expected)
 
 

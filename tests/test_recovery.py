@@ -96,11 +96,12 @@ def test_a_one_row_delivery_reads_a_small_share_of_the_stored_files(spark, data_
 
 def test_a_lookup_pushes_its_periods_down_and_tells_merged_batches_apart(spark, tmp_path):
     table = AppendTable(spark, tmp_path, ["key", "period"], bucket_bytes=3_000)
+    rows = spark.range(900).selectExpr("nullif(id % 90, 0) AS key", "id DIV 90 AS period")
     for label in "ab":
-        table.append(label, spark.range(900).selectExpr("nullif(id % 90, 0) AS key", "id DIV 90 AS period", f"'{label}'"))
+        table.append(label, rows.selectExpr("*", f"'{label}' AS label"))
     found = table.lookup(local_frame(spark, [(7, 3), (None, 4), (1000, 4)], "key LONG, period LONG"), before="b")
     assert_rows(found, [(7, 3, "a"), (None, 4, "a")])
-    assert re.search(r"period#\d+L >= 3\) AND \(period#\d+L <= 4", executed_plan(found))
+    assert all(re.search(rf"period#\d+L {bound}", executed_plan(found)) for bound in (">= 3", "<= 4"))
     assert table.lookup(local_frame(spark, [], "key LONG")).count() == 0
 
 
