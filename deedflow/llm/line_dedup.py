@@ -41,7 +41,7 @@ _LINE = ["doc", "line"]
 
 
 class _Filters(NamedTuple):
-    """The filters for a threshold of ``above / below``, as SQL over a line's posting and an ``other_`` one."""
+    """The filters for a threshold of ``above / below``, as SQL over two postings, ``this`` and ``other``."""
 
     above: int
     below: int
@@ -54,20 +54,20 @@ class _Filters(NamedTuple):
         return f"1 + {size} * {self.above}L DIV {self.below * _WORDS_PER_EXTRA}"
 
     def shared_prefix_words(self) -> str:
-        return self._must_share("least(size, other_size)")
+        return self._must_share("least(this.size, other.size)")
 
-    def enough(self, overlap: str, total: str = "size + other_size") -> str:
+    def enough(self, overlap: str, total: str = "this.size + other.size") -> str:
         """Whether two sets with so many words in common, and ``total`` between them, are similar."""
         return f"({overlap}) * {self.above + self.below}L >= ({total}) * {self.above}L"
 
     def may_match(self) -> Column:
-        whole, *quarters = [f"(bits{n} ^ other_bits{n})" for n in range(4)]
+        whole, *quarters = [f"(this.bits{n} ^ other.bits{n})" for n in range(4)]
         fine = " + ".join(f"bit_count({part})" for part in [*quarters, " ^ ".join([whole, *quarters])])
-        slack = f"* {self.above + self.below}L <= (size + other_size) * {self.below - self.above}L"
+        slack = f"* {self.above + self.below}L <= (this.size + other.size) * {self.below - self.above}L"
         return F.expr(
-            f"""least(size, other_size) * {self.below}L >= greatest(size, other_size) * {self.above}L
+            f"""least(this.size, other.size) * {self.below}L >= greatest(this.size, other.size) * {self.above}L
             AND bit_count({whole}) {slack}
-            AND {self.enough(f"{self.shared_prefix_words()} + least(after, other_after)")}
+            AND {self.enough(f"{self.shared_prefix_words()} + least(this.after, other.after)")}
             AND coalesce({fine}, 0) {slack}"""
         )
 
@@ -99,9 +99,9 @@ def remove_similar_lines(
     postings = settle(_screened(_postings(sets), filters))
     words = settle(_words_of(texts, postings))
     leaders = first_per_key(postings, ["token"], "doc, line")
-    followers = settle(_matched(_meet(postings, _other(leaders), "doc, line"), words, filters))
+    followers = settle(_matched(_meet(postings.alias("this"), leaders.alias("other")), words, filters))
     standing = postings.join(followers, _LINE, "left_anti")
-    rest = _matched(_meet(_other(postings), standing, "other_doc, other_line"), words, filters)
+    rest = _matched(_meet(postings.alias("other"), standing.alias("this")), words, filters)
     kept = settle(_masks(sets.select(*_LINE).join(followers.union(rest), _LINE, "left_anti")))
 
     def staying(line: Column, marked: Column) -> Column:
@@ -131,7 +131,7 @@ def _rarity_table(texts: DataFrame, buckets: int) -> bytes:
     bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")
     counts = texts.select(F.explode(_words("text")).alias("word")).groupBy(bucket).count()
     table = bytearray(buckets)
-    for rarity, members in counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket")).collect():
+    for rarity, members in settle(counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket"))).collect():
         for member in members:
             table[member] = rarity
     return bytes(table)
@@ -178,17 +178,15 @@ def _postings(sets: DataFrame) -> DataFrame:
     return exploded.withColumn("after", F.expr("size - position - 1")).drop("prefix", "position")
 
 
-def _other(postings: DataFrame) -> DataFrame:
-    return postings.toDF(*[name if name == "token" else f"other_{name}" for name in postings.columns])
-
-
 def _screened(postings: DataFrame, filters: _Filters) -> DataFrame:
     """The postings that have a candidate. Those of common words pass unseen, and are left to the salted joins."""
     common = F.expr(f"shiftright(token, 40) >= {_COMMON}")
     rare = postings.where(~common)
-    others = _other(rare).withColumnRenamed("token", "other_token")
-    candidate = F.expr("token = other_token") & filters.may_match() & F.expr("doc != other_doc OR line != other_line")
-    return rare.join(others.hint("merge"), candidate, "left_semi").unionByName(postings.where(common))
+    apart = F.expr("this.doc != other.doc OR this.line != other.line")
+    candidate = F.expr("this.token = other.token") & filters.may_match() & apart
+    # No column is renamed, so Spark sees that both sides are the same and shuffles them once.
+    screened = rare.alias("this").join(rare.alias("other").hint("merge"), candidate, "left_semi")
+    return screened.unionByName(postings.where(common))
 
 
 def _masks(lines: DataFrame) -> DataFrame:
@@ -208,15 +206,18 @@ def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select(*_LINE, F.array_distinct(_words("content")).alias("words"))
 
 
-def _meet(crowded: DataFrame, partners: DataFrame, spread_by: str) -> DataFrame:
-    return salted_join(crowded, partners.hint("merge"), "token", "inner", spread_by=spread_by)
+def _meet(crowded: DataFrame, partners: DataFrame) -> DataFrame:
+    return salted_join(crowded, partners.hint("merge"), "token", "inner", spread_by="doc, line")
 
 
 def _matched(met: DataFrame, words: DataFrame, filters: _Filters) -> DataFrame:
-    """The lines that are similar to an earlier ``other_`` line that they have ``met``."""
+    """The lines that are similar to an ``other``, earlier line that they have ``met``."""
+    is_earlier = F.expr("other.doc < this.doc OR other.doc = this.doc AND other.line < this.line")
+    ends = "this.doc", "this.line", "other.doc AS other_doc", "other.line AS other_line"
     pairs = settle(
-        met.where(F.expr("other_doc < doc OR other_doc = doc AND other_line < line") & filters.may_match())
-        .groupBy(*_LINE, "other_doc", "other_line", F.expr(f"{filters.shared_prefix_words()} AS needed"))
+        met.where(is_earlier & filters.may_match())
+        .selectExpr(*ends, f"{filters.shared_prefix_words()} AS needed")
+        .groupBy(*_LINE, "other_doc", "other_line", "needed")
         .count()
         .where("count >= needed")
         .drop("count", "needed")
