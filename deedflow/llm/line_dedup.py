@@ -16,6 +16,8 @@ One earlier match is enough to remove a line, so groups of copies are never expa
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +31,12 @@ THRESHOLD = 0.8
 # Words are counted in this many hash buckets, which bounds the table of counts that every task gets.
 RARITY_BUCKETS = 1 << 19
 
-_SPACES = r"[\x20\x09-\x0D]+"
-_HAS_WORD = r"[^\x20\x09-\x0D]"
+_OTHER_SPACES = "\t\x0b\x0c\r"
 # Rarity is twice the binary logarithm of a count. From this one on, a word may fill a task on its own.
 _COMMON = 32
-# Lines with more words than this would saturate one 64-bit bitmap, and get three more.
-_SHORT_LINE = 72
+# A long line would saturate one 64-bit bitmap. Above each of these sizes it gets another, of the words
+# that have these bits in their hash; together they tell the differences in each half or quarter of the words.
+_FINER_BITMAPS = [(72, 64), (160, 128), (160, 192)]
 # For each this many words, a line's prefix grows by one, and a partner must share one more of it.
 _WORDS_PER_EXTRA = 128
 _LINE = ["doc", "line"]
@@ -61,8 +63,10 @@ class _Filters(NamedTuple):
         return f"({overlap}) * {self.above + self.below}L >= ({total}) * {self.above}L"
 
     def may_match(self) -> Column:
-        whole, *quarters = [f"(this.bits{n} ^ other.bits{n})" for n in range(4)]
-        fine = " + ".join(f"bit_count({part})" for part in [*quarters, " ^ ".join([whole, *quarters])])
+        whole, first, second, both = [f"(this.bits{n} ^ other.bits{n})" for n in range(4)]
+        halves = [first, f"{whole} ^ {first}"]
+        quarters = [both, f"{first} ^ {both}", f"{second} ^ {both}", f"{whole} ^ {first} ^ {second} ^ {both}"]
+        fine = ", ".join(" + ".join(f"bit_count({part})" for part in parts) for parts in (quarters, halves))
         slack = f"* {self.above + self.below}L <= (this.size + other.size) * {self.below - self.above}L"
         return F.expr(
             f"""least(this.size, other.size) * {self.below}L >= greatest(this.size, other.size) * {self.above}L
@@ -105,9 +109,9 @@ def remove_similar_lines(
     kept = settle(_masks(sets.select(*_LINE).join(followers.union(rest), _LINE, "left_anti")))
 
     def staying(line: Column, marked: Column) -> Column:
-        return F.when(marked | ~line.rlike(_HAS_WORD), line)
+        return F.when(marked | ~_has_word(line), line)
 
-    n_lines = F.coalesce(F.array_size(F.filter("lines", lambda line: line.rlike(_HAS_WORD))), F.lit(0))
+    n_lines = F.coalesce(F.array_size(F.filter("lines", _has_word)), F.lit(0))
     n_kept = F.array_size(F.array_remove("mask", False))
     marked = with_findings(keyed, kept).selectExpr(
         "doc", "text", "rest", r"split(text, '\n') AS lines", "coalesce(mask, array()) AS mask"
@@ -122,14 +126,23 @@ def remove_similar_lines(
     return with_outputs(result, docs.columns, text_col, ["n_lines", "n_lines_removed"])
 
 
-def _words(text: Column | str) -> Column:
-    return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), _SPACES)
+def _has_word(line: Column) -> Column:
+    """Most lines begin with one, which a comparison of bytes shows."""
+    return (line >= "!") | line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def _words(line: str) -> Column:
+    """Splitting at one plain character needs no regular expression, and is several times faster."""
+    unusual = reduce(or_, [F.col(line).contains(space) for space in _OTHER_SPACES])
+    spaced = F.when(unusual, F.translate(line, _OTHER_SPACES, " " * len(_OTHER_SPACES))).otherwise(F.col(line))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _rarity_table(texts: DataFrame, buckets: int) -> bytes:
     """One byte per hash bucket that grows with the count of its words over all documents."""
     bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")
-    counts = texts.select(F.explode(_words("text")).alias("word")).groupBy(bucket).count()
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
+    counts = lines.select(F.explode(_words("content")).alias("word")).groupBy(bucket).count()
     table = bytearray(buckets)
     for rarity, members in settle(counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket"))).collect():
         for member in members:
@@ -140,7 +153,7 @@ def _rarity_table(texts: DataFrame, buckets: int) -> bytes:
 def _numbered_lines(texts: DataFrame, lines: Column) -> DataFrame:
     """``doc, line, content`` for the ``lines`` with a word; ``line`` packs the variant and the line's number."""
     exploded = texts.select("doc", "variant", F.posexplode(lines).alias("number", "content"))
-    return exploded.where(F.col("content").rlike(_HAS_WORD)).selectExpr(
+    return exploded.where(_has_word(F.col("content"))).selectExpr(
         "doc", "shiftleft(bigint(variant), 32) + number AS line", "content"
     )
 
@@ -159,7 +172,7 @@ def _distinct_sets(texts: DataFrame, rarity: bytes, filters: _Filters) -> DataFr
     ordered = _numbered_lines(texts, F.split("text", "\n")).select(
         *_LINE, F.sort_array(F.transform(hashes, rarest_first)).alias("tokens")
     )
-    quarters = {n: bitmap(f"filter(tokens, token -> token & 192 = {n << 6})") for n in (1, 2, 3)}
+    finer = [(size, bitmap(f"filter(tokens, token -> token & {mask} = {mask})")) for size, mask in _FINER_BITMAPS]
     described = ordered.selectExpr("*", "array_size(tokens) AS size").selectExpr(
         *_LINE,
         "size",
@@ -167,7 +180,7 @@ def _distinct_sets(texts: DataFrame, rarity: bytes, filters: _Filters) -> DataFr
         "xxhash64(size, tokens) AS second_digest",
         f"transform(slice(tokens, 1, {filters.prefix_length()}), token -> shiftright(token, 16)) AS prefix",
         f"{bitmap('tokens')} AS bits0",
-        *[f"IF(size > {_SHORT_LINE}, {bits}, NULL) AS bits{n}" for n, bits in quarters.items()],
+        *[f"IF(size > {size}, {bits}, NULL) AS bits{n}" for n, (size, bits) in enumerate(finer, 1)],
     )
     return first_per_key(described, ["digest", "second_digest"], "doc, line").drop("digest", "second_digest")
 
