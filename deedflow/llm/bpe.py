@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of a corpus, by batched merge rounds in numpy.
 
 The symbols of thousands of words lie in one flat array. In each round every word merges its
-lowest-ranked adjacent pair, and ranks are found by binary search over the sorted pair keys.
+lowest-ranked adjacent pairs, and ranks are found by binary search over the sorted pair keys.
 Normalising and splitting are left to the components that the tokenizer file declares, so that
 their Unicode tables are the very ones its vocabulary was made with. Nothing is shuffled.
 """
@@ -39,8 +39,14 @@ _IDS_AT_ONCE = 1 << 20
 class MergeTable:
     """The merges of a vocabulary as sorted 64-bit keys of two ids each."""
 
-    def __init__(self, merges: np.ndarray):
-        """``merges`` has one row ``left, right, merged`` per rank."""
+    def __init__(self, merges: np.ndarray, longest_token: int):
+        """``merges`` has one row ``left, right, merged`` per rank; no token has more than ``longest_token`` symbols."""
+        made_at = np.full(merges.max(initial=0) + 1, -1)
+        np.maximum.at(made_at, merges[:, 2], np.arange(len(merges)))
+        # In a trained vocabulary a merge only makes pairs of higher rank. A pair can then be forestalled only
+        # by a lower one within a token's length of it, and a very long word can merge in many places at once.
+        ranks_rise = (made_at[merges[:, :2]] < np.arange(len(merges))[:, None]).all()
+        self._reach = longest_token if ranks_rise else None
         keys = merges[:, 0] << 32 | merges[:, 1]
         order = np.argsort(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
@@ -55,6 +61,23 @@ class MergeTable:
         mergeable = (self._keys[found] == keys) & (word[at] == word[following]) & (following > at)
         return np.where(mergeable, self._ranks[found], _NO_MERGE)
 
+    def _due(self, ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where to merge in this round, in words that begin at ``starts``."""
+        if self._reach is None or lengths.max() <= 2 * self._reach:
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
+            return best[best >> 32 != _NO_MERGE] & 0xFFFFFFFF
+        places = ranges(np.zeros_like(starts), lengths)
+        blocks = np.flatnonzero(places % self._reach == 0)
+        own, inner = np.minimum.reduceat(ranks, blocks), np.flatnonzero(places[blocks])
+        nearby = own.copy()
+        nearby[inner] = np.minimum(nearby[inner], own[inner - 1])
+        nearby[inner - 1] = np.minimum(nearby[inner - 1], own[inner])
+        at = np.flatnonzero((ranks == np.repeat(nearby, np.diff(blocks, append=len(ranks)))) & (ranks != _NO_MERGE))
+        # The pairs of a repeated symbol overlap. Every other one merges, once the first of them is due.
+        begins = np.diff(at, prepend=-2) != 1
+        first = at[begins][np.cumsum(begins) - 1]
+        return at[((at - first) % 2 == 0) & (ranks[first - 1] != ranks[first])]
+
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> Encoded:
         """Merge within each word until no pair has a rank. Of equal pairs the leftmost goes first."""
         symbols, word = symbols.astype(np.int64), owners(offsets)
@@ -62,13 +85,12 @@ class MergeTable:
         done_symbols, done_words = [symbols[:0]], [word[:0]]
         while len(symbols):
             starts = run_starts(word)
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
-            finished = best >> 32 == _NO_MERGE
-            leaving = np.repeat(finished, np.diff(starts, append=len(word)))
+            lengths = np.diff(starts, append=len(word))
+            leaving = np.repeat(np.minimum.reduceat(ranks, starts) == _NO_MERGE, lengths)
             done_symbols.append(symbols[leaving])
             done_words.append(word[leaving])
 
-            at = best[~finished] & 0xFFFFFFFF
+            at = self._due(ranks, starts, lengths)
             symbols[at] = self._merged[ranks[at]]
             staying = ~leaving
             staying[at + 1] = False
@@ -90,7 +112,7 @@ class BytePairCodec:
         vocabulary = model["vocab"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3))
+        self._merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3), max(map(len, vocabulary)))
         self._inner = _character_ids(vocabulary, "")
         self._final = _character_ids(vocabulary, model["end_of_word_suffix"] or "")
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
@@ -150,7 +172,8 @@ def _supported(spec: str) -> dict:
     description = json.loads(spec)
     model = description["model"]
     options = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
-    options += [option for token in description["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
+    for token in description["added_tokens"]:
+        options += filter(token.get, _UNSUPPORTED_TOKEN_OPTIONS)
     if model.get("type") != "BPE" or options:
         raise ValueError(f"Only plain BPE tokenizers are supported, not {model.get('type')} with {options}.")
     return description

@@ -40,11 +40,22 @@ def test_odd_texts(both):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text() | st.text(" \n'aAst1!é́\x01"), max_size=5))
+@given(st.lists(st.text() | st.text(" \n'aAst1!é\u0301\x01"), max_size=5))
 def test_any_text(both, texts):
     assert_same(both, texts)
 
 
+def test_very_long_words(both):
+    rng = random.Random(0)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "aaaaah", "!.?", "日本語のテキスト", ["the", "re", "a" * 70, "o", "ing"]]
+    assert_same(both, ["a" * 300_001, "ha" * 50_000, *["".join(rng.choices(each, k=20_000)) for each in alphabets]])
+
+
+def test_a_merge_that_makes_a_pair_of_lower_rank_is_followed_up_first():
+    table = bpe.MergeTable(np.array([[1, 0, 2], [0, 0, 1]]), 3)
+    assert table.apply(np.zeros(30, int), np.array([0, 30]))[0].tolist() == [2] * 10
+
+
 def test_forgetting_words_changes_nothing(both, monkeypatch):
     monkeypatch.setattr(tokenizing, "_KNOWN_WORDS", 40)
     rng = random.Random(1)
@@ -53,7 +64,7 @@ def test_forgetting_words_changes_nothing(both, monkeypatch):
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
-    table = bpe.MergeTable(np.array([[1, 2, 5], [0, 1, 6], [0, 0, 7]]))
+    table = bpe.MergeTable(np.array([[1, 2, 5], [0, 1, 6], [0, 0, 7]]), 2)
     ids, offsets = table.apply(np.array([0, 1, 2, 0, 0, 0, 0, 1]), np.array([0, 3, 6, 6, 7, 8]))
     assert to_lists(ids, offsets).to_pylist() == [[0, 5], [7, 0], [], [0], [1]]
 
