@@ -92,7 +92,7 @@ class MultiIndex:
         return np.repeat(np.arange(len(keys)), counts.sum(axis=1)), hits
 
     def search(self, bits: np.ndarray, wanted: float = math.inf, radius: int | None = None) -> np.ndarray:
-        """For each query, a mask of all the codes within the least radius that holds ``wanted``, or within ``radius``."""
+        """Per query, a mask of all codes within the least radius that holds ``wanted``, or within ``radius``."""
         radius = self._n_bits if radius is None else min(radius, self._n_bits)
         keys, codes = substrings(bits, self._width, self._n_tables), packed(bits).T
         distances = np.full((len(bits), self._codes.shape[1]), _UNSEEN, np.uint16)

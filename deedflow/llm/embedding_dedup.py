@@ -211,4 +211,5 @@ def _rerank(batches: Iterable[pa.RecordBatch], radius: int, threshold: float) ->
             numbers = np.argsort(by_id)
             moved, least = spanning_edges(numbers[at_left], numbers[at_right + right.start - left.start])
             roots[by_id[moved]] = ids[by_id[least]]
-        yield pa.record_batch({"digest": batch["digest"], "id": ids, "linked": linked, "root": roots}).filter(linked > 0)
+        found = pa.record_batch({"digest": batch["digest"], "id": ids, "linked": linked, "root": roots})
+        yield found.filter(linked > 0)

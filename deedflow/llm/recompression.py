@@ -39,7 +39,7 @@ class Symbols(NamedTuple):
 
 
 class Stretches(NamedTuple):
-    """Runs of ``count`` consecutive windows of one text that have the same anchor; ``first`` is a flat word position."""
+    """Runs of ``count`` consecutive windows of one text with one anchor; ``first`` is a flat word position."""
 
     text: np.ndarray
     first: np.ndarray
@@ -116,7 +116,8 @@ def anchored_stretches(words: Words, window: int) -> Stretches:
     text = np.repeat(np.arange(len(counts)), counts)
     begins = np.flatnonzero(np.insert(breaks | (np.diff(text) != 0), 0, True))
     count = np.diff(begins, append=len(windows))
-    return Stretches(text[begins], windows[begins], count, name[begins].view(np.int64), np.where(bare[begins], count, 1))
+    occurrences = np.where(bare[begins], count, 1)
+    return Stretches(text[begins], windows[begins], count, name[begins].view(np.int64), occurrences)
 
 
 def _interval_maxima(starts: np.ndarray, stops: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

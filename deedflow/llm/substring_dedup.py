@@ -1,7 +1,7 @@
 """Removing every passage that repeats an earlier one, exactly, by recompression.
 
 1. Recompression gives each window of words an anchor symbol, equal for equal windows. About one
-   row per five words is shuffled, to count the anchors over the whole corpus.
+   row per seven words is shuffled, to count the anchors over the whole corpus.
 2. A window whose anchor occurs once is *fresh*: it starts nowhere earlier. That settles most.
 3. The words under each shared anchor are brought together and compared word for word. The first
    of equal windows is fresh too, so a collision of names costs work and never a wrong result.
@@ -35,6 +35,7 @@ _PARSING_CHUNK_BYTES = 512 << 10
 _COMBINED_BYTES = 16 << 20
 _PLACE = [("doc", "ascending"), ("variant", "ascending"), ("start", "ascending")]
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_SPAN = "doc LONG, variant INT, span LONG"
 _CUT = "text STRING, n_words LONG, n_removed LONG, removed_spans ARRAY<STRUCT<start: LONG, stop: LONG>>"
 
 
@@ -68,9 +69,7 @@ def remove_repeats(
 
 def _fresh_windows(texts: DataFrame, window: int, frequent_above: int) -> DataFrame:
     """Per document, ``fresh``: its stretches of fresh windows, each as ``first window << 32 | count``."""
-    anchors = map_batches(
-        texts, lambda batches: _anchors(batches, window), "name LONG, occurrences LONG, doc LONG, variant INT, span LONG"
-    )
+    anchors = map_batches(texts, lambda batches: _anchors(batches, window), f"name LONG, occurrences LONG, {_SPAN}")
     # Where an anchor occurs once, the minima are that occurrence.
     census = settle(
         anchors.groupBy("name")
@@ -90,7 +89,7 @@ def _fresh_windows(texts: DataFrame, window: int, frequent_above: int) -> DataFr
         "name LONG, doc LONG, variant INT, start LONG, text STRING",
     )
     gathered = passages.repartition("name").sortWithinPartitions("name")
-    verified = map_batches(gathered, lambda batches: _first_windows(batches, window), "doc LONG, variant INT, span LONG")
+    verified = map_batches(gathered, lambda batches: _first_windows(batches, window), _SPAN)
     both = unshared.unionByName(verified.selectExpr(*DOCUMENT, "array(span) AS fresh")).repartition(*DOCUMENT)
     return settle(both.groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("fresh")).alias("fresh")))
 

@@ -217,8 +217,10 @@ def _loop_names(variable: str) -> dict[str, Node]:
 
 
 def _is_text(node: Node) -> bool:
+    if node.kind == "call" and node.value in ("+", "choice"):
+        return _is_text(node.children[-1])
     if node.kind == "call":
-        return node.value in {"~", *_FILTERS} - {"length"} or node.value in ("+", "choice") and _is_text(node.children[-1])
+        return node.value in {"~", *_FILTERS} - {"length"}
     return isinstance(node.value, str) if node.kind == "constant" else node.value in ("role", "content")
 
 

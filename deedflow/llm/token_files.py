@@ -29,8 +29,9 @@ from deedflow.errors import MissingTableError
 from deedflow.llm.arrays import bounded_slices, text_chunks
 from deedflow.llm.frames import column, per_worker, settle, valid_text
 from deedflow.llm.tokenizing import ENCODING_CHUNK_BYTES, library_encoder, read_tokenizer
+from deedflow.sources.folders import locate
 from deedflow.sources.tasks import map_batches
-from deedflow.storage.paths import child, escape_glob, finished_at, qualified
+from deedflow.storage.paths import child, escape_glob, finished_at, qualified, resolved
 
 _SUFFIXES = ("tokens", "offsets", "docs")
 # Stands for a null id in a ``.docs`` file.
@@ -61,7 +62,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds a corpus.")
     token_type = "<u2" if max(end_id, *Tokenizer.from_str(spec).get_vocab().values()) < 1 << 16 else "<u4"
     encoder = per_worker(spark, library_encoder, spec)
-    shards_uri = _uri(spark, child(folder, "shards"))
+    shards_uri = resolved(spark, child(folder, "shards"))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches, ENCODING_CHUNK_BYTES)
@@ -69,7 +70,7 @@ def write_token_files(
             return
         shard = TaskContext.get().partitionId()
         name, n_docs, n_tokens = f"{shard:06d}-{uuid.uuid4().hex}", 0, 0
-        filesystem, path = _open(shards_uri)
+        filesystem, path = locate(shards_uri)
         filesystem.create_dir(path)
         with ExitStack() as stack:
             tokens, offsets, doc_ids = [
@@ -116,7 +117,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit integers, whatever their width on disk.
     """
     manifest = read_manifest(spark, folder)
-    shards_uri = _uri(spark, child(folder, "shards"))
+    shards_uri = resolved(spark, child(folder, "shards"))
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -134,7 +135,7 @@ class TokenShard(ExitStack):
 
     def __init__(self, shards_uri: str, name: str, token_type: str):
         super().__init__()
-        filesystem, path = _open(shards_uri)
+        filesystem, path = locate(shards_uri)
         opener = pa.memory_map if isinstance(filesystem, fs.LocalFileSystem) else filesystem.open_input_file
         self._files = {suffix: self.enter_context(opener(f"{path}/{name}.{suffix}")) for suffix in _SUFFIXES}
         self._types = dict(zip(_SUFFIXES, map(np.dtype, [token_type, "<u8", "<i8"])))
@@ -164,21 +165,3 @@ def _documents(shard: TokenShard, first: int, last: int, token_base: int) -> Ite
                 "token_bytes": pa.Array.from_buffers(pa.binary(), len(ids), buffers),
             }
         )
-
-
-def _uri(spark: SparkSession, path: str) -> str:
-    """The full URI of a path that may not exist yet, through any mount table."""
-    if found := qualified(spark, path):
-        return found
-    parent, _, name = str(path).rstrip("/").rpartition("/")
-    return child(_uri(spark, f"{parent}/" if "/" in str(path).rstrip("/") else "."), name)
-
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop prints paths unescaped, so only the scheme and authority are parsed as a URI."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    scheme, _, rest = uri.partition("://")
-    authority, _, path = rest.partition("/")
-    filesystem, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
-    return filesystem, child(root, path)

@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "one",
     "  Two\twords ",
     "It's 1984, ISN'T it?! we'll see... 'RE'S",
-    "é ́x é Å İstanbul ΣΟΦΟΣ straße",
-    "no break em line\u0085next\x1cfile​zero",
-    "日本語 русский ٣٤ ½ \U0001f600\U0001f600 한",
+    "e\u0301 \u0301x é \u212b İstanbul ΣΟΦΟΣ straße",
+    "no\u00a0break\u2003em\u2028line\u0085next\x1cfile\u200bzero",
+    "日本語 русский ٣٤ ½ \U0001f600\U0001f600 \u1112\u1161\u11ab",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "nul\x00byte \x01 sep\x01arator \x01\x01",
     "a" * 700 + " " + "!" * 301,

@@ -12,7 +12,8 @@ from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
 TURNS = "conv_id LONG, turn LONG, role STRING, text STRING"
-TRICKY = st.lists(st.sampled_from(["<turn>", "</turn>", "<says>", "</tu", "rn>", "<", "\\", "\\x3c;", "\n", "é😀"])).map("".join)
+PIECES = ["<turn>", "</turn>", "<says>", "</tu", "rn>", "<", "\\", "\\x3c;", "\n", "é\U0001f600"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def rendered(source, messages, **variables):
@@ -37,7 +38,8 @@ def test_a_template_with_most_of_the_language():
           {%- else %}{% generation %}{{ m.content | trim + eos }}{% endgeneration %}{% endif -%}
           {{ '' if loop.last else '}}' }}
         {%- endfor %}{{ 1 + 2 }}"""
-    text, spans = rendered(source, [("system", "s"), ("user", "u"), ("assistant", " <turn> ")], bos="<turn>", eos="</turn>")
+    messages = [("system", "s"), ("user", "u"), ("assistant", " <turn> ")]
+    text, spans = rendered(source, messages, bos="<turn>", eos="</turn>")
     assert text == r"<turn>[SYSTEM]}}2/3 }}\x3c;turn></turn>3"
     assert [text[start:stop] for start, stop in spans] == [r"\x3c;turn></turn>"]
 
@@ -73,7 +75,8 @@ def test_no_text_can_forge_a_turn(messages):
     text, spans = rendered(TAGGED_TURNS.template, messages, **TAGGED_TURNS.variables)
     assert all(text.count(control) == len(messages) for control in TAGGED_TURNS.controls)
     assert read_turns(text) == messages
-    assert [unescape(text[start:stop]) for start, stop in spans] == [said for role, said in messages if role == "assistant"]
+    trained = [unescape(text[start:stop]) for start, stop in spans]
+    assert trained == [said for role, said in messages if role == "assistant"]
 
 
 @given(TRICKY, TRICKY)

@@ -37,7 +37,8 @@ def test_averaged_shards_classify_new_texts(spark, model):
 
 def test_the_model_does_not_depend_on_partitioning_or_repeats(spark, model):
     rows = [(None, 0), *examples(7, 120)[::-1], *examples(7, 5)]
-    assert np.array_equal(quality.train(documents(spark, rows, EXAMPLES, 7), training=SMALL).embeddings, model.embeddings)
+    again = quality.train(documents(spark, rows, EXAMPLES, 7), training=SMALL)
+    assert np.array_equal(again.embeddings, model.embeddings)
 
 
 def test_odd_texts_get_scores_that_ignore_their_neighbours(spark, model, tmp_path):
@@ -80,7 +81,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, data_dir, tmp_path)
     labels = read_export(spark, data_dir, "labels")
     truth = dict(rows_of(labels.select("doc_id", "quality")))
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in scores if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9
 
     read_export(spark, data_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     labels.where(~queries.held_out()).write.parquet(str(tmp_path / "labels.parquet"))

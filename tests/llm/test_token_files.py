@@ -15,7 +15,9 @@ from tests.helpers import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file, with_clashing_columns
 
 
-@pytest.mark.parametrize("name, end_id, token_type", [("word_bpe_49k.json", 1, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")])
+@pytest.mark.parametrize(
+    "name, end_id, token_type", [("word_bpe_49k.json", 1, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
+)
 def test_shards_hold_every_text_in_order_of_id(spark, tmp_path, name, end_id, token_type):
     library, folder = Tokenizer.from_file(tokenizer_file(name)), tmp_path / "a corpus [1]"
     rows = [(None, "no id"), (-5, prose(random.Random(3), 50_000)), *enumerate(ODD_TEXTS), (40, "twice"), (40, "twice")]
