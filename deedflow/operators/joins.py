@@ -9,8 +9,8 @@ from deedflow.storage.scratch import materialize
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 100_000
 # Bounds on the list of hot keys, which is broadcast, and on the copies made of a hot key's
-# partners. A key left off the list holds under a thousandth of the rows and is joined unsplit.
-_MAX_HOT_KEYS = 1_000
+# partners. A key left off the list holds under a 200,000th of the rows, which is no more than a task's share.
+_MAX_HOT_KEYS = 200_000
 _MAX_SALTS = 16_384
 
 

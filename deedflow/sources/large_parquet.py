@@ -89,7 +89,8 @@ def _row_groups(root: str, part: str) -> Iterator[tuple]:
     except UnreadableFileError as error:
         yield part, 0, 0, 0, None, str(error)
         return
-    described += [(key, "string", StringType()) for key in _partition_values(part) if key not in file.schema_arrow.names]
+    keys = [key for key in _partition_values(part) if key not in file.schema_arrow.names]
+    described += [(key, "string", StringType()) for key in keys]
     names = clean_headers(header for header, _, _ in described)
     columns = json.dumps({name: (family, kind.json()) for name, (_, family, kind) in zip(names, described)})
     groups = [file.metadata.row_group(at) for at in range(file.num_row_groups)]

@@ -109,10 +109,11 @@ def _pieces(file_format: str, opener: Opener, max_rows: int | None) -> Iterator[
         for table in _DECODERS[file_format](opener):
             sheet = {"sheet_pos": table.sheet_pos, "sheet_name": table.sheet_name}
             cols, done = clean_headers(table.headers), 0
+            about_rows = {**sheet, "signature": ",".join(cols)}
             for cells, kinds in table.chunks:
                 wanted = len(cells) if max_rows is None else min(len(cells), max_rows - done)
                 if wanted > 0:
-                    yield _Piece({**sheet, "signature": ",".join(cols)}, done + 1, Chunk(cells[:wanted], kinds[:wanted]))
+                    yield _Piece(about_rows, done + 1, Chunk(cells[:wanted], kinds[:wanted]))
                 done += len(cells)
             yield _Piece({**sheet, "head": (table.row_count, table.headers, cols, table.families, table.types)})
     except UnreadableFileError as error:
@@ -124,7 +125,8 @@ def _records(files: pa.RecordBatch, held: list[tuple[int, _Piece]], about_fields
     sources, pieces = zip(*held)
     counts = np.array([len(piece.chunk.cells) for piece in pieces])
     owner = np.repeat(np.arange(len(pieces)), counts)
-    row_pos = (np.array([piece.first_row for piece in pieces]) - counts.cumsum() + counts)[owner] + np.arange(len(owner))
+    first_rows = np.array([piece.first_row for piece in pieces])
+    row_pos = (first_rows - (counts.cumsum() - counts))[owner] + np.arange(len(owner))
     carried = files.take(np.array(sources)[owner])
     about = pa.RecordBatch.from_pylist([piece.about for piece in pieces], about_fields).take(owner)
     rows = [pa.array(row_pos, mask=row_pos == 0), *map(pa.concat_arrays, zip(*[piece.chunk for piece in pieces]))]

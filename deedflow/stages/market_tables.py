@@ -34,7 +34,8 @@ def write_wide_tables(cache: TableFolder) -> None:
     pages = cells.repartition(tasks, "url").groupBy("url", _STAMP)
     tables = pages.agg(F.expr(f"sort_array(collect_list({cell})) AS cells"))
     named = tables.selectExpr("*", "concat(sha2(url, 256), '.parquet') AS file")
-    cache.write(WIDE_TABLES, write_small_tables(named, child(cache.folder, WIDE_TABLES), _wide, ["url"]).drop("written"))
+    written = write_small_tables(named, child(cache.folder, WIDE_TABLES), _wide, ["url"])
+    cache.write(WIDE_TABLES, written.drop("written"))
 
 
 def wide_table(cache: TableFolder, url: str) -> DataFrame:

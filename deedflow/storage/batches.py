@@ -154,7 +154,7 @@ class _BatchFolders:
         if all(folder.buckets < 2 for folder in live):
             return matching(self._scan(live), wanted)
         wanted = wanted.distinct()
-        extents = [f"struct(string(min({name})), string(max({name})), bool_or({name} IS NULL))" for name in wanted.columns]
+        extents = map("struct(string(min({0})), string(max({0})), bool_or({0} IS NULL))".format, wanted.columns)
         buckets = f"collect_set({self._bucket(_MAX_BUCKETS)})"
         buckets, size, *extents = wanted.selectExpr(buckets, measured_bytes(wanted), *extents).first()
         rows = self._scan(live, buckets)
@@ -172,7 +172,7 @@ class AppendTable(_BatchFolders):
         self._add(label, rows)
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that agree with a row of the key columns ``wanted``; if given a label, only those of older batches."""
+        """The rows that agree with a row of the key columns ``wanted``, of batches ``before`` a label if given."""
         rows = self._matching(wanted)
         if before is not None:
             rows = rows.where(f"{_SEQUENCE} < {self._labelled(before)[0].sequence}")

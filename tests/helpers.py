@@ -33,7 +33,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def columns_of(table: pa.Table) -> dict[str, list]:
     """Each column's values, with ``math.nan`` itself for any NaN, so that lists of them compare equal."""
-    return {name: [value if value == value else math.nan for value in values] for name, values in table.to_pydict().items()}
+    return {name: [v if v == v else math.nan for v in values] for name, values in table.to_pydict().items()}
 
 
 def executed_plan(df: DataFrame) -> str:

@@ -13,6 +13,7 @@ from deedflow.sources.exports import read_export
 from tests.helpers import assert_rows, rows_of
 
 ALIASES = {field: [f"My {name}" for name in names] for field, names in completed(DEFAULT_ALIASES).items()}
+STREAMED = ["streamed_funnel", "streamed_agents", "streamed_scores", "streamed_matches"]
 
 
 def _rebuilt(read, job: str):
@@ -20,6 +21,7 @@ def _rebuilt(read, job: str):
     fact = conform.fact_deal(read("deal_export"), ["row_no", "id_mandat AS mandate_id"], dayfirst=True)
     offers = mandates.mandate_rows(read("mandate_export"), dayfirst=True)
     offers = offers.selectExpr("mandate_id", "created_at AS mandate_at").dropna().distinct()
+    signings = fact.select("row_no", "mandate_id", "compromise_signed_at")
     return {
         "marts": lambda: marts.agent_month(dim, fact),
         "current_deals": lambda: history.latest_deals(history.deal_versions(read("deal_export"), dayfirst=True)),
@@ -27,20 +29,17 @@ def _rebuilt(read, job: str):
         "streamed_funnel": lambda: marts.funnel(fact),
         "streamed_agents": lambda: dim,
         "streamed_scores": lambda: churn_predictions(dim, marts.agent_month(dim, fact)),
-        "streamed_matches": lambda: mandates.match_mandates(fact, offers).select("row_no", "mandate_at", "days_on_market"),
+        "streamed_matches": lambda: mandates.match_mandates(signings, offers),
     }[job]()
 
 
-@pytest.mark.parametrize(
-    "job",
-    ["marts", "current_deals", "agent_history", "streamed_funnel", "streamed_agents", "streamed_scores", "streamed_matches"],
-)
+@pytest.mark.parametrize("job", ["marts", "current_deals", "agent_history", *STREAMED])
 def test_a_job_follows_the_settings(spark, awkward_dir, tmp_path, job):
     read = partial(read_export, spark, awkward_dir)
 
     def renamed(name: str):
-        rows = read(name)
-        return rows.toDF(*[column if column in ("row_no", "received_at") else f"my_{column}" for column in rows.columns])
+        rows, unchanged = read(name), ("row_no", "received_at")
+        return rows.toDF(*[column if column in unchanged else f"my_{column}" for column in rows.columns])
 
     expected = _rebuilt(read, job)
     found = getattr(Backfill(spark, renamed, str(tmp_path), 2025, ModelSettings(aliases=ALIASES, dayfirst=True)), job)()

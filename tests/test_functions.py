@@ -114,14 +114,17 @@ def test_huge_sums_neither_drift_nor_overflow(spark, amounts, total):
 
 @pytest.mark.parametrize("amounts", list(permutations([1e17, 7.0, -1e17])))
 def test_a_small_fee_survives_among_huge_ones_in_any_order(spark, amounts):
-    assert local_frame(spark, [(v,) for v in amounts], "v DOUBLE").coalesce(1).selectExpr(money_sum("v")).first()[0] == 7
+    in_order = local_frame(spark, [(v,) for v in amounts], "v DOUBLE").coalesce(1)
+    assert in_order.selectExpr(money_sum("v")).first()[0] == 7
 
 
 @pytest.mark.parametrize(
-    "fees, text", [([1e17, 7.5], "100 000 000 000 000 008 €"), ([-0.25], "0 €"), ([], "0 €"), ([1e24], f"1{' 000' * 8} €")]
+    "fees, text",
+    [([1e17, 7.5], "100 000 000 000 000 008 €"), ([-0.25], "0 €"), ([], "0 €"), ([1e24], f"1{' 000' * 8} €")],
 )
 def test_the_printed_total_is_the_exact_one(spark, fees, text):
-    fact = local_frame(spark, [(None, None, fee) for fee in fees], "compromise_signed_at DATE, deed_at DATE, fees_ht DOUBLE")
+    schema = "compromise_signed_at DATE, deed_at DATE, fees_ht DOUBLE"
+    fact = local_frame(spark, [(None, None, fee) for fee in fees], schema)
     assert kpis(fact).first().ca_ht_text == text
 
 

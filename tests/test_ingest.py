@@ -220,8 +220,8 @@ def test_types_values_and_tables_do_not_depend_on_file_size(spark, tmp_path):
     ingest_folders(small, tmp_path / "raw")
     ingest_folders(large, tmp_path / "raw", standalone_bytes=0)
 
-    described = [each.catalog().select("table_name", "path", "row_count", "cols", "families") for each in (small, large)]
-    assert_rows(described[0], catalog := rows_of(described[1]))
+    described = "table_name", "path", "row_count", "cols", "families"
+    assert_rows(small.catalog().select(*described), catalog := rows_of(large.catalog().select(*described)))
     tables = {name: _in_order(small, name) for name, *_ in catalog}
     assert sorted(tables) == ["_c", "a", "b", "deals", "fractions", "grown", "split", "unsigned"]
     for name, table in tables.items():
@@ -231,11 +231,13 @@ def test_types_values_and_tables_do_not_depend_on_file_size(spark, tmp_path):
     assert columns_of(tables["deals"])["fees_ht"][1:] == [math.nan, None]
     assert rows_of(tables["split"]) == [(datetime(2024, 3, 9, 16, 0, 0, 123456), "2024"), (None, None)]
     assert rows_of(tables["grown"]) == [(1, None), (2, 5.0)]
-    assert_rows(small.rejected_files().select("path", "reason"), [("clash.parquet", "parts with different types for n")])
+    rejected = small.rejected_files().select("path", "reason")
+    assert_rows(rejected, [("clash.parquet", "parts with different types for n")])
 
     fact = rows_of(consolidate.consolidated_deals(small))
     assert_rows(consolidate.consolidated_deals(large), fact, tolerance=0)
-    assert {row[2] for row in fact} == {"12345678901234567890123", "7", "0.000000001", "70.5", "0", str(2**64 - 1), None}
+    ids = {row[2] for row in fact}
+    assert ids == {"12345678901234567890123", "7", "0.000000001", "70.5", "0", str(2**64 - 1), None}
 
 
 def test_an_export_replaces_the_one_before_whatever_its_layout(spark, warehouse, tmp_path):
@@ -248,15 +250,19 @@ def test_an_export_replaces_the_one_before_whatever_its_layout(spark, warehouse,
             exported_columns(spark, tmp_path / "out").select("table_name", "data_type", "number_sum"),
             [("t", "long", float(rows)), ("b__s", "long", 7.0), ("b__s", "double", 0.5), ("b__s", "boolean", None)],
         )
+    with pytest.raises(FileExistsError):
+        export_tables(warehouse, tmp_path / "raw")
 
 
 def test_a_dataset_of_many_parts_is_ordered_by_one_scan_and_no_shuffle(spark, warehouse, tmp_path):
-    parts = {f"part-{n}.parquet": {"agent_id": range(n * 300, n * 300 + 300), "signed_at": [""] * 300} for n in range(4)}
+    stretches = [range(start, start + 300) for start in range(0, 1200, 300)]
+    parts = {f"part-{n}.parquet": {"agent_id": ids, "signed_at": [""] * 300} for n, ids in enumerate(stretches)}
     parts["part-3.parquet"]["fees_ht"] = [1.0] * 300
     write_files(tmp_path / "deals", {name: parquet(columns) for name, columns in parts.items()})
     scan = scan_in_order(spark, tmp_path / "deals")
     assert executed_plan(scan).count("FileScan") == 1 and "Exchange" not in executed_plan(scan)
-    assert [row[0] for row in rows_of(first_rows(scan.withColumnRenamed(ROW_ORDER, "at"), "at", 350))] == list(range(350))
+    first = first_rows(scan.withColumnRenamed(ROW_ORDER, "at"), "at", 350)
+    assert [row[0] for row in rows_of(first)] == list(range(350))
     attach(warehouse, {"deals": tmp_path / "deals"})
     found = consolidate.consolidated_deals(warehouse).select("row_pos", "agent_id", "fees_ht")
     assert_rows(found, [(n + 1, str(n), 1.0 if n >= 900 else None) for n in range(1200)])

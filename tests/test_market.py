@@ -212,7 +212,8 @@ def test_older_fetches_are_parsed_only_where_the_latest_has_no_table(spark, tmp_
 
 
 def test_a_cached_table_in_its_own_columns(spark, tmp_path):
-    html = "<table><tr><th>Réseau<th>N<th>n<th><th>Fetched_at<tr><td>Nord<td>1,200<td>7<td>NA<td>-0<tr><td>3<td>n/a<td>x"
+    html = "<table><tr><th>Réseau<th>N<th>n<th><th>Fetched_at"
+    html += "<tr><td>Nord<td>1,200<td>7<td>NA<td>-0<tr><td>3<td>n/a<td>x"
     cache, stamp = TableFolder(spark, tmp_path), "2024-01-01T00:00:00"
     market_stage.refresh_market(_pages(spark, ("https://a/?x", html), ("b", "<p>")), cache)
     market_tables.write_wide_tables(cache)
@@ -239,9 +240,10 @@ def test_fees_against_the_median_growth_of_the_price_indices(spark):
     )
     months = [("2022-01", 1, 100.0), ("2023-01", 2, 100.0), ("2023-02", 1, 140.0), ("2025-01", 1, 9.0), (None, 0, 5.0)]
     funnel = local_frame(spark, months, "ym STRING, compromises LONG, fees_ht DOUBLE")
+    unknown = 0, None, None, None
     assert_rows(
         fees_vs_prices(funnel, price_growth(extract_html_table(pages, ["url"]))),
-        [(2022, 1, 100.0, 0, None, None, None), (2023, 3, 240.0, 4, 1.2, 2.4, 2.0), (2025, 1, 9.0, 0, None, None, None)],
+        [(2022, 1, 100.0, *unknown), (2023, 3, 240.0, 4, 1.2, 2.4, 2.0), (2025, 1, 9.0, *unknown)],
     )
 
 

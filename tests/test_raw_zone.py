@@ -220,7 +220,8 @@ def test_every_table_is_exported_for_any_parquet_reader(spark, zone_dir, tables,
             assert found[column] == values, (name, column)
             numbers = [float(v) for v in values if type(v) in (int, float, Decimal) and math.isfinite(v)]
             latest = max((plain_rules.timestamp(v) for v in values if isinstance(v, date)), default=None)
-            expected.append((name, at, column, len(values), values.count(None), sum(numbers) if numbers else None, latest))
+            total = sum(numbers) if numbers else None
+            expected.append((name, at, column, len(values), values.count(None), total, latest))
     assert_rows(exported_columns(spark, str(tmp_path)).drop("data_type"), expected)
 
 
@@ -282,7 +283,8 @@ def test_consolidate_deal_files(spark, zone_dir, loaded):
     months = {}
     for _, _, agent, signed, deed, fees, ym in expected:
         months.setdefault((agent, ym), []).append((signed is not None, deed is not None, fees or 0.0))
-    agents = {row[0]: row[2:7] for row in rows_of(warehouse.consolidate_agent_files(spark, zone_dir)) if row[0] is not None}
+    dimension = rows_of(warehouse.consolidate_agent_files(spark, zone_dir))
+    agents = {row[0]: row[2:7] for row in dimension if row[0] is not None}
 
     def attributes(agent: str | None, ym: str | None) -> tuple:
         department, joined, left, sex, age = agents.get(agent, [None] * 5)

@@ -88,7 +88,12 @@ def test_a_one_row_delivery_reads_a_small_share_of_the_stored_files(spark, data_
 
     job, read, write = CurrentDeals(spark, tmp_path), set(), batches._BatchFolders._write
     stored = set(job.deals.read().inputFiles())
-    monkeypatch.setattr(batches._BatchFolders, "_write", lambda *given: read.update(given[2].inputFiles()) or write(*given))
+
+    def recording(table, ending, rows):
+        read.update(rows.inputFiles())
+        write(table, ending, rows)
+
+    monkeypatch.setattr(batches._BatchFolders, "_write", recording)
     job.apply("one row", deals.where(f"row_no = {last}"))
     assert len(stored) >= 16 and len(read & stored) == 1
     assert_matches_sql(job.deals.read(), data_dir, statement("deal_upsert"))
