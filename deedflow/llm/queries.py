@@ -13,10 +13,19 @@ from deedflow.llm.line_dedup import remove_similar_lines
 from deedflow.llm.neighbours import nearest_neighbours
 from deedflow.llm.substring_dedup import remove_repeats
 from deedflow.llm.tokenizing import token_count
-from deedflow.sources.exports import read_export
+from deedflow.sources.exports import export_path, read_export
+from deedflow.storage.paths import summary
 from deedflow.storage.scratch import scratch_folder
 
 END_OF_DOCUMENT_ID = 1
+_SMALL_BYTES_PER_CORE = 4 << 20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. A small table may be one row group, which no scan can split, so it is dealt to all cores."""
+    docs, cores = read_export(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size, _ = summary(spark, export_path(data_dir, "documents"))
+    return docs.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else docs
 
 
 def held_out() -> Column:
@@ -32,14 +41,14 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> qualit
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, judged from its text alone."""
-    docs = read_export(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = quality_model(spark, docs, data_dir).classify(docs)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    return bpe.round_trip(read_export(spark, data_dir, "documents")).selectExpr(
+    return bpe.round_trip(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "length(token_bytes) DIV 4 AS n_tokens",
         "sha2(token_bytes, 256) AS ids_sha256",
@@ -50,7 +59,7 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents as token files, and read back where each one lies, with a checksum of its ids."""
     folder = scratch_folder(spark, "token-files")
-    token_files.write_token_files(read_export(spark, data_dir, "documents"), folder, END_OF_DOCUMENT_ID)
+    token_files.write_token_files(read_documents(spark, data_dir), folder, END_OF_DOCUMENT_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(token_bytes) AS ids_crc32")
 
@@ -62,19 +71,19 @@ def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence, and the place in it, of every piece of every document."""
-    return pack_documents(spark, read_export(spark, data_dir, "documents"))
+    return pack_documents(spark, read_documents(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the near copies that it is connected to."""
-    return simhash.near_duplicate_groups(read_export(spark, data_dir, "documents")).selectExpr(
+    return simhash.near_duplicate_groups(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
-    cut = remove_repeats(read_export(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     # Lone spaces are left unmatched, as they are most of the white space and need no change.
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
@@ -83,7 +92,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that resemble an earlier line, and how many each lost."""
-    return remove_similar_lines(read_export(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_similar_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
