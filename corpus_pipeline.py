@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from deedflow.llm.frames import keyed_documents, original_columns
 from deedflow.llm.line_dedup import remove_similar_lines
-from deedflow.llm.queries import pack_documents, quality_model
+from deedflow.llm.queries import pack_documents, quality_model, read_documents
 from deedflow.llm.simhash import drop_near_duplicates
 from deedflow.llm.substring_dedup import remove_repeats
-from deedflow.sources.exports import read_export
 from deedflow.storage.scratch import write_scratch
 
 
@@ -61,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    docs = read_export(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_scratch(stage(spark, docs, sf_dir), name)
     return docs
