@@ -9,6 +9,7 @@ pass. Scoring reads every whole text once and shuffles nothing.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -29,6 +30,9 @@ from deedflow.storage.paths import escape_glob
 _END, _STUTTER, _RESERVED = 0, 1, 2
 _TRAINING_CHUNK_BYTES = 256 << 10
 _SCORING_CHUNK_BYTES = 1 << 20
+# The shards' models are averaged piece by piece in tasks, so that only one model is ever collected.
+_MODEL_PIECES = 4
+_PIECE = "shard LONG, piece LONG, weights BINARY"
 
 
 @dataclass(frozen=True)
@@ -204,17 +208,27 @@ def train(
             table = table.sort_by("draw")[:quota].combine_chunks()
             texts, labels = table["text"].chunk(0), table["label"].to_numpy()
             fitted = _descend(*map(np.copy, start.value), _examples(texts, features), labels, training, number)
-            return pa.table([table["shard"][:1], *[[part.tobytes()] for part in fitted]], ["shard", "inner", "outer"])
+            pieces = np.array_split(np.concatenate(fitted).ravel(), _MODEL_PIECES)
+            return _pieces_table(table["shard"][0].as_py(), range(_MODEL_PIECES), pieces)
 
-        models = apply_to_groups(sample, ["shard"], fit_shard, "shard LONG, inner BINARY, outer BINARY")
-        _, inner, outer = zip(*sorted(models.collect()))
-        embeddings, output = _mean(inner).reshape(embeddings.shape), _mean(outer).reshape(output.shape)
-        start.unpersist()
+        models = apply_to_groups(sample, ["shard"], fit_shard, _PIECE)
+        averaged = apply_to_groups(models, ["piece"], _mean_piece, _PIECE).toArrow().sort_by("piece")
+        embeddings, output = np.split(np.concatenate(_weights(averaged)).reshape(-1, training.dimensions), [-2])
+        start.destroy()
     return QualityModel(features, embeddings, output)
 
 
-def _mean(parts: tuple[bytes, ...]) -> np.ndarray:
-    return sum(np.frombuffer(part, np.float32) for part in parts) / np.float32(len(parts))
+def _pieces_table(shard: int, numbers: Sequence[int], weights: Sequence[np.ndarray]) -> pa.Table:
+    return pa.table({"shard": [shard] * len(numbers), "piece": numbers, "weights": [w.tobytes() for w in weights]})
+
+
+def _weights(pieces: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(content, np.float32) for content in pieces["weights"].to_pylist()]
+
+
+def _mean_piece(versions: pa.Table) -> pa.Table:
+    """The mean of one piece of the model over all shards, added in a fixed order."""
+    return _pieces_table(0, [versions["piece"][0].as_py()], [np.mean(_weights(versions.sort_by("shard")), axis=0)])
 
 
 def _examples(texts: pa.Array, features: Features) -> list[tuple[np.ndarray, np.ndarray]]:
