@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedflow.llm.arrays import from_lists
 from deedflow.llm.frames import column, hashed_sample
 
-# Vectors from which a quantizer is learned, at most. They are the only ones that the driver sees.
+# Vectors from which a quantizer is learned, at most. They are the only ones ever collected.
 SAMPLE_ROWS = 4_000
 
 # NaN sorts above infinity in Spark.
