@@ -44,7 +44,7 @@ def read_large_parquet(spark: SparkSession, root: str, path: str, is_folder: boo
     """
     if is_folder:
         root = posixpath.join(root, path)
-        groups, layouts, count, size = _survey_dataset(spark, root)
+        groups, layouts, count, size = _read_footers(spark, root)
     else:
         root, name = posixpath.split(posixpath.join(root, path))
         found = list(_row_groups(root, name))
@@ -62,8 +62,8 @@ def read_large_parquet(spark: SparkSession, root: str, path: str, is_folder: boo
     return rows.to(StructType([*schema[2:], *schema[:2]])), [family for family, _ in columns.values()]
 
 
-def _survey_dataset(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple], int, int]:
-    """Read the parts' footers in tasks. Only the distinct layouts reach the driver, in order of their first part."""
+def _read_footers(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple], int, int]:
+    """Read the parts' footers in tasks. Only the distinct layouts are collected, in order of their first part."""
     parts = list_folder(spark, root).where(f"size_bytes > 0 AND NOT {is_marker('path')}").select("root", "path")
     spread = parts.repartition(spark.sparkContext.defaultParallelism)
     groups = materialize(flat_map(spread, ["root", "path"], _row_groups, _GROUP))

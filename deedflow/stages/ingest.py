@@ -129,7 +129,7 @@ def _store_each(warehouse: Warehouse, load: str, files: DataFrame) -> tuple[Data
         except UnreadableFileError as error:
             return None, file.origin, file.path, *[None] * (len(Entry._fields) - 3), str(error)
 
-    # The driver holds one bounded group of files at a time, and stores the outcomes of those before it.
+    # One bounded group of files is collected at a time, and the outcomes of those before it are stored.
     earlier, outcomes = AppendTable(spark, scratch_folder(spark, "outcomes")), local_frame(spark, [], schema)
     for number, group in enumerate(batched(enumerate(files.toLocalIterator()), DATASETS_AT_ONCE)):
         if number:

@@ -41,7 +41,7 @@ CATALOG_SCHEMA = """
     types ARRAY<STRING>, part STRING, file_no BIGINT
 """
 PACKED_KEY = ["location", "file_no", "sheet_pos"]
-# Large tables each take jobs of their own. The driver holds the entries of this many at a time.
+# Large tables each take jobs of their own. The entries of this many are collected at a time.
 DATASETS_AT_ONCE = 1_000
 
 _PACKED_SCHEMA = """
