@@ -28,8 +28,8 @@ from deedflow.operators.joins import salted_join
 from deedflow.operators.ordering import first_per_key
 
 THRESHOLD = 0.8
-# Words are counted in this many hash buckets, which bounds the table of counts that every task gets.
-RARITY_BUCKETS = 1 << 19
+# Words are counted by this many bits of their hash, which bounds the table of counts that every task gets.
+RARITY_BITS = 19
 
 _OTHER_SPACES = "\t\x0b\x0c\r"
 # Rarity is twice the binary logarithm of a count. From this one on, a word may fill a task on its own.
@@ -69,8 +69,8 @@ class _Filters(NamedTuple):
         fine = ", ".join(" + ".join(f"bit_count({part})" for part in parts) for parts in (quarters, halves))
         slack = f"* {self.above + self.below}L <= (this.size + other.size) * {self.below - self.above}L"
         return F.expr(
-            f"""least(this.size, other.size) * {self.below}L >= greatest(this.size, other.size) * {self.above}L
-            AND bit_count({whole}) {slack}
+            f"""bit_count({whole}) {slack}
+            AND least(this.size, other.size) * {self.below}L >= greatest(this.size, other.size) * {self.above}L
             AND {self.enough(f"{self.shared_prefix_words()} + least(this.after, other.after)")}
             AND coalesce({fine}, 0) {slack}"""
         )
@@ -81,7 +81,7 @@ def remove_similar_lines(
     threshold: float = THRESHOLD,
     id_col: str = "doc_id",
     text_col: str = "text",
-    rarity_buckets: int = RARITY_BUCKETS,
+    rarity_bits: int = RARITY_BITS,
 ) -> DataFrame:
     """Remove each line whose words have a Jaccard similarity of ``threshold`` or more with those of an earlier line.
 
@@ -91,7 +91,7 @@ def remove_similar_lines(
 
     Blank lines stay, and a null text stays null. Rows without an id take no part. Rows with the same
     id and text are one document and get the same result; different texts under one id are ordered
-    by a hash. ``rarity_buckets`` affects only the speed, and should grow with the vocabulary.
+    by a hash. ``rarity_bits`` affects only the speed, and should grow with the vocabulary.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -99,7 +99,7 @@ def remove_similar_lines(
     keyed = keyed_documents(docs, id_col, text_col)
     texts = keyed.where("doc IS NOT NULL").drop("rest")
 
-    sets = settle(_distinct_sets(texts, _rarity_table(texts, rarity_buckets), filters))
+    sets = settle(_distinct_sets(texts, _rarity_table(texts, rarity_bits), filters))
     postings = settle(_screened(_postings(sets), filters))
     words = settle(_words_of(texts, postings))
     leaders = first_per_key(postings, ["token"], "doc, line")
@@ -138,15 +138,21 @@ def _words(line: str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _rarity_table(texts: DataFrame, buckets: int) -> bytes:
+def _bucket(hashed: Column, bits: int) -> Column:
+    """A position in the table of rarities, counted from 1 as ``substring`` does, which also takes 0 for 1."""
+    return F.shiftrightunsigned(hashed, 64 - bits).cast("int")
+
+
+def _rarity_table(texts: DataFrame, bits: int) -> bytes:
     """One byte per hash bucket that grows with the count of its words over all documents."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")
+    bucket = _bucket(F.xxhash64("word"), bits).alias("bucket")
     lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
     counts = lines.select(F.explode(_words("content")).alias("word")).groupBy(bucket).count()
-    table = bytearray(buckets)
-    for rarity, members in settle(counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket"))).collect():
+    by_rarity = settle(counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket")))
+    table = bytearray(1 << bits)
+    for rarity, members in sorted(by_rarity.collect()):
         for member in members:
-            table[member] = rarity
+            table[max(member, 1) - 1] = rarity
     return bytes(table)
 
 
@@ -162,18 +168,20 @@ def _distinct_sets(texts: DataFrame, rarity: bytes, filters: _Filters) -> DataFr
     """The first line of each set of words, told apart by a 128-bit digest, with its size, prefix and bitmaps."""
 
     def rarest_first(hashed: Column) -> Column:
-        entry = F.substring(F.lit(rarity), (F.pmod(hashed, F.lit(len(rarity))) + 1).cast("int"), 1)
-        return F.shiftleft(F.ascii(entry.cast("string")).cast("long"), 56) + F.shiftrightunsigned(hashed, 8)
+        entry = F.substring(F.lit(rarity), _bucket(hashed, len(rarity).bit_length() - 1), 1)
+        key = F.shiftleft(F.ascii(entry.cast("string")).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        # An array known to hold no null is sorted as plain numbers.
+        return F.coalesce(key, F.lit(0))
 
     def bitmap(tokens: str) -> str:
         return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
 
     hashes = F.array_distinct(F.transform(_words("content"), lambda word: F.xxhash64(word)))
-    ordered = _numbered_lines(texts, F.split("text", "\n")).select(
-        *_LINE, F.sort_array(F.transform(hashes, rarest_first)).alias("tokens")
-    )
+    hashed = _numbered_lines(texts, F.split("text", "\n")).select(*_LINE, hashes.alias("hashes"))
+    tokens = F.sort_array(F.transform("hashes", rarest_first))
+    ordered = hashed.select(*_LINE, F.array_size("hashes").alias("size"), tokens.alias("tokens"))
     finer = [(size, bitmap(f"filter(tokens, token -> token & {mask} = {mask})")) for size, mask in _FINER_BITMAPS]
-    described = ordered.selectExpr("*", "array_size(tokens) AS size").selectExpr(
+    described = ordered.selectExpr(
         *_LINE,
         "size",
         "xxhash64(tokens) AS digest",

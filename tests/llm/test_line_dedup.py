@@ -9,7 +9,7 @@ from deedflow.llm import frames, line_dedup, queries
 from deedflow.llm.line_dedup import remove_similar_lines
 from deedflow.operators import joins
 from deedflow.sources.exports import read_export
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, executed_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 
 
@@ -45,17 +45,17 @@ def test_borderline_lines_and_a_hot_one(spark, monkeypatch, threshold, common):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
     rng = random.Random(common)
     hot, lines = prose(rng, 12), borderline_lines(rng, 600)
-    texts = ["\n".join([*lines[at : at + 2], "", edited(rng, hot, at % 3), prose(rng, 4, 9)]) for at in range(0, 600, 2)]
+    texts = ["\n".join([*lines[n : n + 2], "", edited(rng, hot, n % 3), prose(rng, 4, 9)]) for n in range(0, 600, 2)]
     rows = list(enumerate([*texts, *ODD_TEXTS], -7))
     expected = plain_result(rows, Fraction(str(threshold)))
-    assert_rows(remove_similar_lines(documents(spark, rows), threshold, rarity_buckets=4096), expected)
+    assert_rows(remove_similar_lines(documents(spark, rows), threshold, rarity_bits=12), expected)
 
 
 def test_odd_rows_and_no_python_in_any_step(spark, monkeypatch):
     plans, materialize = [], frames.materialize
     monkeypatch.setattr(frames, "materialize", lambda df: plans.append(df) or materialize(df))
     many = "\n".join(f"line{n % 9000}" for n in range(10_000))
-    rows = [(1, "a b c d\r\n\nd c b a e"), (1, "a b c d\r\n\nd c b a e"), (None, "a b c d"), (2, "a b c\na b c d"), (3, many)]
+    rows = [*[(1, "a b c d\r\n\nd c b a e")] * 2, (None, "a b c d"), (2, "a b c\na b c d"), (3, many)]
     docs = with_clashing_columns(documents(spark, [*rows, (4, "p q\nr"), (4, "p q\ns")]), "line", "mask", "n_lines")
     result = remove_similar_lines(docs)
     assert result.columns == [*docs.columns, "n_lines_removed"]
@@ -66,8 +66,7 @@ def test_odd_rows_and_no_python_in_any_step(spark, monkeypatch):
     )
     assert_rows(result.where("doc_id = 4").select("n_lines_removed", "mask"), [(0, "mask"), (1, "mask")])
     for df in [*plans, result]:
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+        assert not any(word in executed_plan(df) for word in ("Python", "Pandas", "Arrow"))
 
 
 def test_an_empty_table(spark):
