@@ -99,7 +99,7 @@ def remove_similar_lines(
     keyed = keyed_documents(docs, id_col, text_col)
     texts = keyed.where("doc IS NOT NULL").drop("rest")
 
-    sets = settle(_distinct_sets(texts, _rarity_table(texts, rarity_bits), filters))
+    sets = settle(_distinct_sets(texts, rarity_bits, filters))
     postings = settle(_screened(_postings(sets), filters))
     words = settle(_words_of(texts, postings))
     leaders = first_per_key(postings, ["token"], "doc, line")
@@ -131,29 +131,33 @@ def _has_word(line: Column) -> Column:
     return (line >= "!") | line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _words(line: str) -> Column:
-    """Splitting at one plain character needs no regular expression, and is several times faster."""
+def _pieces(line: str) -> Column:
+    """What lies between white space. Splitting at one plain character is several times faster than at a pattern."""
     unusual = reduce(or_, [F.col(line).contains(space) for space in _OTHER_SPACES])
     spaced = F.when(unusual, F.translate(line, _OTHER_SPACES, " " * len(_OTHER_SPACES))).otherwise(F.col(line))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
+
+
+def _words(line: str) -> Column:
+    return F.array_remove(_pieces(line), "")
 
 
 def _bucket(hashed: Column, bits: int) -> Column:
-    """A position in the table of rarities, counted from 1 as ``substring`` does, which also takes 0 for 1."""
-    return F.shiftrightunsigned(hashed, 64 - bits).cast("int")
+    return F.shiftrightunsigned(hashed, 64 - bits)
+
 
+def _rarity_table(texts: DataFrame, bits: int) -> Column:
+    """An array of one byte per hash bucket, which grows with the count of its words over all documents.
 
-def _rarity_table(texts: DataFrame, bits: int) -> bytes:
-    """One byte per hash bucket that grows with the count of its words over all documents."""
-    bucket = _bucket(F.xxhash64("word"), bits).alias("bucket")
+    As a scalar subquery it reaches the tasks as one block of memory, and is not spelt out in every plan.
+    """
     lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
-    counts = lines.select(F.explode(_words("content")).alias("word")).groupBy(bucket).count()
-    by_rarity = settle(counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket")))
-    table = bytearray(1 << bits)
-    for rarity, members in sorted(by_rarity.collect()):
-        for member in members:
-            table[max(member, 1) - 1] = rarity
-    return bytes(table)
+    words = lines.select(F.explode(_pieces("content")).alias("word")).where("word != ''")
+    buckets = words.select(_bucket(F.xxhash64("word"), bits).alias("id"))
+    # Every bucket is counted once more, so that the array has no gaps.
+    counts = buckets.union(texts.sparkSession.range(1 << bits)).groupBy("id").count()
+    entries = "sort_array(collect_list(shiftleft(id, 8) + int(2 * log2(count))))"
+    return settle(counts.selectExpr(f"transform({entries}, entry -> tinyint(entry & 255))")).scalar()
 
 
 def _numbered_lines(texts: DataFrame, lines: Column) -> DataFrame:
@@ -164,24 +168,25 @@ def _numbered_lines(texts: DataFrame, lines: Column) -> DataFrame:
     )
 
 
-def _distinct_sets(texts: DataFrame, rarity: bytes, filters: _Filters) -> DataFrame:
+def _distinct_sets(texts: DataFrame, rarity_bits: int, filters: _Filters) -> DataFrame:
     """The first line of each set of words, told apart by a 128-bit digest, with its size, prefix and bitmaps."""
 
     def rarest_first(hashed: Column) -> Column:
-        entry = F.substring(F.lit(rarity), _bucket(hashed, len(rarity).bit_length() - 1), 1)
-        key = F.shiftleft(F.ascii(entry.cast("string")).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        rarity = F.col("rarity")[_bucket(hashed, rarity_bits)].cast("long")
+        key = F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
         # An array known to hold no null is sorted as plain numbers.
         return F.coalesce(key, F.lit(0))
 
     def bitmap(tokens: str) -> str:
         return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
 
-    hashes = F.array_distinct(F.transform(_words("content"), lambda word: F.xxhash64(word)))
-    hashed = _numbered_lines(texts, F.split("text", "\n")).select(*_LINE, hashes.alias("hashes"))
-    tokens = F.sort_array(F.transform("hashes", rarest_first))
-    ordered = hashed.select(*_LINE, F.array_size("hashes").alias("size"), tokens.alias("tokens"))
+    keys = F.transform(F.transform(_words("content"), lambda word: F.xxhash64(word)), rarest_first)
+    # A lambda may not hold a subquery, but the optimizer moves in a column that is used only there.
+    lines = _numbered_lines(texts, F.split("text", "\n")).withColumn("rarity", _rarity_table(texts, rarity_bits))
+    # Whatever feeds a lambda is interpreted, so repeats are dropped afterwards, in generated code.
+    ordered = lines.select(*_LINE, F.sort_array(F.array_distinct(keys)).alias("tokens"))
     finer = [(size, bitmap(f"filter(tokens, token -> token & {mask} = {mask})")) for size, mask in _FINER_BITMAPS]
-    described = ordered.selectExpr(
+    described = ordered.withColumn("size", F.array_size("tokens")).selectExpr(
         *_LINE,
         "size",
         "xxhash64(tokens) AS digest",

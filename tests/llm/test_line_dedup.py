@@ -69,6 +69,15 @@ def test_odd_rows_and_no_python_in_any_step(spark, monkeypatch):
         assert not any(word in executed_plan(df) for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_the_rarity_table_is_in_no_row_and_postings_are_shuffled_once(spark, monkeypatch):
+    steps, materialize = [], frames.materialize
+    monkeypatch.setattr(frames, "materialize", lambda df: steps.append(df) or materialize(df))
+    remove_similar_lines(documents(spark, [(1, "a b c d e"), (2, "a b c d")]), rarity_bits=8)
+    ordering, screening = map(executed_plan, steps[1:3])
+    assert "Subquery" in ordering and "AS rarity" not in ordering
+    assert "ReusedExchange" in screening
+
+
 def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
 
