@@ -205,14 +205,21 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _screened(postings: DataFrame, filters: _Filters) -> DataFrame:
-    """The postings that have a candidate. Those of common words pass unseen, and are left to the salted joins."""
-    common = F.expr(f"shiftright(token, 40) >= {_COMMON}")
-    rare = postings.where(~common)
+    """The postings that have a candidate.
+
+    Those of common words are scattered, to meet only themselves and pass; they are left to the salted joins.
+    """
+
+    def common(side: str) -> Column:
+        return F.shiftright(f"{side}.token", 40) >= _COMMON
+
+    def key(side: str) -> Column:
+        return F.when(common(side), F.xxhash64(f"{side}.doc", f"{side}.line")).otherwise(F.col(f"{side}.token"))
+
     apart = F.expr("this.doc != other.doc OR this.line != other.line")
-    candidate = F.expr("this.token = other.token") & filters.may_match() & apart
+    candidate = (key("this") == key("other")) & (filters.may_match() & apart | common("this"))
     # No column is renamed, so Spark sees that both sides are the same and shuffles them once.
-    screened = rare.alias("this").join(rare.alias("other").hint("merge"), candidate, "left_semi")
-    return screened.unionByName(postings.where(common))
+    return postings.alias("this").join(postings.alias("other").hint("merge"), candidate, "left_semi")
 
 
 def _masks(lines: DataFrame) -> DataFrame:
