@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.llm.frames import keyed_documents, settle, with_findings, with_outputs
+from deedflow.llm.frames import DOCUMENT, keyed_documents, settle, with_findings, with_outputs
 from deedflow.operators.joins import salted_join
 from deedflow.operators.ordering import first_per_key
 
@@ -106,7 +106,7 @@ def remove_similar_lines(
     followers = settle(_matched(_meet(postings.alias("this"), leaders.alias("other")), words, filters))
     standing = postings.join(followers, _LINE, "left_anti")
     rest = _matched(_meet(postings.alias("other"), standing.alias("this")), words, filters)
-    kept = settle(_masks(sets.select(*_LINE).join(followers.union(rest), _LINE, "left_anti")))
+    kept = settle(_masks(sets, without=followers.union(rest)))
 
     def staying(line: Column, marked: Column) -> Column:
         return F.when(marked | ~_has_word(line), line)
@@ -222,10 +222,17 @@ def _screened(postings: DataFrame, filters: _Filters) -> DataFrame:
     return postings.alias("this").join(postings.alias("other").hint("merge"), candidate, "left_semi")
 
 
-def _masks(lines: DataFrame) -> DataFrame:
-    """Per document, ``mask``: a flag for each of its lines up to the last listed one, set for those listed."""
-    numbers = lines.selectExpr("doc", "int(shiftright(line, 32)) AS variant", "int(line & 2147483647) AS number")
-    listed = numbers.groupBy("doc", "variant").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+def _masks(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """Per document, ``mask``: a flag for each line up to the last one set, set for ``lines`` not in ``without``.
+
+    A document's rows are scattered and no more than its words, so nothing is aggregated before the shuffle.
+    """
+    place = "doc", "int(shiftright(line, 32)) AS variant", "int(line & 2147483647) AS number"
+    numbers = lines.selectExpr(*place, "true AS wanted")
+    if without is not None:
+        numbers = numbers.union(without.selectExpr(*place, "false"))
+    left = "array_except(collect_list(number) FILTER (WHERE wanted), collect_list(number) FILTER (WHERE NOT wanted))"
+    listed = numbers.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.sort_array(F.expr(left)).alias("numbers"))
     gaps = "zip_with(numbers, slice(array_prepend(numbers, -1), 1, size(numbers)), (this, last) -> this - last - 1)"
     mask = f"flatten(transform({gaps}, gap -> array_append(array_repeat(false, gap), true)))"
     return listed.selectExpr("doc", "variant", f"{mask} AS mask")
