@@ -32,6 +32,8 @@ THRESHOLD = 0.8
 RARITY_BITS = 19
 
 _OTHER_SPACES = "\t\x0b\x0c\r"
+# Eight buckets are counted in one row. That leaves 65,536 groups, which Spark's fastest hash table can hold.
+_SLOT_BITS = 3
 # Rarity is twice the binary logarithm of a count. From this one on, a word may fill a task on its own.
 _COMMON = 32
 # A long line would saturate one 64-bit bitmap. Above each of these sizes it gets another, of the words
@@ -155,9 +157,12 @@ def _rarity_table(texts: DataFrame, bits: int) -> Column:
     words = lines.select(F.explode(_pieces("content")).alias("word")).where("word != ''")
     buckets = words.select(_bucket(F.xxhash64("word"), bits).alias("id"))
     # Every bucket is counted once more, so that the array has no gaps.
-    counts = buckets.union(texts.sparkSession.range(1 << bits)).groupBy("id").count()
-    entries = "sort_array(collect_list(shiftleft(id, 8) + int(2 * log2(count))))"
-    return settle(counts.selectExpr(f"transform({entries}, entry -> tinyint(entry & 255))")).scalar()
+    placed = buckets.union(texts.sparkSession.range(1 << bits)).selectExpr(
+        f"shiftright(id, {_SLOT_BITS}) AS block", f"id & {(1 << _SLOT_BITS) - 1} AS slot"
+    )
+    rarities = ", ".join(f"tinyint(2 * log2(count_if(slot = {slot})))" for slot in range(1 << _SLOT_BITS))
+    blocks = placed.groupBy("block").agg(F.expr(f"array({rarities}) AS rarities"))
+    return settle(blocks.selectExpr("flatten(sort_array(collect_list(struct(block, rarities))).rarities)")).scalar()
 
 
 def _numbered_lines(texts: DataFrame, lines: Column) -> DataFrame:
