@@ -1,6 +1,6 @@
 """Loading history through the incremental and streaming jobs, with the settings of a batch run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -22,6 +22,10 @@ from deedflow.streaming.mandates import MandateMatches
 from deedflow.streaming.marts import keep_churn_scores, keep_dim_agent, keep_funnel
 from deedflow.streaming.sources import replay
 
+_FACT_FIELDS = [target.field for target in conform.deal_targets().values()]
+_ARRIVAL = ["row_no", "received_at"]
+_MATCH_FIELDS = ["mandate_id", "mandate_created_at", "compromise_signed_at"]
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -39,7 +43,7 @@ class Backfill:
 
     def marts(self) -> DataFrame:
         job = IncrementalMarts(self.spark, child(self.folder, "marts"), **self.settings.rules)
-        for delivery in yearly_deliveries(self._export("agent_export"), self._export("deal_export")):
+        for delivery in yearly_deliveries(self._export("agent_export"), self._export("deal_export", _FACT_FIELDS)):
             job.apply(*delivery)
         return job.agent_month.read()
 
@@ -73,7 +77,8 @@ class Backfill:
 
     def streamed_funnel(self) -> DataFrame:
         table = KeyedTable(self.spark, child(self.folder, "funnel"), ["ym"])
-        self._stream("funnel", partial(keep_funnel, table=table, **self.settings.rules), self._export("deal_export"))
+        start = partial(keep_funnel, table=table, **self.settings.rules)
+        self._stream("funnel", start, self._export("deal_export", _FACT_FIELDS), unused=_ARRIVAL)
         return table.read()
 
     def streamed_agents(self) -> DataFrame:
@@ -85,7 +90,7 @@ class Backfill:
     def streamed_scores(self) -> DataFrame:
         """The churn model is trained and saved first, then loaded to update scores as deals arrive."""
         saved, rules = TableFolder(self.spark, child(self.folder, "churn")), self.settings.rules
-        deals, months = self._export("deal_export"), self.settings.observation_months
+        deals, months = self._export("deal_export", _FACT_FIELDS), self.settings.observation_months
         dim = saved.write("dim_agent", conform.dim_agent(self.read("agent_export"), **rules))
         features = churn.split_features(dim, marts.agent_month(dim, conform.fact_deal(deals, **rules)), months)
         saved.write("model", churn.fit_churn(features).terms(self.spark))
@@ -93,25 +98,29 @@ class Backfill:
         model = churn.ChurnModel.from_terms(saved.read("model"))
         table = KeyedTable(self.spark, child(self.folder, "scores"), ["agent_id"])
         start = partial(keep_churn_scores, dim=dim, model=model, table=table, months=months, **rules)
-        self._stream("scores", start, deals)
+        self._stream("scores", start, deals, unused=_ARRIVAL)
         return table.read().select(*churn.PREDICTION_COLUMNS)
 
     def streamed_matches(self) -> DataFrame:
         job = MandateMatches(self.spark, child(self.folder, "matches"), **self.settings.rules)
-        self._stream("matches", job.follow, self._export("mandate_export"), self._export("deal_export"))
+        exports = [self._export(name, _MATCH_FIELDS) for name in ("mandate_export", "deal_export")]
+        self._stream("matches", job.follow, *exports)
         return job.matches.read().select("row_no", "mandate_at", "mandate_id", "compromise_signed_at", "days_on_market")
 
-    def _export(self, name: str) -> DataFrame:
-        return used_columns(self.read(name), self.settings.aliases)
+    def _export(self, name: str, fields: Sequence[str] = ()) -> DataFrame:
+        return used_columns(self.read(name), self.settings.aliases, fields)
 
-    def _stream(self, job: str, start: Callable[..., StreamingQuery], *exports: DataFrame) -> None:
+    def _stream(
+        self, job: str, start: Callable[..., StreamingQuery], *exports: DataFrame, unused: Sequence[str] = ()
+    ) -> None:
         """Run a job twice, as a schedule would: it catches up on the backlog and stops, then resumes with the rest."""
 
         def land(number: int, years: str, batches: int) -> DataFrame:
             rows = exports[number]
             arrival = "received_at" if "received_at" in rows.columns else "modified_at"
             landing = child(self.folder, "landing", f"{job}-{number}")
-            return replay(rows.where(f"year({arrival}) {years}"), landing, rows.schema, batches)
+            landed = rows.where(f"year({arrival}) {years}").drop(*unused)
+            return replay(landed, landing, landed.schema, batches)
 
         for years, batches in ((f"< {self.recent_year}", 2), (f">= {self.recent_year}", 1)):
             streams = concurrently(self.spark, *[partial(land, at, years, batches) for at in range(len(exports))])

@@ -10,10 +10,13 @@ from deedflow.functions.dates import days_between, index_to_key, key_to_index, m
 from deedflow.functions.sql import literal
 from deedflow.operators.aliases import MANDATE_ALIASES, Aliases, completed
 from deedflow.operators.conform import Target, conform
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.joins import salted_join
 from deedflow.operators.months import by_month, fill_months
 from deedflow.operators.ordering import first_per_key
 
+# Deals and mandates meet in periods this many times as long as a match may take, so one date in four is sent twice.
+_REACHES_PER_PERIOD = 4
+
 
 def _as_label(value: str, family: str) -> str:
     return f"nullif(lower({as_text(value, family)}), '')"
@@ -126,18 +129,20 @@ def match_mandates(deals: DataFrame, mandates: DataFrame, max_days: int = 365) -
     """Pair deals with the dates of their mandate that lie 0 to ``max_days`` days before the signing.
 
     ``deals`` has ``row_no, mandate_id, compromise_signed_at``; ``mandates`` has distinct
-    ``mandate_id, mandate_at``. Rows meet only if they fall in the same or in adjacent periods of
-    that length, so a mandate renewed for years is not compared with all of its deals.
+    ``mandate_id, mandate_at``. A date meets only the deals of the one or two periods that it can
+    reach, so a mandate renewed for years is not compared with all of its deals.
     """
-    period = partial(period_of, max_days=max_days)
+    period = partial(period_of, max_days=_REACHES_PER_PERIOD * max_days)
+    reached = f"sequence({period('mandate_at')}, {period(f'date_add(date(mandate_at), {max_days})')})"
     signings = deals.selectExpr("*", f"struct(mandate_id, {period('compromise_signed_at')} AS period) AS _meeting")
     offers = (
-        mandates.selectExpr("*", "explode(array(0, 1)) AS _later")
-        .selectExpr("*", f"struct(mandate_id, {period('mandate_at')} + _later AS period) AS _meeting")
-        .drop("mandate_id", "_later")
+        mandates.selectExpr("*", f"explode({reached}) AS _period")
+        .selectExpr("*", "struct(mandate_id, _period AS period) AS _meeting")
+        .drop("mandate_id", "_period")
     )
+    # Both sides grow with the data, and their files are so compact that Spark would broadcast millions of rows.
     return (
-        balanced_join(signings, offers, "_meeting", "inner", spread_by="row_no")
+        salted_join(signings, offers.hint("merge"), "_meeting", "inner", spread_by="row_no")
         .drop("_meeting")
         .selectExpr("*", f"{days_between('mandate_at', 'compromise_signed_at')} AS days_on_market")
         .where(f"days_on_market BETWEEN 0 AND {max_days}")

@@ -14,7 +14,7 @@ from deedflow.operators import conform, history, marts
 from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases
 from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable, KeyedTable
-from deedflow.storage.paths import child
+from deedflow.storage.paths import COMPACT, child
 from deedflow.storage.scratch import write_scratch
 
 
@@ -27,7 +27,7 @@ def yearly_deliveries(*exports: DataFrame) -> Iterator[tuple]:
 
     def by_year(rows: DataFrame) -> DataFrame:
         dated = rows.selectExpr("*", "year(received_at) AS received_in")
-        return write_scratch(dated, "deliveries", partition_by=["received_in"])
+        return write_scratch(dated, "deliveries", partition_by=["received_in"], **COMPACT)
 
     stored = concurrently(spark, *[partial(by_year, rows) for rows in exports])
     years = reduce(DataFrame.union, [rows.select("received_in") for rows in stored]).distinct()

@@ -10,8 +10,8 @@ from deedflow.operators.conform import bound_id, fact_deal
 from deedflow.operators.mandates import mandate_rows, match_mandates, period_of
 from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable
-from deedflow.storage.paths import child
-from deedflow.storage.scratch import materialize
+from deedflow.storage.paths import COMPACT, child
+from deedflow.storage.scratch import write_scratch
 from deedflow.streaming.sinks import each_batch
 
 
@@ -48,8 +48,9 @@ class MandateMatches:
 
     def _take_in(self, label: str, rows: DataFrame) -> None:
         period = period_of("coalesce(mandate_at, compromise_signed_at)", self.max_days)
-        rows = materialize(rows.selectExpr("*", f"{period} AS period"))
-        offers = rows.select("mandate_id", "period", "mandate_at").dropna().distinct()
+        identified = rows.where("mandate_id IS NOT NULL").selectExpr("*", f"{period} AS period")
+        rows = write_scratch(identified, "batch", **COMPACT)
+        offers = rows.select("mandate_id", "period", "mandate_at").dropna()
         concurrently(
             self.spark,
             partial(self.deals.append, label, rows.drop("mandate_at").dropna()),
@@ -61,13 +62,14 @@ class MandateMatches:
 
         # A pair is added by the batch that brings the later of its two halves.
         new_deals, new_mandates = self.deals.batch(label), self.mandates.batch(label)
-        sides = [(new_deals, self.mandates.lookup(reach(new_deals, -1)))]
+        sides = [(new_deals, self.mandates.lookup(reach(new_deals, -1), exact=False))]
         if self.matches.exists:
-            sides.append((self.deals.lookup(reach(new_mandates, 1), before=label), new_mandates))
+            sides.append((self.deals.lookup(reach(new_mandates, 1), before=label, exact=False), new_mandates))
         jobs = [partial(match_mandates, *[half.drop("period") for half in side], self.max_days) for side in sides]
         self.matches.append(label, reduce(DataFrame.union, concurrently(self.spark, *jobs)))
 
     def _add_unseen_mandates(self, label: str, arrived: DataFrame) -> None:
+        unseen = arrived.distinct()
         if self.mandates.exists:
-            arrived = arrived.join(self.mandates.lookup(arrived), arrived.columns, "left_anti")
-        self.mandates.append(label, arrived)
+            unseen = unseen.join(self.mandates.lookup(arrived, exact=False), arrived.columns, "left_anti")
+        self.mandates.append(label, unseen)

@@ -9,6 +9,7 @@ from deedflow.models.churn import OBSERVATION_MONTHS, ChurnModel, churn_label, e
 from deedflow.operators import conform, marts
 from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases
 from deedflow.storage.batches import KeyedTable
+from deedflow.storage.paths import COMPACT
 from deedflow.storage.scratch import materialize, write_scratch
 from deedflow.streaming.sinks import each_batch
 
@@ -68,8 +69,10 @@ def keep_churn_scores(
         table.upsert(label, model.score(agents.selectExpr("*", "bigint(size(active_months)) AS months_obs")))
 
     def handle(label: str, arrived: DataFrame) -> None:
-        totals = write_scratch(marts.agent_month_totals(arrived), "batch")
-        monthly = marts.with_tenure(totals.join(table.lookup(totals.select("agent_id")), "agent_id"))
+        totals = write_scratch(marts.agent_month_totals(arrived), "batch", **COMPACT)
+        # Either side is far larger in memory than its files suggest, so neither is broadcast.
+        agents = table.lookup(totals.select("agent_id")).hint("merge")
+        monthly = marts.with_tenure(totals.join(agents, "agent_id"))
         revised = [
             F.expr(f"round(first(fees_0_6) + {money_sum('fees_ht')}, 6) AS fees_0_6"),
             F.expr("first(compromises_0_6) + sum(compromises) AS compromises_0_6"),

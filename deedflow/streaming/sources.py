@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deedflow.storage.paths import escape_glob, summary
+from deedflow.storage.paths import COMPACT, escape_glob, summary
 
 
 def file_stream(
@@ -23,6 +23,6 @@ def replay(table: DataFrame, landing_dir: str, schema: StructType | str, batches
     """
     spark = table.sparkSession
     parts = table if table.rdd.getNumPartitions() >= 2 * batches else table.repartition(2 * batches)
-    parts.write.mode("append").parquet(landing_dir)
+    parts.write.mode("append").options(**COMPACT).parquet(landing_dir)
     data_files = summary(spark, landing_dir)[1] - 1
     return file_stream(spark, landing_dir, schema, math.ceil(data_files / batches))

@@ -1,8 +1,9 @@
 """Comparing results, and running the DuckDB statements."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +41,31 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    size: int
+    partitions: int
+
+
+def shuffles(df: DataFrame) -> list[Shuffle]:
+    """Run ``df``, and tell what went through each of its shuffles."""
+
+    def below(node) -> Iterator[Shuffle]:
+        if node.nodeName() == "Exchange":
+            rows, size = (node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+            yield Shuffle(list(node.schema().fieldNames()), rows, size, node.numPartitions())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan()))
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-12) -> None:
     """Both have the same rows in any order, floats within ``tolerance``, relative or absolute."""
 
