@@ -25,15 +25,14 @@ def latest_deals(versions: DataFrame) -> DataFrame:
 
     The result can be fed back in together with further versions, in any order.
     """
-    fields = ", ".join(name for name in versions.columns if name not in ("transaction_id", "versions"))
+    fields = [name for name in versions.columns if name not in ("transaction_id", "versions")]
+    # With the arrival in front, a version is its own sort key, and no second one is shuffled.
+    version = ", ".join(dict.fromkeys([*_ARRIVAL, *fields]))
     return (
         versions.where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
-        .agg(
-            F.expr(f"max_by(struct({fields}), struct(received_at, row_no)) AS latest"),
-            F.expr("sum(versions) AS versions"),
-        )
-        .select("transaction_id", "latest.*", "versions")
+        .agg(F.expr(f"max(struct({version})) AS latest"), F.expr("sum(versions) AS versions"))
+        .select("transaction_id", *[f"latest.{name}" for name in fields], "versions")
     )
 
 

@@ -1,6 +1,7 @@
 """How much the jobs shuffle, rewrite and give to one task, once nothing is small enough to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedflow.operators import joins
 from deedflow.storage.batches import AppendTable, KeyedTable
@@ -42,3 +43,27 @@ def test_a_large_batch_does_not_rewrite_earlier_ones(spark, tmp_path):
     table.upsert("b", later)
     assert earlier < set(table.read().inputFiles())
     assert_rows(table.read(), rows_of(later))
+
+
+def summed(rows):
+    return rows.groupBy("key").agg(F.expr("sum(value) AS value"))
+
+
+def test_merged_batches_are_written_once_and_found_in_their_buckets(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, tmp_path, ["key"], bucket_bytes=3_000)
+
+    batches = [spark.range(size).selectExpr("nullif(id, 0) AS key", "id + 1 AS value") for size in (2000, 5000, 3)]
+    for number, rows in enumerate(batches):
+        opened().merge(f"{number}@noon", rows, summed)
+        opened().merge(f"{number}@noon", rows, summed)
+    assert len(list(tmp_path.iterdir())) == len(batches)
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("*/_part=*")} == {1}
+    assert_rows(opened().read(), rows_of(summed(batches[0].union(batches[1]).union(batches[2]))))
+    assert_rows(opened().lookup(spark.range(1).selectExpr("2 AS key")), [(2, 9)])
+
+
+def test_a_large_batch_may_come_to_nothing(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id AS key", "id AS value")
+    KeyedTable(spark, tmp_path, ["key"], bucket_bytes=3_000).merge("a", rows, lambda rows: rows.where("hash(key) = 0"))
+    assert KeyedTable(spark, tmp_path, ["key"]).read().toArrow().to_pydict() == {"key": [], "value": []}
