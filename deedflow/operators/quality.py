@@ -15,8 +15,9 @@ from deedflow.functions.text import strip
 from deedflow.operators import marts
 from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases, bind
 from deedflow.operators.conform import AGENT_COLUMNS, deal_targets, fact_deal, target_values
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.joins import salted_join, with_likely_match
 from deedflow.session import local_frame
+from deedflow.storage.scratch import materialize
 
 # What can be wrong with a deal. Dates compare by calendar day, and a null raises no issue.
 DEAL_ISSUES = {
@@ -31,6 +32,7 @@ DEAL_ISSUES = {
     "after_leaving": "date(compromise_signed_at) > date(left_at)",
     "repeated_transaction": "row_no > first_row_no",
 }
+_AGENT_ISSUES = ("unknown_agent", "before_joining", "after_leaving")
 
 
 def broken_rules(rules: Mapping[str, str]) -> str:
@@ -79,23 +81,40 @@ def parse_loss(raw: DataFrame, dates: Sequence[str], numbers: Sequence[str]) ->
 
 
 def flagged_deals(raw: DataFrame, dim: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
-    """The rows of a deal export that need correcting, with their raw values and their ``issues``."""
+    """The rows of a deal export that need correcting, with their raw values and their ``issues``.
+
+    All deals are screened by their ids and signing day. Only those that may have an issue are
+    shuffled with their raw values, to be judged exactly.
+    """
     bound = bind(raw.columns, aliases)
     as_written = {
         f"raw_{field}": f"string({quoted(bound[field]) if field in bound else 'NULL'})"
         for field in ("compromise_signed_at", "deed_at", "fees_ht")
     }
     keep = ["row_no", "transaction_id", *[f"{value} AS {name}" for name, value in as_written.items()]]
-    repeated = (
+    repeated = materialize(
         raw.where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
         .agg(F.expr("IF(count(*) > 1, min(row_no), NULL) AS first_row_no"))
         .where("first_row_no IS NOT NULL")
     )
-    agents = dim.selectExpr("agent_id", "joined_at", "left_at", "true AS known")
-    deals = marts.with_agent(fact_deal(raw, keep, aliases), agents, spread_by="row_no")
-    deals = balanced_join(deals, repeated, "transaction_id", spread_by="row_no", counted=raw)
-    return deals.where(" OR ".join(DEAL_ISSUES.values())).selectExpr(
+    agents = materialize(dim.selectExpr("agent_id", "joined_at", "left_at", "true AS known"))
+    deals = fact_deal(raw, keep, aliases).selectExpr("*", "date(compromise_signed_at) AS day")
+
+    def joined(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+        return salted_join(rows, other.hint("merge"), key, spread_by="row_no", counted=deals)
+
+    doubtful_days = materialize(
+        joined(deals.selectExpr("row_no", "agent_id", "day AS compromise_signed_at"), agents, "agent_id")
+        .where(" OR ".join(DEAL_ISSUES[name] for name in _AGENT_ISSUES))
+        .selectExpr("agent_id", "compromise_signed_at AS day")
+    )
+    screened = with_likely_match(deals, doubtful_days, doubtful_days.count(), "doubtful")
+    screened = with_likely_match(screened, repeated.select("transaction_id"), repeated.count(), "resent")
+    evident = [rule for name, rule in DEAL_ISSUES.items() if name not in (*_AGENT_ISSUES, "repeated_transaction")]
+    suspects = screened.where(" OR ".join(["doubtful", "resent", *evident]))
+    judged = joined(joined(suspects, repeated, "transaction_id"), agents, "agent_id")
+    return judged.where(" OR ".join(DEAL_ISSUES.values())).selectExpr(
         "row_no", "transaction_id", "agent_id", *as_written, f"{broken_rules(DEAL_ISSUES)} AS issues"
     )
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deedflow.operators import joins
+from deedflow.operators import conform, joins, quality
 from deedflow.storage.batches import AppendTable, KeyedTable
 from tests.helpers import assert_rows, rows_of, shuffles
 
@@ -67,3 +67,25 @@ def test_a_large_batch_may_come_to_nothing(spark, tmp_path):
     rows = spark.range(2000).selectExpr("id AS key", "id AS value")
     KeyedTable(spark, tmp_path, ["key"], bucket_bytes=3_000).merge("a", rows, lambda rows: rows.where("hash(key) = 0"))
     assert KeyedTable(spark, tmp_path, ["key"]).read().toArrow().to_pydict() == {"key": [], "value": []}
+
+
+def agent_export(spark, count):
+    return spark.range(count).selectExpr(
+        "id AS row_no", "id AS id_conseiller", "'2020-01-01' AS date_entree", "'2024-12-31' AS date_sortie"
+    )
+
+
+def test_validation_does_not_shuffle_the_raw_values_of_clean_deals(spark):
+    deals = spark.range(5000).selectExpr(
+        "id AS row_no",
+        "IF(id = 1, 0, id) AS transaction_id",
+        "CASE id WHEN 2 THEN NULL WHEN 3 THEN 999 ELSE id % 500 END AS id_conseiller",
+        "element_at(array('?', '2019-12-31', '2025-01-01', '2024-12-31 10:00'), int(IF(id IN (3, 4, 5), id - 2, 4)))"
+        " AS date_compromis",
+        "'' AS date_acte",
+        "IF(id = 6, '-1', '100') AS honoraires_ht",
+    )
+    flagged = quality.flagged_deals(deals, conform.dim_agent(agent_export(spark, 500)))
+    assert sum(shuffle.rows for shuffle in shuffles(flagged) if "raw_fees_ht" in shuffle.columns) < 500
+    issues = "repeated_transaction", "no_agent", "unknown_agent undated", "before_joining", "after_leaving"
+    assert_rows(flagged.selectExpr("row_no", "array_join(issues, ' ')"), enumerate([*issues, "negative_fees"], 1))
