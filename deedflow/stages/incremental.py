@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators import conform, history, marts
 from deedflow.operators.aliases import DEFAULT_ALIASES, Aliases
+from deedflow.operators.partitions import sized_shuffle
 from deedflow.session import concurrently
 from deedflow.storage.batches import AppendTable, KeyedTable
 from deedflow.storage.paths import COMPACT, child
 from deedflow.storage.scratch import write_scratch
 
+# How many stored months a delivered agent is expected to revise. It only sizes tasks and files.
+_MONTHS_PER_AGENT = 12
+
 
 def yearly_deliveries(*exports: DataFrame) -> Iterator[tuple]:
     """Cut exports into deliveries by the year of ``received_at``, for a backfill: ``(label, *rows)``, oldest first.
@@ -62,15 +66,24 @@ class IncrementalMarts:
         self.funnel.merge(label, added, lambda rows: rows.groupBy("ym").agg(*marts.summed_measures()))
 
     def _revise_agent_months(self, label: str) -> None:
-        """Rewrite the months that got deals, and all months of the agents that the delivery names."""
+        """Rewrite the months that got deals, and all months of the agents that the delivery names.
+
+        Once deals are added up by month no agent is hot, so one shuffle by agent serves the sum with
+        the stored months, the join and the table's buckets.
+        """
         keys = self.agent_month.keys
         deals, agents = self.fact_deal.batch(label), self.dim_agent.batch(label).select("agent_id")
-        totals = marts.agent_month_totals(deals)
+        expected_rows = deals.count() + _MONTHS_PER_AGENT * agents.count()
+        by_agent = partial(sized_shuffle, keys=["agent_id"], count=expected_rows)
+        added = marts.agent_month_totals(deals)
         if self.agent_month.exists:
-            stored = self.agent_month.lookup(deals.select(*keys), agents).select(*totals.columns)
-            totals = totals.union(stored).groupBy(*keys).agg(*marts.summed_measures())
-        affected = self.dim_agent.lookup(agents.union(deals.select("agent_id")))
-        self.agent_month.upsert(label, marts.with_agent_attributes(totals, affected))
+            stored = self.agent_month.lookup(deals.select(*keys), agents).select(*added.columns)
+            totals = by_agent(added.union(stored)).groupBy(*keys).agg(*marts.summed_measures())
+        else:
+            totals = by_agent(added)
+        # The dimension's files are far smaller than its rows in memory, which would mislead Spark into a broadcast.
+        affected = self.dim_agent.lookup(agents.union(deals.select("agent_id"))).hint("merge")
+        self.agent_month.upsert(label, marts.with_agent_attributes(totals, affected), expected_rows)
 
 
 class CurrentDeals:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deedflow.operators import conform, joins, quality
+from deedflow.operators import conform, joins, marts, partitions, quality
+from deedflow.stages.incremental import IncrementalMarts
 from deedflow.storage.batches import AppendTable, KeyedTable
 from tests.helpers import assert_rows, rows_of, shuffles
 
@@ -89,3 +90,18 @@ def test_validation_does_not_shuffle_the_raw_values_of_clean_deals(spark):
     assert sum(shuffle.rows for shuffle in shuffles(flagged) if "raw_fees_ht" in shuffle.columns) < 500
     issues = "repeated_transaction", "no_agent", "unknown_agent undated", "before_joining", "after_leaving"
     assert_rows(flagged.selectExpr("row_no", "array_join(issues, ' ')"), enumerate([*issues, "negative_fees"], 1))
+
+
+def test_more_agent_months_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 1000)
+    monkeypatch.setattr("deedflow.storage.batches.BUCKET_BYTES", 200_000)
+    agents, job = agent_export(spark, 500), IncrementalMarts(spark, tmp_path)
+    signed = "string(add_months(DATE '2020-01-15', int(id DIV 500))) AS date_compromis"
+    deals = spark.range(12_000).selectExpr("id AS row_no", "id % 500 AS id_conseiller", signed)
+    job.apply("first", agents.where("row_no < 400"), deals.where("row_no < 6000"))
+    job.apply("second", agents.where("row_no >= 400"), deals.where("row_no >= 6000"))
+
+    months, written = job.agent_month.read(), job.agent_month.batch("second")
+    for rows, task in ((months, F.spark_partition_id()), (written, F.input_file_name())):
+        assert rows.select(task.alias("task")).groupBy("task").count().agg({"count": "max"}).first()[0] <= 1200
+    assert_rows(months, rows_of(marts.agent_month(conform.dim_agent(agents), conform.fact_deal(deals))))
