@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.frames import DOCUMENT, keyed_documents, settle, with_findings, with_outputs
-from deedflow.operators.joins import salted_join
+from deedflow.operators.joins import salted_join, with_likely_match
 from deedflow.operators.ordering import first_per_key
 
 THRESHOLD = 0.8
@@ -244,8 +244,9 @@ def _masks(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:
 
 
 def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """``doc, line, words`` for the few ``lines`` that need verifying."""
-    wanted = texts.join(_masks(lines).hint("shuffle_hash"), ["doc", "variant"])
+    """``doc, line, words`` for the few ``lines`` that need verifying. Most other texts are not shuffled."""
+    likely = with_likely_match(texts, lines.select("doc"), lines.count(), "likely").where("likely")
+    wanted = likely.join(_masks(lines).hint("shuffle_hash"), ["doc", "variant"])
     chosen = F.zip_with(F.split("text", "\n"), "mask", lambda line, marked: F.when(marked, line))
     found = _numbered_lines(wanted, chosen).dropDuplicates(_LINE)
     return found.select(*_LINE, F.array_distinct(_words("content")).alias("words"))

@@ -9,7 +9,7 @@ from deedflow.llm import frames, line_dedup, queries
 from deedflow.llm.line_dedup import remove_similar_lines
 from deedflow.operators import joins
 from deedflow.sources.exports import read_export
-from tests.helpers import assert_rows, executed_plan, rows_of
+from tests.helpers import assert_rows, executed_plan, rows_of, shuffles
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 
 
@@ -78,6 +78,13 @@ def test_the_rarity_table_is_in_no_row_and_postings_are_shuffled_once(spark, mon
     assert "ReusedExchange" in screening
 
 
+def test_only_texts_with_a_candidate_are_shuffled_for_verifying(spark):
+    texts = spark.range(2000).selectExpr("id AS doc", "0 AS variant", "concat('word', id) AS text")
+    words = line_dedup._words_of(texts, spark.range(0, 2000, 100).selectExpr("id AS doc", "0L AS line"))
+    assert 20 <= sum(shuffle.rows for shuffle in shuffles(words) if "text" in shuffle.columns) < 200
+    assert_rows(words, [(doc, 0, [f"word{doc}"]) for doc in range(0, 2000, 100)])
+
+
 def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
 
