@@ -10,7 +10,8 @@ is verified on the words themselves.
 One earlier match is enough to remove a line, so groups of copies are never expanded into pairs:
 
 1. Lines with equal sets are reduced to their first, before the shuffle too.
-2. A semi-join keeps only the prefix words at which some other line passes the filters.
+2. A semi-join keeps only the prefix words at which some other line passes the filters. The lines of a
+   frequent word meet by size class.
 3. Each line is verified against the first line of each of those words. That settles near copies.
 4. Only the lines still standing meet all their earlier candidates, in a salted join.
 """
@@ -36,9 +37,15 @@ _OTHER_SPACES = "\t\x0b\x0c\r"
 _SLOT_BITS = 3
 # Rarity is twice the binary logarithm of a count. From this one on, a word may fill a task on its own.
 _COMMON = 32
+# From this rarity on, a word is in so many prefixes that it pays to compare only lines of like size.
+_FREQUENT = 16
+# Size classes grow by this ratio. Under this threshold too many postings would go to two, and none are used.
+_CLASS_RATIO, _CLASSES_FROM = 1.5, 0.75
 # A long line would saturate one 64-bit bitmap. Above each of these sizes it gets another, of the words
 # that have these bits in their hash; together they tell the differences in each half or quarter of the words.
 _FINER_BITMAPS = [(72, 64), (160, 128), (160, 192)]
+# So many words of a line enter its bitmap by generated code, and the others by a lambda, which is interpreted.
+_UNROLLED_WORDS = 96
 # For each this many words, a line's prefix grows by one, and a partner must share one more of it.
 _WORDS_PER_EXTRA = 128
 _LINE = ["doc", "line"]
@@ -51,8 +58,15 @@ class _Filters(NamedTuple):
     below: int
 
     def prefix_length(self) -> str:
-        overlap = f"(size * {self.above}L + {self.below - 1}) DIV {self.below}"
-        return f"int(size - {overlap} + {self._must_share('size')})"
+        return f"int(size - {self.smallest_partner()} + {self._must_share('size')})"
+
+    def smallest_partner(self) -> str:
+        """The least size that the length filter allows a posting's partner."""
+        return f"(size * {self.above}L + {self.below - 1}) DIV {self.below}"
+
+    def largest_partner(self) -> str:
+        """The greatest size that the positional filter allows a partner no longer than the posting's line."""
+        return f"({self._must_share('size')} + after) * {self.above + self.below}L DIV {self.above} - size"
 
     def _must_share(self, size: str) -> str:
         return f"1 + {size} * {self.above}L DIV {self.below * _WORDS_PER_EXTRA}"
@@ -135,7 +149,9 @@ def _has_word(line: Column) -> Column:
 
 def _pieces(line: str) -> Column:
     """What lies between white space. Splitting at one plain character is several times faster than at a pattern."""
-    unusual = reduce(or_, [F.col(line).contains(space) for space in _OTHER_SPACES])
+    # Spark searches bytes faster than strings.
+    raw = F.col(line).cast("binary")
+    unusual = reduce(or_, [F.contains(raw, F.lit(space.encode())) for space in _OTHER_SPACES])
     spaced = F.when(unusual, F.translate(line, _OTHER_SPACES, " " * len(_OTHER_SPACES))).otherwise(F.col(line))
     return F.split(spaced, " ")
 
@@ -156,12 +172,15 @@ def _rarity_table(texts: DataFrame, bits: int) -> Column:
     lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
     words = lines.select(F.explode(_pieces("content")).alias("word")).where("word != ''")
     buckets = words.select(_bucket(F.xxhash64("word"), bits).alias("id"))
-    # Every bucket is counted once more, so that the array has no gaps.
-    placed = buckets.union(texts.sparkSession.range(1 << bits)).selectExpr(
-        f"shiftright(id, {_SLOT_BITS}) AS block", f"id & {(1 << _SLOT_BITS) - 1} AS slot"
+    slots = 1 << _SLOT_BITS
+    placed = buckets.selectExpr(f"shiftright(id, {_SLOT_BITS}) AS block", f"id & {slots - 1} AS slot")
+    rarities = ", ".join(f"tinyint(2 * log2(1 + count_if(slot = {slot})))" for slot in range(slots))
+    counted = placed.groupBy("block").agg(F.expr(f"array({rarities}) AS rarities"))
+    # Gaps are filled afterwards, so that words are split off and counted in one loop, without a row for each.
+    every = texts.sparkSession.range(max((1 << bits) // slots, 1)).toDF("block")
+    blocks = every.join(counted.hint("shuffle_hash"), "block", "left").selectExpr(
+        "block", f"coalesce(rarities, array_repeat(0Y, {slots})) AS rarities"
     )
-    rarities = ", ".join(f"tinyint(2 * log2(count_if(slot = {slot})))" for slot in range(1 << _SLOT_BITS))
-    blocks = placed.groupBy("block").agg(F.expr(f"array({rarities}) AS rarities"))
     return settle(blocks.selectExpr("flatten(sort_array(collect_list(struct(block, rarities))).rarities)")).scalar()
 
 
@@ -173,32 +192,44 @@ def _numbered_lines(texts: DataFrame, lines: Column) -> DataFrame:
     )
 
 
+def _with_bitmaps(lines: DataFrame) -> DataFrame:
+    """Add ``bits0``, in which each of a line's ``tokens`` flips one bit, and the finer bitmaps of long lines."""
+    flipped = "bits ^ shiftleft(1L, int(token & 63))"
+    flips = [f"coalesce(shiftleft(1L, int(get(tokens, {n}) & 63)), 0L)" for n in range(_UNROLLED_WORDS)]
+    # Being used twice keeps ``tail`` a column. As a lambda's input, a slice would box the whole array.
+    flips.append(f"IF(size(tail) > 0, aggregate(tail, 0L, (bits, token) -> {flipped}), 0L)")
+    bitmaps = [" ^ ".join(flips)]
+    for size, mask in _FINER_BITMAPS:
+        folded = f"aggregate(tokens, 0L, (bits, token) -> IF(token & {mask} = {mask}, {flipped}, bits))"
+        bitmaps.append(f"IF(size > {size}, {folded}, NULL)")
+    tailed = lines.withColumn("tail", F.slice("tokens", _UNROLLED_WORDS + 1, F.col("size")))
+    return tailed.withColumns({f"bits{n}": F.expr(bits) for n, bits in enumerate(bitmaps)}).drop("tail")
+
+
 def _distinct_sets(texts: DataFrame, rarity_bits: int, filters: _Filters) -> DataFrame:
     """The first line of each set of words, told apart by a 128-bit digest, with its size, prefix and bitmaps."""
 
-    def rarest_first(hashed: Column) -> Column:
-        rarity = F.col("rarity")[_bucket(hashed, rarity_bits)].cast("long")
+    def rarest_first(table: Column, hashed: Column) -> Column:
+        rarity = table[_bucket(hashed, rarity_bits)].cast("long")
         key = F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
         # An array known to hold no null is sorted as plain numbers.
         return F.coalesce(key, F.lit(0))
 
-    def bitmap(tokens: str) -> str:
-        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
-
-    keys = F.transform(F.transform(_words("content"), lambda word: F.xxhash64(word)), rarest_first)
+    table = _rarity_table(texts, rarity_bits)
+    hashes = F.transform(_pieces("content"), lambda piece: F.xxhash64(piece))
+    keys = F.transform(hashes, lambda hashed: rarest_first(F.col("rarity"), hashed))
     # A lambda may not hold a subquery, but the optimizer moves in a column that is used only there.
-    lines = _numbered_lines(texts, F.split("text", "\n")).withColumn("rarity", _rarity_table(texts, rarity_bits))
-    # Whatever feeds a lambda is interpreted, so repeats are dropped afterwards, in generated code.
-    ordered = lines.select(*_LINE, F.sort_array(F.array_distinct(keys)).alias("tokens"))
-    finer = [(size, bitmap(f"filter(tokens, token -> token & {mask} = {mask})")) for size, mask in _FINER_BITMAPS]
-    described = ordered.withColumn("size", F.array_size("tokens")).selectExpr(
+    lines = _numbered_lines(texts, F.split("text", "\n")).withColumn("rarity", table)
+    # Whatever feeds a lambda is interpreted, so repeats and empty pieces are dropped afterwards, in generated code.
+    tokens = F.array_remove(F.array_distinct(keys), rarest_first(table, F.xxhash64(F.lit(""))))
+    ordered = lines.select(*_LINE, F.sort_array(tokens).alias("tokens"))
+    described = _with_bitmaps(ordered.withColumn("size", F.array_size("tokens"))).selectExpr(
         *_LINE,
         "size",
         "xxhash64(tokens) AS digest",
         "xxhash64(size, tokens) AS second_digest",
-        f"transform(slice(tokens, 1, {filters.prefix_length()}), token -> shiftright(token, 16)) AS prefix",
-        f"{bitmap('tokens')} AS bits0",
-        *[f"IF(size > {size}, {bits}, NULL) AS bits{n}" for n, (size, bits) in enumerate(finer, 1)],
+        f"slice(tokens, 1, {filters.prefix_length()}) AS prefix",
+        *[f"bits{n}" for n in range(4)],
     )
     return first_per_key(described, ["digest", "second_digest"], "doc, line").drop("digest", "second_digest")
 
@@ -206,25 +237,43 @@ def _distinct_sets(texts: DataFrame, rarity_bits: int, filters: _Filters) -> Dat
 def _postings(sets: DataFrame) -> DataFrame:
     """A row for each prefix word, as ``token``, with the number of words ``after`` it."""
     exploded = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    return exploded.withColumn("after", F.expr("size - position - 1")).drop("prefix", "position")
+    columns = {"token": F.shiftright("token", 16), "after": F.expr("size - position - 1")}
+    return exploded.withColumns(columns).drop("prefix", "position")
+
+
+def _in_cells(postings: DataFrame, filters: _Filters) -> DataFrame:
+    """``postings`` with ``cell`` in place of ``token``. Any two that pass the filters share a cell.
+
+    A cell is a token followed by one byte. For a frequent word that byte is the size class of a pair's
+    shorter line, and a posting goes to each class that this could be, which is one or two.
+    """
+    if filters.above / filters.below < _CLASSES_FROM:
+        return postings.withColumn("cell", F.shiftleft("token", 8)).drop("token")
+    sizes = filters.smallest_partner(), f"least(size, {filters.largest_partner()})"
+    classes = ", ".join(f"int(ln({size}) / ln({_CLASS_RATIO}))" for size in sizes)
+    frequent = f"shiftright(token, 40) >= {_FREQUENT} AND shiftright(token, 40) < {_COMMON}"
+    dealt = postings.selectExpr("*", f"explode(IF({frequent}, sequence({classes}), array(0))) AS class")
+    return dealt.withColumn("cell", F.expr("shiftleft(token, 8) | class")).drop("token", "class")
 
 
 def _screened(postings: DataFrame, filters: _Filters) -> DataFrame:
-    """The postings that have a candidate.
+    """The postings that have a candidate, once for each cell with one. A repeat can only add pairs to verify.
 
     Those of common words are scattered, to meet only themselves and pass; they are left to the salted joins.
     """
 
     def common(side: str) -> Column:
-        return F.shiftright(f"{side}.token", 40) >= _COMMON
+        return F.shiftright(f"{side}.cell", 48) >= _COMMON
 
     def key(side: str) -> Column:
-        return F.when(common(side), F.xxhash64(f"{side}.doc", f"{side}.line")).otherwise(F.col(f"{side}.token"))
+        return F.when(common(side), F.xxhash64(f"{side}.doc", f"{side}.line")).otherwise(F.col(f"{side}.cell"))
 
     apart = F.expr("this.doc != other.doc OR this.line != other.line")
     candidate = (key("this") == key("other")) & (filters.may_match() & apart | common("this"))
+    cells = _in_cells(postings, filters)
     # No column is renamed, so Spark sees that both sides are the same and shuffles them once.
-    return postings.alias("this").join(postings.alias("other").hint("merge"), candidate, "left_semi")
+    passed = cells.alias("this").join(cells.alias("other").hint("merge"), candidate, "left_semi")
+    return passed.withColumn("token", F.shiftright("cell", 8)).drop("cell")
 
 
 def _masks(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:

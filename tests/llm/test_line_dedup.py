@@ -2,12 +2,16 @@
 
 import random
 from fractions import Fraction
+from functools import reduce
+from operator import xor
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedflow.llm import frames, line_dedup, queries
 from deedflow.llm.line_dedup import remove_similar_lines
 from deedflow.operators import joins
+from deedflow.session import local_frame
 from deedflow.sources.exports import read_export
 from tests.helpers import assert_rows, executed_plan, rows_of, shuffles
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
@@ -85,6 +89,57 @@ def test_only_texts_with_a_candidate_are_shuffled_for_verifying(spark):
     assert_rows(words, [(doc, 0, [f"word{doc}"]) for doc in range(0, 2000, 100)])
 
 
+@pytest.mark.parametrize("above, below, classed", [(4, 5, True), (3, 4, True), (1, 1, True), (11, 20, False)])
+def test_a_frequent_word_brings_together_only_lines_of_like_size(spark, above, below, classed):
+    filters = line_dedup._Filters(above, below)
+    sets = spark.range(1, 200).selectExpr("id AS doc", "0L AS line", "int(id) AS size")
+    prefix = f"array_repeat({line_dedup._FREQUENT << 56}L, {filters.prefix_length()}) AS prefix"
+    postings = line_dedup._postings(sets.selectExpr("*", prefix, *[f"0L AS bits{n}" for n in range(4)]))
+
+    def meetings(df, key):
+        met = df.alias("this").join(df.alias("other"), key)
+        passing = met.where(filters.may_match()).select("this.doc", "this.after", "other.doc", "other.after")
+        return met.count(), passing.distinct().count()
+
+    by_token, candidates = meetings(postings, "token")
+    by_cell, found = meetings(line_dedup._in_cells(postings, filters), "cell")
+    assert found == candidates
+    assert by_cell < by_token if classed else by_cell == by_token
+
+
+def test_borderline_lines_whose_words_are_all_frequent(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_FREQUENT", 0)
+    rng = random.Random(5)
+    spaces = [" ", "  ", "\t", "\x0b", " \x0c", "\r"]
+    rows = list(enumerate(rng.choice(spaces).join(line.split()) for line in borderline_lines(rng, 600)))
+    assert_rows(remove_similar_lines(documents(spark, rows), rarity_bits=12), plain_result(rows))
+
+
+def test_words_are_counted_as_they_are_split_off_and_the_table_has_no_gaps(spark, monkeypatch):
+    steps, materialize = [], frames.materialize
+    monkeypatch.setattr(frames, "materialize", lambda df: steps.append(df) or materialize(df))
+    table = line_dedup._rarity_table(documents(spark, [(1, "a a\tb\n a")]), 10)
+    buckets = [line_dedup._bucket(F.xxhash64(F.lit(word)), 10) for word in "ab"]
+    rarities, a, b = spark.range(1).select(table, *buckets).first()
+    assert rarities == [{a: 4, b: 2}.get(bucket, 0) for bucket in range(1024)]
+    assert "Union" not in executed_plan(steps[0])
+
+
+def test_every_word_of_a_line_flips_one_bit(spark):
+    rng, edge = random.Random(3), line_dedup._UNROLLED_WORDS
+    rows = [(size, [rng.getrandbits(62) for _ in range(size)]) for size in (1, edge - 1, edge, edge + 1, 500)]
+
+    def bitmap(tokens, mask):
+        bits = reduce(xor, [1 << (token & 63) for token in tokens if token & mask == mask], 0)
+        return int.from_bytes(bits.to_bytes(8), signed=True)
+
+    lines = local_frame(spark, rows, "size INT, tokens ARRAY<BIGINT>")
+    assert_rows(
+        line_dedup._with_bitmaps(lines).select("size", "bits0", "bits3"),
+        [(size, bitmap(tokens, 0), bitmap(tokens, 192) if size > 160 else None) for size, tokens in rows],
+    )
+
+
 def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
 
