@@ -10,10 +10,11 @@ is verified on the words themselves.
 One earlier match is enough to remove a line, so groups of copies are never expanded into pairs:
 
 1. Lines with equal sets are reduced to their first, before the shuffle too.
-2. A semi-join keeps only the prefix words at which some other line passes the filters. The lines of a
-   frequent word meet by size class.
-3. Each line is verified against the first line of each of those words. That settles near copies.
-4. Only the lines still standing meet all their earlier candidates, in a salted join.
+2. A semi-join of narrow rows sets aside the lines, most of them, that no other comes near in size and bitmap
+   at any prefix word. The lines of a frequent word meet by size class.
+3. A second one, with all filters, keeps only the prefix words at which some other line passes them.
+4. Each line is verified against the first line of each of those words. That settles near copies.
+5. Only the lines still standing meet all their earlier candidates, in a salted join.
 """
 
 from fractions import Fraction
@@ -44,8 +45,10 @@ _CLASS_RATIO, _CLASSES_FROM = 1.5, 0.75
 # A long line would saturate one 64-bit bitmap. Above each of these sizes it gets another, of the words
 # that have these bits in their hash; together they tell the differences in each half or quarter of the words.
 _FINER_BITMAPS = [(72, 64), (160, 128), (160, 192)]
-# So many words of a line enter its bitmap by generated code, and the others by a lambda, which is interpreted.
+# So many words of a line enter its first two bitmaps by generated code, the others by an interpreted lambda.
 _UNROLLED_WORDS = 96
+# They are taken in groups of this many, and a short line skips the later groups.
+_UNROLLED_STEP = 16
 # For each this many words, a line's prefix grows by one, and a partner must share one more of it.
 _WORDS_PER_EXTRA = 128
 _LINE = ["doc", "line"]
@@ -78,17 +81,25 @@ class _Filters(NamedTuple):
         """Whether two sets with so many words in common, and ``total`` between them, are similar."""
         return f"({overlap}) * {self.above + self.below}L >= ({total}) * {self.above}L"
 
+    def look_alike(self, this: str, other: str) -> str:
+        """Whether lines of the sizes ``this`` and ``other`` pass the length filter and the first two bitmaps."""
+        whole, first = [f"(this.bits{n} ^ other.bits{n})" for n in range(2)]
+        return f"""{self._differ_little([whole], f"{this} + {other}")}
+            AND least({this}, {other}) * {self.below}L >= greatest({this}, {other}) * {self.above}L
+            AND {self._differ_little([first, f"{whole} ^ {first}"], f"{this} + {other}")}"""
+
+    def _differ_little(self, parts: list[str], total: str) -> str:
+        """Whether sets with ``total`` words between them may differ by a word for each bit of ``parts``."""
+        differing = " + ".join(f"bit_count({part})" for part in parts)
+        return f"coalesce({differing}, 0) * {self.above + self.below}L <= ({total}) * {self.below - self.above}L"
+
     def may_match(self) -> Column:
         whole, first, second, both = [f"(this.bits{n} ^ other.bits{n})" for n in range(4)]
-        halves = [first, f"{whole} ^ {first}"]
         quarters = [both, f"{first} ^ {both}", f"{second} ^ {both}", f"{whole} ^ {first} ^ {second} ^ {both}"]
-        fine = ", ".join(" + ".join(f"bit_count({part})" for part in parts) for parts in (quarters, halves))
-        slack = f"* {self.above + self.below}L <= (this.size + other.size) * {self.below - self.above}L"
         return F.expr(
-            f"""bit_count({whole}) {slack}
-            AND least(this.size, other.size) * {self.below}L >= greatest(this.size, other.size) * {self.above}L
+            f"""{self.look_alike("this.size", "other.size")}
             AND {self.enough(f"{self.shared_prefix_words()} + least(this.after, other.after)")}
-            AND coalesce({fine}, 0) {slack}"""
+            AND {self._differ_little(quarters, "this.size + other.size")}"""
         )
 
 
@@ -115,8 +126,8 @@ def remove_similar_lines(
     keyed = keyed_documents(docs, id_col, text_col)
     texts = keyed.where("doc IS NOT NULL").drop("rest")
 
-    sets = settle(_distinct_sets(texts, rarity_bits, filters))
-    postings = settle(_screened(_postings(sets), filters))
+    sets = settle(_distinct_sets(texts, rarity_bits, filters).withColumn("serial", F.monotonically_increasing_id()))
+    postings = settle(_screened(_postings(_suspects(sets, filters)), filters))
     words = settle(_words_of(texts, postings))
     leaders = first_per_key(postings, ["token"], "doc, line")
     followers = settle(_matched(_meet(postings.alias("this"), leaders.alias("other")), words, filters))
@@ -124,21 +135,17 @@ def remove_similar_lines(
     rest = _matched(_meet(postings.alias("other"), standing.alias("this")), words, filters)
     kept = settle(_masks(sets, without=followers.union(rest)))
 
-    def staying(line: Column, marked: Column) -> Column:
-        return F.when(marked | ~_has_word(line), line)
+    def stays(line: Column, number: Column) -> Column:
+        return _is_marked(number) | ~_has_word(line)
 
-    n_lines = F.coalesce(F.array_size(F.filter("lines", _has_word)), F.lit(0))
-    n_kept = F.array_size(F.array_remove("mask", False))
-    marked = with_findings(keyed, kept).selectExpr(
-        "doc", "text", "rest", r"split(text, '\n') AS lines", "coalesce(mask, array()) AS mask"
-    )
-    taking_part = F.col("doc").isNotNull()
-    result = marked.select(
+    split = with_findings(keyed, kept).withColumn("lines", F.split("text", "\n"))
+    taking_part = F.col("doc").isNotNull() & F.col("text").isNotNull()
+    result = split.withColumn("staying", F.filter("lines", stays)).select(
         "rest",
-        F.when(taking_part, F.array_join(F.zip_with("lines", "mask", staying), "\n")).otherwise(F.col("text")),
-        n_lines.cast("long"),
-        F.when(taking_part, n_lines - n_kept).otherwise(0).cast("long"),
-    ).toDF("rest", "text", "n_lines", "n_lines_removed")
+        F.when(taking_part, F.array_join("staying", "\n")).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.array_size(F.filter("lines", _has_word)), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(taking_part, F.size("lines") - F.size("staying")).otherwise(0).cast("long").alias("n_lines_removed"),
+    )
     return with_outputs(result, docs.columns, text_col, ["n_lines", "n_lines_removed"])
 
 
@@ -147,17 +154,17 @@ def _has_word(line: Column) -> Column:
     return (line >= "!") | line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _pieces(line: str) -> Column:
-    """What lies between white space. Splitting at one plain character is several times faster than at a pattern."""
+def _spaced(text: str) -> Column:
+    """``text`` with spaces for all white space but line feeds. A plain character splits faster than a pattern."""
     # Spark searches bytes faster than strings.
-    raw = F.col(line).cast("binary")
+    raw = F.col(text).cast("binary")
     unusual = reduce(or_, [F.contains(raw, F.lit(space.encode())) for space in _OTHER_SPACES])
-    spaced = F.when(unusual, F.translate(line, _OTHER_SPACES, " " * len(_OTHER_SPACES))).otherwise(F.col(line))
-    return F.split(spaced, " ")
+    return F.when(unusual, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(F.col(text))
 
 
-def _words(line: str) -> Column:
-    return F.array_remove(_pieces(line), "")
+def _lines() -> Column:
+    """The lines of ``text``, ready to be split at spaces."""
+    return F.split(_spaced("text"), "\n")
 
 
 def _bucket(hashed: Column, bits: int) -> Column:
@@ -169,8 +176,8 @@ def _rarity_table(texts: DataFrame, bits: int) -> Column:
 
     As a scalar subquery it reaches the tasks as one block of memory, and is not spelt out in every plan.
     """
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
-    words = lines.select(F.explode(_pieces("content")).alias("word")).where("word != ''")
+    lines = texts.select(F.explode(_lines()).alias("content"))
+    words = lines.select(F.explode(F.split("content", " ")).alias("word")).where("word != ''")
     buckets = words.select(_bucket(F.xxhash64("word"), bits).alias("id"))
     slots = 1 << _SLOT_BITS
     placed = buckets.selectExpr(f"shiftright(id, {_SLOT_BITS}) AS block", f"id & {slots - 1} AS slot")
@@ -192,16 +199,31 @@ def _numbered_lines(texts: DataFrame, lines: Column) -> DataFrame:
     )
 
 
+def _flip(token: str, mask: int) -> str:
+    """SQL for the bit of ``token``, or 0 if it is null or lacks a bit of ``mask``."""
+    bit = f"shiftleft(1L, int({token} & 63))"
+    return f"IF({token} & {mask} = {mask}, {bit}, 0L)" if mask else f"coalesce({bit}, 0L)"
+
+
+def _folded_bitmap(tokens: str, mask: int) -> str:
+    return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ {_flip('token', mask)})"
+
+
+def _unrolled_bitmap(mask: int) -> str:
+    parts = []
+    for start in range(0, _UNROLLED_WORDS, _UNROLLED_STEP):
+        flips = " ^ ".join(_flip(f"get(tokens, {start + n})", mask) for n in range(_UNROLLED_STEP))
+        parts.append(f"IF(size > {start}, {flips}, 0L)")
+    # Being used twice keeps ``tail`` a column. As a lambda's input, a slice would box the whole array.
+    return " ^ ".join([*parts, f"IF(size(tail) > 0, {_folded_bitmap('tail', mask)}, 0L)"])
+
+
 def _with_bitmaps(lines: DataFrame) -> DataFrame:
     """Add ``bits0``, in which each of a line's ``tokens`` flips one bit, and the finer bitmaps of long lines."""
-    flipped = "bits ^ shiftleft(1L, int(token & 63))"
-    flips = [f"coalesce(shiftleft(1L, int(get(tokens, {n}) & 63)), 0L)" for n in range(_UNROLLED_WORDS)]
-    # Being used twice keeps ``tail`` a column. As a lambda's input, a slice would box the whole array.
-    flips.append(f"IF(size(tail) > 0, aggregate(tail, 0L, (bits, token) -> {flipped}), 0L)")
-    bitmaps = [" ^ ".join(flips)]
+    bitmaps = [_unrolled_bitmap(0)]
     for size, mask in _FINER_BITMAPS:
-        folded = f"aggregate(tokens, 0L, (bits, token) -> IF(token & {mask} = {mask}, {flipped}, bits))"
-        bitmaps.append(f"IF(size > {size}, {folded}, NULL)")
+        bits = _unrolled_bitmap(mask) if size < _UNROLLED_WORDS else _folded_bitmap("tokens", mask)
+        bitmaps.append(f"IF(size > {size}, {bits}, NULL)")
     tailed = lines.withColumn("tail", F.slice("tokens", _UNROLLED_WORDS + 1, F.col("size")))
     return tailed.withColumns({f"bits{n}": F.expr(bits) for n, bits in enumerate(bitmaps)}).drop("tail")
 
@@ -216,12 +238,12 @@ def _distinct_sets(texts: DataFrame, rarity_bits: int, filters: _Filters) -> Dat
         return F.coalesce(key, F.lit(0))
 
     table = _rarity_table(texts, rarity_bits)
-    hashes = F.transform(_pieces("content"), lambda piece: F.xxhash64(piece))
+    hashes = F.transform(F.split("content", " "), lambda piece: F.xxhash64(piece))
     keys = F.transform(hashes, lambda hashed: rarest_first(F.col("rarity"), hashed))
     # A lambda may not hold a subquery, but the optimizer moves in a column that is used only there.
-    lines = _numbered_lines(texts, F.split("text", "\n")).withColumn("rarity", table)
+    lines = _numbered_lines(texts, _lines()).withColumn("rarity", table)
     # Whatever feeds a lambda is interpreted, so repeats and empty pieces are dropped afterwards, in generated code.
-    tokens = F.array_remove(F.array_distinct(keys), rarest_first(table, F.xxhash64(F.lit(""))))
+    tokens = F.array_except(keys, F.array(rarest_first(table, F.xxhash64(F.lit("")))))
     ordered = lines.select(*_LINE, F.sort_array(tokens).alias("tokens"))
     described = _with_bitmaps(ordered.withColumn("size", F.array_size("tokens"))).selectExpr(
         *_LINE,
@@ -256,6 +278,24 @@ def _in_cells(postings: DataFrame, filters: _Filters) -> DataFrame:
     return dealt.withColumn("cell", F.expr("shiftleft(token, 8) | class")).drop("token", "class")
 
 
+def _suspects(sets: DataFrame, filters: _Filters) -> DataFrame:
+    """The ``sets`` that may be similar to another, and a few more. Each has its own ``serial``, which is dropped.
+
+    This join has a row for every prefix word, and its cost grows with their width, so they hold only four
+    numbers. A hash of the cell shares one with the size; cells that collide only add comparisons.
+    Common words stay out of it, and make their lines suspects.
+    """
+    cells = _in_cells(_postings(sets).where(F.shiftright("token", 40) < _COMMON), filters)
+    narrow = cells.selectExpr("shiftleft(bigint(hash(cell)), 32) | size AS place", "serial", "bits0", "bits1")
+    alike = filters.look_alike("(this.place & 2147483647)", "(other.place & 2147483647)")
+    near = f"shiftright(this.place, 32) = shiftright(other.place, 32) AND {alike} AND this.serial != other.serial"
+    passed = narrow.alias("this").join(narrow.alias("other").hint("merge"), F.expr(near), "left_semi")
+    found = settle(passed.select("serial").distinct())
+    has_common = F.shiftright(F.element_at("prefix", -1), 56) >= _COMMON
+    flagged = with_likely_match(sets, found, found.count(), "likely")
+    return flagged.where(F.col("likely") | has_common).drop("serial", "likely")
+
+
 def _screened(postings: DataFrame, filters: _Filters) -> DataFrame:
     """The postings that have a candidate, once for each cell with one. A repeat can only add pairs to verify.
 
@@ -277,7 +317,7 @@ def _screened(postings: DataFrame, filters: _Filters) -> DataFrame:
 
 
 def _masks(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:
-    """Per document, ``mask``: a flag for each line up to the last one set, set for ``lines`` not in ``without``.
+    """Per document, ``mask``: a bit for each line, 64 to a number, set for ``lines`` not in ``without``.
 
     A document's rows are scattered and no more than its words, so nothing is aggregated before the shuffle.
     """
@@ -285,20 +325,27 @@ def _masks(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:
     numbers = lines.selectExpr(*place, "true AS wanted")
     if without is not None:
         numbers = numbers.union(without.selectExpr(*place, "false"))
-    left = "array_except(collect_list(number) FILTER (WHERE wanted), collect_list(number) FILTER (WHERE NOT wanted))"
-    listed = numbers.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.sort_array(F.expr(left)).alias("numbers"))
-    gaps = "zip_with(numbers, slice(array_prepend(numbers, -1), 1, size(numbers)), (this, last) -> this - last - 1)"
-    mask = f"flatten(transform({gaps}, gap -> array_append(array_repeat(false, gap), true)))"
+    bit = "shiftleft(1L, number & 63)"
+    left = F.expr(f"bit_or(IF(wanted, {bit}, 0L)) & ~bit_or(IF(wanted, 0L, {bit})) AS bits")
+    blocks = numbers.repartition(*DOCUMENT).groupBy(*DOCUMENT, F.shiftright("number", 6).alias("block")).agg(left)
+    listed = blocks.groupBy(*DOCUMENT).agg(F.expr("sort_array(collect_list(struct(block, bits))) AS blocks"))
+    gap = "this.block - IF(n = 0, 0, blocks[n - 1].block + 1)"
+    mask = f"flatten(transform(blocks, (this, n) -> array_append(array_repeat(0L, {gap}), this.bits)))"
     return listed.selectExpr("doc", "variant", f"{mask} AS mask")
 
 
+def _is_marked(number: Column) -> Column:
+    """Whether ``mask`` has the bit of the line so numbered; null beyond its end."""
+    return F.bit_get(F.get("mask", F.shiftright(number, 6)), number.bitwiseAND(63)) == 1
+
+
 def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """``doc, line, words`` for the few ``lines`` that need verifying. Most other texts are not shuffled."""
     likely = with_likely_match(texts, lines.select("doc"), lines.count(), "likely").where("likely")
     wanted = likely.join(_masks(lines).hint("shuffle_hash"), ["doc", "variant"])
-    chosen = F.zip_with(F.split("text", "\n"), "mask", lambda line, marked: F.when(marked, line))
+    chosen = F.transform(_lines(), lambda line, number: F.when(_is_marked(number), line))
     found = _numbered_lines(wanted, chosen).dropDuplicates(_LINE)
-    return found.select(*_LINE, F.array_distinct(_words("content")).alias("words"))
+    return found.select(*_LINE, F.array_except(F.split("content", " "), F.array(F.lit(""))).alias("words"))
 
 
 def _meet(crowded: DataFrame, partners: DataFrame) -> DataFrame:

@@ -140,6 +140,39 @@ def test_every_word_of_a_line_flips_one_bit(spark):
     )
 
 
+def test_the_half_bitmap_takes_every_word_of_its_half(spark):
+    rng = random.Random(4)
+    rows = [(size, [rng.getrandbits(62) for _ in range(size)]) for size in range(1, 170)]
+
+    def bitmap(tokens):
+        return int.from_bytes(reduce(xor, [1 << (token & 63) for token in tokens], 0).to_bytes(8), signed=True)
+
+    lines = local_frame(spark, rows, "size INT, tokens ARRAY<BIGINT>")
+    assert_rows(
+        line_dedup._with_bitmaps(lines).select("size", "bits0", "bits1"),
+        [(size, bitmap(tokens), bitmap(t for t in tokens if t & 64) if size > 72 else None) for size, tokens in rows],
+    )
+
+
+def test_lines_without_a_partner_are_joined_only_as_narrow_rows(spark, monkeypatch):
+    steps, materialize = [], frames.materialize
+    monkeypatch.setattr(frames, "materialize", lambda df: steps.append(df) or materialize(df))
+    rows = [(doc, " ".join(f"w{doc}x{n}" for n in range(40))) for doc in range(1000)]
+    copies = [(1000 + doc, f"{text} more") for doc, text in rows[:10]]
+    result = remove_similar_lines(documents(spark, [*rows, *copies]), rarity_bits=12)
+    assert_rows(result.where("n_lines_removed = 1").select("doc_id"), [(doc,) for doc, _ in copies])
+    per_word = [shuffle for step in steps for shuffle in shuffles(step.select("*")) if shuffle.rows > 5000]
+    assert len(per_word) == 1
+    assert per_word[0].size <= 40 * per_word[0].rows
+
+
+def test_kept_lines_far_apart_in_a_long_document(spark):
+    fresh = {70, 127, 128, 191, 448}
+    text = "\n".join(f"new{n}" if n in fresh else "\t" if n % 50 == 0 else "a b c d e" for n in range(600))
+    rows = [(1, "a b c d"), (2, text), (3, text), (4, None)]
+    assert_rows(remove_similar_lines(documents(spark, rows), rarity_bits=8), plain_result(rows))
+
+
 def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
 
